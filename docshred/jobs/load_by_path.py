@@ -1,0 +1,166 @@
+"""Shred messages without a typed layout: into the eight sections, or by a list of paths."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docshred.functions.arrays import flat_map, once
+from docshred.functions.elements import cell, cells_by_tag, depth, subtree
+from docshred.functions.text import clean, has_text
+from docshred.functions.xml_tree import list_elements
+from docshred.operators.path_shred import (
+    MAX_COLUMNS,
+    OVERFLOW,
+    CellColumn,
+    PathTable,
+    find_cell_types,
+    gather_rows,
+    name_columns,
+    widen,
+)
+from docshred.operators.relate import union_all
+from docshred.plans import policy
+from docshred.plans.naming import quoted
+from docshred.plans.path_tables import OWN_TEXT, ROOT, TableEntry, parents_first
+from docshred.plans.policy import POLICY, ROW_TAG
+from docshred.plans.tables import Table
+from docshred.sinks.parquet import write_tables
+from docshred.sources.feeds import distinct_messages, message_elements
+from docshred.workspace import cached
+
+REJECTED_MESSAGES = "rejected_messages"
+
+_HEADER_TAGS = [child.tag for child in policy.LAYOUT.children if child.text]
+_TAX_TAGS = [element.tag for _, element in POLICY.element(policy.TAX_IDENTITIES).walk()]
+
+
+def list_or_reject(messages: DataFrame, root: str | None = ROW_TAG) -> DataFrame:
+    """Each distinct message with its ``elements``, and as a ``rejected`` struct if it cannot be loaded."""
+    elements = F.col("elements")
+    unreadable = elements.isNull() if root is None else ~elements[0]["tag"].eqNullSafe(root)
+    fault = F.when(elements.isNotNull(), "wrong_root").when(has_text("payload"), "malformed").otherwise("empty")
+    return (
+        distinct_messages(messages)
+        .select("*", once(list_elements("payload")).alias("elements"))
+        .withColumn("rejected", F.when(unreadable, F.struct(*messages.columns, fault.alias("fault"))))
+    )
+
+
+def rejected_messages(listed: DataFrame) -> DataFrame:
+    return listed.where(F.col("rejected").isNotNull()).select("rejected.*")
+
+
+def _section_members(table: Table, elements: Column, element: Column) -> Column:
+    """The elements whose attributes and texts make up one row of a section."""
+    below = subtree(elements, element)
+    if table is policy.REQUESTS:
+        return F.filter(below, lambda e: (depth(e) == 1) & e["tag"].isin(_HEADER_TAGS) & ~e["repeat"])
+    if table is policy.COMMERCIAL_NAMES:
+        return F.filter(below, lambda e: ~e["tag"].isin(policy.NAMES.tag, *_TAX_TAGS))
+    if table is policy.TAX_IDENTITIES:
+        return F.filter(below, lambda e: e["tag"].isin(_TAX_TAGS))
+    return F.array(element) if POLICY.children(table) else below
+
+
+def _section(table: Table) -> PathTable:
+    def cells(elements: Column, element: Column) -> Column:
+        return flat_map(_section_members(table, elements, element), lambda member: cells_by_tag(member, trim=False))
+
+    if table.parent is None:
+        return PathTable(table.name, table.stem, table.tag, None, cells)
+    parent = _section(table.parent)
+    # The two sections below NameInfo share out its content, so each has one row per NameInfo.
+    path = parent.path if table.parent is policy.NAMES else f"{parent.path}/{table.tag}"
+    return PathTable(table.name, table.stem, path, parent, cells)
+
+
+def load_dynamic(messages: DataFrame, output: str, max_columns: int = MAX_COLUMNS) -> dict[str, DataFrame]:
+    """Write the eight tables with whatever columns the messages' tags and attributes give.
+
+    An element gives ``Tag_attribute`` per attribute and ``Tag`` for its untrimmed text. Beyond
+    ``max_columns`` in a table, the rarest go into one map column. Messages that are no well-formed
+    request go to ``rejected_messages``. Returns the tables as written.
+    """
+    sections = [_section(table) for table in POLICY.tables]
+    with cached(gather_rows(list_or_reject(messages), sections, F.col("rejected")), eager=False) as gathered:
+        found = find_cell_types(gathered, sections, max_columns + 1)
+        tables = {}
+        for section in sections:
+            sources = list(found[section.name])
+            names = name_columns(section, {source: source for source in sources[:max_columns]})
+            columns = [CellColumn(source, names[source]) for source in sorted(names)]
+            skip_empty = section.name == policy.TAX_IDENTITIES.name
+            tables[section.name] = widen(gathered, section, columns, len(sources) > max_columns, skip_empty)
+        return write_tables({**tables, REJECTED_MESSAGES: rejected_messages(gathered)}, output)
+
+
+def _cell_columns(rows: DataFrame) -> dict[str, Column]:
+    """A written table's value columns by the name of the cells they hold."""
+    return {field.metadata["source"]: F.col(quoted(field.name)) for field in rows.schema if "source" in field.metadata}
+
+
+def dynamic_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of ``load_dynamic`` with one row per filled cell, which has a fixed schema."""
+
+    def cells(table: Table) -> DataFrame:
+        rows = tables[table.name]
+        pairs = [part for source, column in _cell_columns(rows).items() for part in (F.lit(source), column)]
+        named = F.create_map(*pairs).cast("map<string,string>")
+        filled = F.explode(F.map_concat(named, OVERFLOW) if OVERFLOW in rows.columns else named)
+        return rows.select("message_id", F.lit(table.tag).alias("section"), "ordinal", filled.alias("column_name", "value"))
+
+    return union_all(cells(table) for table in POLICY.tables).where(F.col("value").isNotNull())
+
+
+def _entry_cells(entry: TableEntry) -> Callable[[Column, Column], Column]:
+    def value(elements: Column, element: Column, source: str) -> Column:
+        if source == OWN_TEXT:
+            return clean(element["text"])
+        if source.startswith("@"):
+            return element["attributes"][source[1:]]
+        children = F.filter(subtree(elements, element), lambda e: (e["tag"] == source) & (depth(e) == depth(element) + 1))
+        return clean(F.get(children, 0)["text"])
+
+    def cells(elements: Column, element: Column) -> Column:
+        found = [cell(F.lit(name), value(elements, element, source)) for name, source in entry.columns.items()]
+        return F.array(*found).cast("array<struct<name:string,value:string>>")
+
+    return cells
+
+
+def load_by_spec(
+    messages: DataFrame, output: str, entries: Sequence[TableEntry], root_tag: str = ROW_TAG
+) -> dict[str, DataFrame]:
+    """Write one linked table per entry of a specification, which is checked before anything is read.
+
+    Every row has a key, the keys of its ancestors up to ``FK_root``, and its place in its message.
+    Texts are trimmed and attributes stay as written. Returns the tables as written.
+    """
+    entries = parents_first(entries)
+    planned = {ROOT: PathTable(ROOT, ROOT, root_tag, None, _entry_cells(TableEntry(ROOT, ROOT, root_tag)))}
+    for entry in entries:
+        parent = planned[entry.parent]
+        planned[entry.name] = PathTable(entry.name, entry.name, f"{parent.path}/{entry.path}", parent, _entry_cells(entry))
+
+    def columns(entry: TableEntry) -> list[CellColumn]:
+        names = name_columns(planned[entry.name], {name: name for name in entry.columns})
+        return [CellColumn(source, name) for source, name in names.items()]
+
+    with cached(gather_rows(message_elements(messages, root_tag), [planned[e.name] for e in entries])) as gathered:
+        return write_tables({e.name: widen(gathered, planned[e.name], columns(e)) for e in entries}, output)
+
+
+def spec_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of ``load_by_spec`` as one listing, with each table's columns as ``value_1`` onwards."""
+    values = {name: list(_cell_columns(rows).values()) for name, rows in tables.items()}
+    width = max(map(len, values.values()))
+
+    def listing(name: str) -> DataFrame:
+        padded = values[name] + [F.lit(None).cast("string")] * (width - len(values[name]))
+        numbered = [value.alias(f"value_{number}") for number, value in enumerate(padded, 1)]
+        return tables[name].select(F.lit(name).alias("table_name"), "message_id", "ordinal", "parent_ordinal", *numbered)
+
+    return union_all(listing(name) for name in tables)
