@@ -13,6 +13,11 @@ def clean(text: str) -> str:
     return f"nullif({trimmed(text)}, '')"
 
 
+def leaf_columns(path: str) -> str:
+    tag = path.rpartition(".")[2]
+    return f"{clean(path + '._VALUE')} AS {tag}, {path}._id AS {tag}_id"
+
+
 def compact_json(value: str) -> str:
     """JSON without null members. A quote inside a string is escaped, so the patterns match only members."""
     later_nulls_gone = rf"""regexp_replace(to_json({value})::VARCHAR, ',"\w+":null', '', 'g')"""

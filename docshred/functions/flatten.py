@@ -45,16 +45,17 @@ def _walk(element: Element, steps: tuple[Element, ...], exclude: Collection[str]
     for attribute in element.attributes:
         yield element.tag, attribute.field, Leaf(steps, attribute.field, attribute.type)
     for child in element.children:
-        if steps or child.tag not in exclude:
-            yield from _walk(child, (*steps, child), exclude)
+        below = (*steps, child)
+        if "/".join(step.tag for step in below) not in exclude:
+            yield from _walk(child, below, exclude)
 
 
 def leaves(element: Element, include: Collection[str] | None = None, exclude: Collection[str] = ()) -> dict[str, Leaf]:
     """The texts and attributes of a subtree by column name: ``Tag`` and ``Tag_attribute``.
 
-    ``exclude`` names children to leave out with all they hold; ``include`` keeps only the values of
-    the named tags. When a name is claimed twice, the later claim is named by its whole path, so that
-    no value overwrites another.
+    ``exclude`` names paths below the element to leave out with all they hold; ``include`` keeps only
+    the values of the named tags. When a name is claimed twice, the later claim is named by its whole
+    path, so that no value overwrites another.
     """
     found, wanted = {}, {}
     for tag, suffix, leaf in _walk(element, (), exclude):

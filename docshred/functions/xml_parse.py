@@ -32,8 +32,8 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# The built-in parser recurses; this many tags cannot nest deeper than its stack allows.
-_MAX_PLAIN_TAGS = 8000
+# The two characters that XML forbids and the built-in parser lets through.
+_NONCHARACTERS = "\ufffe\uffff"
 
 _DECLARATION = r"""<\?xml version=["']1\.0["'](?: encoding=["'](?i:utf-8)["'])?(?: standalone=["']\w+["'])?\s*+\?>"""
 _START_TAG_REST = r"""(?:\s++[^\s=>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+>"""
@@ -50,7 +50,7 @@ def _unambiguous(names: set[str]) -> list[str]:
 
 
 def is_plain(xml: Column, layout: Element) -> Column:
-    """True for text that ``read_lists`` either reads exactly or rightly refuses as ill-formed."""
+    """True for text that ``read_lists`` reads exactly, if it reads it at all."""
     elements = [element for _, element in layout.walk()]
     tags = {element.tag for element in elements}
     text_tags = {element.tag for element in elements if element.text}
@@ -63,10 +63,9 @@ def is_plain(xml: Column, layout: Element) -> Column:
     markup_inside_text = rf"{_any_of(text_tags)}(?!(?>[^<]*)</){_START_TAG_REST}{_CHARACTER_DATA}<(?!/)"
     attribute_in_other_case = rf"=(?<! {_any_of(_unambiguous(attributes))}=)(?<=\s=|\s(?iu:{_any_of(attributes)})=)"
 
-    tag_count = F.octet_length(xml) - F.octet_length(F.replace(xml, F.lit("<")))
     return (
-        ((F.octet_length(xml) <= _MAX_PLAIN_TAGS) | (tag_count <= _MAX_PLAIN_TAGS))
-        & xml.rlike(opens_with_root)
+        xml.rlike(opens_with_root)
+        & ~F.greatest(*(xml.contains(character) for character in _NONCHARACTERS))
         & ~xml.rlike(text_behind_root)
         & ~xml.rlike(rf"(?s)<(?!/)(?:{markup_inside_text}|{tag_in_other_case})")
         & ~xml.rlike(attribute_in_other_case)

@@ -1,12 +1,14 @@
-"""The two things Spark's own XML parser cannot do, as Arrow functions over expat.
+"""What Spark's own XML parser cannot do, as Arrow functions over expat.
 
 ``from_xml`` needs a schema and loses the order of differently named siblings, so it cannot list the
-elements of an unknown document. It also misreads some unusual markup; see ``xml_parse``.
+elements of an unknown document. It does not tell why it refuses a text, and it misreads some unusual
+markup; see ``xml_parse``.
 
 Names are taken as written, prefix included. External entities are never fetched.
 """
 
 import sys
+from collections import Counter
 from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
@@ -20,36 +22,37 @@ from pyspark.sql.pandas.types import from_arrow_type
 # This module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ELEMENTS = pa.list_(
-    pa.struct(
-        {
-            "ordinal": pa.int32(),
-            "ancestors": pa.list_(pa.int32()),
-            "descendants": pa.int32(),
-            "tag": pa.string(),
-            "path": pa.string(),
-            "path_index": pa.int32(),
-            "repeat": pa.bool_(),
-            "attributes": pa.map_(pa.string(), pa.string()),
-            "text": pa.string(),
-        }
-    )
+_PLACE = pa.struct(
+    {
+        "ordinal": pa.int32(),
+        "ancestors": pa.list_(pa.int32()),
+        "tag": pa.string(),
+        "path": pa.string(),
+        "path_index": pa.int32(),
+        "repeat": pa.bool_(),
+        "descendants": pa.int32(),
+    }
 )
+_ATTRIBUTES = pa.map_(pa.string(), pa.string())
+_ELEMENT = pa.struct([*_PLACE, ("attributes", _ATTRIBUTES), ("text", pa.string())])
+_SYNTAX_ERROR = pa.struct({"problem": pa.string(), "line": pa.int32(), "column": pa.int32()})
 
 
-def _root(xml):
-    if xml is None:
-        return None
+def _parse(xml):
     builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.buffer_text = True
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
+    parser.Parse(xml, True)
+    return builder.close()
+
+
+def _root(xml):
     try:
-        parser.Parse(xml, True)
+        return None if xml is None else _parse(xml)
     except expat.ExpatError:
         return None
-    return builder.close()
 
 
 def _own_text(node):
@@ -57,23 +60,36 @@ def _own_text(node):
     return text + "".join([child.tail or "" for child in node]) if len(node) else text
 
 
-def _listing(xml):
-    root = _root(xml)
-    if root is None:
-        return None
-    listing, last_at_path, pending = [], {}, [(root, "", ())]
-    while pending:
-        node, prefix, ancestors = pending.pop()
-        ordinal, path, descendants = len(listing), prefix + node.tag, 0
+def _places(shape):
+    """Where each element stands, given the tag and number of children of all in start-tag order."""
+    places, last_at_path, descendants, vacancies = [], {}, Counter(), [("", ())]
+    for ordinal, (tag, children) in enumerate(shape):
+        prefix, ancestors = vacancies.pop()
+        path = prefix + tag
         index, last_ancestors = last_at_path.get(path, (0, None))
         last_at_path[path] = (index + 1, ancestors)
-        if len(node):
-            descendants = len(list(node.iter())) - 1
-            below, lineage = path + "/", (*ancestors, ordinal)
-            pending += [(child, below, lineage) for child in node[::-1]]
-        repeat = ancestors == last_ancestors
-        listing.append((ordinal, ancestors, descendants, node.tag, path, index, repeat, node.items(), _own_text(node)))
-    return listing
+        places.append((ordinal, ancestors, tag, path, index, ancestors == last_ancestors))
+        if children:
+            vacancies += [(path + "/", (*ancestors, ordinal))] * children
+            for above in (*ancestors, ordinal):
+                descendants[above] += children
+    return [(*place, descendants.get(ordinal, 0)) for ordinal, place in enumerate(places)]
+
+
+def _element_lists(texts: pa.Array) -> pa.Array:
+    """Most documents of a batch share their shape with another, so places are worked out once per shape."""
+    shapes, shape_numbers, attributes, own_texts = {}, [], [], []
+    for root in map(_root, texts.to_pylist()):
+        nodes = [] if root is None else list(root.iter())
+        shape = tuple([(node.tag, len(node)) for node in nodes])
+        shape_numbers.append(shapes.setdefault(shape, len(shapes)))
+        attributes += [node.attrib for node in nodes]
+        own_texts += map(_own_text, nodes)
+    by_shape = pa.array([_places(shape) or None for shape in shapes], pa.list_(_PLACE))
+    places = by_shape.take(pa.array(shape_numbers, pa.int32()))
+    fields = [*places.values.flatten(), pa.array(attributes, _ATTRIBUTES), pa.array(own_texts, pa.string())]
+    elements = pa.StructArray.from_arrays(fields, fields=list(_ELEMENT))
+    return pa.ListArray.from_arrays(places.offsets, elements, mask=places.is_null())
 
 
 def list_elements(xml: Column | str) -> Column:
@@ -84,12 +100,7 @@ def list_elements(xml: Column | str) -> Column:
     that path, whether it is a ``repeat`` of an earlier sibling's tag, its ``attributes``, and its
     own untrimmed ``text``.
     """
-
-    @F.arrow_udf(from_arrow_type(_ELEMENTS))
-    def elements(texts: pa.Array) -> pa.Array:
-        return pa.array([_listing(text) for text in texts.to_pylist()], _ELEMENTS)
-
-    return elements(xml)
+    return F.arrow_udf(_element_lists, from_arrow_type(pa.list_(_ELEMENT)))(xml)
 
 
 def _plain(node, path, wanted):
@@ -116,3 +127,19 @@ def rewrite_plainly(xml: Column, wanted: frozenset[str]) -> Column:
         return pa.array([rewrite(text) for text in texts.to_pylist()], pa.string())
 
     return plain_xml(xml)
+
+
+def _syntax_errors(texts: pa.Array) -> pa.Array:
+    def first_error(text):
+        try:
+            _parse(text or "")
+        except expat.ExpatError as error:
+            return expat.ErrorString(error.code), error.lineno, error.offset + 1
+        return None
+
+    return pa.array([first_error(text) for text in texts.to_pylist()], _SYNTAX_ERROR)
+
+
+def syntax_error(xml: Column | str) -> Column:
+    """The first ``problem`` of an ill-formed text with its ``line`` and ``column`` from 1; else null."""
+    return F.arrow_udf(_syntax_errors, from_arrow_type(_SYNTAX_ERROR))(xml)

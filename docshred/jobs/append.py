@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.dates import month_label, utc_day
-from docshred.operators.shred import all_tables, distinct_documents, row_trees, rows_in_tree
+from docshred.operators.relate import without_known
+from docshred.operators.shred import distinct_documents, row_trees, rows_in_tree, table_rows
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan, Table
 from docshred.sinks.parquet import count_rows, write_table
-from docshred.sources.tables import read_tables
+from docshred.sources.tables import read_table, read_tables
 from docshred.storage import Storage, join
 from docshred.workspace import cached, concurrently, small_frame, stage
 
 UNFINISHED_BATCHES = "_unfinished_batches.json"
 MONTH = "request_month"
 
+_QUARTER_REPORT = "batch_start date, table_name string, offered bigint, inserted bigint, total_rows bigint"
 
-def _unfinished(storage: Storage, journal: str) -> set[str]:
+
+def _unfinished(storage: Storage, output: str) -> set[str]:
     """The batches that began to write and never ended. A damaged journal counts as one such batch."""
+    journal = join(output, UNFINISHED_BATCHES)
     if not storage.exists(journal):
         return set()
     try:
@@ -32,6 +37,20 @@ def _unfinished(storage: Storage, journal: str) -> set[str]:
         return {"unknown"}
 
 
+@contextmanager
+def _journalled(storage: Storage, output: str, batch: str) -> Iterator[None]:
+    """Name a batch as unfinished until the block has ended without an error."""
+    journal, others = join(output, UNFINISHED_BATCHES), _unfinished(storage, output) - {batch}
+    storage.write_text(journal, json.dumps(sorted(others | {batch})))
+    yield
+    storage.write_text(journal, json.dumps(sorted(others)))
+
+
+def _count_in_trees(trees: DataFrame, plan: ShredPlan) -> dict[str, int]:
+    sizes = trees.agg(*(F.sum(F.size(rows_in_tree(F.col("tree"), table))) for table in plan.tables)).first()
+    return {table.name: size or 0 for table, size in zip(plan.tables, sizes)}
+
+
 def insert_new(
     trees: DataFrame, output: str, batch: str, plan: ShredPlan = POLICY, partition_by: Sequence[str] = ()
 ) -> dict[str, int]:
@@ -42,40 +61,35 @@ def insert_new(
     and until each has been run again under its name, every table is checked against its own keys.
     The root table is written last, so a reader who finds a document finds all its rows.
 
-    Returns how many rows were offered to each table.
+    The trees are read several times, so cache them. Returns how many rows were offered to each table.
     """
     spark = trees.sparkSession
-    storage, journal = Storage(spark, output), join(output, UNFINISHED_BATCHES)
-    unfinished = _unfinished(storage, journal)
+    storage, offered = Storage(spark, output), _count_in_trees(trees, plan)
     existing = [table for table in plan.tables if storage.exists(join(output, table.name))]
-    in_step = not unfinished and len(existing) == len(plan.tables)
-
-    def known_keys(table: Table) -> DataFrame:
-        return spark.read.schema(f"{table.primary_key} string").parquet(join(output, table.name)).select(table.primary_key)
+    in_step = len(existing) == len(plan.tables) and not _unfinished(storage, output)
 
+    new = trees
     if in_step:
-        trees = trees.join(known_keys(plan.root).toDF("loaded_key"), F.col("doc_key") == F.col("loaded_key"), "left")
+        loaded = read_table(spark, output, plan, plan.root).select(F.col(plan.root.primary_key).alias("doc_key"))
+        new = without_known(new, loaded, "doc_key", offered[plan.root.name])
     if partition_by:
-        trees = trees.hint("rebalance", *partition_by)
-    is_new = F.isnull("loaded_key") if in_step else F.lit(True)
-
-    with cached(trees, eager=False):
-        sizes = [F.coalesce(F.sum(F.size(rows_in_tree(F.col("tree"), table))), F.lit(0)) for table in plan.tables]
-        new_documents, *offered = trees.agg(F.count_if(is_new), *sizes).first()
-        tables = all_tables(trees.where(is_new), plan, partition_by)
+        new = new.hint("rebalance", *partition_by)
 
-        def append(table: Table) -> None:
-            rows = tables[table.name]
-            if not in_step and table in existing:
-                rows = rows.join(known_keys(table), table.primary_key, "left_anti").select(rows.columns)
-            write_table(rows, output, table.name, "append", partition_by)
+    def append(table: Table) -> None:
+        rows = table_rows(new, table, partition_by)
+        if table in existing and not in_step:
+            rows = without_known(rows, read_table(spark, output, plan, table), table.primary_key, offered[table.name])
+        write_table(rows, output, table.name, "append", partition_by)
 
-        if new_documents or not in_step:
-            storage.write_text(journal, json.dumps(sorted(unfinished | {batch})))
-            concurrently(spark, append, plan.tables[1:])
-            append(plan.root)
-            storage.write_text(journal, json.dumps(sorted(unfinished - {batch})))
-    return {table.name: count for table, count in zip(plan.tables, offered)}
+    with ExitStack() as steps:
+        if new is not trees:
+            new_documents = steps.enter_context(cached(new, eager=False)).count()
+            if in_step and not new_documents:
+                return offered
+        steps.enter_context(_journalled(storage, output, batch))
+        concurrently(spark, append, plan.tables[1:])
+        append(plan.root)
+    return offered
 
 
 def append_requests(requests: DataFrame, output: str, batch: str, by_month: bool = False) -> dict[str, int]:
@@ -86,7 +100,8 @@ def append_requests(requests: DataFrame, output: str, batch: str, by_month: bool
     """
     month = {MONTH: month_label(F.col("doc.TransactionRequestDt._VALUE"))} if by_month else {}
     trees = row_trees(distinct_documents(requests, POLICY).withColumns(month), POLICY, "doc_key", *month)
-    return insert_new(trees, output, batch, POLICY, list(month))
+    with cached(trees, eager=False):
+        return insert_new(trees, output, batch, POLICY, list(month))
 
 
 def load_by_quarter(requests: DataFrame, output: str) -> DataFrame:
@@ -105,7 +120,7 @@ def load_by_quarter(requests: DataFrame, output: str) -> DataFrame:
         before, totals = totals, dict(count_rows(read_tables(spark, output)).collect())
         for name, count in offered.items():
             report.append((start, name, count, totals.get(name, 0) - before.get(name, 0), totals.get(name, 0)))
-    return small_frame(spark, report, "batch_start date, table_name string, offered bigint, inserted bigint, total_rows bigint")
+    return small_frame(spark, report, _QUARTER_REPORT)
 
 
 def take_in_late_requests(requests: DataFrame, output: str, batch: str) -> DataFrame:
@@ -120,10 +135,10 @@ def take_in_late_requests(requests: DataFrame, output: str, batch: str) -> DataF
         return F.sum(F.when(wanted, F.col("rows")).otherwise(0))
 
     def change(table: Table) -> Column:
-        return F.struct(
-            F.lit(table.name).alias("table_name"), rows(table, False).alias("rows_before"), rows(table, True).alias("rows_after")
-        )
+        counts = [rows(table, False).alias("rows_before"), rows(table, True).alias("rows_after")]
+        return F.struct(F.lit(table.name).alias("table_name"), *counts)
 
+    # Spark takes two scans of one folder for the same rows, so the earlier counts are fixed by writing them.
     before = stage(monthly_rows(False), "months")
     append_requests(requests, output, batch, by_month=True)
     return (

@@ -12,31 +12,39 @@ from docshred.functions.dates import month_label
 from docshred.operators.relate import lookup, union_all
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
 from docshred.sinks.named_files import SUFFIX, write_named_files
+from docshred.sinks.parquet import count_rows
 from docshred.sources.tables import read_stored
 from docshred.storage import Storage, join, require_apart
+from docshred.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+# About 10 GB of Parquet for the widest table, which is as much as one task should write.
+ROWS_PER_FILE = 50_000_000
 
 
-def export_by_month(spark: SparkSession, source: str, output: str) -> DataFrame:
+def export_by_month(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write the distinct rows of each table as ``<yyyy-MM>/<table>.snappy.parquet``.
 
-    A row's month is its request's, or ``unknown``. Files of an earlier export with the same name are
-    replaced. Others are never deleted: ``_manifest.json`` lists the files that make up this export, and
-    a warning tells of any left over. Returns each file's path, row count and least and greatest key.
+    A row's month is its request's, or ``unknown``. Only a month with more than ``rows_per_file`` rows gets
+    further, numbered files. Files of an earlier export with the same name are replaced. Others are never
+    deleted: ``_manifest.json`` lists the files that make up this export, and a warning tells of any left
+    over. Returns each file's path, row count and least and greatest key.
     """
     require_apart(spark, source, output)
     stored = read_stored(spark, source)
+    sizes = dict(count_rows(stored).collect())
     dates = stored[REQUESTS.name].select("request_key", "request_dt").distinct()
 
-    def with_month(table: StoredTable) -> DataFrame:
+    def export(table: StoredTable) -> tuple[str, list[str]]:
         rows = stored[table.name].distinct()
         dated = rows if table is REQUESTS else lookup(rows, dates, "request_key", "left")
-        return dated.select(*table.columns, month_label(F.col("request_dt")).alias("month"))
+        monthly = dated.select(*table.columns, month_label(F.col("request_dt")).alias("month"))
+        limit = rows_per_file if sizes.get(table.name, 0) > rows_per_file else None
+        return table.name, write_named_files(monthly, output, table.name, "month", limit)
 
-    files = write_named_files({table.name: with_month(table) for table in STORED_TABLES}, output, by="month")
+    files = dict(concurrently(spark, export, STORED_TABLES))
     storage, exported = Storage(spark, output), sorted(path for paths in files.values() for path in paths)
     storage.write_text(join(output, MANIFEST), json.dumps(exported, indent=1))
     if left_over := storage.count(output, f"*/*{SUFFIX}") - len(exported):

@@ -41,7 +41,8 @@ def _with_table_elements(inferred: Element, plan: ShredPlan, table: Table) -> El
     children = {child.tag: child for child in inferred.children}
     for below in plan.children(table):
         found = children.get(below.tag)
-        children = {tag: child for tag, child in children.items() if tag == below.tag or tag.lower() != below.tag.lower()}
+        for other_spelling in [tag for tag in children if tag != below.tag and tag.lower() == below.tag.lower()]:
+            del children[other_spelling]
         children[below.tag] = _with_table_elements(found, plan, below) if found else plan.element(below)
     return replace(inferred, children=tuple(children.values()))
 

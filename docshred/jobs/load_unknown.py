@@ -3,31 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import flat_map
+from docshred.functions.arrays import bind, flat_map
 from docshred.functions.elements import cells_by_path, subtree
-from docshred.jobs.load_by_path import REJECTED_MESSAGES, list_or_reject, rejected_messages
-from docshred.operators.path_shred import (
-    MAX_COLUMNS,
-    OVERFLOW,
-    CellColumn,
-    PathTable,
-    find_cell_types,
-    gather_rows,
-    name_columns,
-    widen,
-)
+from docshred.functions.value_types import NO_VALUES
+from docshred.operators import path_shred
+from docshred.operators.inference import MAX_LAYOUT_PATHS, commonest_paths, profile_paths
+from docshred.operators.path_shred import MAX_COLUMNS, OVERFLOW, REJECTED_MESSAGES, CellColumn, PathTable
 from docshred.plans.naming import unique_names
-from docshred.sinks.parquet import count_rows, write_tables
-from docshred.workspace import cached, small_frame
+from docshred.sinks.parquet import write_tables
+from docshred.sources.feeds import distinct_messages, message_elements
+from docshred.workspace import small_frame
 
 CATALOGUE = "catalogue"
-MAX_TABLES = 500
+MAX_TABLES = 200
 
 _CATALOGUE_SCHEMA = (
     "table_name string, element_path string, parent_table string, row_count bigint, "
@@ -35,45 +28,55 @@ _CATALOGUE_SCHEMA = (
 )
 
 
-def _table_paths(listed: DataFrame, max_tables: int) -> list[str]:
-    """The roots and every path that repeats under one parent anywhere, parents first."""
-    starters = F.filter("elements", lambda element: element["repeat"] | (element["ordinal"] == 0))
-    found = listed.select(F.explode(starters["path"]).alias("path")).distinct().limit(max_tables + 1).collect()
-    if len(found) > max_tables:
-        raise ValueError(f"the documents call for more than {max_tables} tables; raise max_tables to write them")
-    return sorted(row.path for row in found)
-
+def _label(path: str) -> str:
+    """A path as a name that is safe for columns and folders; Spark hides folders that start with '_'."""
+    return re.sub(r"\W+", "_", path).lstrip("_") or "x"
 
-def _own_cells(other_tables: Sequence[str]) -> Callable[[Column, Column], Column]:
-    def own(element: Column) -> Column:
-        path = F.concat(element["path"], F.lit("/"))
-        return reduce(lambda so_far, other: so_far & ~path.startswith(other + "/"), other_tables, F.lit(True))
 
-    return lambda elements, element: flat_map(F.filter(subtree(elements, element), own), cells_by_path)
+def _nearest(path: str, candidates: Collection[str]) -> str | None:
+    """The path itself or its closest ancestor that is among the candidates."""
+    while path and path not in candidates:
+        path = path.rpartition("/")[0]
+    return path or None
 
 
 def _plan_tables(paths: Sequence[str]) -> list[PathTable]:
+    """One table per path, numbered from 1. Parents must come before their children."""
     names = unique_names({path: _label(path) for path in paths}, reserved=[CATALOGUE, REJECTED_MESSAGES])
-    parents = {path: max((p for p in paths if path.startswith(p + "/")), key=len, default=None) for path in paths}
     tables: dict[str, PathTable] = {}
-    for path in paths:
-        cells = _own_cells([below for below in paths if parents[below] == path])
-        tables[path] = PathTable(names[path], names[path], path, tables.get(parents[path]), cells)
+    for number, path in enumerate(paths, 1):
+        tables[path] = PathTable(number, names[path], names[path], path, tables.get(_nearest(path, tables)))
     return list(tables.values())
 
 
-def _label(path: str) -> str:
-    """A path as a name that is safe for columns and folders; Spark hides folders that start with '_'."""
-    return re.sub(r"\W+", "_", path).lstrip("_") or "x"
+def _table_rows(tables: Sequence[PathTable]) -> Column:
+    """The rows of all tables in one expression, whose size does not grow with their number.
+
+    Each element gives its cells to the row of the nearest element at or above it that has a table.
+    """
+    elements = F.col("elements")
+    paths = F.lit([table.path for table in tables]).cast("array<string>")
+
+    def rows(numbers: Column) -> Column:
+        def owner(element: Column) -> Column:
+            chain = F.array_append(element["ancestors"], element["ordinal"])
+            return F.array_max(F.filter(chain, lambda ordinal: numbers[ordinal] > 0))
 
+        def row(owners: Column, head: Column) -> Column:
+            members = F.filter(subtree(elements, head), lambda member: owners[member["ordinal"]] == head["ordinal"])
+            return path_shred.table_row(numbers[head["ordinal"]], head, flat_map(members, cells_by_path))
 
-def _table_rows(gathered: DataFrame, table: PathTable, types: dict[str, str], max_columns: int) -> DataFrame:
-    def wanted(source: str) -> str:
-        return _label(source.removeprefix(table.path) or table.path.rpartition("/")[2])
+        heads = F.filter(elements, lambda element: numbers[element["ordinal"]] > 0)
+        return bind(F.transform(elements, owner), lambda owners: F.transform(heads, lambda head: row(owners, head)))
 
-    names = name_columns(table, {source: wanted(source) for source in list(types)[:max_columns]})
-    columns = [CellColumn(source, names[source], types[source]) for source in sorted(names)]
-    return widen(gathered, table, columns, overflow=len(types) > max_columns)
+    return bind(F.transform(elements, lambda element: F.array_position(paths, element["path"])), rows)
+
+
+def _columns(table: PathTable, values: Sequence[Row]) -> list[CellColumn]:
+    tag = table.path.rpartition("/")[2]
+    names = table.name_columns({value.path: _label(value.path.removeprefix(table.path) or tag) for value in values})
+    types = {value.path: "string" if value.value_type == NO_VALUES else value.value_type for value in values}
+    return [CellColumn(path, names[path], types[path]) for path in sorted(names)]
 
 
 def _describe(table: PathTable, rows: DataFrame, row_count: int) -> list[tuple]:
@@ -92,18 +95,31 @@ def load_unknown_layout(
 ) -> dict[str, DataFrame]:
     """Write a table for each root and for each element that repeats, and a ``catalogue`` of their columns.
 
-    An element that never repeats is folded into the nearest table above it, so each attribute and each
-    text lands in exactly one cell, under the narrowest type that fits its whole column. Rows carry a key,
-    their ancestors' keys and their place in the message. Ill-formed messages go to ``rejected_messages``.
-    Returns all of these as written.
+    A first pass profiles the paths and a second one shreds. An element that never repeats is folded
+    into the nearest table above it, so each attribute and each text lands in exactly one cell, under
+    the narrowest type that fits its whole column. Rows carry a key, their ancestors' keys and their
+    place in the message.
+
+    The limits lose nothing. The rarest values beyond them go into the ``other_cells`` list of the
+    nearest table, and a message whose root has no table goes to ``rejected_messages`` with the
+    ill-formed ones. Returns all of these as written.
     """
-    listed = list_or_reject(messages, root=None)
-    planned = _plan_tables(_table_paths(listed, max_tables))
-    with cached(gather_rows(listed, planned, F.col("rejected")), eager=False) as gathered:
-        types = find_cell_types(gathered, planned, max_columns + 1) if planned else {}
-        tables = {table.name: _table_rows(gathered, table, types[table.name], max_columns) for table in planned}
-        written = write_tables({**tables, REJECTED_MESSAGES: rejected_messages(gathered)}, output)
-
-    sizes = dict(count_rows(written).collect())
-    entries = [entry for table in planned for entry in _describe(table, written[table.name], sizes[table.name])]
-    return written | write_tables({CATALOGUE: small_frame(messages.sparkSession, entries, _CATALOGUE_SCHEMA)}, output)
+    profile = commonest_paths(profile_paths(message_elements(messages, root=None)), MAX_LAYOUT_PATHS)
+    sizes = {row.path: row.occurrences for row in profile if row.repeated or "/" not in row.path}
+    values = {path: [] for path in sizes}
+    for row in profile:
+        if "/@" in row.path or row.value_type != NO_VALUES:
+            values[_nearest(row.path, sizes)].append(row)
+    planned = _plan_tables(list(sizes)[:max_tables])
+    over_limit = len(sizes) > max_tables or len(profile) == MAX_LAYOUT_PATHS
+
+    roots = [table.path for table in planned if table.parent is None]
+    with path_shred.gather_rows(distinct_messages(messages), roots, _table_rows(planned)) as gathered:
+        tables, catalogue = {REJECTED_MESSAGES: path_shred.rejected_messages(gathered)}, []
+        for table in planned:
+            columns = _columns(table, values[table.path][:max_columns])
+            overflow = over_limit or len(values[table.path]) > max_columns
+            tables[table.name] = path_shred.widen(gathered, table, columns, overflow)
+            catalogue += _describe(table, tables[table.name], sizes[table.path])
+        tables[CATALOGUE] = small_frame(messages.sparkSession, catalogue, _CATALOGUE_SCHEMA).hint("rebalance")
+        return write_tables(tables, output)

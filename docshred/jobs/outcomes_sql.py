@@ -8,7 +8,9 @@ from docshred.plans.stored import STORED_TABLES, StoredTable
 _SAVED_NAMES = [table.name for table in POLICY.tables]
 
 APPENDED_BY_QUARTER = f"""
-WITH arrivals AS (SELECT date_trunc('quarter', make_timestamp(epoch_us(received_at)))::DATE AS quarter, doc FROM parsed_requests),
+WITH arrivals AS (
+    SELECT date_trunc('quarter', make_timestamp(epoch_us(received_at)))::DATE AS quarter, doc FROM parsed_requests
+),
 {keyed_levels("(SELECT DISTINCT * FROM arrivals)")},
 offers AS (
     SELECT quarter, saved_name, quarter = min(quarter) OVER (PARTITION BY saved_name, row_key) AS is_new
@@ -22,19 +24,24 @@ GROUP BY quarter, saved_name
 """
 
 RELOADED_MONTHS = f"""
-WITH {keyed_levels("(SELECT doc, min(received_at) < TIMESTAMPTZ '2025-10-01 00:00:00+00' AS early FROM parsed_requests GROUP BY doc)")},
+WITH arrivals AS (
+    SELECT doc, min(received_at) < TIMESTAMPTZ '2025-10-01 00:00:00+00' AS early FROM parsed_requests GROUP BY doc
+),
+{keyed_levels("arrivals")},
 dated AS (
     SELECT coalesce(strftime(doc.TransactionRequestDt._VALUE, '%Y-%m'), 'unknown') AS request_month, saved_name, early
     FROM requests JOIN keyed_rows USING (request_key)
 ),
 months AS (SELECT request_month, NOT bool_and(early) AS touched FROM dated GROUP BY ALL)
-SELECT saved_name AS table_name, request_month, count(*) FILTER (early) AS rows_before, count(early) AS rows_after, touched
+SELECT saved_name AS table_name, request_month,
+       count(*) FILTER (early) AS rows_before, count(early) AS rows_after, touched
 FROM (SELECT *, unnest({_SAVED_NAMES}) AS saved_name FROM months) LEFT JOIN dated USING (request_month, saved_name)
 GROUP BY ALL
 """
 
 _STORED_KEYS = " UNION ".join(
-    f"SELECT '{table.name}' AS table_name, {table.key} AS row_key, request_key FROM {table.name}" for table in STORED_TABLES
+    f"SELECT '{table.name}' AS table_name, {table.key} AS row_key, request_key FROM {table.name}"
+    for table in STORED_TABLES
 )
 
 UPSERTED_ROWS = f"""
@@ -72,7 +79,10 @@ FROM kept_{table.name} kept
 """
 
 
-REPAIR_COUNTS = "WITH " + ",\n".join(map(_repair_steps, STORED_TABLES)) + "UNION ALL".join(map(_repair_counts, STORED_TABLES))
+REPAIR_COUNTS = f"""
+WITH {", ".join(map(_repair_steps, STORED_TABLES))}
+{"UNION ALL".join(map(_repair_counts, STORED_TABLES))}
+"""
 
 
 def _purge_step(table: StoredTable) -> str:
@@ -91,7 +101,10 @@ FROM marked_{table.name}
 """
 
 
-PURGE_COUNTS = "WITH " + ",\n".join(map(_purge_step, STORED_TABLES)) + "UNION ALL".join(map(_purge_counts, STORED_TABLES))
+PURGE_COUNTS = f"""
+WITH {", ".join(map(_purge_step, STORED_TABLES))}
+{"UNION ALL".join(map(_purge_counts, STORED_TABLES))}
+"""
 
 
 def _export_files(table: StoredTable) -> str:

@@ -9,13 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshred.operators.relate import flag_members, union_all
+from docshred.operators.relate import flag_members
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
 from docshred.sinks.parquet import count_rows, write_tables
 from docshred.sources.tables import read_stored
 from docshred.storage import require_apart
 from docshred.workspace import cached, small_frame
 
+_REPORT = "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, keys_after bigint"
+
 
 def _mark(rows: DataFrame, table: StoredTable, marked: Mapping[StoredTable, DataFrame]) -> DataFrame:
     """Add ``expired``: the row carries an expired request's key, or its direct parent is expired."""
@@ -53,6 +55,4 @@ def purge_expired(spark: SparkSession, source: str, output: str, keep_from: date
     for name in stored:
         rows_before, (rows_after, keys_after) = before.get(name, 0), after.get(name, (0, 0))
         report.append((name, rows_before, rows_before - rows_after, rows_after, keys_after))
-    return small_frame(
-        spark, report, "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint, keys_after bigint"
-    )
+    return small_frame(spark, report, _REPORT)

@@ -41,7 +41,10 @@ def _finishing_attempt(storage: Storage, table_path: str, fingerprint: str) -> i
 
 
 def resume_load(
-    requests: DataFrame, output: str, plan: ShredPlan = POLICY, save: Callable[[DataFrame, str, str], None] = write_table
+    requests: DataFrame,
+    output: str,
+    plan: ShredPlan = POLICY,
+    save: Callable[[DataFrame, str, str], None] = write_table,
 ) -> dict[str, int]:
     """Write those of the plan's tables that ``output`` does not yet hold in full for these requests.
 

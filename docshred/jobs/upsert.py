@@ -47,20 +47,22 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     stored = read_stored(spark, source)
     stored_ids = stored[REQUESTS.name].select("request_key", clean("requ_id").alias("requ_id")).distinct()
     trees = row_trees(keyed_documents(_latest_versions(requests), POLICY), POLICY, "requ_id", "doc_key")
+    outdated = lookup(stored_ids, trees.select("requ_id"), "requ_id", "left_semi")
 
-    with cached(trees, eager=False), cached(lookup(stored_ids, trees.select("requ_id"), "requ_id", "left_semi")) as outdated:
-        merged = {
-            table.path: lookup(stored[table.name], outdated, "request_key", "left_anti").unionByName(_as_stored(trees, table))
-            for table in STORED_TABLES
-        }
+    def merged(table: StoredTable) -> DataFrame:
+        kept = lookup(stored[table.name], outdated, "request_key", "left_anti")
+        return kept.unionByName(_as_stored(trees, table))
+
+    with cached(trees, eager=False), cached(outdated):
         revised = outdated.select("requ_id", F.lit("replaced").alias("origin")).distinct()
-        merged[MERGED_REQUESTS] = trees.join(revised, "requ_id", "left").select(
+        origins = trees.join(revised, "requ_id", "left").select(
             F.col("doc_key").alias("request_key"), F.coalesce("origin", F.lit("new")).alias("origin")
         )
-        written = write_tables(merged, output)
+        written = write_tables({MERGED_REQUESTS: origins} | {t.path: merged(t) for t in STORED_TABLES}, output)
 
-    keys = union_all(
-        written[table.path].select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key"), "request_key")
-        for table in STORED_TABLES
-    )
-    return lookup(keys.distinct(), written[MERGED_REQUESTS], "request_key", "left").fillna("kept", ["origin"])
+    def keys(table: StoredTable) -> DataFrame:
+        name, key = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key")
+        return written[table.path].select(name, key, "request_key")
+
+    rows = union_all(map(keys, STORED_TABLES)).distinct()
+    return lookup(rows, written[MERGED_REQUESTS], "request_key", "left").fillna("kept", ["origin"])

@@ -25,6 +25,19 @@ log = logging.getLogger(__name__)
 MAX_LAYOUT_PATHS = 10_000
 
 
+def _sighting(path: Column, value: Column, repeat: Column | bool = False, per_message: bool = False) -> Column:
+    flags = [F.lit(repeat).alias("repeat"), F.lit(per_message).alias("per_message")]
+    return F.struct(path.alias("path"), value.alias("value"), *flags)
+
+
+def _instances(element: Column) -> Column:
+    attributes = F.transform(
+        F.map_entries(element["attributes"]),
+        lambda attribute: _sighting(attribute_path(element, attribute["key"]), attribute["value"]),
+    )
+    return F.concat(F.array(_sighting(element["path"], element["text"], element["repeat"])), attributes)
+
+
 def profile_paths(documents: DataFrame) -> DataFrame:
     """One row per element or attribute path in the documents' ``elements``.
 
@@ -32,25 +45,14 @@ def profile_paths(documents: DataFrame) -> DataFrame:
     ``repeated`` if some parent holds two and ``optional`` if some parent holds none. ``value_type`` is
     the narrowest type that all its values fit.
     """
-
-    def sighting(path: Column, value: Column, repeat: Column, per_message: bool) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), repeat.alias("repeat"), F.lit(per_message).alias("once"))
-
-    def instances(element: Column) -> Column:
-        attributes = F.transform(
-            F.map_entries(element["attributes"]),
-            lambda entry: sighting(attribute_path(element, entry["key"]), clean(entry["value"]), F.lit(False), False),
-        )
-        return F.concat(F.array(sighting(element["path"], clean(element["text"]), element["repeat"], False)), attributes)
-
-    no_value = F.lit(None).cast("string")
-    holdings = F.transform(path_set("elements"), lambda path: sighting(path, no_value, F.lit(False), True))
+    holdings = F.transform(path_set("elements"), lambda path: _sighting(path, F.lit(""), per_message=True))
     counts = stage(
-        documents.select(F.inline(F.concat(flat_map("elements", instances), holdings)))
+        documents.select(F.inline(F.concat(flat_map("elements", _instances), holdings)))
+        .withColumn("value", clean("value"))
         .groupBy("path")
         .agg(
-            F.count_if("once").alias("messages"),
-            F.count_if(~F.col("once")).alias("occurrences"),
+            F.count_if("per_message").alias("messages"),
+            F.count_if(~F.col("per_message")).alias("occurrences"),
             F.count_if("repeat").alias("repeats"),
             common_type(F.col("value")).alias("value_type"),
         ),
@@ -68,13 +70,18 @@ def profile_paths(documents: DataFrame) -> DataFrame:
     )
 
 
+def commonest_paths(profile: DataFrame, limit: int) -> list[Row]:
+    """The profile's rows for the paths that most documents hold. Each comes after its parent."""
+    return profile.orderBy(F.desc("messages"), "path").limit(limit).collect()
+
+
 def propose_layout(profile: DataFrame, root: str, max_paths: int = MAX_LAYOUT_PATHS) -> Element:
     """The layout that a path profile describes, with attributes and children in order of name.
 
     A schema cannot hold two fields whose names differ only in case, nor endlessly many. The commoner
     spelling and the ``max_paths`` commonest paths are taken, and a warning tells of the rest.
     """
-    rows = profile.orderBy(F.desc("messages"), "path").limit(max_paths + 1).collect()
+    rows = commonest_paths(profile, max_paths + 1)
     if len(rows) > max_paths:
         log.warning("the documents have more than %d paths; the layout leaves out the rarest", max_paths)
     below: dict[str, list[Row]] = defaultdict(list)

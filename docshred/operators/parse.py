@@ -19,23 +19,31 @@ def _typed_document(layout: Element) -> Column:
     return to_layout(F.col("_lists"), layout)
 
 
+def _succeeded(lists: Column) -> Column:
+    return lists.isNotNull() & lists[CORRUPT].isNull()
+
+
 def parse_documents(frame: DataFrame, column: str, layout: Element) -> DataFrame:
     """Add ``doc``, the text of ``column`` read into the layout's type, and ``fault``.
 
     Exactly one of the two is null. The fault is ``empty``, ``malformed`` or ``wrong_root``; bad text
     never fails a task. Content outside the layout is ignored. Works on streams too.
 
-    Ordinary documents are parsed in the JVM alone. Only those with unusual markup are sent to Python,
-    which rewrites them in plain form for the same parser.
+    Ordinary documents are parsed in the JVM alone. Only those with unusual markup, and those that the
+    JVM's parser refuses, are sent to Python, which either confirms the fault or rewrites them in plain
+    form for a second try.
     """
-    xml, plain, rewritten, lists = F.col(column), F.col("_plain"), F.col("_rewritten"), F.col("_lists")
-    readable = lists.isNotNull() & lists[CORRUPT].isNull()
+    xml, first_try, rewritten, lists = F.col(column), F.col("_first_try"), F.col("_rewritten"), F.col("_lists")
     fault = F.when(~has_text(xml), "empty").when(rewritten == "", "wrong_root").otherwise("malformed")
-    outcome = F.struct(F.when(readable, _typed_document(layout)).alias("doc"), F.when(~readable, fault).alias("fault"))
+    outcome = F.struct(
+        F.when(_succeeded(lists), _typed_document(layout)).alias("doc"),
+        F.when(~_succeeded(lists), fault).alias("fault"),
+    )
+    best_try = F.when(_succeeded(first_try), first_try).otherwise(read_lists(rewritten, layout))
     return (
-        frame.select("*", once(is_plain(xml, layout)).alias("_plain"))
-        .withColumn("_rewritten", rewrite_plainly(F.when(~plain, xml), layout.paths))
-        .select("*", once(read_lists(F.when(plain, xml).otherwise(rewritten), layout)).alias("_lists"))
+        frame.withColumn("_first_try", once(read_lists(F.when(is_plain(xml, layout), xml), layout)))
+        .withColumn("_rewritten", rewrite_plainly(F.when(~_succeeded(first_try), xml), layout.paths))
+        .withColumn("_lists", once(best_try))
         .select(*frame.columns, F.inline(F.array(outcome)))
     )
 

@@ -1,56 +1,63 @@
 """Shred element lists into linked tables whose columns need not be known in advance.
 
-One pass gathers, per message, a list of rows for each table, each row holding named cells. The cells
-can then be searched for their names, and each table widened to one column per name. Keys are chained
-inside the message, so nothing is joined or shuffled.
+One pass over the messages gathers the rows of all tables, each holding a list of named cells, and
+stages them by table. The cells can then be searched for their names, and each table widened to one
+column per name from its own files alone. Keys are chained inside the row, so nothing is joined.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docshred.functions.keys import content_key
-from docshred.functions.text import clean
-from docshred.functions.value_types import NO_VALUES, common_type
-from docshred.plans.naming import unique_names
+from docshred.functions.arrays import once
+from docshred.functions.elements import last_value
+from docshred.functions.text import clean, has_text
+from docshred.functions.xml_tree import list_elements
+from docshred.plans.naming import quoted, unique_names
+from docshred.workspace import staged
 
 MAX_COLUMNS = 900
 OVERFLOW = "other_cells"
 PLACE_COLUMNS = ("message_id", "ordinal", "parent_ordinal")
+REJECTED_MESSAGES = "rejected_messages"
 
 
 @dataclass(frozen=True)
 class PathTable:
     """One row per element at ``path``, which is the parent's path or lies below it.
 
-    ``cells`` takes a message's elements and the row's element, and gives a list of ``name`` and
-    ``value``. Of two cells with one name the later counts.
+    ``number`` tells the table's gathered rows from those of the others.
     """
 
+    number: int
     name: str
     stem: str
     path: str
-    parent: PathTable | None
-    cells: Callable[[Column, Column], Column]
+    parent: PathTable | None = None
+
+    @property
+    def depth(self) -> int:
+        return self.path.count("/")
 
     @property
     def lineage(self) -> tuple[PathTable, ...]:
         """The tables from the root down to this one."""
         return (*self.parent.lineage, self) if self.parent else (self,)
 
-    @property
-    def rows_column(self) -> str:
-        return f"_rows_{self.name}"
-
     @property
     def key_columns(self) -> list[str]:
         return [f"{'PK' if table is self else 'FK'}_{table.stem}" for table in self.lineage]
 
+    def name_columns(self, wanted: dict[str, str]) -> dict[str, str]:
+        """Column names for cell names that clash neither with each other nor with the table's own columns."""
+        return unique_names(wanted, reserved=[*self.key_columns, *PLACE_COLUMNS, OVERFLOW])
+
 
 @dataclass(frozen=True)
 class CellColumn:
@@ -61,79 +68,93 @@ class CellColumn:
     type: str = "string"
 
 
-def gather_rows(messages: DataFrame, tables: Sequence[PathTable], *keep: Column) -> DataFrame:
-    """Per message, its key, one list of rows per table and the columns in ``keep``. Cache this frame."""
-    elements = F.col("elements")
+def table_row(table_number: Column, element: Column, cells: Column) -> Column:
+    """The gathered row for an entry of column ``elements``, with its place at each depth down to its own."""
+    chain = F.array_append(element["ancestors"], element["ordinal"])
+    places = F.transform(chain, lambda ordinal: F.col("elements")[ordinal]["path_index"])
+    return F.struct(table_number.alias("table"), places.alias("places"), cells.alias("cells"))
 
-    def rows(table: PathTable) -> Column:
-        def row(element: Column) -> Column:
-            chain = F.array_append(element["ancestors"], element["ordinal"])
-            places = F.transform(chain, lambda ordinal: elements[ordinal]["path_index"])
-            return F.struct(places.alias("places"), table.cells(elements, element).alias("cells"))
 
-        return F.transform(F.filter(elements, lambda element: element["path"] == table.path), row)
+def rows_at(table: PathTable, cells: Callable[[Column], Column]) -> Column:
+    """A ``table_row`` for each entry of column ``elements`` at the table's path, filled by ``cells(element)``."""
+    found = F.filter("elements", lambda element: element["path"] == table.path)
+    return F.transform(found, lambda element: table_row(F.lit(table.number), element, cells(element)))
 
-    message_key = content_key(F.struct("message_id", "payload")).alias("_message_key")
-    return messages.select("message_id", message_key, *(rows(table).alias(table.rows_column) for table in tables), *keep)
 
+def gather_rows(messages: DataFrame, roots: Collection[str], rows: Column) -> AbstractContextManager[DataFrame]:
+    """Stage the list of ``table_row`` that ``rows`` gives for each message, for the length of a block.
+
+    A message that is not well-formed with one of the ``roots`` is kept whole for ``rejected_messages``.
+    """
+    elements = F.col("elements")
+    readable = elements[0]["tag"].isin(list(roots)).eqNullSafe(True)
+    fault = F.when(elements.isNotNull(), "wrong_root").when(has_text("payload"), "malformed").otherwise("empty")
+    gathered = (
+        messages.select("*", once(list_elements("payload")).alias("elements"))
+        .select(
+            "message_id",
+            "elements",
+            F.sha1(F.concat_ws("/", "message_id", "payload")).alias("message_key"),
+            F.when(~readable, F.struct(*messages.columns, fault.alias("fault"))).alias("rejected"),
+        )
+        .select("message_id", "message_key", "rejected", F.inline_outer(rows))
+    )
+    return staged(gathered, "rows", partition_by="table")
 
-def name_columns(table: PathTable, wanted: dict[str, str]) -> dict[str, str]:
-    """Column names for cell names that clash neither with each other nor with the table's own columns."""
-    return unique_names(wanted, reserved=[*table.key_columns, *PLACE_COLUMNS, OVERFLOW])
 
+def rejected_messages(gathered: DataFrame) -> DataFrame:
+    """The unreadable messages, unchanged, with their ``fault``: ``empty``, ``malformed`` or ``wrong_root``."""
+    return gathered.where(F.isnull("table") & F.isnotnull("rejected")).select("rejected.*")
 
-def find_cell_types(gathered: DataFrame, tables: Sequence[PathTable], limit: int) -> dict[str, dict[str, str]]:
-    """Per table, its ``limit`` commonest cell names over the whole input, each with the type of its values."""
-    per_table = F.array(*(F.flatten(F.col(table.rows_column)["cells"]) for table in tables))
-    commonest_first = Window.partitionBy("table").orderBy(F.desc("uses"), "name")
+
+def commonest_cells(gathered: DataFrame, limit: int) -> dict[int, list[str]]:
+    """Per table number, up to ``limit`` cell names over the whole input, the commonest first."""
+    commonest_first = Window.partitionBy("table").orderBy(F.desc("count"), "name")
     found = (
-        gathered.select(F.posexplode(per_table).alias("table", "cells"))
-        .select("table", F.inline("cells"))
+        gathered.select("table", F.explode("cells.name").alias("name"))
         .groupBy("table", "name")
-        .agg(F.count("*").alias("uses"), common_type(clean("value")).alias("type"))
+        .count()
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") <= limit)
         .collect()
     )
-    types = defaultdict(dict)
+    names = defaultdict(list)
     for row in sorted(found, key=lambda row: row["rank"]):
-        types[tables[row.table].name][row.name] = "string" if row.type == NO_VALUES else row.type
-    return types
+        names[row.table].append(row.name)
+    return names
 
 
-def widen(
-    gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn], overflow: bool = False, skip_empty: bool = False
-) -> DataFrame:
+def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn], overflow: bool = False) -> DataFrame:
     """One table: the keys from the root down, the row's place in its message, then the given columns.
 
-    ``ordinal`` numbers the table's rows within a message. With ``overflow``, cells that have no column
-    of their own are kept in a map, so that a table stays within a sane width and still loses nothing.
-    ``skip_empty`` leaves out rows without any cell.
+    ``ordinal`` numbers the table's rows within a message. Of two cells for one column the later counts.
+    With ``overflow``, the cells that have no column are kept in a list, so that a table stays within a
+    sane width and still loses nothing.
     """
-    places = F.col("places")
-    rows = gathered.select("message_id", F.col("_message_key").alias("_key0"), F.inline(table.rows_column))
-    if skip_empty:
-        rows = rows.where(F.size("cells") > 0)
-    for level, step in enumerate(table.lineage):
-        link = F.concat_ws("/", f"_key{level}", F.lit(step.stem), places[step.path.count("/")])
-        rows = rows.withColumn(f"_key{level + 1}", F.sha1(link))
-    rows = rows.withColumns({"_names": F.reverse("cells.name"), "_values": F.reverse("cells.value")})
-
-    def value(name: Column | str) -> Column:
-        return F.get("_values", F.array_position("_names", name).cast("int") - 1)
+    places, cells = F.col("places"), F.col("cells")
+    keys, key = [], F.col("message_key")
+    for step, name in zip(table.lineage, table.key_columns):
+        key = F.sha1(F.concat_ws("/", key, F.lit(step.stem), places[step.depth]))
+        keys.append(key.alias(name))
 
     def typed(column: CellColumn) -> Column:
-        text = value(column.source)
-        converted = text if column.type == "string" else clean(text).try_cast(column.type)
-        return converted.alias(column.name, metadata={"source": column.source})
-
-    others = F.array_except("_names", F.lit([column.source for column in columns]))
-    parent_ordinal = places[table.parent.path.count("/")] if table.parent else F.lit(None).cast("int")
-    return rows.select(
-        *(F.col(f"_key{level + 1}").alias(name) for level, name in enumerate(table.key_columns)),
-        "message_id",
-        places[table.path.count("/")].alias("ordinal"),
-        parent_ordinal.alias("parent_ordinal"),
-        *(typed(column) for column in columns),
-        *([F.map_from_arrays(others, F.transform(others, value)).alias(OVERFLOW)] if overflow else []),
+        text = last_value("_names", "_values", column.source)
+        value = text if column.type == "string" else clean(text).try_cast(column.type)
+        return value.alias(column.name, metadata={"source": column.source})
+
+    values = [typed(column) for column in columns]
+    if overflow:
+        sources = [column.source for column in columns]
+        values.append(F.filter(cells, lambda cell: ~cell["name"].isin(sources)).alias(OVERFLOW))
+    parent_ordinal = places[table.parent.depth] if table.parent else F.lit(None).cast("int")
+    place = ["message_id", places[table.depth].alias("ordinal"), parent_ordinal.alias("parent_ordinal")]
+    return (
+        gathered.where(F.col("table") == table.number)
+        .withColumns({"_names": cells["name"], "_values": cells["value"]})
+        .select(*keys, *place, *values)
     )
+
+
+def cell_columns(rows: DataFrame) -> dict[str, Column]:
+    """The value columns of a widened table by the name of the cells they hold."""
+    return {field.metadata["source"]: F.col(quoted(field.name)) for field in rows.schema if "source" in field.metadata}

@@ -8,15 +8,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docshred.plans.naming import quoted
+
+# A million keys of forty characters make a broadcast table of about 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def scan_tasks(scan: DataFrame) -> int:
+    """How many tasks will read a file scan. This only plans it; nothing is read."""
+    return scan.rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame) -> DataFrame:
     """Use all cores for costly work on a scan with few partitions. A large scan is left as it is."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.isStreaming or frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or scan_tasks(scan) >= cores else scan.repartition(cores)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +48,17 @@ def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> Da
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def without_known(batch: DataFrame, known: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """The rows of a batch whose key is not among the unique keys of ``known``, which may be far larger.
+
+    The keys of a batch of up to ``MAX_BROADCAST_KEYS`` rows are broadcast, and so are those of them that
+    are found, which leaves ``known`` unshuffled. A larger batch takes an ordinary anti join.
+    """
+    if batch_rows <= MAX_BROADCAST_KEYS:
+        known = F.broadcast(known.select(key).join(F.broadcast(batch.select(key)), key, "left_semi"))
+    return batch.join(known, key, "left_anti").select(*map(quoted, batch.columns))
+
+
 def least_per_key(frame: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """One row per key: the least, comparing the other columns in order, nulls first.
 

@@ -21,7 +21,8 @@ def with_previous(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     columns = [key, *order]
     # The ranges come from a sample, so they are fixed by writing them. Each bound is a row, and thus
     # no range between two others is empty.
-    ranged = stage(frame.select(columns).repartitionByRange(*columns).withColumn("range", F.spark_partition_id()), "ranges")
+    in_ranges = frame.select(columns).repartitionByRange(*columns)
+    ranged = stage(in_ranges.withColumn("range", F.spark_partition_id()), "ranges")
     lent = greatest_per_key(ranged, ["range"]).withColumns({"range": F.col("range") + 1, "lent": F.lit(True)})
     return (
         ranged.withColumn("lent", F.lit(False))

@@ -1,6 +1,6 @@
 """The eight tables of the policy request in DuckDB SQL."""
 
-from docshred.functions.common_sql import clean, compact_json, document_json, entries
+from docshred.functions.common_sql import clean, compact_json, document_json, entries, leaf_columns
 
 
 def _key(parent: str, element: str, position: str | None = None) -> str:
@@ -8,11 +8,6 @@ def _key(parent: str, element: str, position: str | None = None) -> str:
     return "sha1(" + compact_json(f"{{'parent': {parent}, {place}'elem': {element}}}") + ")"
 
 
-def _leaf(path: str) -> str:
-    tag = path.rpartition(".")[2]
-    return f"{clean(path + '._VALUE')} AS {tag}, {path}._id AS {tag}_id"
-
-
 def keyed_levels(source: str = "(SELECT DISTINCT doc FROM parsed_requests)") -> str:
     """One relation per table over the docs of ``source``, and ``keyed_rows`` with the keys of them all."""
     return f"""
@@ -78,8 +73,9 @@ SELECT {_REQUEST_FK}, producer_key AS PK_PersAutoPolicyModRq_Producer, producer.
 
 ITEM_ID_TABLE = f"""
 WITH {keyed_levels()}
-SELECT {_PRODUCER_FKS}, item_key AS PK_PersAutoPolicyModRq_Producer_ItemIdInfo, producer.ItemIdInfo._id AS ItemIdInfo_id,
-       {_leaf("producer.ItemIdInfo.AgencyId")}, {_leaf("producer.ItemIdInfo.InsurerId")}
+SELECT {_PRODUCER_FKS}, item_key AS PK_PersAutoPolicyModRq_Producer_ItemIdInfo,
+       producer.ItemIdInfo._id AS ItemIdInfo_id,
+       {leaf_columns("producer.ItemIdInfo.AgencyId")}, {leaf_columns("producer.ItemIdInfo.InsurerId")}
 FROM items
 """
 
@@ -97,20 +93,20 @@ SELECT {_PARTY_FKS}, name._id AS NameInfo_id, name_key AS PK_GeneralPartyInfo_Na
 COMMERCIAL_NAME_TABLE = f"""
 WITH {keyed_levels()}
 SELECT {_NAME_FKS}, comml_key AS PK_NameInfo_CommlName, name.CommlName._id AS CommlName_id,
-       {_leaf("name.CommlName.CommercialName")}
+       {leaf_columns("name.CommlName.CommercialName")}
 FROM comml_names
 """
 
 TAX_IDENTITY_TABLE = f"""
 WITH {keyed_levels()}
 SELECT {_NAME_FKS}, tax_key AS PK_NameInfo_TaxIdentity, name.TaxIdentity._id AS TaxIdentity_id,
-       {_leaf("name.TaxIdentity.TaxIdTypeCd")}, {_leaf("name.TaxIdentity.TaxId")}
+       {leaf_columns("name.TaxIdentity.TaxIdTypeCd")}, {leaf_columns("name.TaxIdentity.TaxId")}
 FROM tax_ids
 """
 
 PRODUCER_INFO_TABLE = f"""
 WITH {keyed_levels()}
 SELECT {_PRODUCER_FKS}, info_key AS PK_Producer_ProducerInfo, info._id AS ProducerInfo_id,
-       {_leaf("info.ContractNumber")}, {_leaf("info.ProducerSubCode")}
+       {leaf_columns("info.ContractNumber")}, {leaf_columns("info.ProducerSubCode")}
 FROM infos
 """

@@ -44,6 +44,8 @@ def entries_from_json(text: str) -> list[TableEntry]:
 
 def parents_first(entries: Sequence[TableEntry]) -> list[TableEntry]:
     """Check a specification and order it so that each table follows its parent."""
+    if not entries:
+        raise ValueError("the specification names no table")
     taken = {ROOT}
     for entry in entries:
         if not re.fullmatch(r"[A-Za-z]\w*", entry.name):

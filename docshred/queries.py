@@ -12,7 +12,10 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshred.jobs import append, export, infer_schema, intake, load_by_path, load_unknown, purge, rekey, repair, upsert
+from docshred.jobs import append, export, infer_schema, intake, purge, rekey, repair, resume, upsert, verify
+from docshred.jobs.load_by_spec import load_by_spec, spec_rows
+from docshred.jobs.load_dynamic import dynamic_cells, load_dynamic
+from docshred.jobs.load_unknown import CATALOGUE, load_unknown_layout
 from docshred.models import name_roles, unusual_structure
 from docshred.operators.relate import union_all
 from docshred.operators.shred import shred_table
@@ -73,6 +76,11 @@ def render_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.render_xml(read_requests(spark, data_dir))
 
 
+def flat_name_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per name, with all single values of its request, Producer and party beside it."""
+    return requests.flat_name_extract(read_requests(spark, data_dir))
+
+
 def first_tax_identity_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tax identity per NameInfo id within each request."""
     return requests.first_tax_identity_per_id(read_requests(spark, data_dir))
@@ -148,6 +156,11 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.dedup_messages(read_messages(spark, data_dir))
 
 
+def diagnose_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each ill-formed message, and where."""
+    return messages.diagnose_malformed(read_messages(spark, data_dir))
+
+
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per RequId, whether the queue and the files hold the same versions."""
     return messages.reconcile_feeds(read_messages(spark, data_dir), read_uploads(spark, data_dir))
@@ -258,6 +271,13 @@ def append_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return append.load_by_quarter(read_requests(spark, data_dir), work_folder(spark, "append"))
 
 
+def verify_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, how far a full load of the nested requests agrees with them when it is read back."""
+    arrivals, output = read_requests(spark, data_dir), work_folder(spark, "verify")
+    resume.resume_load(arrivals, output)
+    return verify.verify_load(arrivals, output)
+
+
 def upsert_revised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored tables after merging in the latest requests, by origin."""
     return upsert.upsert_requests(read_requests(spark, data_dir), data_dir, work_folder(spark, "upsert"))
@@ -299,20 +319,17 @@ def accept_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_documents_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of the eight tables when their columns come from the messages themselves."""
-    written = load_by_path.load_dynamic(read_messages(spark, data_dir), work_folder(spark, "dynamic"))
-    return load_by_path.dynamic_cells(written)
+    return dynamic_cells(load_dynamic(read_messages(spark, data_dir), work_folder(spark, "dynamic")))
 
 
 def shred_by_table_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the tables for sites, aliases and remarks, which lie outside the declared layout."""
-    written = load_by_path.load_by_spec(read_messages(spark, data_dir), work_folder(spark, "spec"), EXTRA_SECTIONS)
-    return load_by_path.spec_rows(written)
+    return spec_rows(load_by_spec(read_messages(spark, data_dir), work_folder(spark, "spec"), EXTRA_SECTIONS))
 
 
 def shred_unknown_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of the tables that the messages give when nothing about them is declared."""
-    written = load_unknown.load_unknown_layout(read_messages(spark, data_dir), work_folder(spark, "unknown"))
-    return written[load_unknown.CATALOGUE]
+    return load_unknown_layout(read_messages(spark, data_dir), work_folder(spark, "unknown"))[CATALOGUE]
 
 
 def predict_name_roles(spark: SparkSession, data_dir: str) -> DataFrame:

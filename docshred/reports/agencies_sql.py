@@ -13,7 +13,8 @@ daily AS (
     FROM written
     WHERE colon > 0 AND agency_code IS NOT NULL AND name_role IS NOT NULL AND day IS NOT NULL AND held IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY agency_code, name_role, day ORDER BY received_at DESC, request_no DESC, producer_pos DESC, name_pos DESC
+        PARTITION BY agency_code, name_role, day
+        ORDER BY received_at DESC, request_no DESC, producer_pos DESC, name_pos DESC
     )
 ),
 islands AS (

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.arrays import flat_map
 from docshred.functions.dates import utc_day, utc_month
 from docshred.functions.elements import cells_by_path
-from docshred.functions.requests import tagged_texts, texts_of
+from docshred.functions.requests import tagged_texts
 from docshred.functions.text import clean
-from docshred.operators.relate import union_all
 from docshred.sources.feeds import message_elements
 
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 HLL_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
+# A frequent-items sketch with n counters is off by at most this many n-ths of all values.
+FREQUENT_ITEMS_ERROR = 3.5
 IDENTIFIER_TAGS = ("RequId", "AgencyId", "InsurerId", "ContractNumber", "ProducerSubCode", "TaxId")
 
 
@@ -82,23 +85,17 @@ def message_sizes(messages: DataFrame) -> DataFrame:
 
 
 def frequent_values(requests: DataFrame, share: float = 0.003) -> DataFrame:
-    """The values that make up at least ``share`` of an identifier field, with their counts.
+    """The values that make up about ``share`` of an identifier field or more, with estimated counts.
 
-    A first pass keeps a frequent-items summary of at most ``2 / share`` candidates per field, which
-    cannot miss such a value. A second pass counts the candidates alone.
+    One frequent-items sketch per field is filled in a single pass. Its size is chosen so that no
+    count is off by more than a tenth of ``share`` of the field's total.
     """
-    doc = F.col("doc")
-    candidates = union_all(
-        requests.select(F.explode(texts_of(doc, tag)).alias("value"))
-        .freqItems(["value"], share / 2)
-        .select(F.lit(tag).alias("field"), F.explode("value_freqItems").alias("value"), F.lit(True).alias("candidate"))
-        for tag in IDENTIFIER_TAGS
-    )
+    tracked = math.ceil(FREQUENT_ITEMS_ERROR / (share / 10))
+    commonest = F.call_function("approx_top_k", F.col("value"), F.lit(math.ceil(2 / share)), F.lit(tracked))
     return (
-        requests.select(F.inline(tagged_texts(doc, IDENTIFIER_TAGS)))
-        .join(F.broadcast(candidates), ["field", "value"], "left")
-        .groupBy("field", F.when(F.col("candidate"), F.col("value")).alias("value"))
-        .agg(F.count("*").alias("count_estimate"))
-        .withColumn("field_total", F.sum("count_estimate").over(Window.partitionBy("field")))
-        .where(F.col("value").isNotNull() & (F.col("count_estimate") >= share * F.col("field_total")))
+        requests.select(F.inline(tagged_texts(F.col("doc"), IDENTIFIER_TAGS)))
+        .groupBy("field")
+        .agg(commonest.alias("commonest"), F.count("*").alias("field_total"))
+        .select("field", F.inline("commonest").alias("value", "count_estimate"), "field_total")
+        .where(F.col("count_estimate") >= share * F.col("field_total"))
     )

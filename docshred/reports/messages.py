@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshred.functions.arrays import once
 from docshred.functions.keys import document_json
+from docshred.functions.text import has_text
+from docshred.functions.xml_tree import syntax_error
 from docshred.operators.parse import parse_documents
+from docshred.operators.relate import spread
 from docshred.plans.policy import LAYOUT, POLICY
 from docshred.sources.feeds import distinct_messages, message_requests, upload_requests
 
+CONTEXT_CHARS = 30
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Each readable message once, with its top-level values and the JSON text that its key hashes."""
@@ -26,6 +32,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def diagnose_malformed(messages: DataFrame) -> DataFrame:
+    """Each ill-formed message with its first syntax error, so that its sender can be told what to fix.
+
+    ``context`` is the text around that line and column. Blank payloads have no syntax to report on.
+    """
+    error = F.col("error")
+    line = F.get(F.split("payload", r"\r\n?|\n"), error["line"] - 1)
+    context = F.substr(line, F.greatest(error["column"] - CONTEXT_CHARS, F.lit(1)), F.lit(2 * CONTEXT_CHARS))
+    return (
+        spread(messages.where(has_text("payload")))
+        .select("*", once(syntax_error("payload")).alias("error"))
+        .where(error.isNotNull())
+        .select("message_id", "sender_id", "error.*", context.alias("context"))
+        .distinct()
+    )
+
+
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One row per request content: its first copy, and how many deliveries, messages and spellings it had.
 

@@ -37,8 +37,8 @@ ids (request_no, element_id, tag, in_list) AS (
     UNION ALL SELECT request_no, name._id, 'NameInfo', 'names ' || producer_pos FROM names
     UNION ALL SELECT request_no, info._id, 'ProducerInfo', 'infos ' || producer_pos FROM infos
     UNION ALL {_ids("parsed_requests", "doc.TransactionRequestDt", "doc.TransactionEffectiveDt")}
-    UNION ALL {_ids("producers", "producer.ItemIdInfo", "producer.ItemIdInfo.AgencyId", "producer.ItemIdInfo.InsurerId")}
-    UNION ALL {_ids("producers", "producer.GeneralPartyInfo")}
+    UNION ALL {_ids("producers", "producer.ItemIdInfo.AgencyId", "producer.ItemIdInfo.InsurerId")}
+    UNION ALL {_ids("producers", "producer.ItemIdInfo", "producer.GeneralPartyInfo")}
     UNION ALL {_ids("names", "name.CommlName", "name.CommlName.CommercialName")}
     UNION ALL {_ids("names", "name.TaxIdentity", "name.TaxIdentity.TaxIdTypeCd", "name.TaxIdentity.TaxId")}
     UNION ALL {_ids("infos", "info.ContractNumber", "info.ProducerSubCode")}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docshred.functions.arrays import count_where, flat_map, grouped, once, present
 from docshred.functions.elements import cell
+from docshred.functions.flatten import flatten_subtree
 from docshred.functions.keys import content_key, document_key
 from docshred.functions.requests import agency_code, commercial_name, name_list, tax_number, text_at
 from docshred.functions.text import clean
@@ -16,7 +17,7 @@ from docshred.operators.relate import spread
 from docshred.operators.sequence import with_previous
 from docshred.operators.unnest import each_name, each_producer, unnest
 from docshred.plans.layout import TEXT_FIELD, Element
-from docshred.plans.policy import LAYOUT, POLICY
+from docshred.plans.policy import LAYOUT, NAMES, POLICY, PRODUCERS
 
 
 def render_xml(requests: DataFrame) -> DataFrame:
@@ -32,6 +33,19 @@ def render_xml(requests: DataFrame) -> DataFrame:
     )
 
 
+def flat_name_extract(requests: DataFrame) -> DataFrame:
+    """One row per NameInfo with its own values and all single values above it, for readers who cannot join."""
+    producer, name = POLICY.element(PRODUCERS), POLICY.element(NAMES)
+    return each_name(each_producer(requests)).select(
+        "request_no",
+        "producer_pos",
+        "name_pos",
+        *flatten_subtree(F.col("doc"), LAYOUT, exclude=["Producer"]),
+        *flatten_subtree(F.col("producer"), producer, exclude=["GeneralPartyInfo/NameInfo", "ProducerInfo"]),
+        *flatten_subtree(F.col("name"), name),
+    )
+
+
 def first_tax_identity_per_id(requests: DataFrame) -> DataFrame:
     """Per request and NameInfo id, the first tax identity in document order and how many others it beat.
 
@@ -97,10 +111,11 @@ def name_contract_pairs(requests: DataFrame) -> DataFrame:
 
 def distinct_producers(requests: DataFrame) -> DataFrame:
     """Each different Producer section under a key of its content alone, with how often and when it came."""
-    keyed = F.transform(
-        present("doc.Producer"),
-        lambda producer: F.struct(content_key(producer).alias("content_key"), agency_code(producer).alias("agency_code")),
-    )
+
+    def summary(producer: Column) -> Column:
+        return F.struct(content_key(producer).alias("content_key"), agency_code(producer).alias("agency_code"))
+
+    keyed = F.transform(present("doc.Producer"), summary)
     first = F.col("copies")[0]
     return (
         requests.select("received_at", F.explode(grouped(keyed, "content_key")).alias("copies"))
@@ -123,10 +138,11 @@ def _leaf_cells(entry: Column, children: tuple[Element, ...], prefix: Column) ->
             return F.array(cell(path, clean(value[TEXT_FIELD].cast("string"))))
         if not child.repeated:
             return _leaf_cells(value, child.children, F.concat(path, F.lit("/")))
-        return flat_map(
-            value,
-            lambda item, pos: _leaf_cells(item, child.children, F.concat(path, F.lit("["), pos.cast("string"), F.lit("]/"))),
-        )
+
+        def entry_cells(item: Column, position: Column) -> Column:
+            return _leaf_cells(item, child.children, F.concat(path, F.lit("["), position.cast("string"), F.lit("]/")))
+
+        return flat_map(value, entry_cells)
 
     return F.concat(*(cells(child) for child in children))
 

@@ -1,6 +1,22 @@
 """The extracts and histories of ``requests`` in DuckDB SQL."""
 
-from docshred.functions.common_sql import UNNESTED_REQUESTS, clean, compact_json
+from docshred.functions.common_sql import UNNESTED_REQUESTS, clean, compact_json, leaf_columns
+
+FLAT_NAME_EXTRACT = f"""
+WITH {UNNESTED_REQUESTS}
+SELECT request_no, producer_pos, name_pos, {clean("doc.RequId")} AS RequId,
+       doc.TransactionRequestDt._VALUE AS TransactionRequestDt,
+       doc.TransactionRequestDt._id AS TransactionRequestDt_id,
+       doc.TransactionEffectiveDt._VALUE AS TransactionEffectiveDt,
+       doc.TransactionEffectiveDt._id AS TransactionEffectiveDt_id,
+       producer._id AS Producer_id, producer.ItemIdInfo._id AS ItemIdInfo_id,
+       {leaf_columns("producer.ItemIdInfo.AgencyId")}, {leaf_columns("producer.ItemIdInfo.InsurerId")},
+       producer.GeneralPartyInfo._id AS GeneralPartyInfo_id, name._id AS NameInfo_id,
+       name.CommlName._id AS CommlName_id, {leaf_columns("name.CommlName.CommercialName")},
+       name.TaxIdentity._id AS TaxIdentity_id,
+       {leaf_columns("name.TaxIdentity.TaxIdTypeCd")}, {leaf_columns("name.TaxIdentity.TaxId")}
+FROM names
+"""
 
 FIRST_TAX_IDENTITY_PER_ID = f"""
 WITH {UNNESTED_REQUESTS}
@@ -16,7 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY request_no, name._id ORDER BY producer_p
 NAMES_WITH_SIBLINGS = f"""
 WITH {UNNESTED_REQUESTS},
 flat AS (
-    SELECT request_no, producer_pos, name_pos, name._id AS id, {clean("name.TaxIdentity.TaxId._VALUE")} AS tax FROM names
+    SELECT request_no, producer_pos, name_pos, name._id AS id, {clean("name.TaxIdentity.TaxId._VALUE")} AS tax
+    FROM names
 )
 SELECT request_no, producer_pos, own.name_pos, own.id AS name_id, count(*)::INTEGER AS sibling_count,
        string_agg(coalesce(other.id, ''), ',' ORDER BY other.name_pos) AS sibling_ids,
@@ -52,11 +69,14 @@ steps AS (
     FROM parsed_requests WHERE requ_id IS NOT NULL QUALIFY previous_request_no IS NOT NULL
 ),
 at_producer AS (SELECT *, format('Producer[{{}}]/ItemIdInfo/', producer_pos) AS path FROM producers),
-at_name AS (SELECT *, format('Producer[{{}}]/GeneralPartyInfo/NameInfo[{{}}]/', producer_pos, name_pos) AS path FROM names),
+at_name AS (
+    SELECT *, format('Producer[{{}}]/GeneralPartyInfo/NameInfo[{{}}]/', producer_pos, name_pos) AS path FROM names
+),
 at_info AS (SELECT *, format('Producer[{{}}]/ProducerInfo[{{}}]/', producer_pos, info_pos) AS path FROM infos),
 written (version_no, leaf_path, text) AS (
     SELECT request_no, 'TransactionRequestDt', doc.TransactionRequestDt._VALUE::VARCHAR FROM parsed_requests
-    UNION ALL SELECT request_no, 'TransactionEffectiveDt', doc.TransactionEffectiveDt._VALUE::VARCHAR FROM parsed_requests
+    UNION ALL SELECT request_no, 'TransactionEffectiveDt', doc.TransactionEffectiveDt._VALUE::VARCHAR
+        FROM parsed_requests
     UNION ALL SELECT request_no, path || 'AgencyId', producer.ItemIdInfo.AgencyId._VALUE FROM at_producer
     UNION ALL SELECT request_no, path || 'InsurerId', producer.ItemIdInfo.InsurerId._VALUE FROM at_producer
     UNION ALL SELECT request_no, path || 'CommlName/CommercialName', name.CommlName.CommercialName._VALUE FROM at_name

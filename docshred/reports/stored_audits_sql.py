@@ -23,14 +23,16 @@ def _rederived(table: StoredTable) -> str:
     return f"""
 SELECT '{table.name}' AS table_name, {table.name}.{table.key} AS row_key, stored_requests.request_key,
        if(stored_requests.request_key IS NULL, NULL, stored_producers.producer_key) AS producer_key,
-       CASE WHEN stored_requests.request_key IS NULL THEN 'broken' WHEN {agrees} THEN 'ok' ELSE 'corrected' END AS status
+       CASE WHEN stored_requests.request_key IS NULL THEN 'broken'
+            WHEN {agrees} THEN 'ok' ELSE 'corrected' END AS status
 FROM {table.name} {" ".join(joins)}
 """
 
 
 def _profile(table: StoredTable, column: str) -> str:
     return f"""
-SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count(v) AS null_count,
+SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+       count(*) - count(v) AS null_count,
        count(*) FILTER ({trimmed("v")} = '') AS blank_count,
        count(*) FILTER ({trimmed("v")} NOT IN ('', v)) AS padded_count,
        count(DISTINCT v) AS distinct_count, max(length(v))::INTEGER AS max_length

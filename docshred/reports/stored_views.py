@@ -124,12 +124,13 @@ def _nested(tables: Mapping[str, DataFrame], table: StoredTable) -> DataFrame:
     element = POLICY.element(table.source)
     owner = table.parent.key if table.parent else table.key
     rows = least_per_key(tables[table.name].select(table.columns), [table.key if element.repeated else owner])
-    for child in table.children:
-        rows = rows.join(_nested(tables, child), table.key, "left")
+    for below in table.children:
+        rows = rows.join(_nested(tables, below), table.key, "left")
 
     values = iter(table.values)
     fields = [F.col(next(values)).alias(attribute.field) for attribute in element.attributes]
-    fields += [(F.col(child.tag) if child.children else _leaf(child, values)).alias(child.tag) for child in element.children]
+    for child in element.children:
+        fields.append((F.col(child.tag) if child.children else _leaf(child, values)).alias(child.tag))
     if not element.repeated:
         return rows.select(owner, F.struct(*fields).alias(element.tag))
     in_key_order = F.sort_array(F.collect_list(F.struct(table.key, F.struct(*fields).alias("entry"))))

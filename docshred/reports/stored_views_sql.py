@@ -38,13 +38,14 @@ SELECT request_key, requ_id, request_dt, effective_dt,
        (SELECT count(DISTINCT tax_key) FROM stored_tax_ids t WHERE t.request_key = r.request_key) AS tax_ids,
        (SELECT count(DISTINCT contract_key) FROM stored_contracts t WHERE t.request_key = r.request_key) AS contracts,
        {clean("agency_code")} AS agency_code, {clean("insurer_code")} AS insurer_code,
-       (SELECT string_agg(text, ' | ' ORDER BY text) FROM texts t WHERE t.request_key = r.request_key) AS commercial_names
+       (SELECT string_agg(text, ' | ' ORDER BY text) FROM texts t WHERE t.request_key = r.request_key)
+           AS commercial_names
 FROM (SELECT DISTINCT * FROM stored_requests) r LEFT JOIN first_items USING (request_key)
 """
 
 
 def _leaf(column: str) -> str:
-    return f"CASE WHEN {column} IS NOT NULL OR {column}_id IS NOT NULL THEN {{'_VALUE': {column}, '_id': {column}_id}} END"
+    return f"if({column} IS NULL AND {column}_id IS NULL, NULL, {{'_VALUE': {column}, '_id': {column}_id}})"
 
 
 def _least(table: str, key: str) -> str:
@@ -57,11 +58,13 @@ WITH comml AS (
     FROM {_least("stored_comml_names", "name_key")}
 ),
 tax AS (
-    SELECT name_key, {{'_id': identity_id, 'TaxIdTypeCd': {_leaf("tax_type")}, 'TaxId': {_leaf("tax_number")}}} AS tax_id
+    SELECT name_key,
+           {{'_id': identity_id, 'TaxIdTypeCd': {_leaf("tax_type")}, 'TaxId': {_leaf("tax_number")}}} AS tax_id
     FROM {_least("stored_tax_ids", "name_key")}
 ),
 names AS (
-    SELECT party_key, list({{'_id': name_id, 'CommlName': comml_name, 'TaxIdentity': tax_id}} ORDER BY name_key) AS name_list
+    SELECT party_key,
+           list({{'_id': name_id, 'CommlName': comml_name, 'TaxIdentity': tax_id}} ORDER BY name_key) AS name_list
     FROM {_least("stored_names", "name_key")} LEFT JOIN comml USING (name_key) LEFT JOIN tax USING (name_key)
     GROUP BY party_key
 ),
@@ -70,7 +73,8 @@ parties AS (
     FROM {_least("stored_parties", "producer_key")} LEFT JOIN names USING (party_key)
 ),
 items AS (
-    SELECT producer_key, {{'_id': item_id, 'AgencyId': {_leaf("agency_code")}, 'InsurerId': {_leaf("insurer_code")}}} AS item
+    SELECT producer_key,
+           {{'_id': item_id, 'AgencyId': {_leaf("agency_code")}, 'InsurerId': {_leaf("insurer_code")}}} AS item
     FROM {_least("stored_item_ids", "producer_key")}
 ),
 infos AS (

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # XML compresses so well that a small shuffle partition is still seconds of parsing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the call site of every column triples the time it takes to build a nested expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _SETTINGS_LOCK = RLock()

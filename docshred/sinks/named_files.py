@@ -1,48 +1,52 @@
-"""Write tables as single Parquet files with fixed names, for readers that cannot take a folder."""
+"""Write a table as single Parquet files with fixed names, for readers that cannot take a folder."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docshred.operators.relate import lookup
 from docshred.sinks.parquet import WriteError
 from docshred.storage import Storage, join
-from docshred.workspace import concurrently
+from docshred.workspace import stage
 
 log = logging.getLogger(__name__)
 
 SUFFIX = ".snappy.parquet"
 
 
-def write_named_files(tables: Mapping[str, DataFrame], folder: str, by: str | None = None) -> dict[str, list[str]]:
-    """Write ``<table>.snappy.parquet``, or with ``by`` one such file in a folder per value of that column.
+def _with_volume(rows: DataFrame, by: str, rows_per_file: int | None) -> DataFrame:
+    """Deal the rows of each value of ``by`` out to as many volumes as keep these at about ``rows_per_file``."""
+    if rows_per_file is None:
+        return rows.withColumn("volume", F.lit(1))
+    needed = stage(rows.groupBy(by).agg(F.ceil(F.count("*") / rows_per_file).alias("volumes")), "volumes")
+    volume = F.pmod(F.xxhash64(*rows.columns), F.col("volumes")) + 1
+    return lookup(rows, needed, by).select(*rows.columns, volume.alias("volume"))
 
-    One file is the work of one task, so choose ``by`` to keep the files at a size their readers can
-    take. Each is written under a temporary name first, and then takes the place of an earlier version in
-    one step. Returns each table's files, relative to ``folder``.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    storage = Storage(spark, folder)
 
-    def export(name: str) -> list[str]:
-        file_name = name + SUFFIX
-        rows = tables[name]
-        writer = rows.repartition(by).write.partitionBy(by) if by else rows.repartition(1).write
+def write_named_files(rows: DataFrame, folder: str, name: str, by: str, rows_per_file: int | None = None) -> list[str]:
+    """Write ``<value>/<name>.snappy.parquet`` for each value of column ``by``; returns these relative paths.
+
+    A file is the work of one task, so a value with more than ``rows_per_file`` rows is spread over further
+    volumes, ``<name>.2.snappy.parquet`` and so on. Each file is written under a temporary name first,
+    and then takes the place of an earlier version in one step.
+    """
+    storage, published = Storage(rows.sparkSession, folder), []
+    target = join("*", name + SUFFIX)
+    try:
         with storage.scratch_folder(folder, "_writing") as scratch:
-            target = join("*", file_name) if by else file_name
-            try:
-                writer.option("maxRecordsPerFile", 0).parquet(scratch, mode="append", compression="snappy")
-                published = []
-                for part in storage.matching(scratch, f"{by}=*/part-*" if by else "part-*"):
-                    target = join(unquote(part.split("/")[0].removeprefix(f"{by}=")), file_name) if by else file_name
-                    storage.publish(join(scratch, part), join(folder, target))
-                    published.append(target)
-            except Exception as error:
-                raise WriteError(target, folder) from error
-        log.info("saved %s as %d file(s) in %s", name, len(published), folder)
-        return published
-
-    return dict(zip(tables, concurrently(spark, export, tables)))
+            writer = _with_volume(rows, by, rows_per_file).repartition(by, "volume").write.partitionBy(by, "volume")
+            writer.option("maxRecordsPerFile", 0).parquet(scratch, mode="append", compression="snappy")
+            for part in storage.matching(scratch, f"{by}=*/volume=*/part-*"):
+                value, volume = (unquote(step.partition("=")[2]) for step in part.split("/")[:2])
+                target = join(value, name + ("" if volume == "1" else f".{volume}") + SUFFIX)
+                storage.publish(join(scratch, part), join(folder, target))
+                published.append(target)
+    except Exception as error:
+        log.error("could not write %s to %s", target, folder)
+        raise WriteError(target, folder) from error
+    log.info("saved %s as %d file(s) in %s", name, len(published), folder)
+    return published

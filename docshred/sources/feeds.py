@@ -22,6 +22,11 @@ def message_elements(messages: DataFrame, root: str | None = ROW_TAG) -> DataFra
     return parse_elements(distinct_messages(messages), "payload", root)
 
 
+def delivery_elements(messages: DataFrame, root: str | None = ROW_TAG) -> DataFrame:
+    """As ``message_elements`` with redeliveries left in, for callers that can drop them on narrow rows."""
+    return parse_elements(spread(messages), "payload", root)
+
+
 def message_requests(messages: DataFrame, plan: ShredPlan = POLICY) -> DataFrame:
     """Each readable delivery with its ``doc`` and ``doc_key``. Payloads are parsed where they are read."""
     return keyed_documents(parse_documents(spread(messages), "payload", plan.layout), plan).drop("fault")

@@ -40,15 +40,17 @@ def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: spark.read.schema(table.schema).parquet(join(data_dir, table.path)) for table in STORED_TABLES}
 
 
+def read_table(
+    spark: SparkSession, folder: str, plan: ShredPlan, table: Table, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """One of the plan's tables as a load wrote it. It is empty if it was not written yet."""
+    partitions = [T.StructField(name, T.StringType()) for name in partition_by]
+    reader, path = spark.read.schema(T.StructType([*table_schema(plan, table), *partitions])), join(folder, table.name)
+    return reader.parquet(path) if Storage(spark, folder).exists(path) else reader.parquet()
+
+
 def read_tables(
     spark: SparkSession, folder: str, plan: ShredPlan = POLICY, partition_by: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
-    """The plan's tables as a load wrote them, by saved name. One that was not written yet is empty."""
-    storage = Storage(spark, folder)
-
-    def read(table: Table) -> DataFrame:
-        schema = T.StructType([*table_schema(plan, table), *(T.StructField(name, T.StringType()) for name in partition_by)])
-        path = join(folder, table.name)
-        return spark.read.schema(schema).parquet(*([path] if storage.exists(path) else []))
-
-    return {table.name: read(table) for table in plan.tables}
+    """All the plan's tables by saved name; see ``read_table``."""
+    return {table.name: read_table(spark, folder, plan, table, partition_by) for table in plan.tables}

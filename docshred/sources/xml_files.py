@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from docshred.functions.arrays import once
 from docshred.operators.parse import parse_documents
+from docshred.operators.relate import scan_tasks
 from docshred.plans.layout import Element
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -115,8 +116,9 @@ def read_documents(spark: SparkSession, path: str, row_tag: str, whole_file_byte
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size"), "value"
     )
     small = split_documents(files.where(whole).drop("file_size"), "value", row_tag)
-    large = cut_records(read_records(spark.read, path, row_tag).where(~whole), row_tag)
-    return small.unionByName(large)
+    if scan_tasks(files.where(~whole)) == 0:
+        return small
+    return small.unionByName(cut_records(read_records(spark.read, path, row_tag).where(~whole), row_tag))
 
 
 def parse_closed(documents: DataFrame, layout: Element) -> DataFrame:

@@ -85,7 +85,8 @@ def match_feeds(
         if earliest is None:
             return
         in_reach = F.col("seen_at").between(earliest - reach, latest + reach)
-        earlier = read_back(arrived, output, SIGHTINGS).where((F.col("batch") < batch_id) & in_reach).drop("batch").distinct()
+        history = read_back(arrived, output, SIGHTINGS).where(F.col("batch") < batch_id).drop("batch")
+        earlier = history.where(in_reach).distinct()
         new = arrived.join(earlier, _SIGHTING_KEY, "left_anti")
         matches = _pairs(new, new.unionByName(earlier), reach).unionByName(_pairs(earlier, new, reach))
         write_table(matches, join(output, MATCHES), folder)

@@ -103,7 +103,9 @@ def track_unmapped_paths(messages: DataFrame, output: str, every: str | None = N
 
 
 def request_runs_table(output: str) -> KeyedTable:
-    columns = "request_key string, first_received timestamp, last_received timestamp, message_id bigint, deliveries bigint"
+    columns = (
+        "request_key string, first_received timestamp, last_received timestamp, message_id bigint, deliveries bigint"
+    )
     return KeyedTable(output, ["request_key"], columns)
 
 

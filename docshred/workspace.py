@@ -6,7 +6,6 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -15,13 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docshred.session import settings
-from docshred.storage import Storage
+from docshred.storage import ScratchFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 8
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+MAX_CONCURRENT_JOBS = 12
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,22 +31,35 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _scratch(spark: SparkSession, label: str) -> ScratchFolder:
+    shared = shared_folder(spark)
+    return Storage(spark, shared).scratch_folder(shared, f"docshred-{label}")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    shared = shared_folder(spark)
-    return Storage(spark, shared).scratch_folder(shared, f"docshred-{label}").path
+    return _scratch(spark, label).path
+
+
+def _through(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(folder, mode="append", partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back.
+    """Write a frame to the shared folder and read it back. The files last until the application ends.
 
     This cuts its lineage, fixes its rows against the loss of an executor, and tells Spark its real
     size, from which Spark decides whether it may be broadcast.
     """
-    spark = frame.sparkSession
-    folder = work_folder(spark, label)
-    frame.write.mode("append").parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _through(frame, work_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def staged(frame: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """As ``stage``, for the length of a block. A filter on ``partition_by`` reads only its own files."""
+    with _scratch(frame.sparkSession, label) as folder:
+        yield _through(frame, folder, partition_by)
 
 
 @contextmanager
@@ -75,10 +84,12 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     """A few rows of bookkeeping as a frame. Going through Arrow spares starting Python workers for them."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run one Spark action per item side by side, so that small jobs fill the cluster together.
 
     After a failure no further action starts; running ones finish, then the first error is raised.

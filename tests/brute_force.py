@@ -156,7 +156,8 @@ def deliveries(data_dir):
 
 
 def messages(data_dir):
-    return [(row, parse(row["payload"])) for row in {row["message_id"]: row for row in table(data_dir, "policy_messages")}.values()]
+    by_id = {row["message_id"]: row for row in table(data_dir, "policy_messages")}
+    return [(row, parse(row["payload"])) for row in by_id.values()]
 
 
 def readable(data_dir):
@@ -183,6 +184,16 @@ def day_of(doc, tag):
     return (doc[tag] or {}).get("_VALUE")
 
 
+def texts_under(value, tag):
+    """The trimmed non-blank texts of a tag anywhere in a nested value."""
+    if isinstance(value, dict) and tag in value:
+        leaf = value[tag]
+        yield from filter(None, [clean(leaf["_VALUE"] if isinstance(leaf, dict) else leaf)])
+    elif isinstance(value, dict | list):
+        for member in value.values() if isinstance(value, dict) else value:
+            yield from texts_under(member, tag)
+
+
 def parse_messages(data_dir):
     for row, root in readable(data_dir):
         doc = typed(root)
@@ -204,7 +215,8 @@ def dedup_messages(data_dir):
     for key, copies in group((request_key(root), row) for row, root in deliveries(data_dir)).items():
         first, last = min(copies, key=arrival), max(copies, key=arrival)
         variety = [len({row[column] for row in copies}) for column in ("message_id", "payload")]
-        yield key, first["message_id"], first["sender_id"], first["received_at"], last["received_at"], len(copies), *variety
+        span = first["received_at"], last["received_at"]
+        yield key, first["message_id"], first["sender_id"], *span, len(copies), *variety
 
 
 def reconcile_feeds(data_dir):
@@ -241,7 +253,8 @@ def accept_whole_files(data_dir):
     contents, keys = set(), set()
     for row in sorted(table(data_dir, "message_files"), key=lambda row: (row["landed_at"], row["file_id"])):
         roots = [root for _, root in split(row["content"])]
-        status = "empty" if not roots else "rejected" if None in roots else "repeat" if row["content"] in contents else "loaded"
+        outcomes = {"empty": not roots, "rejected": None in roots, "repeat": row["content"] in contents, "loaded": True}
+        status = next(name for name, holds in outcomes.items() if holds)
         new = {request_key(root) for root in roots} - keys if status == "loaded" else set()
         contents.add(row["content"])
         keys |= new
@@ -258,8 +271,10 @@ def element_table(data_dir):
 
 def chained_element_keys(data_dir):
     def plain(node):
-        attributes = "".join(f' {name}="{escape(value, {'"': "&quot;"})}"' for name, value in sorted(node.attributes.items()))
-        return f"<{node.tag}{attributes}>{escape(node.text.strip(SPACE))}{''.join(map(plain, node.children))}</{node.tag}>"
+        values = {name: escape(value, {'"': "&quot;"}) for name, value in node.attributes.items()}
+        attributes = "".join(f' {name}="{values[name]}"' for name in sorted(values))
+        content = escape(node.text.strip(SPACE)) + "".join(map(plain, node.children))
+        return f"<{node.tag}{attributes}>{content}</{node.tag}>"
 
     for row, root in readable(data_dir):
         keys = {}
@@ -290,11 +305,14 @@ def flatten_collisions(data_dir):
 def shred_documents_dynamic(data_dir):
     tax_tags = {"TaxIdentity", "TaxIdTypeCd", "TaxId"}
     for row, root in readable(data_dir):
-        sections = {ROOT: [[node for node in root.children if node.tag in CHILDREN[ROOT][:3] and node is root.find(node.tag)[0]]]}
+        header = [node for tag in CHILDREN[ROOT][:3] for node in root.find(tag)[:1]]
+        sections = {ROOT: [[node for node in root.children if node in header]]}
         for tag, path in SECTION_PATHS.items():
-            sections[tag] = [node.walk() if tag in ("ItemIdInfo", "ProducerInfo") else [node] for node in root.find(path)]
+            whole = tag in ("ItemIdInfo", "ProducerInfo")
+            sections[tag] = [node.walk() if whole else [node] for node in root.find(path)]
         names = root.find(SECTION_PATHS["NameInfo"])
-        sections["CommlName"] = [[node for node in name.walk() if node.tag not in {"NameInfo", *tax_tags}] for name in names]
+        elsewhere = {"NameInfo", *tax_tags}
+        sections["CommlName"] = [[node for node in name.walk() if node.tag not in elsewhere] for name in names]
         sections["TaxIdentity"] = [[node for node in name.walk() if node.tag in tax_tags] for name in names]
         for section, members in sections.items():
             for ordinal, nodes in enumerate(members):
@@ -337,7 +355,9 @@ def value_type(texts):
 
 def infer_message_schema(data_dir):
     found = group(
-        (path, (root, parent, clean(text))) for root in map(_own_copy, readable(data_dir)) for parent, path, text in root.values()
+        (path, (root, parent, clean(text)))
+        for root in map(_own_copy, readable(data_dir))
+        for parent, path, text in root.values()
     )
     for path, instances in list(found.items()):
         roots, parents, texts = zip(*instances)
@@ -377,7 +397,8 @@ def schema_drift_by_month(data_dir):
         counts = Counter(path for root in months[month] for path in root.paths())
         shares = {path: count / len(months[month]) for path, count in counts.items()}
         for path in {*counts, *(before or {})}:
-            change = "initial" if not before else "appeared" if path not in before else "kept" if counts[path] else "vanished"
+            later_change = "kept" if counts[path] else "vanished"
+            change = "initial" if not before else "appeared" if path not in before else later_change
             yield month, path, counts[path], shares.get(path, 0.0), before and before.get(path, 0.0), change
         before = shares
 
@@ -385,11 +406,13 @@ def schema_drift_by_month(data_dir):
 def message_shapes(data_dir):
     for shape, rows in group((tuple(sorted(root.paths())), row) for row, root in messages(data_dir) if root).items():
         senders = {row["sender_id"] for row in rows} - {None}
-        yield sha1(" ".join(shape)), shape[0], len(shape), len(rows), len(senders), min(row["message_id"] for row in rows)
+        example = min(row["message_id"] for row in rows)
+        yield sha1(" ".join(shape)), shape[0], len(shape), len(rows), len(senders), example
 
 
 def unusual_message_scores(data_dir):
-    later = group((row["received_at"] >= datetime(2025, 7, 1, tzinfo=UTC), (row, root)) for row, root in readable(data_dir))
+    cutoff = datetime(2025, 7, 1, tzinfo=UTC)
+    later = group((row["received_at"] >= cutoff, (row, root)) for row, root in readable(data_dir))
     counts = Counter(path for _, root in later[False] for path in root.paths())
     for row, root in later[True]:
         held = root.paths()
@@ -400,7 +423,8 @@ def unusual_message_scores(data_dir):
 
 def stream_latest_requests(data_dir):
     versions = group(
-        (typed(root)["RequId"], (row["sent_at"] or row["received_at"], row["message_id"], root)) for row, root in readable(data_dir)
+        (typed(root)["RequId"], (row["sent_at"] or row["received_at"], row["message_id"], root))
+        for row, root in readable(data_dir)
     )
     for requ_id in set(versions) - {None}:
         version_at, message_id, root = max(versions[requ_id])
@@ -413,11 +437,13 @@ def stream_intake_by_day(data_dir):
         key = (row["sent_at"] or row["received_at"]).date(), -1 if row["sender_id"] is None else row["sender_id"]
         return key, (1, not root or root.tag != ROOT, late, len((row["payload"] or "").encode()))
 
-    return [(*key, *map(sum, zip(*found))) for key, found in group(figures(*message) for message in messages(data_dir)).items()]
+    by_day_and_sender = group(figures(*message) for message in messages(data_dir))
+    return [(*key, *map(sum, zip(*found))) for key, found in by_day_and_sender.items()]
 
 
 def stream_unmapped_alerts(data_dir):
-    for finding, rows in group((finding, row) for row, root in readable(data_dir) for finding in unmapped(root)).items():
+    reporters = group((finding, row) for row, root in readable(data_dir) for finding in unmapped(root))
+    for finding, rows in reporters.items():
         first, last = min(rows, key=arrival), max(rows, key=arrival)
         yield *finding, first["message_id"], first["sender_id"], first["received_at"], last["received_at"]
 
@@ -436,6 +462,7 @@ def stream_match_feeds(data_dir):
     holders = group((request_key(root), (upload, position)) for upload, position, root in filed(data_dir))
     for row, root in readable(data_dir):
         key = request_key(root)
-        for (file_id, landed_at), positions in group(((u["file_id"], u["landed_at"]), at) for u, at in holders[key]).items():
+        by_file = group(((upload["file_id"], upload["landed_at"]), at) for upload, at in holders[key])
+        for (file_id, landed_at), positions in by_file.items():
             if abs(landed_at - row["received_at"]) <= timedelta(hours=48):
                 yield row["message_id"], file_id, key, row["received_at"], landed_at, min(positions)

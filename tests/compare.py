@@ -1,7 +1,9 @@
 """Compare Spark results with rows from DuckDB or plain Python, in any order."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -27,12 +29,37 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _counted(found) -> Counter:
-    return Counter(tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row) for row in found)
+def _comparable(value):
+    return float(f"{value:.9g}") if isinstance(value, float) else value
+
+
+def _counted(side) -> Counter:
+    found = rows(side) if isinstance(side, DataFrame | pa.Table) else side
+    return Counter(tuple(map(_comparable, row)) for row in found)
 
 
 def assert_same_rows(actual, expected) -> None:
-    got, wanted = (_counted(rows(side) if isinstance(side, DataFrame | pa.Table) else side) for side in (actual, expected))
+    got, wanted = _counted(actual), _counted(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     if surplus or missing:
-        raise AssertionError(f"{len(surplus)} surplus: {surplus[:3]!r:.900}\n{len(missing)} missing: {missing[:3]!r:.900}")
+        raise AssertionError(
+            f"{len(surplus)} surplus: {surplus[:3]!r:.900}\n{len(missing)} missing: {missing[:3]!r:.900}"
+        )
+
+
+def written_rows(path: Path) -> list[dict]:
+    """The rows of a Parquet folder, read without Spark."""
+    return pq.read_table(path).to_pylist()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """Every Parquet file below a folder with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if path.is_file()}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return its physical plan as adaptive execution left it."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]

@@ -10,13 +10,13 @@ from tests import odd_data
 @pytest.fixture(scope="session")
 def spark():
     config = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", config)
+    session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -40,3 +40,9 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def odd_files(tmp_path_factory) -> str:
+    """The uploads of ``odd_dir`` as a folder of XML files."""
+    return odd_data.write_xml_files(tmp_path_factory.mktemp("xml"), odd_data.uploads())

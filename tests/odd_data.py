@@ -18,9 +18,17 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _INSTANT = pa.timestamp("us", "UTC")
 SCHEMAS = {
     "policy_messages": pa.schema(
-        {"message_id": pa.int64(), "sender_id": pa.int64(), "sent_at": _INSTANT, "received_at": _INSTANT, "payload": pa.string()}
+        {
+            "message_id": pa.int64(),
+            "sender_id": pa.int64(),
+            "sent_at": _INSTANT,
+            "received_at": _INSTANT,
+            "payload": pa.string(),
+        }
+    ),
+    "message_files": pa.schema(
+        {"file_id": pa.int64(), "file_name": pa.string(), "landed_at": _INSTANT, "content": pa.string()}
     ),
-    "message_files": pa.schema({"file_id": pa.int64(), "file_name": pa.string(), "landed_at": _INSTANT, "content": pa.string()}),
     "parsed_requests": to_arrow_schema(REQUEST_SCHEMA),
     **{table.name: to_arrow_schema(table.schema) for table in STORED_TABLES},
 }
@@ -30,6 +38,14 @@ def request(body: str, attributes: str = "") -> str:
     return f"<{TAG}{attributes}>{body}</{TAG}>"
 
 
+def asked(day: str) -> str:
+    return f"<TransactionRequestDt>{day}</TransactionRequestDt>"
+
+
+def effective(day: str) -> str:
+    return f"<TransactionEffectiveDt>{day}</TransactionEffectiveDt>"
+
+
 def names(*entries: str) -> str:
     return request(f"<Producer><GeneralPartyInfo>{''.join(entries)}</GeneralPartyInfo></Producer>")
 
@@ -47,7 +63,9 @@ FULL = request("""
       </NameInfo>
       <NameInfo id="n2"><CommlName id="c2"><CommercialName id="m2">Invoice: Fen</CommercialName></CommlName></NameInfo>
     </GeneralPartyInfo>
-    <ProducerInfo id="k1"><ContractNumber id="k2">A01</ContractNumber><ProducerSubCode>007</ProducerSubCode></ProducerInfo>
+    <ProducerInfo id="k1">
+      <ContractNumber id="k2">A01</ContractNumber><ProducerSubCode>007</ProducerSubCode>
+    </ProducerInfo>
     <ProducerInfo id="k2"><ContractNumber id="k3">b02</ContractNumber></ProducerInfo>
   </Producer>
 """)
@@ -61,7 +79,9 @@ WELL_FORMED = [
     FULL.replace("</Producer>", "</Producer><Remark> </Remark><Remark>too late</Remark>"),
     FULL.replace("A01", "A02"),
     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\r\n<!-- <{TAG}> -->{FULL}\r\n',
-    f"{BYTE_ORDER_MARK}<?xml version='1.0' encoding='ISO-8859-1'?><?note x?>" + request("<RequId>é</RequId>") + "<!-- end -->",
+    f"{BYTE_ORDER_MARK}<?xml version='1.0' encoding='ISO-8859-1'?><?note x?>"
+    + request("<RequId>é</RequId>")
+    + "<!-- end -->",
     f'<!DOCTYPE {TAG} [<!ENTITY who "Fen">]>' + request("<RequId>&who;</RequId>"),
     f"<{TAG}/>",
     f"<{TAG} rev='2' ></{TAG} >",
@@ -70,27 +90,31 @@ WELL_FORMED = [
     request("<RequId> a<!-- x --> <!-- y -->b<Inner>no</Inner> <?pi?>c </RequId>"),
     request("<RequId kind='x' VALUE='y'><![CDATA[ <a> ]]> <![CDATA[]]]]><![CDATA[>]]>&#13;&#x20BB7;</RequId>"),
     request(f"<RequId>{NO_BREAK_SPACE}</RequId><RequId>second</RequId>"),
-    request("<requid>lower</requid><PRODUCER id='1'/><Producer ID='2' Id = '3'/><Producer id\n=\n'4'><_id>5</_id></Producer>"),
+    request(
+        "<requid>lower</requid><PRODUCER id='1'/><Producer ID='2' Id = '3'/><Producer id\n=\n'4'>"
+        "<_id>5</_id></Producer>"
+    ),
     request("<Producer id=' a\tb&#9;&#10;&quot;>'>stray<ItemIdInfo/>text</Producer>", " b='2' a='1&lt;'"),
-    request("<TransactionRequestDt>2025-02-30</TransactionRequestDt><TransactionRequestDt>2025-02-01</TransactionRequestDt>"),
-    request("<TransactionRequestDt> 2024-02-29\n</TransactionRequestDt><TransactionEffectiveDt> </TransactionEffectiveDt>"),
-    request("<TransactionRequestDt>2025-1-5</TransactionRequestDt><TransactionEffectiveDt>0000-01-01</TransactionEffectiveDt>"),
-    request("<TransactionRequestDt>0001-01-01</TransactionRequestDt><TransactionEffectiveDt>1582-10-10</TransactionEffectiveDt>"),
-    request("<TransactionEffectiveDt>2025-01-05T10:00</TransactionEffectiveDt>"),
+    request(asked("2025-02-30") + asked("2025-02-01")),
+    request(asked(" 2024-02-29\n") + effective(" ")),
+    request(asked("2025-1-5") + effective("0000-01-01")),
+    request(asked("0001-01-01") + effective("1582-10-10")),
+    request(effective("2025-01-05T10:00")),
     request(f"<Ext><{TAG}><RequId>inner</RequId></{TAG}></Ext><RequId>outer</RequId><{TAG}Ack/>"),
     request("<Ext id='1'>" * 15 + "<Item>1</Item><Item name='n'>1.50</Item>" + "</Ext>" * 15),
     request("<x:RequId>prefixed</x:RequId><a.b c-d='1'>true</a.b><Count>-12</Count>", " xmlns='urn:a'"),
     names("<NameInfo id='n'/>", "<NameInfo id='n'/>", "<NameInfo><TaxIdentity/></NameInfo>"),
     names(
-        "<NameInfo><CommlName><CommercialName lang='es'> padded </CommercialName><Alias>a</Alias><Alias>b</Alias><Alias/>"
-        "<alias>c</alias><ordinal>7</ordinal></CommlName><CommlName id='second' x='1'><Odd/></CommlName>"
+        "<NameInfo><CommlName><CommercialName lang='es'> padded </CommercialName><Alias>a</Alias><Alias>b</Alias>"
+        "<Alias/><alias>c</alias><ordinal>7</ordinal></CommlName><CommlName id='second' x='1'><Odd/></CommlName>"
         "<TaxIdentity><IssuedDt>2020-01-01</IssuedDt><TaxId>1</TaxId><TaxId>1</TaxId></TaxIdentity></NameInfo>"
     ),
     request(
-        "<Producer><GeneralPartyInfo id='a'><Site use=''><Line> 1 Fen Row </Line><Line/><Wrap><ZoneCd>no</ZoneCd></Wrap>"
-        "<ZoneCd>01</ZoneCd><ZoneCd>02</ZoneCd></Site></GeneralPartyInfo><GeneralPartyInfo id='b' x='1'><NameInfo id='z'/>"
-        "<Site><Line>2 Moor Row</Line></Site></GeneralPartyInfo></Producer><Producer><GeneralPartyInfo><Site/>"
-        "</GeneralPartyInfo><ItemIdInfo><AgencyId id='1'>7</AgencyId><AgencyId_id>2</AgencyId_id></ItemIdInfo></Producer>"
+        "<Producer><GeneralPartyInfo id='a'><Site use=''><Line> 1 Fen Row </Line><Line/>"
+        "<Wrap><ZoneCd>no</ZoneCd></Wrap><ZoneCd>01</ZoneCd><ZoneCd>02</ZoneCd></Site></GeneralPartyInfo>"
+        "<GeneralPartyInfo id='b' x='1'><NameInfo id='z'/><Site><Line>2 Moor Row</Line></Site></GeneralPartyInfo>"
+        "</Producer><Producer><GeneralPartyInfo><Site/></GeneralPartyInfo>"
+        "<ItemIdInfo><AgencyId id='1'>7</AgencyId><AgencyId_id>2</AgencyId_id></ItemIdInfo></Producer>"
     ),
 ]
 OTHER_ROOTS = ["<Boat id='1'><Hull>3</Hull><Hull>4</Hull></Boat>", FULL.replace(TAG, TAG.lower()), f"<{TAG}Ack/>"]
@@ -157,20 +181,23 @@ def messages() -> list[dict]:
 
 def uploads() -> list[dict]:
     return [
-        {"file_id": 90 - number, "file_name": f"f{number % 5}.xml", "landed_at": _START + number // 5 * _TICK, "content": text}
-        for number, text in enumerate(FILES)
+        {"file_id": 90 - at, "file_name": f"f{at % 5}.xml", "landed_at": _START + at // 5 * _TICK, "content": text}
+        for at, text in enumerate(FILES)
     ]
 
 
 _IDS = [None, "", " ", "a", "A", "b", "c", "d,e"]
-_CODES = [None, "", " \t", "7", "07", " 007\n", "000", "0", "a1", "A1", "00" + "9" * 25, "unknown", "all", "\N{ARABIC-INDIC DIGIT ONE}"]
+_CODES = [
+    *(None, "", " \t", "7", "07", " 007\n", "000", "0", "a1", "A1", "00" + "9" * 25),
+    *("unknown", "all", "\N{ARABIC-INDIC DIGIT ONE}"),
+]
 _TAX_NUMBERS = [None, " ", "00-000", "n/a", "00-17", "0017", "17", "00-23", "00-31", "00-47"]
 _NAMES = [
-    *(None, "", " ", ":", "Postal:", " : Fen", "Fen", "Postal: Fen", " Postal :FEN ", "Postal: Fenn", "Legal: Fen:\t Moor"),
-    *("Legal: fen: moor", "Legal: Fén", "Legal: FÉN", "Legal: F\U00020bb7n", f"Legal: Fen{NO_BREAK_SPACE}"),
-    *('Legal: "F" \\ <&> ]]>', "Legal: a\r\nb", "Legal: \x01bell\x1f", "x", "xy"),
+    *(None, "", " ", ":", "Postal:", " : Fen", "Fen", "Postal: Fen", " Postal :FEN ", "Postal: Fenn"),
+    *("Legal: Fen:\t Moor", "Legal: fen: moor", "Legal: Fén", "Legal: FÉN", "Legal: F\U00020bb7n"),
+    *(f"Legal: Fen{NO_BREAK_SPACE}", 'Legal: "F" \\ <&> ]]>', "Legal: a\r\nb", "Legal: \x01bell\x1f", "x", "xy"),
 ]
-_DATES = [None, date(2023, 12, 31), date(2024, 1, 1), date(2025, 3, 1), date(2025, 3, 2), date(2025, 3, 9), date(2025, 11, 5)]
+_DATES = [None, date(2023, 12, 31), date(2024, 1, 1), *(date(2025, 3, day) for day in (1, 2, 9)), date(2025, 11, 5)]
 
 
 def requests() -> list[dict]:
@@ -234,7 +261,8 @@ def stored() -> dict[str, list[dict]]:
         survivors = whole[table][:1] + [row for row in whole[table] if chance.random() > 0.1]
         kept[table.name] = survivors + chance.choices(survivors, k=15)
     kept["stored_comml_names"] += [
-        {**row, "comml_id": pick(_IDS), "name_key": pick([row["name_key"], "name01"])} for row in kept["stored_comml_names"][:20]
+        {**row, "comml_id": pick(_IDS), "name_key": pick([row["name_key"], "name01"])}
+        for row in kept["stored_comml_names"][:20]
     ]
     return kept
 
@@ -249,3 +277,15 @@ def write_folder(folder: Path, contents: dict[str, list[dict]]) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(contents.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_xml_files(folder: Path, files: list[dict]) -> str:
+    """Write each upload as ``<file_id>.xml``."""
+    folder.mkdir(exist_ok=True)
+    for upload in files:
+        (folder / f"{upload['file_id']}.xml").write_bytes(upload["content"].encode())
+    return str(folder)
+
+
+def xml_folder(folder: Path, *contents: str) -> str:
+    return write_xml_files(folder, [{"file_id": at, "content": text} for at, text in enumerate(contents)])

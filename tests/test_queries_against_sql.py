@@ -17,6 +17,7 @@ STATEMENTS = {
     queries.commercial_name_table: shred_sql.COMMERCIAL_NAME_TABLE,
     queries.tax_identity_table: shred_sql.TAX_IDENTITY_TABLE,
     queries.producer_info_table: shred_sql.PRODUCER_INFO_TABLE,
+    queries.flat_name_extract: requests_sql.FLAT_NAME_EXTRACT,
     queries.first_tax_identity_per_id: requests_sql.FIRST_TAX_IDENTITY_PER_ID,
     queries.names_with_siblings: requests_sql.NAMES_WITH_SIBLINGS,
     queries.name_contract_pairs: requests_sql.NAME_CONTRACT_PAIRS,
