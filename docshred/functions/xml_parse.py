@@ -16,9 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshred.functions.arrays import bind
 from docshred.functions.dates import strict_date
-from docshred.functions.text import clean
+from docshred.functions.text import clean, trimmed
 from docshred.plans.layout import TEXT_FIELD, Element
 
 # No XML name starts with '#' or '@', so these fields cannot clash with a tag.
@@ -57,19 +56,21 @@ def is_plain(xml: Column, layout: Element) -> Column:
     attributes = {attribute.name for element in elements for attribute in element.attributes}
     root = re.escape(layout.tag)
 
-    opens_with_root = rf"(?s)\A(?:{_DECLARATION})?(?:\s++|<!--.*?-->)*+<{root}{_START_TAG_REST}"
-    text_behind_root = rf"</{root}(?!>[ \t\r\n]*+\z)"
+    prolog = rf"(?:{_DECLARATION})?(?:\s++|<!--.*?-->)*+(?=<{root}{_START_TAG_REST})"
+    text_behind_root = rf"{root}(?!>[ \t\r\n]*+\z)"
     tag_in_other_case = rf"(?!{_any_of(_unambiguous(tags))}[\s/>])(?iu:{_any_of(tags)})[\s/>]"
     markup_inside_text = rf"{_any_of(text_tags)}(?!(?>[^<]*)</){_START_TAG_REST}{_CHARACTER_DATA}<(?!/)"
-    attribute_in_other_case = rf"=(?<! {_any_of(_unambiguous(attributes))}=)(?<=\s=|\s(?iu:{_any_of(attributes)})=)"
+    attribute_in_other_case = rf"(?<! {_any_of(_unambiguous(attributes))}=)(?<=\s=|\s(?iu:{_any_of(attributes)})=)"
 
-    return (
-        xml.rlike(opens_with_root)
-        & ~F.greatest(*(xml.contains(character) for character in _NONCHARACTERS))
-        & ~xml.rlike(text_behind_root)
-        & ~xml.rlike(rf"(?s)<(?!/)(?:{markup_inside_text}|{tag_in_other_case})")
-        & ~xml.rlike(attribute_in_other_case)
-    )
+    # One pass without backtracking, which stops only at each '<' and '='.
+    harmless = [
+        "[^<=]+",
+        f"</(?!{text_behind_root})",
+        f"<(?!/|{markup_inside_text}|{tag_in_other_case})",
+        f"=(?!{attribute_in_other_case})",
+    ]
+    forbidden = F.greatest(*(xml.contains(character) for character in _NONCHARACTERS))
+    return xml.rlike(rf"(?s)\A{prolog}(?:{'|'.join(harmless)})*+\z") & ~forbidden
 
 
 def _list_type(element: Element) -> T.StructType:
@@ -91,7 +92,7 @@ def read_lists(xml: Column, layout: Element) -> Column:
 def _typed(text: Column, value_type: str) -> Column:
     if value_type == "string":
         return clean(text)
-    return bind(clean(text), strict_date) if value_type == "date" else clean(text).try_cast(value_type)
+    return strict_date(trimmed(text)) if value_type == "date" else clean(text).try_cast(value_type)
 
 
 def to_layout(entry: Column, element: Element) -> Column:
@@ -110,5 +111,6 @@ def to_layout(entry: Column, element: Element) -> Column:
 
 
 def _occurrences(entries: Column, element: Element) -> Column:
-    converted = F.transform(entries, lambda entry: to_layout(entry, element))
-    return converted if element.repeated else F.get(converted, 0)
+    if element.repeated:
+        return F.transform(entries, lambda entry: to_layout(entry, element))
+    return F.when(F.isnotnull(entries), to_layout(F.get(entries, 0), element))

@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from docshred.functions.text import WHITE_SPACE
+
 # This module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,6 +40,11 @@ _ELEMENT = pa.struct([*_PLACE, ("attributes", _ATTRIBUTES), ("text", pa.string()
 _SYNTAX_ERROR = pa.struct({"problem": pa.string(), "line": pa.int32(), "column": pa.int32()})
 
 
+def _as_bytes(texts: pa.Array) -> list:
+    """Spark does not check that a string is UTF-8. As bytes, one that is not is ill-formed and no error."""
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
 def _parse(xml):
     builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.buffer_text = True
@@ -79,12 +86,12 @@ def _places(shape):
 def _element_lists(texts: pa.Array) -> pa.Array:
     """Most documents of a batch share their shape with another, so places are worked out once per shape."""
     shapes, shape_numbers, attributes, own_texts = {}, [], [], []
-    for root in map(_root, texts.to_pylist()):
+    for root in map(_root, _as_bytes(texts)):
         nodes = [] if root is None else list(root.iter())
         shape = tuple([(node.tag, len(node)) for node in nodes])
         shape_numbers.append(shapes.setdefault(shape, len(shapes)))
         attributes += [node.attrib for node in nodes]
-        own_texts += map(_own_text, nodes)
+        own_texts += [text if text.strip(WHITE_SPACE) else None for text in map(_own_text, nodes)]
     by_shape = pa.array([_places(shape) or None for shape in shapes], pa.list_(_PLACE))
     places = by_shape.take(pa.array(shape_numbers, pa.int32()))
     fields = [*places.values.flatten(), pa.array(attributes, _ATTRIBUTES), pa.array(own_texts, pa.string())]
@@ -98,7 +105,7 @@ def list_elements(xml: Column | str) -> Column:
     Each has its ``ordinal`` in that list, the ordinals of its ``ancestors`` from the root down, its
     number of ``descendants``, its ``tag`` and ``path``, its ``path_index`` among the elements with
     that path, whether it is a ``repeat`` of an earlier sibling's tag, its ``attributes``, and its
-    own untrimmed ``text``.
+    own untrimmed ``text``, which is null if blank.
     """
     return F.arrow_udf(_element_lists, from_arrow_type(pa.list_(_ELEMENT)))(xml)
 
@@ -124,7 +131,7 @@ def rewrite_plainly(xml: Column, wanted: frozenset[str]) -> Column:
 
     @F.arrow_udf(from_arrow_type(pa.string()))
     def plain_xml(texts: pa.Array) -> pa.Array:
-        return pa.array([rewrite(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([rewrite(text) for text in _as_bytes(texts)], pa.string())
 
     return plain_xml(xml)
 
@@ -132,12 +139,12 @@ def rewrite_plainly(xml: Column, wanted: frozenset[str]) -> Column:
 def _syntax_errors(texts: pa.Array) -> pa.Array:
     def first_error(text):
         try:
-            _parse(text or "")
+            expat.ParserCreate("utf-8").Parse(text or b"", True)
         except expat.ExpatError as error:
             return expat.ErrorString(error.code), error.lineno, error.offset + 1
         return None
 
-    return pa.array([first_error(text) for text in texts.to_pylist()], _SYNTAX_ERROR)
+    return pa.array([first_error(text) for text in _as_bytes(texts)], _SYNTAX_ERROR)
 
 
 def syntax_error(xml: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.elements import cell, depth, subtree
-from docshred.functions.text import clean
+from docshred.functions.text import trimmed
 from docshred.operators import path_shred
 from docshred.operators.path_shred import CellColumn, PathTable
 from docshred.operators.relate import union_all
@@ -20,13 +20,13 @@ from docshred.sources.feeds import distinct_messages
 
 def _value(element: Column, source: str) -> Column:
     if source == OWN_TEXT:
-        return clean(element["text"])
+        return trimmed(element["text"])
     if source.startswith("@"):
         return element["attributes"][source[1:]]
     children = F.filter(
         subtree(F.col("elements"), element), lambda each: (each["tag"] == source) & (depth(each) == depth(element) + 1)
     )
-    return clean(F.get(children, 0)["text"])
+    return trimmed(F.get(children, 0)["text"])
 
 
 def _entry_rows(entry: TableEntry, table: PathTable) -> Column:

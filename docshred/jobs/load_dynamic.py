@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from docshred.operators.relate import union_all
 from docshred.plans import policy
 from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.plans.tables import Table
-from docshred.sinks.parquet import write_tables
+from docshred.sinks.parquet import write_each
 from docshred.sources.feeds import distinct_messages
 
 _HEADER_TAGS = [child.tag for child in policy.LAYOUT.children if child.text]
@@ -54,6 +54,16 @@ def _section_rows(table: Table) -> Column:
     return F.filter(rows, lambda row: F.size(row["cells"]) > 0) if table is policy.TAX_IDENTITIES else rows
 
 
+def _wide_tables(gathered: DataFrame, max_columns: int) -> Iterator[tuple[str, DataFrame]]:
+    yield REJECTED_MESSAGES, path_shred.rejected_messages(gathered)
+    found = path_shred.commonest_cells(gathered, max_columns + 1)
+    for section in map(_section, POLICY.tables):
+        sources = found[section.number]
+        names = section.name_columns({source: source for source in sources[:max_columns]})
+        columns = [CellColumn(source, names[source]) for source in sorted(names)]
+        yield section.name, path_shred.widen(gathered, section, columns, overflow=len(sources) > max_columns)
+
+
 def load_dynamic(messages: DataFrame, output: str, max_columns: int = MAX_COLUMNS) -> dict[str, DataFrame]:
     """Write the eight tables in place of earlier output, finding each one's columns from all messages.
 
@@ -63,14 +73,7 @@ def load_dynamic(messages: DataFrame, output: str, max_columns: int = MAX_COLUMN
     """
     rows = F.concat(*(_section_rows(table) for table in POLICY.tables))
     with path_shred.gather_rows(distinct_messages(messages), [ROW_TAG], rows) as gathered:
-        found = path_shred.commonest_cells(gathered, max_columns + 1)
-        tables = {REJECTED_MESSAGES: path_shred.rejected_messages(gathered)}
-        for section in map(_section, POLICY.tables):
-            sources = found[section.number]
-            names = section.name_columns({source: source for source in sources[:max_columns]})
-            columns = [CellColumn(source, names[source]) for source in sorted(names)]
-            tables[section.name] = path_shred.widen(gathered, section, columns, overflow=len(sources) > max_columns)
-        return write_tables(tables, output)
+        return write_each(messages.sparkSession, _wide_tables(gathered, max_columns), output)
 
 
 def dynamic_cells(tables: Mapping[str, DataFrame]) -> DataFrame:

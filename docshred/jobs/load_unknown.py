@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from docshred.operators import path_shred
 from docshred.operators.inference import MAX_LAYOUT_PATHS, commonest_paths, profile_paths
 from docshred.operators.path_shred import MAX_COLUMNS, OVERFLOW, REJECTED_MESSAGES, CellColumn, PathTable
 from docshred.plans.naming import unique_names
-from docshred.sinks.parquet import write_tables
+from docshred.sinks.parquet import write_each
 from docshred.sources.feeds import distinct_messages, message_elements
 from docshred.workspace import small_frame
 
@@ -104,6 +104,7 @@ def load_unknown_layout(
     nearest table, and a message whose root has no table goes to ``rejected_messages`` with the
     ill-formed ones. Returns all of these as written.
     """
+    spark = messages.sparkSession
     profile = commonest_paths(profile_paths(message_elements(messages, root=None)), MAX_LAYOUT_PATHS)
     sizes = {row.path: row.occurrences for row in profile if row.repeated or "/" not in row.path}
     values = {path: [] for path in sizes}
@@ -113,13 +114,16 @@ def load_unknown_layout(
     planned = _plan_tables(list(sizes)[:max_tables])
     over_limit = len(sizes) > max_tables or len(profile) == MAX_LAYOUT_PATHS
 
-    roots = [table.path for table in planned if table.parent is None]
-    with path_shred.gather_rows(distinct_messages(messages), roots, _table_rows(planned)) as gathered:
-        tables, catalogue = {REJECTED_MESSAGES: path_shred.rejected_messages(gathered)}, []
+    def tables(gathered: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+        catalogue = []
         for table in planned:
             columns = _columns(table, values[table.path][:max_columns])
-            overflow = over_limit or len(values[table.path]) > max_columns
-            tables[table.name] = path_shred.widen(gathered, table, columns, overflow)
-            catalogue += _describe(table, tables[table.name], sizes[table.path])
-        tables[CATALOGUE] = small_frame(messages.sparkSession, catalogue, _CATALOGUE_SCHEMA).hint("rebalance")
-        return write_tables(tables, output)
+            rows = path_shred.widen(gathered, table, columns, over_limit or len(values[table.path]) > max_columns)
+            catalogue += _describe(table, rows, sizes[table.path])
+            yield table.name, rows
+        yield REJECTED_MESSAGES, path_shred.rejected_messages(gathered)
+        yield CATALOGUE, small_frame(spark, catalogue, _CATALOGUE_SCHEMA).hint("rebalance")
+
+    roots = [table.path for table in planned if table.parent is None]
+    with path_shred.gather_rows(distinct_messages(messages), roots, _table_rows(planned)) as gathered:
+        return write_each(spark, tables(gathered), output)

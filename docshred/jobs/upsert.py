@@ -11,7 +11,7 @@ from docshred.operators.shred import keyed_documents, row_trees, table_rows
 from docshred.plans.policy import POLICY
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
 from docshred.sinks.parquet import write_tables
-from docshred.sources.tables import read_stored
+from docshred.sources.tables import as_stored, read_stored
 from docshred.storage import require_apart
 from docshred.workspace import cached
 
@@ -27,13 +27,6 @@ def _latest_versions(requests: DataFrame) -> DataFrame:
     )
 
 
-def _as_stored(trees: DataFrame, table: StoredTable) -> DataFrame:
-    rows = table_rows(trees, table.source)
-    *ancestors, key = table.source.key_columns
-    values = [name for name in rows.columns if name not in table.source.key_columns]
-    return rows.select(key, *ancestors, *values).toDF(*table.columns)
-
-
 def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     """Write the stored tables of ``source`` to ``output`` with the latest version of each request merged in.
 
@@ -51,7 +44,7 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
 
     def merged(table: StoredTable) -> DataFrame:
         kept = lookup(stored[table.name], outdated, "request_key", "left_anti")
-        return kept.unionByName(_as_stored(trees, table))
+        return kept.unionByName(as_stored(table_rows(trees, table.source), table))
 
     with cached(trees, eager=False), cached(outdated):
         revised = outdated.select("requ_id", F.lit("replaced").alias("origin")).distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docshred.functions.requests import agency_code, commercial_name, name_list
 from docshred.functions.text import role_prefix, without_role
-from docshred.operators.relate import lookup
+from docshred.operators.relate import lookup, spread
 from docshred.operators.unnest import each_name, each_producer
 from docshred.sinks.parquet import write_table
 from docshred.storage import join
@@ -43,7 +43,7 @@ def name_examples(requests: DataFrame) -> DataFrame:
     words = F.split("text", r"\s+")
     held_out = F.col("request_no") % HELD_OUT_EVERY == 0
     return (
-        each_name(each_producer(requests))
+        each_name(each_producer(spread(requests)))
         .where(written.isNotNull())
         .select(
             *NAME_KEY,

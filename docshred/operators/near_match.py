@@ -36,7 +36,7 @@ def _forks(texts: DataFrame) -> DataFrame:
     )
     forking = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks")).where("forks").select("stem")
     return (
-        lookup(steps, forking, "stem", "left_semi")
+        lookup(steps, stage(forking, "stems"), "stem", "left_semi")
         .groupBy("id")
         .agg(
             F.collect_list(F.when(F.col("backwards") == 0, kept)).alias("starts"),
@@ -78,7 +78,9 @@ def near_pairs(frame: DataFrame, column: str) -> DataFrame:
     """
     rows = stage(frame.withColumn("id", F.xxhash64(column)), "texts")
     texts = spread(rows.select("id", F.col(column).alias("text")))
-    signatures = _signatures(texts.join(_forks(texts), "id"))
+    forked = stage(texts.join(_forks(texts).hint("merge"), "id"), "forks")
+    # Spark would take the signatures to be as small as the texts, and might broadcast them.
+    signatures = _signatures(spread(forked)).hint("merge")
     pairs = (
         signatures.withColumnRenamed("id", "id_1")
         .join(signatures.withColumnRenamed("id", "id_2"), "signature")

@@ -127,9 +127,9 @@ def commonest_cells(gathered: DataFrame, limit: int) -> dict[int, list[str]]:
 def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn], overflow: bool = False) -> DataFrame:
     """One table: the keys from the root down, the row's place in its message, then the given columns.
 
-    ``ordinal`` numbers the table's rows within a message. Of two cells for one column the later counts.
-    With ``overflow``, the cells that have no column are kept in a list, so that a table stays within a
-    sane width and still loses nothing.
+    ``ordinal`` numbers the table's rows within a message, and ``parent_ordinal`` is null for the root
+    and directly under it. Of two cells for one column the later counts. With ``overflow``, the cells that
+    have no column are kept in a list, so that a table stays within a sane width and still loses nothing.
     """
     places, cells = F.col("places"), F.col("cells")
     keys, key = [], F.col("message_key")
@@ -146,7 +146,7 @@ def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn],
     if overflow:
         sources = [column.source for column in columns]
         values.append(F.filter(cells, lambda cell: ~cell["name"].isin(sources)).alias(OVERFLOW))
-    parent_ordinal = places[table.parent.depth] if table.parent else F.lit(None).cast("int")
+    parent_ordinal = places[table.parent.depth] if len(table.lineage) > 2 else F.lit(None).cast("int")
     place = ["message_id", places[table.depth].alias("ordinal"), parent_ordinal.alias("parent_ordinal")]
     return (
         gathered.where(F.col("table") == table.number)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from docshred.functions.arrays import or_empty
 from docshred.functions.flatten import flatten_subtree, leaves
 from docshred.functions.keys import chained_key, compact_json, document_key
-from docshred.operators.relate import spread, union_all
+from docshred.operators.relate import union_all
 from docshred.plans.naming import quoted
 from docshred.plans.tables import ShredPlan, Table
 
@@ -99,7 +99,7 @@ def all_tables(trees: DataFrame, plan: ShredPlan, keep: Sequence[str] = ()) -> d
 
 def shred_table(frame: DataFrame, plan: ShredPlan, table: Table) -> DataFrame:
     """One table over the distinct documents of ``frame``. Only its own branch is keyed and shuffled."""
-    trees = keyed_documents(spread(frame.select("doc")), plan).select("doc_key", row_tree(plan, table).alias("tree"))
+    trees = keyed_documents(frame, plan).select("doc_key", row_tree(plan, table).alias("tree"))
     return table_rows(trees.dropDuplicates(["doc_key"]), table)
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshred.operators.relate import union_all
@@ -41,16 +41,23 @@ def read_back(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(join(folder, name))
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write all tables side by side in place of earlier versions, and return them as written."""
+def write_each(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], folder: str) -> dict[str, DataFrame]:
+    """Write named tables side by side in place of earlier versions, and return them as written.
+
+    Each write starts as soon as its table is yielded, so a generator plans the next one meanwhile.
+    """
+
+    def write(table: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, rows = table
+        write_table(rows, folder, name)
+        return name, read_back(rows, folder, name)
 
-    def write(name: str) -> tuple[str, DataFrame]:
-        write_table(tables[name], folder, name)
-        return name, read_back(tables[name], folder, name)
+    return dict(concurrently(spark, write, tables))
 
-    if not tables:
-        return {}
-    return dict(concurrently(next(iter(tables.values())).sparkSession, write, tables))
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``write_each`` for one or more tables that are already planned."""
+    return write_each(next(iter(tables.values())).sparkSession, tables.items(), folder)
 
 
 def count_rows(tables: Mapping[str, DataFrame], *by: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from docshred.operators.shred import table_schema
+from docshred.plans.naming import quoted
 from docshred.plans.policy import LAYOUT, POLICY
-from docshred.plans.stored import STORED_TABLES
+from docshred.plans.stored import STORED_TABLES, StoredTable
 from docshred.plans.tables import ShredPlan, Table
 from docshred.storage import Storage, join
 
@@ -35,18 +36,32 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(join(data_dir, "parsed_requests.parquet"))
 
 
-def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The eight stored tables by name, as the older loader or a maintenance job left them."""
-    return {table.name: spark.read.schema(table.schema).parquet(join(data_dir, table.path)) for table in STORED_TABLES}
+def as_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Rows of one of the eight policy tables under the columns of its stored counterpart."""
+    *ancestors, key = table.source.key_columns
+    values = [name for name in rows.columns if name not in table.source.key_columns]
+    return rows.select(key, *ancestors, *values).toDF(*table.columns)
+
+
+def read_stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The eight stored tables by name, as the older loader or a maintenance job left them.
+
+    The output folder of a load is read under the same names, so every view, audit and job serves both.
+    """
+    if Storage(spark, folder).exists(join(folder, POLICY.root.name)):
+        loaded = read_tables(spark, folder)
+        return {table.name: as_stored(loaded[table.source.name], table) for table in STORED_TABLES}
+    return {table.name: spark.read.schema(table.schema).parquet(join(folder, table.path)) for table in STORED_TABLES}
 
 
 def read_table(
     spark: SparkSession, folder: str, plan: ShredPlan, table: Table, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One of the plan's tables as a load wrote it. It is empty if it was not written yet."""
+    """One of the plan's tables as a load wrote it, with the named partition columns. Empty if not written yet."""
     partitions = [T.StructField(name, T.StringType()) for name in partition_by]
-    reader, path = spark.read.schema(T.StructType([*table_schema(plan, table), *partitions])), join(folder, table.name)
-    return reader.parquet(path) if Storage(spark, folder).exists(path) else reader.parquet()
+    schema, path = T.StructType([*table_schema(plan, table), *partitions]), join(folder, table.name)
+    paths = [path] if Storage(spark, folder).exists(path) else []
+    return spark.read.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
 
 
 def read_tables(

@@ -1,7 +1,7 @@
 """Match queue messages with uploaded files that hold the same request at about the same time.
 
 A stream-to-stream join would either drop late rows or hold both feeds in its state for ever. Here what
-each feed has shown is a narrow Parquet table, of which a batch reads only the time span it can match.
+each feed has shown is a narrow Parquet table, of which a batch takes only what it can match.
 """
 
 from __future__ import annotations
@@ -85,10 +85,14 @@ def match_feeds(
         if earliest is None:
             return
         in_reach = F.col("seen_at").between(earliest - reach, latest + reach)
-        history = read_back(arrived, output, SIGHTINGS).where(F.col("batch") < batch_id).drop("batch")
-        earlier = history.where(in_reach).distinct()
-        new = arrived.join(earlier, _SIGHTING_KEY, "left_anti")
-        matches = _pairs(new, new.unionByName(earlier), reach).unionByName(_pairs(earlier, new, reach))
+        history = read_back(arrived, output, SIGHTINGS).where(in_reach)
+        known = (
+            lookup(history, arrived.select("request_key").distinct(), "request_key", "left_semi")
+            .groupBy(_SIGHTING_KEY)
+            .agg(F.min("position").alias("position"), (F.min("batch") == batch_id).alias("new"))
+        )
+        new, old = known.where("new"), known.where(~F.col("new"))
+        matches = _pairs(new, known, reach).unionByName(_pairs(old, new, reach))
         write_table(matches, join(output, MATCHES), folder)
 
     from_queue = _sightings(message_requests(messages), True, "message_id", "received_at")

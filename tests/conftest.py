@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from docshred.session import build_session
+from docshred.workspace import concurrently
 from tests import odd_data
 
 
@@ -42,6 +43,23 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def in_every_folder(spark, sample_dir, odd_dir, empty_dir):
+    """Run a check on all three data folders at once. Most of its time is planning, which uses one core."""
+
+    def run(check) -> None:
+        def in_folder(data_dir: str) -> None:
+            try:
+                check(data_dir)
+            except Exception as error:
+                error.add_note(f"in {data_dir}")
+                raise
+
+        concurrently(spark, in_folder, [sample_dir, odd_dir, empty_dir])
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def odd_files(tmp_path_factory) -> str:
     """The uploads of ``odd_dir`` as a folder of XML files."""

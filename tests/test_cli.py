@@ -1,6 +1,5 @@
 """Every command, run as a user would."""
 
-import json
 import re
 from pathlib import Path
 
@@ -8,56 +7,56 @@ import pytest
 
 from docshred.cli import QUERIES, main
 from docshred.plans import policy
+from docshred.workspace import concurrently
 from tests.compare import written_rows
 from tests.odd_data import FULL, request, xml_folder
 
+REPOSITORY = Path(__file__).parents[1]
 NAMES = policy.NAMES.name
+A_TABLE_OF = {
+    "load {xml} {out} --infer-schema": NAMES,
+    "load-dynamic {xml} {out}": NAMES,
+    "load-by-spec {xml} {out} --spec {spec}": "party",
+    "load-unknown {xml} {out}": "catalogue",
+    "watch {xml} {out}": NAMES,
+    "screen {data} {out}": "quarantined_messages",
+    "accept-files {data} {out}": "quarantined_files",
+    "propose-schema {data} {out}": "path_profile",
+    "rekey {data} {out} --add Remark Count": "key_map",
+    "resume {data} {out}": NAMES,
+    "append {data} {out} --by-month": NAMES,
+    "upsert {data} {out}": "stored_names.parquet",
+    "repair {data} {out}": "unreachable_rows",
+    "purge {data} {out} --keep-from 2024-01-01": "stored_names.parquet",
+    "export {data} {out}": "unknown/stored_names.snappy.parquet",
+    "follow {queue} {out} --table daily-intake": "batch=0",
+    "match {queue} {out} --uploads {uploads}": "matches",
+    "query fanout_profile {data} --output {out}": "",
+}
 
 
 @pytest.fixture(scope="module")
 def inputs(tmp_path_factory, odd_dir) -> dict[str, str]:
     folder = tmp_path_factory.mktemp("inputs")
-    spec = [{"name": "contract", "parent": "root", "path": "Producer/ProducerInfo", "columns": {"id": "@id"}}]
-    (folder / "spec.json").write_text(json.dumps(spec))
     for name in ("policy_messages", "message_files"):
         (folder / name).mkdir()
         (folder / name / "0.parquet").write_bytes((Path(odd_dir) / f"{name}.parquet").read_bytes())
     return {
         "xml": xml_folder(folder / "xml", FULL),
         "data": odd_dir,
-        "spec": str(folder / "spec.json"),
+        "spec": str(REPOSITORY / "examples" / "extra_sections.json"),
         "queue": str(folder / "policy_messages"),
         "uploads": str(folder / "message_files"),
     }
 
 
-@pytest.mark.parametrize(
-    ("line", "table"),
-    [
-        ("load {xml} {out} --infer-schema", NAMES),
-        ("load-dynamic {xml} {out}", NAMES),
-        ("load-by-spec {xml} {out} --spec {spec}", "contract"),
-        ("load-unknown {xml} {out}", "catalogue"),
-        ("watch {xml} {out}", NAMES),
-        ("screen {data} {out}", "quarantined_messages"),
-        ("accept-files {data} {out}", "quarantined_files"),
-        ("propose-schema {data} {out}", "path_profile"),
-        ("rekey {data} {out} --add Remark Count", "key_map"),
-        ("resume {data} {out}", NAMES),
-        ("append {data} {out} --by-month", NAMES),
-        ("upsert {data} {out}", "stored_names.parquet"),
-        ("repair {data} {out}", "unreachable_rows"),
-        ("purge {data} {out} --keep-from 2024-01-01", "stored_names.parquet"),
-        ("export {data} {out}", "unknown/stored_names.snappy.parquet"),
-        ("follow {queue} {out} --table daily-intake", "batch=0"),
-        ("match {queue} {out} --uploads {uploads}", "matches"),
-        ("query fanout_profile {data} --output {out}", ""),
-    ],
-    ids=lambda value: value.split(" ")[0][:24],
-)
-def test_a_command_writes_its_tables(spark, inputs, tmp_path, line, table):
-    assert main([word.format(out=tmp_path / "out", **inputs) for word in line.split()], spark) == 0
-    assert written_rows(tmp_path / "out" / table)
+def test_each_command_writes_its_tables(spark, inputs, tmp_path):
+    def run(line: str) -> None:
+        output = tmp_path / line.split()[0]
+        assert main([word.format(out=output, **inputs) for word in line.split()], spark) == 0, line
+        assert written_rows(output / A_TABLE_OF[line]), line
+
+    concurrently(spark, run, A_TABLE_OF)
 
 
 def test_verify_passes_after_a_load_and_fails_once_the_source_has_grown(spark, tmp_path):
@@ -68,5 +67,5 @@ def test_verify_passes_after_a_load_and_fails_once_the_source_has_grown(spark, t
 
 
 def test_the_readme_lists_every_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    readme = (REPOSITORY / "README.md").read_text()
     assert QUERIES.keys() <= set(re.findall(r"`(\w+)`", readme))

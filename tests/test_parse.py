@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from docshred import queries
@@ -84,16 +83,22 @@ def test_external_entities_are_not_fetched_and_entity_bombs_are_refused(spark, t
     assert_same_rows(found, [(0, None, None), (1, None, "malformed")])
 
 
+def test_text_that_is_not_utf8_fails_no_task(spark):
+    frame = small_frame(spark, [("<a>é</a>".encode("latin-1"),)], "raw binary").select(F.col("raw").cast("string"))
+    assert parse_elements(frame, "raw").isEmpty()
+    assert rows(parse_documents(frame, "raw", LAYOUT).select("fault")) == [("malformed",)]
+
+
 def test_elements_know_their_place(spark):
     frame = small_frame(spark, [("<a>x<b k='1'><c/></b>y<b><c/><c/></b></a>",), ("<a>",), (None,)], "xml string")
     found = parse_elements(frame, "xml").select(F.inline("elements")).collect()
     assert [(e.path, e.ancestors, e.path_index, e.repeat, e.descendants, e.attributes, e.text) for e in found] == [
         ("a", [], 0, False, 5, {}, "xy"),
-        ("a/b", [0], 0, False, 1, {"k": "1"}, ""),
-        ("a/b/c", [0, 1], 0, False, 0, {}, ""),
-        ("a/b", [0], 1, True, 2, {}, ""),
-        ("a/b/c", [0, 3], 1, False, 0, {}, ""),
-        ("a/b/c", [0, 3], 2, True, 0, {}, ""),
+        ("a/b", [0], 0, False, 1, {"k": "1"}, None),
+        ("a/b/c", [0, 1], 0, False, 0, {}, None),
+        ("a/b", [0], 1, True, 2, {}, None),
+        ("a/b/c", [0, 3], 1, False, 0, {}, None),
+        ("a/b/c", [0, 3], 2, True, 0, {}, None),
     ]
 
 

@@ -48,7 +48,10 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
-    result, expected = query(spark, data_dir), run_sql(data_dir, STATEMENTS[query])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def test_query_equals_its_sql(spark, in_every_folder, query):
+    def check(data_dir):
+        result, expected = query(spark, data_dir), run_sql(data_dir, STATEMENTS[query])
+        assert result.columns == expected.column_names
+        assert_same_rows(result, expected)
+
+    in_every_folder(check)
