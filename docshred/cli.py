@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from docshred import queries
-from docshred.jobs.append import append_requests
+from docshred.jobs.append import MONTH, append_requests
+from docshred.jobs.compact import compact_tables
 from docshred.jobs.export import export_by_month
 from docshred.jobs.infer_schema import load_with_inferred_schema, propose_message_schema
 from docshred.jobs.intake import load_whole_files, screen_messages
@@ -20,6 +21,7 @@ from docshred.jobs.load_by_spec import load_by_spec
 from docshred.jobs.load_dynamic import load_dynamic
 from docshred.jobs.load_files import load_xml_files
 from docshred.jobs.load_unknown import load_unknown_layout
+from docshred.jobs.migrate import migrate_stored
 from docshred.jobs.purge import purge_expired
 from docshred.jobs.rekey import write_key_map
 from docshred.jobs.repair import repair_tables
@@ -119,6 +121,16 @@ def _append(spark: SparkSession, args: Namespace) -> None:
     append_requests(read_requests(spark, args.source), args.output, args.source, args.by_month)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy loaded tables into few, evenly sized files."""
+    compact_tables(spark, args.source, args.output, [MONTH] if args.by_month else []).show(truncate=False)
+
+
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Turn the stored tables into the eight content-keyed tables, and map old request keys to new ones."""
+    migrate_stored(spark, args.source, args.output)
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Copy the stored tables with the latest version of each nested request merged in."""
     upsert_requests(read_requests(spark, args.source), args.source, args.output)
@@ -196,7 +208,9 @@ def build_parser() -> ArgumentParser:
     job("propose-schema", _propose_schema, _DATA_FOLDER)
     job("rekey", _rekey, _DATA_FOLDER).add_argument("--add", nargs="+", required=True, metavar="TAG")
     job("resume", _resume, _DATA_FOLDER)
-    job("append", _append, _DATA_FOLDER).add_argument("--by-month", action="store_true", help="one folder per month")
+    for options in (job("append", _append, _DATA_FOLDER), job("compact", _compact, "the output folder of a load")):
+        options.add_argument("--by-month", action="store_true", help="the tables have one folder per request month")
+    job("migrate", _migrate, _DATA_FOLDER)
     job("upsert", _upsert, _DATA_FOLDER)
     job("repair", _repair, _DATA_FOLDER)
     purge = job("purge", _purge, _DATA_FOLDER)

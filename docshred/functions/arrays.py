@@ -39,8 +39,8 @@ def flat_map(items: Column | str, expand: Callable[..., Column]) -> Column:
     return F.flatten(present(F.transform(items, expand)))
 
 
-def grouped(items: Column, field: str) -> Column:
-    """Sort structs whose first field is ``field``, and cut them into one list per value of it."""
+def _per_run(items: Column, field: str, describe: Callable[[Column, Column, Column], Column]) -> Column:
+    """Sort the structs, and give ``describe(sorted list, first index, last index)`` per value of the field."""
 
     def cut(ordered: Column) -> Column:
         starts = F.filter(
@@ -48,10 +48,28 @@ def grouped(items: Column, field: str) -> Column:
             lambda index: (index == 0) | ~F.get(ordered, index - 1)[field].eqNullSafe(ordered[index][field]),
         )
 
-        def group(bounds: Column, start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(bounds, number + 1), F.size(ordered))
-            return F.transform(F.sequence(start, end - 1), lambda index: ordered[index])
+        def run(bounds: Column, start: Column, number: Column) -> Column:
+            return describe(ordered, start, F.coalesce(F.get(bounds, number + 1), F.size(ordered)) - 1)
 
-        return bind(starts, lambda bounds: F.transform(bounds, lambda start, number: group(bounds, start, number)))
+        return bind(starts, lambda bounds: F.transform(bounds, lambda start, number: run(bounds, start, number)))
 
     return bind(F.sort_array(items), cut)
+
+
+def grouped(items: Column, field: str) -> Column:
+    """Cut structs whose first field is ``field`` into one sorted list per value of it."""
+
+    def members(ordered: Column, first: Column, last: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda index: ordered[index])
+
+    return _per_run(items, field, members)
+
+
+def tallied(items: Column, field: str) -> Column:
+    """As ``grouped``, with only the ``least`` and ``greatest`` struct of each list and its ``size``."""
+
+    def tally(ordered: Column, first: Column, last: Column) -> Column:
+        size = (last - first + 1).alias("size")
+        return F.struct(ordered[first].alias("least"), ordered[last].alias("greatest"), size)
+
+    return _per_run(items, field, tally)

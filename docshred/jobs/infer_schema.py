@@ -6,6 +6,7 @@ import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docshred.jobs.load_files import load_xml_files
 from docshred.operators.inference import profile_paths, propose_layout
@@ -20,6 +21,7 @@ from docshred.storage import Storage, join, require_apart
 
 SCHEMA_FILE = "schema.json"
 PATH_PROFILE = "path_profile"
+LEFT_OUT_PATHS = "left_out_paths"
 
 
 def _save_schema(spark: SparkSession, layout: Element, output: str) -> None:
@@ -47,11 +49,9 @@ def _with_table_elements(inferred: Element, plan: ShredPlan, table: Table) -> El
     return replace(inferred, children=tuple(children.values()))
 
 
-def infer_plan(spark: SparkSession, source: str, plan: ShredPlan = POLICY) -> ShredPlan:
-    """The plan's tables over the layout that the well-formed documents in ``source`` really have."""
-    root = plan.layout.tag
-    profile = profile_paths(parse_elements(read_documents(spark, source, root).where("closed"), "xml", root))
-    layout = _with_table_elements(propose_layout(profile, root), plan, plan.root)
+def infer_plan(profile: DataFrame, plan: ShredPlan = POLICY) -> ShredPlan:
+    """The plan's tables over the layout that a path profile describes."""
+    layout = _with_table_elements(propose_layout(profile, plan.layout.tag), plan, plan.root)
     leading = tuple(name for name in plan.leading_members if name in layout.entry_type.names)
     return ShredPlan(layout, plan.tables, leading)
 
@@ -61,10 +61,13 @@ def load_with_inferred_schema(spark: SparkSession, source: str, output: str) ->
 
     Every tag and attribute found becomes a typed column of the table it lies in, a list if it ever
     repeats. Keys hash the inferred values, so they match only between loads that inferred the same
-    schema; it is saved beside the tables as ``schema.json``.
+    schema. It is saved beside the tables as ``schema.json``, and ``left_out_paths`` lists any path
+    that it could not hold.
     """
     require_apart(spark, source, output)
-    plan = infer_plan(spark, source)
+    profile = profile_paths(parse_elements(read_documents(spark, source, ROW_TAG).where("closed"), "xml", ROW_TAG))
+    plan = infer_plan(profile)
     tables = load_xml_files(spark, source, output, plan)
     _save_schema(spark, plan.layout, output)
-    return tables
+    left_out = profile.where(~F.col("path").isin(sorted(plan.layout.paths)))
+    return tables | write_tables({LEFT_OUT_PATHS: left_out}, output)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.arrays import flat_map
-from docshred.functions.elements import cells_by_tag, depth, last_value, subtree
+from docshred.functions.elements import cells_by_tag, depth, subtree
 from docshred.operators import path_shred
-from docshred.operators.path_shred import MAX_COLUMNS, OVERFLOW, REJECTED_MESSAGES, CellColumn, PathTable
+from docshred.operators.path_shred import MAX_COLUMNS, REJECTED_MESSAGES, CellColumn, PathTable
 from docshred.operators.relate import union_all
 from docshred.plans import policy
 from docshred.plans.policy import POLICY, ROW_TAG
@@ -81,13 +81,7 @@ def dynamic_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(table: Table) -> DataFrame:
         rows = tables[table.name]
-        pairs = [part for source, column in path_shred.cell_columns(rows).items() for part in (F.lit(source), column)]
-        named = F.create_map(*pairs).cast("map<string,string>")
-        if OVERFLOW in rows.columns:
-            names, values = F.col(OVERFLOW)["name"], F.col(OVERFLOW)["value"]
-            others = F.transform(F.array_distinct(names), lambda name: F.struct(name, last_value(names, values, name)))
-            named = F.map_concat(named, F.map_from_entries(others))
-        section = F.lit(table.tag).alias("section")
-        return rows.select("message_id", section, "ordinal", F.explode(named).alias("column_name", "value"))
-
-    return union_all(cells(table) for table in POLICY.tables).where(F.col("value").isNotNull())
+        filled = F.explode(path_shred.filled_cells(rows)).alias("column_name", "value")
+        return rows.select("message_id", F.lit(table.tag).alias("section"), "ordinal", filled)
+
+    return union_all(cells(table) for table in POLICY.tables)

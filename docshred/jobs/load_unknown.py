@@ -84,7 +84,7 @@ def _describe(table: PathTable, rows: DataFrame, row_count: int) -> list[tuple]:
     about_table = (table.name, table.path, table.parent and table.parent.name, row_count)
     described = []
     for position, field in enumerate(rows.schema):
-        source = field.metadata.get("source")
+        source = field.metadata.get(path_shred.SOURCE)
         role = "value" if source else roles.get(field.name, "place")
         described.append((*about_table, position, field.name, role, source, field.dataType.simpleString()))
     return described
@@ -102,7 +102,9 @@ def load_unknown_layout(
 
     The limits lose nothing. The rarest values beyond them go into the ``other_cells`` list of the
     nearest table, and a message whose root has no table goes to ``rejected_messages`` with the
-    ill-formed ones. Returns all of these as written.
+    ill-formed ones.
+
+    The data names the tables, so no existing folder is ever replaced. Returns all tables as written.
     """
     spark = messages.sparkSession
     profile = commonest_paths(profile_paths(message_elements(messages, root=None)), MAX_LAYOUT_PATHS)
@@ -126,4 +128,4 @@ def load_unknown_layout(
 
     roots = [table.path for table in planned if table.parent is None]
     with path_shred.gather_rows(distinct_messages(messages), roots, _table_rows(planned)) as gathered:
-        return write_each(spark, tables(gathered), output)
+        return write_each(spark, tables(gathered), output, mode="errorifexists")

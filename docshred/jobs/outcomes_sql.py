@@ -1,9 +1,10 @@
-"""What the jobs that add to, repair, purge and export tables report, in DuckDB SQL."""
+"""What the jobs that add to, repair, purge, export and migrate tables report, in DuckDB SQL."""
 
 from docshred.functions.common_sql import clean
 from docshred.operators.shred_sql import keyed_levels
 from docshred.plans.policy import POLICY
 from docshred.plans.stored import STORED_TABLES, StoredTable
+from docshred.reports.stored_views_sql import REBUILT_DOCUMENTS
 
 _SAVED_NAMES = [table.name for table in POLICY.tables]
 
@@ -118,3 +119,5 @@ GROUP BY ALL
 
 
 EXPORTED_FILES = "UNION ALL".join(map(_export_files, STORED_TABLES))
+
+MIGRATED_REQUEST_KEYS = f"SELECT request_key AS old_key, sha1(doc_json) AS new_key FROM ({REBUILT_DOCUMENTS})"

@@ -22,7 +22,8 @@ from docshred.workspace import stage
 
 log = logging.getLogger(__name__)
 
-MAX_LAYOUT_PATHS = 10_000
+MAX_LAYOUT_PATHS = 2000
+MAX_LAYOUT_DEPTH = 30
 
 
 def _sighting(path: Column, value: Column, repeat: Column | bool = False, per_message: bool = False) -> Column:
@@ -78,8 +79,8 @@ def commonest_paths(profile: DataFrame, limit: int) -> list[Row]:
 def propose_layout(profile: DataFrame, root: str, max_paths: int = MAX_LAYOUT_PATHS) -> Element:
     """The layout that a path profile describes, with attributes and children in order of name.
 
-    A schema cannot hold two fields whose names differ only in case, nor endlessly many. The commoner
-    spelling and the ``max_paths`` commonest paths are taken, and a warning tells of the rest.
+    A schema cannot hold two fields whose names differ only in case, nor be endlessly wide or deep. It
+    takes the commoner spelling and the ``max_paths`` commonest paths, and a warning tells of the rest.
     """
     rows = commonest_paths(profile, max_paths + 1)
     if len(rows) > max_paths:
@@ -97,6 +98,8 @@ def propose_layout(profile: DataFrame, root: str, max_paths: int = MAX_LAYOUT_PA
                 log.warning("the layout leaves out %s, whose name clashes with a commoner one", member.path)
             elif name.startswith("@"):
                 attributes.append(Attribute(name[1:], _value_type(member) or "string"))
+            elif member.path.count("/") > MAX_LAYOUT_DEPTH:
+                log.warning("the layout leaves out %s, which lies too deep", member.path)
             else:
                 children.append(element(member))
             taken.add(field)

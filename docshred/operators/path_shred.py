@@ -3,22 +3,28 @@
 One pass over the messages gathers the rows of all tables, each holding a list of named cells, and
 stages them by table. The cells can then be searched for their names, and each table widened to one
 column per name from its own files alone. Keys are chained inside the row, so nothing is joined.
+
+Cells become columns by way of JSON. That is one expression however wide the table is, and its work
+follows the cells a row has instead of the columns it might have.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docshred.functions.arrays import once
-from docshred.functions.elements import last_value
-from docshred.functions.text import clean, has_text
+from docshred.functions.elements import last_by_name
+from docshred.functions.keys import compact_json
+from docshred.functions.text import has_text
 from docshred.functions.xml_tree import list_elements
+from docshred.plans.layout import VALUE_TYPES
 from docshred.plans.naming import quoted, unique_names
 from docshred.workspace import staged
 
@@ -26,6 +32,11 @@ MAX_COLUMNS = 900
 OVERFLOW = "other_cells"
 PLACE_COLUMNS = ("message_id", "ordinal", "parent_ordinal")
 REJECTED_MESSAGES = "rejected_messages"
+# The entry in a value column's metadata that names the cells it holds.
+SOURCE = "source"
+
+# A text of any length must come through, and a fault must never pass for a missing value.
+_WHOLE_JSON = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST", "columnNameOfCorruptRecord": "#corrupt"}
 
 
 @dataclass(frozen=True)
@@ -124,6 +135,10 @@ def commonest_cells(gathered: DataFrame, limit: int) -> dict[int, list[str]]:
     return names
 
 
+def _text_struct(names: Iterable[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
 def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn], overflow: bool = False) -> DataFrame:
     """One table: the keys from the root down, the row's place in its message, then the given columns.
 
@@ -137,24 +152,24 @@ def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn],
         key = F.sha1(F.concat_ws("/", key, F.lit(step.stem), places[step.depth]))
         keys.append(key.alias(name))
 
-    def typed(column: CellColumn) -> Column:
-        text = last_value("_names", "_values", column.source)
-        value = text if column.type == "string" else clean(text).try_cast(column.type)
-        return value.alias(column.name, metadata={"source": column.source})
-
-    values = [typed(column) for column in columns]
-    if overflow:
-        sources = [column.source for column in columns]
-        values.append(F.filter(cells, lambda cell: ~cell["name"].isin(sources)).alias(OVERFLOW))
     parent_ordinal = places[table.parent.depth] if len(table.lineage) > 2 else F.lit(None).cast("int")
-    place = ["message_id", places[table.depth].alias("ordinal"), parent_ordinal.alias("parent_ordinal")]
-    return (
-        gathered.where(F.col("table") == table.number)
-        .withColumns({"_names": cells["name"], "_values": cells["value"]})
-        .select(*keys, *place, *values)
-    )
+    selected = [*keys, "message_id", places[table.depth].alias("ordinal"), parent_ordinal.alias("parent_ordinal")]
+    rows = gathered.where(F.col("table") == table.number)
+    sources = [column.source for column in columns]
+    if columns:
+        fields = [T.StructField(each.name, VALUE_TYPES[each.type], metadata={SOURCE: each.source}) for each in columns]
+        texts = F.from_json(F.to_json(last_by_name(cells)), _text_struct(sources), _WHOLE_JSON)
+        rows = rows.withColumn("values", texts.try_cast(T.StructType(fields)))
+        selected.append("values.*")
+    if overflow:
+        selected.append(F.filter(cells, lambda cell: ~cell["name"].isin(sources)).alias(OVERFLOW))
+    return rows.select(selected)
 
 
-def cell_columns(rows: DataFrame) -> dict[str, Column]:
-    """The value columns of a widened table by the name of the cells they hold."""
-    return {field.metadata["source"]: F.col(quoted(field.name)) for field in rows.schema if "source" in field.metadata}
+def filled_cells(rows: DataFrame) -> Column:
+    """Undo ``widen``: the values of a row that are not null, as a map from cell name to text."""
+    fields = [field for field in rows.schema if SOURCE in field.metadata]
+    values = F.struct(*(quoted(field.name) for field in fields))
+    as_json = compact_json(values.cast(_text_struct(field.metadata[SOURCE] for field in fields)))
+    cells = F.from_json(as_json, "map<string,string>", _WHOLE_JSON)
+    return F.map_concat(cells, last_by_name(F.col(OVERFLOW))) if OVERFLOW in rows.columns else cells

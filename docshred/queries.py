@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshred.jobs import append, export, infer_schema, intake, purge, rekey, repair, resume, upsert, verify
+from docshred.jobs import append, export, infer_schema, intake, migrate, purge, rekey, repair, resume, upsert, verify
 from docshred.jobs.load_by_spec import load_by_spec, spec_rows
 from docshred.jobs.load_dynamic import dynamic_cells, load_dynamic
 from docshred.jobs.load_unknown import CATALOGUE, load_unknown_layout
@@ -161,6 +161,11 @@ def diagnose_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return messages.diagnose_malformed(read_messages(spark, data_dir))
 
 
+def trace_broken_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the request of each ill-formed message was sent again or is lost."""
+    return messages.trace_broken_messages(read_messages(spark, data_dir))
+
+
 def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per RequId, whether the queue and the files hold the same versions."""
     return messages.reconcile_feeds(read_messages(spark, data_dir), read_uploads(spark, data_dir))
@@ -288,6 +293,11 @@ def repair_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_tables(spark, data_dir, work_folder(spark, "repair"))
 
 
+def migrate_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and new key of each stored request once the stored tables are keyed by content."""
+    return migrate.migrate_stored(spark, data_dir, work_folder(spark, "migrate"))[migrate.REQUEST_KEY_MAP]
+
+
 def purge_expired_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dropping the requests from before ``KEEP_FROM`` takes out of each stored table."""
     return purge.purge_expired(spark, data_dir, work_folder(spark, "purge"), KEEP_FROM)

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from docshred.functions.arrays import once
 from docshred.functions.keys import document_json
-from docshred.functions.text import has_text
+from docshred.functions.text import clean, has_text
 from docshred.functions.xml_tree import syntax_error
 from docshred.operators.parse import parse_documents
-from docshred.operators.relate import spread
+from docshred.operators.relate import lookup, spread
+from docshred.plans.layout import Element
 from docshred.plans.policy import LAYOUT, POLICY
 from docshred.sources.feeds import distinct_messages, message_requests, upload_requests
+from docshred.workspace import stage
 
 CONTEXT_CHARS = 30
 
@@ -49,6 +51,33 @@ def diagnose_malformed(messages: DataFrame) -> DataFrame:
     )
 
 
+def trace_broken_messages(messages: DataFrame) -> DataFrame:
+    """For each ill-formed message, whether its request still got through, to know which to ask for again.
+
+    The RequId is taken from the broken text where it stands there whole. The ``outcome`` is ``resent`` if
+    a readable message with that id came at the same time or later, ``only_earlier`` if one came only before,
+    ``lost`` if none did, and ``unidentified`` without an id.
+    """
+    broken, last_readable = F.col("broken"), F.col("last_readable")
+    salvaged = clean(F.regexp_extract("payload", r"<RequId(?:\s[^<>]*)?>([^<&]*)</RequId>", 1))
+    deliveries = stage(
+        parse_documents(spread(messages), "payload", Element(LAYOUT.tag, (LAYOUT.child("RequId"),)))
+        .withColumn("broken", F.col("fault").eqNullSafe("malformed"))
+        .withColumn("requ_id", F.when(broken, salvaged).otherwise(F.col("doc.RequId")))
+        .select("message_id", "sender_id", "received_at", "requ_id", broken),
+        "deliveries",
+    )
+    readable = deliveries.where(~broken).groupBy("requ_id").agg(F.max("received_at").alias("last_readable"))
+    outcome = (
+        F.when(F.isnull("requ_id"), "unidentified")
+        .when(last_readable.isNull(), "lost")
+        .when(last_readable < F.col("received_at"), "only_earlier")
+        .otherwise("resent")
+    )
+    traced = lookup(deliveries.where(broken).distinct(), readable, "requ_id", "left")
+    return traced.select("message_id", "sender_id", "requ_id", outcome.alias("outcome"))
+
+
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One row per request content: its first copy, and how many deliveries, messages and spellings it had.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import count_where, flat_map, grouped, present
+from docshred.functions.arrays import bind, count_where, flat_map, grouped, present
 from docshred.functions.requests import agency_code, commercial_name, name_list, tagged_texts, tax_number
 from docshred.functions.text import has_text
 from docshred.operators.shred import keyed_documents
@@ -70,9 +70,12 @@ def repeated_element_ids(requests: DataFrame) -> DataFrame:
     """The ids that stand on several elements of one request, which makes matching by id ambiguous."""
     with_id = F.filter(_id_uses(F.col("doc"), LAYOUT, F.lit("")), lambda use: use["id"] != "")
     same, lists = F.col("same"), present("same.list")
-    return requests.select(
-        "request_no", F.explode(F.filter(grouped(with_id, "id"), lambda uses: F.size(uses) > 1)).alias("same")
-    ).select(
+
+    def repeats(uses: Column) -> Column:
+        any_repeat = F.size(F.array_distinct(uses["id"])) < F.size(uses)
+        return F.when(any_repeat, F.filter(grouped(uses, "id"), lambda group: F.size(group) > 1))
+
+    return requests.select("request_no", F.explode(bind(with_id, repeats)).alias("same")).select(
         "request_no",
         same[0]["id"].alias("element_id"),
         F.size(same).cast("bigint").alias("uses"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import count_where, flat_map, grouped, once, present
+from docshred.functions.arrays import count_where, flat_map, once, present, tallied
 from docshred.functions.elements import cell
 from docshred.functions.flatten import flatten_subtree
 from docshred.functions.keys import content_key, document_key
@@ -65,12 +65,11 @@ def first_tax_identity_per_id(requests: DataFrame) -> DataFrame:
 
         return present(F.transform(name_list(producer), candidate))
 
-    rivals = grouped(flat_map("doc.Producer", candidates), "name_id")
-    winner = F.col("rivals")[0]
-    return requests.select("request_no", F.explode(rivals).alias("rivals")).select(
+    rivals = tallied(flat_map("doc.Producer", candidates), "name_id")
+    return requests.select("request_no", F.inline(rivals)).select(
         "request_no",
-        *(winner[name].alias(name) for name in ("producer_pos", "name_pos", "name_id", "tax_type", "tax_number")),
-        (F.size("rivals") - 1).alias("dropped"),
+        *(f"least.{name}" for name in ("producer_pos", "name_pos", "name_id", "tax_type", "tax_number")),
+        (F.col("size") - 1).alias("dropped"),
     )
 
 
@@ -116,12 +115,11 @@ def distinct_producers(requests: DataFrame) -> DataFrame:
         return F.struct(content_key(producer).alias("content_key"), agency_code(producer).alias("agency_code"))
 
     keyed = F.transform(present("doc.Producer"), summary)
-    first = F.col("copies")[0]
     return (
-        requests.select("received_at", F.explode(grouped(keyed, "content_key")).alias("copies"))
-        .groupBy(first["content_key"].alias("content_key"), first["agency_code"].alias("agency_code"))
+        requests.select("received_at", F.inline(tallied(keyed, "content_key")))
+        .groupBy("least.content_key", "least.agency_code")
         .agg(
-            F.sum(F.size("copies")).alias("uses"),
+            F.sum("size").alias("uses"),
             F.count("*").alias("requests"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),

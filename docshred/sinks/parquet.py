@@ -41,15 +41,21 @@ def read_back(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(join(folder, name))
 
 
-def write_each(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], folder: str) -> dict[str, DataFrame]:
-    """Write named tables side by side in place of earlier versions, and return them as written.
+def write_each(
+    spark: SparkSession,
+    tables: Iterable[tuple[str, DataFrame]],
+    folder: str,
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+) -> dict[str, DataFrame]:
+    """Write named tables side by side, by default in place of earlier versions, and return them as written.
 
     Each write starts as soon as its table is yielded, so a generator plans the next one meanwhile.
     """
 
     def write(table: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
         name, rows = table
-        write_table(rows, folder, name)
+        write_table(rows, folder, name, mode, partition_by)
         return name, read_back(rows, folder, name)
 
     return dict(concurrently(spark, write, tables))

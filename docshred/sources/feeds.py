@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from docshred.operators.parse import parse_documents, parse_elements
-from docshred.operators.relate import spread
+from docshred.operators.relate import scan_tasks, spread
 from docshred.operators.shred import keyed_documents
 from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.plans.tables import ShredPlan
@@ -33,8 +33,13 @@ def message_requests(messages: DataFrame, plan: ShredPlan = POLICY) -> DataFrame
 
 
 def upload_documents(uploads: DataFrame) -> DataFrame:
-    """Each document of each upload with its ``position``, and its ``doc`` unless it is broken."""
-    return parse_closed(spread(split_documents(uploads, "content", ROW_TAG)), POLICY.layout)
+    """Each document of each upload with its ``position``, and its ``doc`` unless it is broken.
+
+    One upload may hold a large share of all documents, so they are dealt out evenly before parsing.
+    """
+    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, 0 if uploads.isStreaming else scan_tasks(uploads))
+    documents = split_documents(uploads, "content", ROW_TAG).repartition(tasks, "file_id", "position")
+    return parse_closed(documents, POLICY.layout)
 
 
 def upload_requests(uploads: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ from docshred.operators.relate import scan_tasks
 from docshred.plans.layout import Element
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+CHUNK_RECORDS = 4096
+
+_CHUNK = ("file", "file_size", "block", "chunk")
 
 # The extensions of the files that Spark decompresses while reading.
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
@@ -58,44 +61,52 @@ def read_records(reader: DataFrameReader | DataStreamReader, path: str, row_tag:
     )
 
 
-def cut_records(records: DataFrame, row_tag: str) -> DataFrame:
-    """The documents in the result of ``read_records``: ``file``, ``position``, ``xml`` and ``closed``.
+def _chunk_summary(chunked: DataFrame, end_tag: str) -> DataFrame:
+    """Per chunk, the documents of its file before it, and the ``open_line`` that no end tag followed.
 
-    Documents are numbered within their block of the file, and a summary of one row per block gives
-    each block its first number, so no task ever sees more of a file than one block. The reader drops
-    the end tags; whether a file's last record had one follows from adding up the bytes.
+    The reader drops the end tags; that a file's last record had none follows from adding up the bytes.
     """
-    end_tag = f"</{row_tag}>"
-    cut = records.withColumn("line", F.monotonically_increasing_id()).select(
-        "file", "file_size", "block", "line", "value", once(_pieces("value", row_tag)).alias("pieces")
-    )
-    blocks_so_far = Window.partitionBy("file").orderBy("block")
-    blocks = (
-        cut.groupBy("file", "file_size", "block")
+    so_far = Window.partitionBy("file").orderBy("block", "chunk")
+    ends_open = F.lead("chunk").over(so_far).isNull() & (F.sum("bytes").over(so_far) > F.col("file_size"))
+    return (
+        chunked.groupBy(*_CHUNK)
         .agg(
             F.sum(F.size("pieces")).alias("documents"),
             F.sum(F.octet_length("value") + len(end_tag.encode())).alias("bytes"),
+            F.max("line").alias("last_line"),
         )
         .select(
-            "file",
-            "block",
-            (F.sum("documents").over(blocks_so_far) - F.col("documents")).alias("before_block"),
-            (F.sum("bytes").over(blocks_so_far) > F.col("file_size")).alias("ends_open"),
+            *_CHUNK,
+            (F.sum("documents").over(so_far) - F.col("documents")).alias("before_chunk"),
+            F.when(ends_open, F.col("last_line")).alias("open_line"),
         )
     )
-    lines_so_far = Window.partitionBy("file", "block").orderBy("line")
+
+
+def cut_records(records: DataFrame, row_tag: str, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
+    """The documents in the result of ``read_records``: ``file``, ``position``, ``xml`` and ``closed``.
+
+    The records are shuffled once, in chunks, which spreads a file of any size evenly over the tasks
+    that parse it. Documents are numbered within their chunk, and a summary of one row per chunk gives
+    each chunk its first number.
+    """
+    end_tag, count = f"</{row_tag}>", F.size("pieces")
+    chunked = (
+        records.withColumn("line", F.monotonically_increasing_id())
+        .withColumn("chunk", F.col("line") - F.col("line") % chunk_records)
+        .repartition(*_CHUNK)
+        .withColumn("pieces", once(_pieces("value", row_tag)))
+    )
+    before_line = F.sum(count).over(Window.partitionBy(*_CHUNK).orderBy("line")) - count
+    # Every chunk has its summary. As an outer join, this adds no filter that would keep the two sides
+    # from sharing one scan and shuffle.
     pieces = (
-        cut.withColumns(
-            {
-                "before_line": F.sum(F.size("pieces")).over(lines_so_far) - F.size("pieces"),
-                "last_line": F.lead("line").over(lines_so_far).isNull(),
-            }
-        )
-        .join(blocks, ["file", "block"])
+        chunked.withColumn("before_line", before_line)
+        .join(_chunk_summary(chunked, end_tag), list(_CHUNK), "left")
         .select(
             "file",
-            (F.col("before_block") + F.col("before_line")).alias("before"),
-            F.when(~(F.col("last_line") & F.col("ends_open")), F.size("pieces") - 1).alias("closed_index"),
+            (F.col("before_chunk") + F.col("before_line")).alias("before"),
+            F.when(~F.col("line").eqNullSafe(F.col("open_line")), count - 1).alias("closed_index"),
             "pieces",
         )
         .select("file", "before", "closed_index", F.posexplode("pieces").alias("index", "piece"))

@@ -249,6 +249,21 @@ def quarantine_bad_messages(data_dir):
         yield row["message_id"], row["sender_id"], status, copies[row["message_id"]], size
 
 
+def trace_broken_messages(data_dir):
+    arrivals = group((typed(root)["RequId"], row["received_at"]) for row, root in readable(data_dir))
+    for row, root in messages(data_dir):
+        if root is None and clean(row["payload"]):
+            found = re.search(r"<RequId(\s[^<>]*)?>([^<&]*)</RequId>", row["payload"])
+            requ_id = clean(found and found[2])
+            outcomes = {
+                "unidentified": requ_id is None,
+                "lost": not arrivals[requ_id],
+                "resent": any(at >= row["received_at"] for at in arrivals[requ_id]),
+                "only_earlier": True,
+            }
+            yield row["message_id"], row["sender_id"], requ_id, next(name for name, holds in outcomes.items() if holds)
+
+
 def accept_whole_files(data_dir):
     contents, keys = set(), set()
     for row in sorted(table(data_dir, "message_files"), key=lambda row: (row["landed_at"], row["file_id"])):

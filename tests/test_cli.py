@@ -25,6 +25,7 @@ A_TABLE_OF = {
     "rekey {data} {out} --add Remark Count": "key_map",
     "resume {data} {out}": NAMES,
     "append {data} {out} --by-month": NAMES,
+    "migrate {data} {out}": "request_key_map",
     "upsert {data} {out}": "stored_names.parquet",
     "repair {data} {out}": "unreachable_rows",
     "purge {data} {out} --keep-from 2024-01-01": "stored_names.parquet",
@@ -62,6 +63,8 @@ def test_each_command_writes_its_tables(spark, inputs, tmp_path):
 def test_verify_passes_after_a_load_and_fails_once_the_source_has_grown(spark, tmp_path):
     folders = [xml_folder(tmp_path / "in", FULL), str(tmp_path / "out")]
     assert main(["load", *folders], spark) == main(["verify", *folders], spark) == 0
+    assert main(["compact", folders[1], str(tmp_path / "compacted")], spark) == 0
+    assert main(["verify", folders[0], str(tmp_path / "compacted")], spark) == 0
     xml_folder(tmp_path / "in", FULL, request("<RequId>new</RequId>"))
     assert main(["verify", *folders], spark) == 1
 

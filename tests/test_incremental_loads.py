@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docshred import queries
 from docshred.jobs import append
+from docshred.jobs.compact import compact_tables
 from docshred.jobs.resume import RECEIPT, resume_load
 from docshred.jobs.verify import FAULTS, verify_load
 from docshred.plans import policy
@@ -69,6 +70,19 @@ def test_late_requests_add_files_to_their_own_months_only(requests, tmp_path):
     assert faults(requests, tmp_path) == {}
 
 
+def test_compaction_merges_the_files_of_each_month_and_keeps_every_row(spark, requests, tmp_path):
+    appended, compacted = tmp_path / "appended", tmp_path / "compacted"
+    for limit in (600, 10_000):
+        append.append_requests(requests.where(F.col("request_no") < limit), str(appended), str(limit), by_month=True)
+    report = compact_tables(spark, str(appended), str(compacted), [append.MONTH]).collect()
+
+    before, after = data_files(appended), data_files(compacted)
+    assert len(after) == len({path.parent for path in before}) < len(before)
+    assert [sum(row[count] for row in report) for count in ("files_before", "files_after")] == [len(before), len(after)]
+    assert all(row.rows_before == row.rows_after for row in report)
+    assert faults(requests, compacted) == {}
+
+
 def test_a_restart_writes_only_the_unfinished_tables(requests, tmp_path):
     with pytest.raises(Stopped):
         resume_load(requests, str(tmp_path), save=failing_at(policy.NAMES.name))

@@ -57,22 +57,21 @@ def test_one_request_replaces_an_earlier_load_with_known_rows(spark, odd_files,
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"SNAPPY"}
 
 
-def in_any_order(value):
+def as_tables_keep_it(value):
+    """Flat tables keep neither list order, nor whether a leaf or a CommlName was missing or empty."""
     if isinstance(value, list):
-        return sorted(json.dumps(in_any_order(entry), sort_keys=True) for entry in value)
-    return {name: in_any_order(member) for name, member in value.items()} if isinstance(value, dict) else value
+        return sorted(json.dumps(as_tables_keep_it(entry)) for entry in value)
+    if isinstance(value, dict):
+        sections = brute_force.CHILDREN.keys() - {"CommlName"}
+        return {tag: as_tables_keep_it(member) for tag, member in value.items() if member != {} or tag in sections}
+    return value
 
 
 def test_loaded_tables_nest_back_into_the_documents_they_came_from(spark, odd_dir, odd_files, tmp_path):
     load_xml_files(spark, odd_files, str(tmp_path))
     rebuilt = [json.loads(row.doc_json) for row in queries.rebuild_documents(spark, str(tmp_path)).collect()]
-    texts = {brute_force.doc_json(brute_force.typed(root)) for *_, root in brute_force.filed(odd_dir)}
-    originals = [json.loads(text) for text in texts]
-    # Every NameInfo has a row in the commercial name table, so a missing CommlName comes back empty.
-    for producer in (producer for doc in originals for producer in doc.get("Producer", [])):
-        for name in producer.get("GeneralPartyInfo", {}).get("NameInfo", []):
-            name.setdefault("CommlName", {})
-    assert in_any_order(rebuilt) == in_any_order(originals)
+    originals = {brute_force.doc_json(brute_force.typed(root)) for *_, root in brute_force.filed(odd_dir)}
+    assert as_tables_keep_it(rebuilt) == as_tables_keep_it([json.loads(text) for text in originals])
 
 
 def test_a_failed_write_names_its_table(spark, odd_files, tmp_path):

@@ -44,6 +44,7 @@ STATEMENTS = {
     queries.repair_stored_tables: outcomes_sql.REPAIR_COUNTS,
     queries.purge_expired_requests: outcomes_sql.PURGE_COUNTS,
     queries.export_monthly_files: outcomes_sql.EXPORTED_FILES,
+    queries.migrate_stored_tables: outcomes_sql.MIGRATED_REQUEST_KEYS,
 }
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from docshred.jobs.export import MANIFEST, export_by_month
+from docshred.jobs.migrate import REQUEST_KEY_MAP, migrate_stored
 from docshred.jobs.purge import purge_expired
 from docshred.jobs.repair import UNREACHABLE_ROWS, repair_tables
 from docshred.jobs.upsert import upsert_requests
@@ -66,6 +67,14 @@ def test_upserted_rows_have_their_values_under_the_stored_names(spark, tmp_path)
     assert [row[name] for name in stored.TAX_IDS.values] == ["t", "CORP", "t1", "00-0000001", ""]
 
 
+def test_migrated_tables_are_sound_and_hold_every_mapped_request(spark, odd_dir, tmp_path):
+    migrate_stored(spark, odd_dir, str(tmp_path))
+    migrated = read_stored(spark, str(tmp_path))
+    assert all(row.row_count == row.distinct_keys > row.dangling_rows == 0 for row in key_integrity(migrated).collect())
+    new_keys = {(row["new_key"],) for row in written_rows(tmp_path / REQUEST_KEY_MAP)}
+    assert_same_rows(migrated[stored.REQUESTS.name].select("request_key"), new_keys)
+
+
 def exported_rows(folder: Path) -> list[tuple]:
     paths = json.loads((folder / MANIFEST).read_text())
     return [(Path(path).name.split(".")[0], *row.items()) for path in paths for row in written_rows(folder / path)]

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshred.session import settings
-from docshred.sources.xml_files import list_documents, read_documents, read_records
+from docshred.sources.xml_files import cut_records, list_documents, read_documents, read_records
 from tests import brute_force, odd_data
-from tests.compare import assert_same_rows, rows, table
+from tests.compare import assert_same_rows, final_plan, rows, table
 from tests.odd_data import TAG
 
 
@@ -26,10 +26,17 @@ def test_reading_in_blocks_equals_reading_whole(spark, odd_files, block_bytes):
         assert_same_rows(read_documents(spark, odd_files, TAG, whole_file_bytes=100), whole)
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
-    folder = odd_data.xml_folder(tmp_path, odd_data.FULL * 100)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert read_records(spark.read, folder, TAG).select(F.spark_partition_id()).distinct().count() >= 9
+def test_small_chunks_give_the_same_documents_from_a_single_scan(spark, odd_files):
+    in_chunks = cut_records(read_records(spark.read, odd_files, TAG), TAG, chunk_records=3)
+    assert_same_rows(in_chunks, read_documents(spark, odd_files, TAG))
+    assert final_plan(in_chunks).count("FileScan") == 1
+
+
+def test_one_large_file_is_spread_over_all_tasks(spark, tmp_path):
+    records = read_records(spark.read, odd_data.xml_folder(tmp_path, odd_data.FULL * 400), TAG)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = rows(cut_records(records, TAG, chunk_records=4).groupBy(F.spark_partition_id()).count())
+    assert max(count for _, count in per_task) < 160
 
 
 def test_compressed_files_and_nested_folders_are_read(spark, tmp_path):
