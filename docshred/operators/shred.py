@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from docshred.functions.arrays import or_empty
 from docshred.functions.flatten import flatten_subtree, leaves
 from docshred.functions.keys import chained_key, compact_json, document_key
-from docshred.operators.relate import union_all
+from docshred.operators.relate import spread, union_all
 from docshred.plans.naming import quoted
 from docshred.plans.tables import ShredPlan, Table
 
@@ -77,11 +77,11 @@ def table_rows(trees: DataFrame, table: Table, keep: Sequence[str] = ()) -> Data
     """A table from a frame of trees: foreign keys, own key and values, then the columns in ``keep``."""
     rows, carried = trees, []
     for step in (*table.ancestors, table)[1:]:
-        parent_key = F.col("tree.key").alias(step.parent.foreign_key)
-        rows = rows.select(*keep, *carried, parent_key, F.explode(F.col("tree")[step.stem]).alias("tree"))
-        carried.append(step.parent.foreign_key)
-    own = [F.col("tree.key").alias(table.primary_key), "tree.values.*"]
-    return rows.select(*carried, *(own[::-1] if table.key_last else own), *keep)
+        parent_key, children = quoted(step.parent.foreign_key), quoted(step.stem)
+        rows = rows.selectExpr(*keep, *carried, f"tree.key AS {parent_key}", f"explode(tree.{children}) AS tree")
+        carried.append(parent_key)
+    own = [f"tree.key AS {quoted(table.primary_key)}", "tree.values.*"]
+    return rows.selectExpr(*carried, *(own[::-1] if table.key_last else own), *keep)
 
 
 def table_schema(plan: ShredPlan, table: Table) -> T.StructType:
@@ -99,7 +99,7 @@ def all_tables(trees: DataFrame, plan: ShredPlan, keep: Sequence[str] = ()) -> d
 
 def shred_table(frame: DataFrame, plan: ShredPlan, table: Table) -> DataFrame:
     """One table over the distinct documents of ``frame``. Only its own branch is keyed and shuffled."""
-    trees = keyed_documents(frame, plan).select("doc_key", row_tree(plan, table).alias("tree"))
+    trees = keyed_documents(spread(frame.select("doc")), plan).select("doc_key", row_tree(plan, table).alias("tree"))
     return table_rows(trees.dropDuplicates(["doc_key"]), table)
 
 

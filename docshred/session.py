@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +21,7 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCK = Lock()
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,15 +33,20 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block, and put the caller's values back."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in values}
-        try:
-            for key, value in values.items():
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+
+
+def call_with_settings[Result](spark: SparkSession, values: Mapping[str, str], call: Callable[[], Result]) -> Result:
+    """Make one short call under ``settings``, safe from other threads that do the same."""
+    with _SETTINGS_LOCK, settings(spark, values):
+        return call()

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from docshred.session import SMALL_TASKS, settings
+from docshred.session import SMALL_TASKS, call_with_settings
 from docshred.sources.tables import MESSAGE_SCHEMA, UPLOAD_SCHEMA
 from docshred.storage import join
 
@@ -49,8 +49,5 @@ def start(
     """
     writer = stream.writeStream.foreachBatch(write_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    spark = stream.sparkSession
-    # Left alone, Spark starts one task per file of a batch only to look up its size.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with settings(spark, _STATE_ON_DISK | SMALL_TASKS | listing):
-        return writer.option("checkpointLocation", join(output, PROGRESS)).start()
+    writer = writer.option("checkpointLocation", join(output, PROGRESS))
+    return call_with_settings(stream.sparkSession, _STATE_ON_DISK | SMALL_TASKS, writer.start)

@@ -8,17 +8,20 @@ from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docshred.session import settings
+from docshred.session import call_with_settings
 from docshred.storage import ScratchFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 12
 
+# Without this, Spark neither merges nor splits the shuffle partitions of a cached plan.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without naming one."""
@@ -69,9 +72,7 @@ def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     It is filled at once, or jobs that run side by side would each compute it. Leave that out with
     ``eager=False`` where the block's first action reads the whole frame anyway.
     """
-    # Without this setting Spark neither merges nor splits the shuffle partitions of a cached plan.
-    with settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    call_with_settings(frame.sparkSession, _ADAPTIVE_CACHING, frame.persist)
     try:
         if eager:
             frame.count()

@@ -99,7 +99,9 @@ def to_json(value):
             return {name: without_nulls(member) for name, member in item.items() if member is not None}
         return [without_nulls(member) for member in item] if isinstance(item, list) else item
 
-    return json.dumps(without_nulls(value), separators=(",", ":"), ensure_ascii=False, default=str)
+    text = json.dumps(without_nulls(value), separators=(",", ":"), ensure_ascii=False, default=str)
+    # Spark and DuckDB write the hex digits of an escaped control character in upper case, Python in lower.
+    return re.sub(r"\\(?:u(....)|.)", lambda escape: f"\\u{escape[1].upper()}" if escape[1] else escape[0], text)
 
 
 def typed(node):
