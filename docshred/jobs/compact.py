@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
@@ -13,7 +14,13 @@ from docshred.sources.tables import read_tables
 from docshred.storage import require_apart
 from docshred.workspace import small_frame
 
-_REPORT = "table_name string, files_before bigint, files_after bigint, rows_before bigint, rows_after bigint"
+_REPORT = "table_name string, files_before bigint, rows_before bigint, files_after bigint, rows_after bigint"
+
+
+def _files_and_rows(tables: Mapping[str, DataFrame]) -> dict[str, tuple[int, int]]:
+    per_file = count_rows({name: rows.select("_metadata.file_path") for name, rows in tables.items()}, "file_path")
+    totals = per_file.groupBy("table_name").agg(F.count("*"), F.sum("rows")).collect()
+    return dict.fromkeys(tables, (0, 0)) | {name: (files, rows) for name, files, rows in totals}
 
 
 def compact_tables(
@@ -29,7 +36,5 @@ def compact_tables(
     balanced = ((name, rows.hint("rebalance", *partition_by)) for name, rows in before.items())
     after = write_each(spark, balanced, output, "errorifexists", partition_by)
 
-    files = [{name: len(rows.inputFiles()) for name, rows in tables.items()} for tables in (before, after)]
-    sizes = [dict(count_rows(tables).collect()) for tables in (before, after)]
-    report = [(name, *(counts.get(name, 0) for counts in files + sizes)) for name in before]
-    return small_frame(spark, report, _REPORT)
+    old, new = _files_and_rows(before), _files_and_rows(after)
+    return small_frame(spark, [(name, *old[name], *new[name]) for name in before], _REPORT)

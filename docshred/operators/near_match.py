@@ -19,21 +19,39 @@ from docshred.workspace import stage
 
 MAX_EDITS = 2
 
+_BLOCK = 512
+_LONG_TEXT = 2000
 
-def _forks(texts: DataFrame) -> DataFrame:
-    """Per ``id``, the lengths of the ``starts`` and ``ends`` after which its text forks from another."""
-    reading, kept = F.col("reading"), F.col("kept")
-    steps = (
+
+def _steps(texts: DataFrame) -> DataFrame:
+    """For each text read from either end, a hash of each ``stem`` of ``kept`` characters and of the ``next`` one.
+
+    A stem is hashed as its whole blocks and then the rest, so a very long text is not read once per character.
+    """
+    reading, offset, block, step = map(F.col, ("reading", "offset", "block", "step"))
+
+    def block_at(start: Column) -> Column:
+        head, rest = F.xxhash64("backwards", F.left(reading, start)), F.substr(reading, start + 1, F.lit(_BLOCK))
+        return F.struct(start.alias("offset"), head.alias("head"), rest.alias("block"))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.length(reading), F.lit(_BLOCK)), block_at)
+    return (
         texts.select("id", F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading"))
-        .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length(reading))))
+        .select("id", "backwards", F.inline(blocks))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(F.length(block), F.lit(_BLOCK - 1)))))
         .select(
             "id",
             "backwards",
-            "kept",
-            F.xxhash64("backwards", F.left(reading, kept)).alias("stem"),
-            F.xxhash64(F.substr(reading, kept + 1, F.lit(1))).alias("next"),
+            (offset + step).alias("kept"),
+            F.xxhash64("head", F.left(block, step)).alias("stem"),
+            F.xxhash64(F.substr(block, step + 1, F.lit(1))).alias("next"),
         )
     )
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """Per ``id``, the lengths of the ``starts`` and ``ends`` after which its text forks from another."""
+    steps, kept = _steps(texts), F.col("kept")
     forking = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks")).where("forks").select("stem")
     return (
         lookup(steps, stage(forking, "stems"), "stem", "left_semi")
@@ -46,7 +64,7 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(forked: DataFrame) -> DataFrame:
-    """``id`` and ``signature`` for each way to cut a text at its forks."""
+    """``id`` and ``signature`` for each way to cut a text at its forks, and the ``edits`` that the cut allows."""
     text, size, start, end = F.col("text"), F.col("size"), F.col("start"), F.col("end")
 
     def cut(first: int, last: int) -> Column:
@@ -54,10 +72,11 @@ def _signatures(forked: DataFrame) -> DataFrame:
 
     from_start = forked.select("id", "text", "ends", F.length(text).alias("size"), F.explode("starts").alias("start"))
     # Edits next to each other leave M empty, and then S need not begin at a fork.
+    around_gap = F.xxhash64(F.left(text, start), F.substr(text, start + F.col("edits") + 1))
     one_gap = (
-        from_start.withColumn("gap", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
-        .where(start + F.col("gap") <= size)
-        .select("id", F.xxhash64(F.left(text, start), F.substr(text, start + F.col("gap") + 1)).alias("signature"))
+        from_start.withColumn("edits", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
+        .where(start + F.col("edits") <= size)
+        .select("id", around_gap.alias("signature"), "edits")
     )
     middle_size = size - start - end - F.col("first") - F.col("last")
     middle = F.substr(text, start + F.col("first") + 1, middle_size)
@@ -66,10 +85,20 @@ def _signatures(forked: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array(cut(0, 0), cut(0, 1), cut(1, 0), cut(1, 1))))
         .where(middle_size > 0)
         .select("id", F.xxhash64(F.left(text, start), middle, F.right(text, end)).alias("signature"))
+        .withColumn("edits", F.lit(MAX_EDITS))
     )
     return one_gap.unionByName(two_gaps)
 
 
+def _confirmed(a: Column, b: Column) -> Column:
+    """False for a pair that met only because two hashes collided, as some will among billions of texts.
+
+    ``levenshtein`` takes quadratic time even with a threshold. Long texts are too few to collide, and skip it.
+    """
+    both_long = F.least(F.length(a), F.length(b)) > _LONG_TEXT
+    return F.when(both_long, True).otherwise(F.levenshtein(a, b, MAX_EDITS) > 0)
+
+
 def near_pairs(frame: DataFrame, column: str) -> DataFrame:
     """Every pair of rows whose texts are one or two edits apart. The texts must all be different.
 
@@ -82,18 +111,18 @@ def near_pairs(frame: DataFrame, column: str) -> DataFrame:
     # Spark would take the signatures to be as small as the texts, and might broadcast them.
     signatures = _signatures(spread(forked)).hint("merge")
     pairs = (
-        signatures.withColumnRenamed("id", "id_1")
-        .join(signatures.withColumnRenamed("id", "id_2"), "signature")
+        signatures.toDF("id_1", "signature", "edits_1")
+        .join(signatures.toDF("id_2", "signature", "edits_2"), "signature")
         .where(F.col("id_1") < F.col("id_2"))
-        .select("id_1", "id_2")
-        .distinct()
+        .groupBy("id_1", "id_2")
+        .agg(F.min(F.greatest("edits_1", "edits_2")).alias("distance"))
     )
     whole = F.struct(column, *(name for name in frame.columns if name != column))
     for side in ("1", "2"):
         pairs = lookup(pairs, rows.select(F.col("id").alias(f"id_{side}"), whole.alias(f"row_{side}")), f"id_{side}")
     a, b = F.least("row_1", "row_2"), F.greatest("row_1", "row_2")
-    return pairs.select(
+    return pairs.where(_confirmed(a[column], b[column])).select(
         *(a[name].alias(f"{name}_a") for name in frame.columns),
         *(b[name].alias(f"{name}_b") for name in frame.columns),
-        F.levenshtein(a[column], b[column], MAX_EDITS).alias("distance"),
-    ).where(F.col("distance") > 0)
+        "distance",
+    )

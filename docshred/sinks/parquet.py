@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,10 @@ def write_table(
 ) -> None:
     """Write ``folder/name``. The files follow the frame's partitions, so their number grows with it."""
     path = join(folder, name)
+    # Under the usual attempt number 0, an append would also commit the task files that a killed run left behind.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
     try:
-        rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression="snappy")
+        writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression="snappy")
     except Exception as error:
         log.error("could not write %s to %s", name, path)
         raise WriteError(name, path) from error

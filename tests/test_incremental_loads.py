@@ -15,7 +15,7 @@ from docshred.plans.policy import POLICY
 from docshred.sinks.parquet import write_table
 from docshred.sources.tables import read_requests
 from tests import brute_force
-from tests.compare import assert_same_rows, data_files, table
+from tests.compare import assert_same_rows, data_files, table, written_rows
 
 
 class Stopped(Exception):
@@ -57,6 +57,14 @@ def test_a_batch_that_stopped_between_tables_is_completed_and_a_replay_adds_noth
     assert data_files(tmp_path) == files
 
 
+def test_task_files_of_a_killed_append_never_become_rows(spark, tmp_path):
+    left_behind = tmp_path / "numbers" / "_temporary" / "0" / "task_202501010000000000_0001_m_000000"
+    left_behind.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [0]}), left_behind / "part-00000-killed.parquet")
+    write_table(spark.range(2), str(tmp_path), "numbers", mode="append")
+    assert sorted(row["id"] for row in written_rows(tmp_path / "numbers")) == [0, 1]
+
+
 def test_late_requests_add_files_to_their_own_months_only(requests, tmp_path):
     late = F.col("doc.TransactionRequestDt._VALUE").cast("string").eqNullSafe("2025-03-09")
     append.append_requests(requests.where(~late), str(tmp_path), "first", by_month=True)

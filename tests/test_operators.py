@@ -91,6 +91,13 @@ def test_near_pairs_are_exactly_the_close_ones(spark, alphabet, longest, count):
     assert_same_rows(found, close_pairs(texts))
 
 
+def test_near_pairs_of_very_long_texts_with_edits_anywhere(spark):
+    base = "".join(random.Random(8).choices(ascii_lowercase, k=102_400))
+    texts = [base, base[:-2], *(base[:at] + "#" + base[at + 1 :] for at in (0, 511, 512, 513, 60_000, 102_400))]
+    found = near_pairs(small_frame(spark, [(text,) for text in texts], "text string"), "text")
+    assert_same_rows(found, close_pairs(texts))
+
+
 def test_similar_agency_names_equal_brute_force(spark, data_dir):
     lower = str.maketrans(ascii_uppercase, ascii_lowercase)
     written = [text for row in table(data_dir, "parsed_requests") for text in texts_under(row["doc"], "CommercialName")]
