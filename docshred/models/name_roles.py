@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from docshred.functions.requests import agency_code, commercial_name, name_list
 from docshred.functions.text import role_prefix, without_role
-from docshred.operators.relate import lookup, spread
+from docshred.operators.balance import spread
+from docshred.operators.relate import lookup
 from docshred.operators.unnest import each_name, each_producer
 from docshred.sinks.parquet import write_table
 from docshred.storage import join

@@ -20,26 +20,35 @@ from docshred.workspace import stage
 
 log = logging.getLogger(__name__)
 
+NODES_IN_MEMORY = 200_000
 
-def _shortcut(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by stars that connect the same nodes, which saves whole passes."""
+
+def _shortcut(edges: DataFrame, nodes_in_memory: int) -> DataFrame:
+    """Replace each run of edges within a task by stars that connect the same nodes, which saves whole passes."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            above = {}
+        above = {}
 
-            def top(node):
-                while node in above:
-                    above[node] = above.get(above[node], above[node])
-                    node = above[node]
-                return node
+        def top(node):
+            while node in above:
+                above[node] = above.get(above[node], above[node])
+                node = above[node]
+            return node
 
+        def flush(schema: pa.Schema) -> pa.RecordBatch:
+            stars = pa.record_batch([list(above), [top(node) for node in above]], schema=schema)
+            above.clear()
+            return stars
+
+        for batch in batches:
             for ends in zip(batch["node"].to_pylist(), batch["leader"].to_pylist()):
                 least, other = sorted(map(top, ends))
                 if least != other:
                     above[other] = least
-            nodes = list(above)
-            yield pa.record_batch([nodes, [top(node) for node in nodes]], schema=batch.schema)
+                if len(above) == nodes_in_memory:
+                    yield flush(batch.schema)
+        if above:
+            yield flush(batch.schema)
 
     return edges.mapInArrow(to_stars, edges.schema)
 
@@ -65,11 +74,11 @@ def _only_stars(edges: DataFrame) -> bool:
     return busy.where("busy").isEmpty()
 
 
-def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
     """``node`` and ``leader``, the least node of its component, for each node that is not itself the least."""
     edges = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("leader"))
     for passes in count(1):
-        edges = stage(_shortcut(edges.distinct()), "edges")
+        edges = stage(_shortcut(edges.distinct(), nodes_in_memory), "edges")
         if _only_stars(edges):
             log.info("found the connected components in %d passes", passes)
             return edges

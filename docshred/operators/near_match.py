@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshred.operators.relate import lookup, spread
+from docshred.operators.balance import spread
+from docshred.operators.relate import lookup
 from docshred.workspace import stage
 
 MAX_EDITS = 2

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +18,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def scan_tasks(scan: DataFrame) -> int:
-    """How many tasks will read a file scan. This only plans it; nothing is read."""
-    return scan.rdd.getNumPartitions()
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Use all cores for costly work on a scan with few partitions. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan_tasks(scan) >= cores else scan.repartition(cores)
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to the equally named key columns of ``table``.
 
@@ -73,7 +62,9 @@ def greatest_per_key(frame: DataFrame, keys: Sequence[str], *totals: Column) ->
     return _one_per_key(frame, keys, F.max, totals)
 
 
-def _one_per_key(frame: DataFrame, keys: Sequence[str], pick, totals: Sequence[Column]) -> DataFrame:
+def _one_per_key(
+    frame: DataFrame, keys: Sequence[str], pick: Callable[[Column], Column], totals: Sequence[Column]
+) -> DataFrame:
     others = [name for name in frame.columns if name not in keys]
     picked = frame.groupBy(*keys).agg(pick(F.struct(*others)).alias("_row"), *totals)
     return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from docshred.functions.arrays import or_empty
 from docshred.functions.flatten import flatten_subtree, leaves
 from docshred.functions.keys import chained_key, compact_json, document_key
-from docshred.operators.relate import spread, union_all
+from docshred.operators.balance import spread
+from docshred.operators.relate import union_all
 from docshred.plans.naming import quoted
 from docshred.plans.tables import ShredPlan, Table
 

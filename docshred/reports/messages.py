@@ -9,8 +9,9 @@ from docshred.functions.arrays import once
 from docshred.functions.keys import document_json
 from docshred.functions.text import clean, has_text
 from docshred.functions.xml_tree import syntax_error
+from docshred.operators.balance import spread
 from docshred.operators.parse import parse_documents
-from docshred.operators.relate import lookup, spread
+from docshred.operators.relate import lookup
 from docshred.plans.layout import Element
 from docshred.plans.policy import LAYOUT, POLICY
 from docshred.sources.feeds import distinct_messages, message_requests, upload_requests

@@ -12,8 +12,8 @@ from docshred.functions.keys import content_key, document_key
 from docshred.functions.requests import agency_code, commercial_name, name_list, tax_number, text_at
 from docshred.functions.text import clean
 from docshred.functions.xml_render import render_document
+from docshred.operators.balance import spread
 from docshred.operators.parse import parse_documents
-from docshred.operators.relate import spread
 from docshred.operators.sequence import with_previous
 from docshred.operators.unnest import each_name, each_producer, unnest
 from docshred.plans.layout import TEXT_FIELD, Element

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from docshred.operators.balance import enough_tasks, spread
 from docshred.operators.parse import parse_documents, parse_elements
-from docshred.operators.relate import scan_tasks, spread
 from docshred.operators.shred import keyed_documents
 from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.plans.tables import ShredPlan
@@ -37,8 +37,7 @@ def upload_documents(uploads: DataFrame) -> DataFrame:
 
     One upload may hold a large share of all documents, so they are dealt out evenly before parsing.
     """
-    tasks = max(uploads.sparkSession.sparkContext.defaultParallelism, 0 if uploads.isStreaming else scan_tasks(uploads))
-    documents = split_documents(uploads, "content", ROW_TAG).repartition(tasks, "file_id", "position")
+    documents = split_documents(uploads, "content", ROW_TAG).repartition(enough_tasks(uploads), "file_id", "position")
     return parse_closed(documents, POLICY.layout)
 
 

@@ -18,8 +18,8 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from docshred.functions.arrays import once
+from docshred.operators.balance import enough_tasks, scan_tasks
 from docshred.operators.parse import parse_documents
-from docshred.operators.relate import scan_tasks
 from docshred.plans.layout import Element
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -94,7 +94,7 @@ def cut_records(records: DataFrame, row_tag: str, chunk_records: int = CHUNK_REC
     chunked = (
         records.withColumn("line", F.monotonically_increasing_id())
         .withColumn("chunk", F.col("line") - F.col("line") % chunk_records)
-        .repartition(*_CHUNK)
+        .repartition(enough_tasks(records), *_CHUNK)
         .withColumn("pieces", once(_pieces("value", row_tag)))
     )
     before_line = F.sum(count).over(Window.partitionBy(*_CHUNK).orderBy("line")) - count

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshred import queries
-from docshred.operators.components import connected_components
+from docshred.operators.components import NODES_IN_MEMORY, connected_components
 from docshred.operators.near_match import near_pairs
 from docshred.operators.relate import MAX_BROADCAST_KEYS, lookup, without_known
 from docshred.operators.sequence import with_previous
@@ -58,15 +58,14 @@ def test_with_previous_crosses_the_ranges_of_a_hot_key(spark):
         assert_same_rows(found, [(*event, before) for event, before in zip(events, earlier)])
 
 
-def test_components_of_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("nodes_in_memory", [16, NODES_IN_MEMORY])
+def test_components_of_long_chains_stars_and_cycles(spark, nodes_in_memory):
     nodes = random.Random(5).sample(range(10_000), 900)
     chain, star, cycle = nodes[:500], nodes[500:800], nodes[800:]
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(cycle, [*cycle[1:], cycle[0]])]
     frame = small_frame(spark, edges + edges[::7], "a int, b int")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        found = connected_components(frame, "a", "b")
     expected = [(node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group)]
-    assert_same_rows(found, expected)
+    assert_same_rows(connected_components(frame, "a", "b", nodes_in_memory), expected)
 
 
 def edits(a: str, b: str, limit: int = 2) -> int:
