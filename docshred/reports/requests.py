@@ -12,13 +12,15 @@ from docshred.functions.keys import content_key, document_key
 from docshred.functions.requests import agency_code, commercial_name, name_list, tax_number, text_at
 from docshred.functions.text import clean
 from docshred.functions.xml_render import render_document
-from docshred.operators.balance import spread
+from docshred.operators.balance import enough_tasks, spread
 from docshred.operators.parse import parse_documents
 from docshred.operators.sequence import with_previous
-from docshred.operators.unnest import each_name, each_producer, unnest
+from docshred.operators.unnest import each_name, each_producer
 from docshred.plans.layout import TEXT_FIELD, Element
 from docshred.plans.policy import LAYOUT, NAMES, POLICY, PRODUCERS
 
+PAIRS_PER_SLICE = 10_000
+
 
 def render_xml(requests: DataFrame) -> DataFrame:
     """Each request as XML text, with its number of elements and the key it has when read again."""
@@ -94,17 +96,37 @@ def names_with_siblings(requests: DataFrame) -> DataFrame:
     )
 
 
-def name_contract_pairs(requests: DataFrame) -> DataFrame:
-    """A flat extract of a Producer's two lists: each of its names with each of its own contracts."""
-    names = each_name(each_producer(requests)).withColumn("commercial_name", commercial_name(F.col("name")))
-    return unnest(names, "producer.ProducerInfo", "info").select(
-        "request_no",
-        "producer_pos",
-        "name_pos",
-        "info_pos",
-        "commercial_name",
-        text_at(F.col("info"), "ContractNumber").alias("contract_number"),
-        text_at(F.col("info"), "ProducerSubCode").alias("sub_code"),
+def name_contract_pairs(requests: DataFrame, pairs_per_slice: int = PAIRS_PER_SLICE) -> DataFrame:
+    """A flat extract of a Producer's two lists: each of its names with each of its own contracts.
+
+    One Producer with two long lists can give most of the result. So the bare values are cut into slices
+    of names that give about ``pairs_per_slice`` rows, and dealt out over the tasks before they multiply.
+    """
+
+    def name(entry: Column, position: Column) -> Column:
+        values = F.struct(position.alias("name_pos"), commercial_name(entry).alias("commercial_name"))
+        return F.when(entry.isNotNull(), values)
+
+    def contract(entry: Column, position: Column) -> Column:
+        number, sub_code = text_at(entry, "ContractNumber"), text_at(entry, "ProducerSubCode")
+        values = F.struct(position.alias("info_pos"), number.alias("contract_number"), sub_code.alias("sub_code"))
+        return F.when(entry.isNotNull(), values)
+
+    lists = F.struct(
+        present(F.transform(name_list(F.col("producer")), name)).alias("names"),
+        present(F.transform("producer.ProducerInfo", contract)).alias("contracts"),
+    )
+    owner, names_per_slice = ["request_no", "producer_pos"], F.ceil(pairs_per_slice / F.size("contracts")).cast("int")
+    return (
+        each_producer(requests)
+        .select(*owner, F.inline(F.array(lists)))
+        .where(F.least(F.size("names"), F.size("contracts")) > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("names"), names_per_slice)))
+        .withColumn("names", F.slice("names", F.col("start"), names_per_slice))
+        .repartition(enough_tasks(requests), *owner, "start")
+        .select(*owner, "contracts", F.inline("names"))
+        .select(*owner, "name_pos", "commercial_name", F.inline("contracts"))
+        .select(*owner, "name_pos", "info_pos", "commercial_name", "contract_number", "sub_code")
     )
 
 

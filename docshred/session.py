@@ -8,16 +8,14 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# XML compresses so well that a small shuffle partition is still seconds of parsing.
-SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k"}
-
 DEFAULTS = {
-    **SMALL_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the call site of every column triples the time it takes to build a nested expression.
+    # XML compresses so well that a small shuffle partition is still seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording the call site of every column costs several extra calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

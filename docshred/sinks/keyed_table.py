@@ -36,13 +36,15 @@ class KeyedTable:
         write_table(changes.hint("rebalance"), self.folder, f"batch={batch_id}")
         Storage(spark, self.folder).write_text(join(self.folder, f"batch={batch_id}", _FINISHED), "")
 
-    def as_of(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The table as that batch left it. A filter or semi-join on the keys is applied before the merge."""
+    def as_of(self, spark: SparkSession, batch_id: int, only: DataFrame | None = None) -> DataFrame:
+        """The table as that batch left it. With ``only``, just the keys in that frame are merged and returned."""
         if batch_id < 0:
             return spark.read.schema(self.schema).parquet()
         batches = range(batch_id - batch_id % self.snapshot_every, batch_id + 1)
         reader = spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder)
         rows = reader.parquet(*(join(self.folder, f"batch={batch}") for batch in batches))
+        if only is not None:
+            rows = rows.join(only, list(self.keys), "left_semi")
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)

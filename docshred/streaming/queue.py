@@ -152,8 +152,9 @@ def track_request_runs(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(_fold(batch, "slot"), eager=False) as arrived:
-            earlier = table.as_of(batch.sparkSession, batch_id - 1).join(arrived, "request_key", "left_semi")
+        # Once cached its size is known, so a small batch picks its stored runs without shuffling the table.
+        with cached(_fold(batch, "slot")) as arrived:
+            earlier = table.as_of(batch.sparkSession, batch_id - 1, only=arrived)
             table.upsert(_join_runs(arrived.unionByName(earlier), gap), batch_id)
 
     return start(copies, merge, output, every)

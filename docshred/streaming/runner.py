@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from docshred.session import SMALL_TASKS, call_with_settings
+from docshred.session import call_with_settings
 from docshred.sources.tables import MESSAGE_SCHEMA, UPLOAD_SCHEMA
 from docshred.storage import join
 
@@ -50,4 +50,4 @@ def start(
     writer = stream.writeStream.foreachBatch(write_batch).outputMode("update")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer = writer.option("checkpointLocation", join(output, PROGRESS))
-    return call_with_settings(stream.sparkSession, _STATE_ON_DISK | SMALL_TASKS, writer.start)
+    return call_with_settings(stream.sparkSession, _STATE_ON_DISK, writer.start)

@@ -10,7 +10,7 @@ from docshred.jobs.load_dynamic import dynamic_cells, load_dynamic
 from docshred.jobs.load_unknown import CATALOGUE, load_unknown_layout
 from docshred.operators.path_shred import OVERFLOW, REJECTED_MESSAGES
 from docshred.plans.path_tables import EXTRA_SECTIONS, ROOT, TableEntry, parents_first
-from docshred.plans.policy import POLICY
+from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.sources.tables import read_messages
 from tests import brute_force
 from tests.compare import assert_same_rows, written_rows
@@ -102,6 +102,5 @@ def test_an_unknown_layout_is_shredded_without_loss(spark, data_dir, tmp_path):
 def test_limits_on_tables_and_columns_lose_nothing(spark, odd_dir, tmp_path):
     written = load_unknown_layout(read_messages(spark, odd_dir), str(tmp_path), max_tables=3, max_columns=2)
     assert len(written.keys() - {CATALOGUE, REJECTED_MESSAGES}) == 3
-    assert len(assert_nothing_lost(tmp_path, odd_dir)) == len(brute_force.messages(odd_dir)) - len(
-        brute_force.readable(odd_dir)
-    )
+    no_request = {row["message_id"] for row, root in brute_force.messages(odd_dir) if not root or root.tag != ROW_TAG}
+    assert assert_nothing_lost(tmp_path, odd_dir) == no_request

@@ -14,10 +14,13 @@ from docshred.operators.components import NODES_IN_MEMORY, connected_components
 from docshred.operators.near_match import near_pairs
 from docshred.operators.relate import MAX_BROADCAST_KEYS, lookup, without_known
 from docshred.operators.sequence import with_previous
+from docshred.reports.requests import name_contract_pairs
+from docshred.reports.requests_sql import NAME_CONTRACT_PAIRS
 from docshred.session import settings
+from docshred.sources.tables import read_requests
 from docshred.workspace import small_frame
 from tests.brute_force import SPACE, texts_under
-from tests.compare import assert_same_rows, final_plan, table
+from tests.compare import assert_same_rows, final_plan, run_sql, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -47,6 +50,11 @@ def test_only_a_small_batch_is_broadcast_against_known_keys(spark, claimed_rows)
     assert_same_rows(new, [(1000,), (1001,), (1002,)])
 
 
+def test_the_pairs_of_a_producer_are_whole_however_finely_it_is_sliced(spark, odd_dir):
+    pairs = name_contract_pairs(read_requests(spark, odd_dir), pairs_per_slice=3)
+    assert_same_rows(pairs, run_sql(odd_dir, NAME_CONTRACT_PAIRS))
+
+
 def test_with_previous_crosses_the_ranges_of_a_hot_key(spark):
     chance = random.Random(4)
     events = sorted((chance.choice(["hot", "hot", f"k{chance.randrange(40)}"]), at) for at in range(900))

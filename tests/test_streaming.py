@@ -18,7 +18,7 @@ from docshred.streaming.runner import PROGRESS, message_stream, upload_stream
 from docshred.streaming.shred_files import watch_xml_files
 from docshred.workspace import small_frame
 from tests import brute_force, odd_data
-from tests.compare import assert_same_rows, written_rows
+from tests.compare import assert_same_rows, final_plan, written_rows
 
 
 def in_batches(rows: list[dict], seed: int) -> list[list[dict]]:
@@ -96,3 +96,8 @@ def test_a_keyed_table_reads_only_from_its_last_snapshot_on(spark, tmp_path):
         expected |= changes
         assert_same_rows(table.read(spark), [row for rows in expected.values() for row in rows])
     assert {Path(file).parent.name for file in table.read(spark).inputFiles()} == {"batch=3", "batch=4"}
+
+    of_one_key = table.as_of(spark, 4, only=small_frame(spark, [(3,)], "key int"))
+    assert_same_rows(of_one_key, expected[3])
+    plan = final_plan(of_one_key)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi"), "keys are picked below the merge"
