@@ -12,7 +12,6 @@ from docshred.functions.text import trimmed
 from docshred.operators import path_shred
 from docshred.operators.path_shred import CellColumn, PathTable
 from docshred.operators.relate import union_all
-from docshred.plans.naming import quoted
 from docshred.plans.path_tables import OWN_TEXT, ROOT, TableEntry, parents_first
 from docshred.plans.policy import ROW_TAG
 from docshred.sinks.parquet import write_tables
@@ -64,10 +63,7 @@ def load_by_spec(
 
 def spec_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The result of ``load_by_spec`` as one listing, with each table's columns as ``value_1`` onwards."""
-    values = {
-        name: [F.col(quoted(field.name)) for field in rows.schema if path_shred.SOURCE in field.metadata]
-        for name, rows in tables.items()
-    }
+    values = {name: list(map(F.col, path_shred.value_columns(rows).values())) for name, rows in tables.items()}
     width = max(map(len, values.values()))
 
     def listing(name: str) -> DataFrame:

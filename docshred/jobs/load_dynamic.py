@@ -81,7 +81,7 @@ def dynamic_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(table: Table) -> DataFrame:
         rows = tables[table.name]
-        filled = F.explode(path_shred.filled_cells(rows)).alias("column_name", "value")
-        return rows.select("message_id", F.lit(table.tag).alias("section"), "ordinal", filled)
+        each_cell = F.inline(path_shred.row_cells(rows)).alias("column_name", "value")
+        return rows.select("message_id", F.lit(table.tag).alias("section"), "ordinal", each_cell)
 
-    return union_all(cells(table) for table in POLICY.tables)
+    return union_all(cells(table) for table in POLICY.tables).where(F.col("value").isNotNull())

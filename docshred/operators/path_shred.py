@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from docshred.functions.arrays import once
 from docshred.functions.elements import last_by_name
-from docshred.functions.keys import compact_json
 from docshred.functions.text import has_text
 from docshred.functions.xml_tree import list_elements
 from docshred.plans.layout import VALUE_TYPES
@@ -166,10 +165,14 @@ def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn],
     return rows.select(selected)
 
 
-def filled_cells(rows: DataFrame) -> Column:
-    """Undo ``widen``: the values of a row that are not null, as a map from cell name to text."""
-    fields = [field for field in rows.schema if SOURCE in field.metadata]
-    values = F.struct(*(quoted(field.name) for field in fields))
-    as_json = compact_json(values.cast(_text_struct(field.metadata[SOURCE] for field in fields)))
-    cells = F.from_json(as_json, "map<string,string>", _WHOLE_JSON)
-    return F.map_concat(cells, last_by_name(F.col(OVERFLOW))) if OVERFLOW in rows.columns else cells
+def value_columns(rows: DataFrame) -> dict[str, str]:
+    """The value columns of a widened table, quoted, by the name of the cells they hold."""
+    return {field.metadata[SOURCE]: quoted(field.name) for field in rows.schema if SOURCE in field.metadata}
+
+
+def row_cells(rows: DataFrame) -> Column:
+    """Undo ``widen`` for a table of texts: a row's values, null ones too, as a list of ``key`` and ``value``."""
+    columns, texts = value_columns(rows), "array<string>"
+    names, values = F.lit(list(columns)).cast(texts), F.array(*columns.values()).cast(texts)
+    cells = F.arrays_zip(names.alias("key"), values.alias("value"))
+    return F.concat(cells, F.map_entries(last_by_name(F.col(OVERFLOW)))) if OVERFLOW in rows.columns else cells
