@@ -133,7 +133,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Copy the stored tables with the latest version of each nested request merged in."""
-    upsert_requests(read_requests(spark, args.source), args.source, args.output)
+    upsert_requests(read_requests(spark, args.source), args.stored or args.source, args.output)
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -211,7 +211,7 @@ def build_parser() -> ArgumentParser:
     for options in (job("append", _append, _DATA_FOLDER), job("compact", _compact, "the output folder of a load")):
         options.add_argument("--by-month", action="store_true", help="the tables have one folder per request month")
     job("migrate", _migrate, _DATA_FOLDER)
-    job("upsert", _upsert, _DATA_FOLDER)
+    job("upsert", _upsert, _DATA_FOLDER).add_argument("--stored", help="where the stored tables are, if not in source")
     job("repair", _repair, _DATA_FOLDER)
     purge = job("purge", _purge, _DATA_FOLDER)
     purge.add_argument("--keep-from", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")

@@ -34,7 +34,7 @@ _OPTIONS = {
 # The two characters that XML forbids and the built-in parser lets through.
 _NONCHARACTERS = "\ufffe\uffff"
 
-_DECLARATION = r"""<\?xml version=["']1\.0["'](?: encoding=["'](?i:utf-8)["'])?(?: standalone=["']\w+["'])?\s*+\?>"""
+_DECLARATION = r"""<\?xml version=["']1\.0["'](?: encoding=["'](?i:utf-8)["'])?(?: standalone=["']\w+["'])? *+\?>"""
 _START_TAG_REST = r"""(?:\s++[^\s=>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+>"""
 _CHARACTER_DATA = r"[^<]*+(?:<!\[CDATA\[.*?\]\]>[^<]*+)*+"
 

@@ -133,6 +133,7 @@ ILL_FORMED = [
     request("<RequId>&unknown;</RequId>"),
     request("<RequId>\x01</RequId>"),
     request("<Producer id='1' id='2'/>"),
+    "<?xml version='1.0'\x0b?>" + FULL,
 ]
 BLANK = [None, "", " \t\r\n"]
 
