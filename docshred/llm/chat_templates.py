@@ -21,7 +21,7 @@ class MarkerTemplate:
     """
 
     def __init__(self, opening: str, patterns: Mapping[str, str], other: str, controls: Sequence[str]):
-        self._opening, self._patterns, self._other = opening, dict(patterns), other
+        self._opening, self._patterns, self._other, self._controls = opening, dict(patterns), other, controls
         self._unsafe = re.compile("|".join(f"{re.escape(one[0])}(?={re.escape(one[1:])})" for one in ("&#", *controls)))
         self._readers = [(role, self._reader(pattern)) for role, pattern in [*patterns.items(), (None, other)]]
 
@@ -40,16 +40,20 @@ class MarkerTemplate:
         marked = (self._patterns.get(role, self._other).format(role=role, text=text) for role, text in turns)
         return self._opening + "".join(marked)
 
+    def _turn_at(self, formatted: str, position: int) -> tuple[Turn, int]:
+        for role, reader in self._readers:
+            match = reader.match(formatted, position)
+            if match and not any(control in part for part in match.groups() for control in self._controls):
+                role = self.unescape(match["role"]) if role is None else role
+                return Turn(role, self.unescape(match["text"])), match.end()
+        raise ValueError(f"no turn starts at position {position}")
+
     def parse(self, formatted: str) -> list[Turn]:
         """The original turns of a rendered conversation, or of a part of one that starts and ends with a turn."""
         turns, position = [], len(self._opening) if formatted.startswith(self._opening) else 0
         while position < len(formatted):
-            readings = ((role, reader.match(formatted, position)) for role, reader in self._readers)
-            role, match = next((reading for reading in readings if reading[1]), (None, None))
-            if not match:
-                raise ValueError(f"no turn starts at position {position}")
-            turns.append(Turn(self.unescape(match["role"]) if role is None else role, self.unescape(match["text"])))
-            position = match.end()
+            turn, position = self._turn_at(formatted, position)
+            turns.append(turn)
         return turns
 
 
@@ -61,5 +65,8 @@ INSTRUCTION = MarkerTemplate(
 )
 
 CHATML = MarkerTemplate(
-    opening="", patterns={}, other="<|im_start|>{role}\n{text}<|im_end|>\n", controls=("<|im_start|>", "<|im_end|>")
+    opening="",
+    patterns={role: f"<|im_start|>{role}\n{{text}}<|im_end|>\n" for role in ("system", "user", "assistant", "tool")},
+    other="<|im_start|>{role}<|im_sep|>{text}<|im_end|>\n",
+    controls=("<|im_start|>", "<|im_sep|>", "<|im_end|>"),
 )
