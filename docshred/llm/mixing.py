@@ -26,6 +26,8 @@ from docshred.workspace import stage
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 256
 _SETTLED = 1e-9
+_LEEWAY = 0.005
+_MAX_FLIGHTS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -71,14 +73,26 @@ def landing(chances: np.ndarray, balance: np.ndarray, random: np.random.Generato
     return landed
 
 
+def _fly_and_land(chances: np.ndarray, balance: np.ndarray, leeway: float, random: np.random.Generator) -> np.ndarray:
+    """Settle a source's last block. A tiny source may be left with a long document to round, and then flies again."""
+    attempts = []
+    for _ in range(_MAX_FLIGHTS):
+        landed = landing(flight(chances, balance, random), balance, random)
+        attempts.append((abs((landed - chances) @ balance[:, 0]), landed))
+        if attempts[-1][0] <= leeway:
+            break
+    return min(attempts, key=lambda attempt: attempt[0])[1]
+
+
 def _settle_block(units: pa.Table) -> pa.Table:
     """Fly one block, and land it if it is its source's last. The outcome depends on its rows, not on their order."""
     units = units.sort_by([("size", "descending"), ("draw", "ascending")])
     random = np.random.default_rng(units["draw"][0].as_py() % 2**64)
-    balance = np.column_stack([units["size"].to_numpy(), np.ones(len(units))])
-    chances = flight(units["chance"].to_numpy(), balance, random)
+    chances, balance = units["chance"].to_numpy(), np.column_stack([units["size"].to_numpy(), np.ones(len(units))])
     if units["blocks"][0].as_py() == 1:
-        chances = landing(chances, balance, random)
+        chances = _fly_and_land(chances, balance, _LEEWAY * units["target"][0].as_py(), random)
+    else:
+        chances = flight(chances, balance, random)
     return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
 
 
