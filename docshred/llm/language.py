@@ -105,7 +105,7 @@ class Classifier:
 
     def __init__(self, profiles: Profiles, document_length: int = DOCUMENT_LENGTH):
         self._languages, self._document_length = sorted(profiles), document_length
-        self._penalty = max([document_length, *map(len, profiles.values())])
+        self._penalty = max([PROFILE_LENGTH, document_length, *map(len, profiles.values())])
         entries = sorted(
             (_encode(gram), number, rank)
             for number, language in enumerate(self._languages)
