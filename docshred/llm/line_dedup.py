@@ -115,11 +115,13 @@ def _original_bytes(keyed: DataFrame, key: str, text_col: str, firsts: DataFrame
     wanted = spare_name(keyed, "wanted")
     listed = F.collect_list(F.struct("hash", "first.start", "first.end")).alias(wanted)
     holders = keyed.join(firsts.groupBy(F.col("first.key").alias(key)).agg(listed), key)
+    roles = {text_col.lower(): "text", wanted: "wanted"}
+    holders = holders.toDF(*(roles.get(name.lower(), f"other_{place}") for place, name in enumerate(holders.columns)))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, originals = [], []
-            for text, chunks in zip(batch[text_col].cast(pa.large_binary()), batch[wanted]):
+            for text, chunks in zip(batch["text"].cast(pa.large_binary()), batch["wanted"]):
                 whole = text.as_py()
                 for chunk in chunks.as_py():
                     hashes.append(chunk["hash"])
