@@ -111,6 +111,10 @@ def _phone_kind(value: str) -> str | None:
     return "phone" if 9 <= len(_digits(value)) <= 15 else None
 
 
+def _name_kind(value: str) -> str | None:
+    return None if _words(value)[-1] in TITLES else "name"
+
+
 class Finder(NamedTuple):
     """Proposes the matches of ``pattern``, or of its group if it has one, in texts that hold one of the ``signs``."""
 
@@ -142,7 +146,7 @@ FINDERS = (
     Finder(re.compile(r"([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++)|[0-9]+"), _ip_kind),
     Finder(re.compile(r"[0-9](?:[\x20-]?[0-9])++"), _number_kind),
     Finder(re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _phone_kind, ("+",)),
-    Finder(re.compile(_FULL_NAME), "name", (" ",)),
+    Finder(re.compile(_FULL_NAME), _name_kind, (" ",)),
     Finder(re.compile(rf"\b(?:Mrs?|Ms|Dr|Prof)\. ({_WORD})\b(?! {_UPPER})"), "name", ("Mr", "Ms.", "Dr.", "Prof.")),
     Finder(re.compile(rf"\b(?:{'|'.join(_STREETS)})\b"), "address"),
     Finder(re.compile(rf"\b(?:{'|'.join(_DATES)})\b"), "birthdate"),
