@@ -35,7 +35,7 @@ class Leaf:
             value = entry[self.field] if self.field else entry
             return clean(value) if self.type == "string" and self.field in (None, TEXT_FIELD) else value
         step, rest = self.steps[0], replace(self, steps=self.steps[1:])
-        below = entry[step.tag]
+        below = entry[step.field]
         return F.transform(below, lambda item: rest.value(item)) if step.repeated else rest.value(below)
 
 
@@ -57,13 +57,14 @@ def leaves(element: Element, include: Collection[str] | None = None, exclude: Co
     the values of the named tags. When a name is claimed twice, the later claim is named by its whole
     path, so that no value overwrites another.
     """
-    found, wanted = {}, {}
+    found, wanted, claimed = {}, {}, set()
     for tag, suffix, leaf in _walk(element, (), exclude):
         if include is None or tag in include:
             tags = [step.tag for step in leaf.steps]
             source = "/".join([*tags, f"@{suffix}"])
             found[source] = leaf
-            wanted[source] = ("_".join(tags) if tag + suffix in wanted.values() else tag) + suffix
+            wanted[source] = ("_".join(tags) if tag + suffix in claimed else tag) + suffix
+            claimed.add(wanted[source])
     return {name: found[source] for source, name in unique_names(wanted).items()}
 
 

@@ -13,20 +13,28 @@ _BITS = {"boolean": 1, "bigint": 2, "double": 4, "date": 8}
 _INTEGER = r"-?(?:0|[1-9][0-9]{0,17})"
 
 
-def fitting_types(text: Column) -> Column:
+def fitting_types(text: Column, lossless: bool) -> Column:
     """The types that one trimmed text fits, as a bit set; null for null."""
+
+    def bit(value_type: str) -> Column:
+        reads_back = text.try_cast(value_type).cast("string") == text if lossless else F.lit(True)
+        return F.when(reads_back, _BITS[value_type]).otherwise(0)
+
     return (
         F.when(text.isin("true", "false"), _BITS["boolean"])
-        .when(text.rlike(rf"\A{_INTEGER}\z"), _BITS["bigint"] | _BITS["double"])
-        .when(text.rlike(rf"\A{_INTEGER}\.[0-9]+\z"), _BITS["double"])
+        .when(text.rlike(rf"\A{_INTEGER}\z"), bit("bigint") + bit("double"))
+        .when(text.rlike(rf"\A{_INTEGER}\.[0-9]+\z"), bit("double"))
         .when(strict_date(text).isNotNull(), _BITS["date"])
         .when(text.isNotNull(), 0)
     )
 
 
-def common_type(text: Column) -> Column:
-    """Aggregate: the first of boolean, bigint, double, date and string that all non-null texts fit."""
-    shared = F.bit_and(fitting_types(text))
+def common_type(text: Column, lossless: bool) -> Column:
+    """Aggregate: the first of boolean, bigint, double, date and string that all non-null texts fit.
+
+    With ``lossless`` a number fits only if it would be written back the same, which ``1.10`` would not.
+    """
+    shared = F.bit_and(fitting_types(text, lossless))
     name = F.when(shared.isNull(), NO_VALUES)
     for value_type, bit in _BITS.items():
         name = name.when(shared.bitwiseAND(bit) != 0, value_type)

@@ -33,6 +33,8 @@ _OPTIONS = {
 
 # The two characters that XML forbids and the built-in parser lets through.
 _NONCHARACTERS = "\ufffe\uffff"
+# The editions of XML allow different characters in names, so one parser alone judges all that are not ASCII.
+_NAME_BEYOND_ASCII = r"""<(?:[\x00-\x7f&&[^<>"']]++|"[^"<]*+"|'[^'<]*+')*+[^\x00-\x7f]"""
 
 _DECLARATION = r"""<\?xml version=["']1\.0["'](?: encoding=["'](?i:utf-8)["'])?(?: standalone=["']\w+["'])? *+\?>"""
 _START_TAG_REST = r"""(?:\s++[^\s=>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+>"""
@@ -43,24 +45,25 @@ def _any_of(names: Iterable[str]) -> str:
     return "(?:" + ("|".join(re.escape(name) for name in sorted(set(names))) or "(?!)") + ")"
 
 
-def _unambiguous(names: set[str]) -> list[str]:
-    spellings = Counter(name.lower() for name in names)
-    return [name for name in names if spellings[name.lower()] == 1]
+def _unambiguous(members: set[tuple[str, str | None]]) -> list[str]:
+    """Of pairs of a name and its alias, the names that occur in one spelling only and never under an alias."""
+    spellings = Counter(name.lower() for name, _ in members)
+    return [name for name, alias in members if spellings[name.lower()] == 1 and not alias]
 
 
 def is_plain(xml: Column, layout: Element) -> Column:
     """True for text that ``read_lists`` reads exactly, if it reads it at all."""
     elements = [element for _, element in layout.walk()]
-    tags = {element.tag for element in elements}
-    text_tags = {element.tag for element in elements if element.text}
-    attributes = {attribute.name for element in elements for attribute in element.attributes}
-    root = re.escape(layout.tag)
+    tags = {(element.tag, element.alias) for element in elements}
+    attributes = {(attribute.name, attribute.alias) for element in elements for attribute in element.attributes}
+    any_tag, any_attribute = (_any_of(name for name, _ in members) for members in (tags, attributes))
+    text_tag, root = _any_of(element.tag for element in elements if element.text), re.escape(layout.tag)
 
     prolog = rf"(?:{_DECLARATION})?(?:\s++|<!--.*?-->)*+(?=<{root}{_START_TAG_REST})"
     text_behind_root = rf"{root}(?!>[ \t\r\n]*+\z)"
-    tag_in_other_case = rf"(?!{_any_of(_unambiguous(tags))}[\s/>])(?iu:{_any_of(tags)})[\s/>]"
-    markup_inside_text = rf"{_any_of(text_tags)}(?!(?>[^<]*)</){_START_TAG_REST}{_CHARACTER_DATA}<(?!/)"
-    attribute_in_other_case = rf"(?<! {_any_of(_unambiguous(attributes))}=)(?<=\s=|\s(?iu:{_any_of(attributes)})=)"
+    tag_in_other_case = rf"(?!{_any_of(_unambiguous(tags))}[\s/>])(?iu:{any_tag})[\s/>]"
+    markup_inside_text = rf"{text_tag}(?!(?>[^<]*)</){_START_TAG_REST}{_CHARACTER_DATA}<(?!/)"
+    attribute_in_other_case = rf"(?<! {_any_of(_unambiguous(attributes))}=)(?<=\s=|\s(?iu:{any_attribute})=)"
 
     # One pass without backtracking, which stops only at each '<' and '='.
     harmless = [
@@ -70,7 +73,8 @@ def is_plain(xml: Column, layout: Element) -> Column:
         f"=(?!{attribute_in_other_case})",
     ]
     forbidden = F.greatest(*(xml.contains(character) for character in _NONCHARACTERS))
-    return xml.rlike(rf"(?s)\A{prolog}(?:{'|'.join(harmless)})*+\z") & ~forbidden
+    disputed = (F.length(xml) < F.octet_length(xml)) & (forbidden | xml.rlike(_NAME_BEYOND_ASCII))
+    return F.is_valid_utf8(xml) & ~disputed & xml.rlike(rf"(?s)\A{prolog}(?:{'|'.join(harmless)})*+\z")
 
 
 def _list_type(element: Element) -> T.StructType:
@@ -78,9 +82,9 @@ def _list_type(element: Element) -> T.StructType:
     if element.text or not (element.children or element.attributes):
         struct.add(_TEXT, T.StringType())
     for attribute in element.attributes:
-        struct.add(f"@{attribute.name}", T.StringType())
+        struct.add(f"@{attribute.alias or attribute.name}", T.StringType())
     for child in element.children:
-        struct.add(child.tag, T.ArrayType(_list_type(child)))
+        struct.add(child.field, T.ArrayType(_list_type(child)))
     return struct
 
 
@@ -105,9 +109,10 @@ def to_layout(entry: Column, element: Element) -> Column:
         return _typed(entry[_TEXT], element.text)
     fields = [_typed(entry[_TEXT], element.text).alias(TEXT_FIELD)] if element.text else []
     for attribute in element.attributes:
-        value = entry[f"@{attribute.name}"]
+        value = entry[f"@{attribute.alias or attribute.name}"]
         fields.append((value if attribute.type == "string" else _typed(value, attribute.type)).alias(attribute.field))
-    return F.struct(*fields, *(_occurrences(entry[child.tag], child).alias(child.tag) for child in element.children))
+    fields += [_occurrences(entry[child.field], child).alias(child.field) for child in element.children]
+    return F.struct(*fields)
 
 
 def _occurrences(entries: Column, element: Element) -> Column:

@@ -8,7 +8,7 @@ Names are taken as written, prefix included. External entities are never fetched
 """
 
 import sys
-from collections import Counter
+from collections.abc import Mapping
 from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
@@ -27,7 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _PLACE = pa.struct(
     {
         "ordinal": pa.int32(),
-        "ancestors": pa.list_(pa.int32()),
+        "parent": pa.int32(),
+        "depth": pa.int32(),
         "tag": pa.string(),
         "path": pa.string(),
         "path_index": pa.int32(),
@@ -62,76 +63,91 @@ def _root(xml):
         return None
 
 
-def _own_text(node):
+def roots(texts: pa.Array):
+    """The root element of each text, or None unless it is well-formed."""
+    return map(_root, _as_bytes(texts))
+
+
+def own_text(node):
     text = node.text or ""
     return text + "".join([child.tail or "" for child in node]) if len(node) else text
 
 
-def _places(shape):
-    """Where each element stands, given the tag and number of children of all in start-tag order."""
-    places, last_at_path, descendants, vacancies = [], {}, Counter(), [("", ())]
+def _places(shape, path_depth):
+    """Where each element stands, given the tag and number of children of all in start-tag order.
+
+    A path is known by the ordinal of its first element, so the work is linear unless paths are spelled out.
+    """
+    places, by_path, vacancies = [], {}, [(None, 0, "", None)]
     for ordinal, (tag, children) in enumerate(shape):
-        prefix, ancestors = vacancies.pop()
-        path = prefix + tag
-        index, last_ancestors = last_at_path.get(path, (0, None))
-        last_at_path[path] = (index + 1, ancestors)
-        places.append((ordinal, ancestors, tag, path, index, ancestors == last_ancestors))
-        if children:
-            vacancies += [(path + "/", (*ancestors, ordinal))] * children
-            for above in (*ancestors, ordinal):
-                descendants[above] += children
-    return [(*place, descendants.get(ordinal, 0)) for ordinal, place in enumerate(places)]
-
-
-def _element_lists(texts: pa.Array) -> pa.Array:
+        parent, depth, prefix, parent_path = vacancies.pop()
+        path = prefix + tag if path_depth is None or depth <= path_depth else None
+        first, index, last_parent = by_path.get((parent_path, tag), (ordinal, 0, ordinal))
+        by_path[parent_path, tag] = (first, index + 1, parent)
+        places.append((ordinal, parent, depth, tag, path, index, parent == last_parent))
+        vacancies += [(ordinal, depth + 1, path and path + "/", first)] * children
+    descendants = [0] * len(places)
+    for ordinal, parent, *_ in reversed(places[1:]):
+        descendants[parent] += descendants[ordinal] + 1
+    return [(*place, below) for place, below in zip(places, descendants)]
+
+
+def _element_lists(texts: pa.Array, path_depth: int | None) -> pa.Array:
     """Most documents of a batch share their shape with another, so places are worked out once per shape."""
     shapes, shape_numbers, attributes, own_texts = {}, [], [], []
-    for root in map(_root, _as_bytes(texts)):
+    for root in roots(texts):
         nodes = [] if root is None else list(root.iter())
         shape = tuple([(node.tag, len(node)) for node in nodes])
         shape_numbers.append(shapes.setdefault(shape, len(shapes)))
         attributes += [node.attrib for node in nodes]
-        own_texts += [text if text.strip(WHITE_SPACE) else None for text in map(_own_text, nodes)]
-    by_shape = pa.array([_places(shape) or None for shape in shapes], pa.list_(_PLACE))
+        own_texts += [text if text.strip(WHITE_SPACE) else None for text in map(own_text, nodes)]
+    by_shape = pa.array([_places(shape, path_depth) or None for shape in shapes], pa.list_(_PLACE))
     places = by_shape.take(pa.array(shape_numbers, pa.int32()))
     fields = [*places.values.flatten(), pa.array(attributes, _ATTRIBUTES), pa.array(own_texts, pa.string())]
     elements = pa.StructArray.from_arrays(fields, fields=list(_ELEMENT))
     return pa.ListArray.from_arrays(places.offsets, elements, mask=places.is_null())
 
 
-def list_elements(xml: Column | str) -> Column:
+def list_elements(xml: Column | str, path_depth: int | None = None) -> Column:
     """A document's elements in the order of their start tags; null unless it is well-formed.
 
-    Each has its ``ordinal`` in that list, the ordinals of its ``ancestors`` from the root down, its
-    number of ``descendants``, its ``tag`` and ``path``, its ``path_index`` among the elements with
-    that path, whether it is a ``repeat`` of an earlier sibling's tag, its ``attributes``, and its
-    own untrimmed ``text``, which is null if blank.
+    Each has its ``ordinal`` in that list, that of its ``parent``, its ``depth``, its number of
+    ``descendants``, its ``tag`` and ``path``, its ``path_index`` among the elements with that path,
+    whether it is a ``repeat`` of an earlier sibling's tag, its ``attributes``, and its own untrimmed
+    ``text``, which is null if blank.
+
+    All paths together grow with the square of the depth, so they are null below ``path_depth`` if given.
     """
-    return F.arrow_udf(_element_lists, from_arrow_type(pa.list_(_ELEMENT)))(xml)
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_ELEMENT)))
+    def element_lists(texts: pa.Array) -> pa.Array:
+        return _element_lists(texts, path_depth)
+
+    return element_lists(xml)
 
 
-def _plain(node, path, wanted):
-    attributes = "".join(f" {name}={quoteattr(value)}" for name, value in node.items() if f"{path}/@{name}" in wanted)
-    children = "".join(_plain(child, below, wanted) for child in node if (below := f"{path}/{child.tag}") in wanted)
-    text = escape(_own_text(node), {"\r": "&#13;"})
-    return f"<{node.tag}{attributes}>{text}{children}</{node.tag}>"
+def _reduced(node, path, names):
+    kept = ((names.get(f"{path}/@{name}"), value) for name, value in node.items())
+    attributes = "".join(f" {name}={quoteattr(value)}" for name, value in kept if name)
+    children = "".join(_reduced(child, below, names) for child in node if (below := f"{path}/{child.tag}") in names)
+    text = escape(own_text(node), {"\r": "&#13;"})
+    return f"<{names[path]}{attributes}>{text}{children}</{names[path]}>"
 
 
-def rewrite_plainly(xml: Column, wanted: frozenset[str]) -> Column:
-    """A document reduced to the ``wanted`` element and attribute paths, each text in one piece.
+def rewrite_plainly(xml: Column, names: Mapping[str, str]) -> Column:
+    """A document reduced to the element and attribute paths in ``names``, under those names, each text in one piece.
 
-    The result is empty if the root is not wanted, and null unless the document is well-formed.
+    The result is empty if the root is not among them, and null unless the document is well-formed.
     """
 
-    def rewrite(text):
-        root = _root(text)
+    def rewrite(root):
         if root is None:
             return None
-        return _plain(root, root.tag, wanted) if root.tag in wanted else ""
+        return _reduced(root, root.tag, names) if root.tag in names else ""
 
     @F.arrow_udf(from_arrow_type(pa.string()))
     def plain_xml(texts: pa.Array) -> pa.Array:
-        return pa.array([rewrite(text) for text in _as_bytes(texts)], pa.string())
+        return pa.array([rewrite(root) for root in roots(texts)], pa.string())
 
     return plain_xml(xml)
 

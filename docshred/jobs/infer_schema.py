@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docshred.jobs.load_files import load_xml_files
 from docshred.operators.inference import profile_paths, propose_layout
 from docshred.operators.parse import parse_elements
 from docshred.plans.layout import Element
+from docshred.plans.limits import SchemaTooLarge
 from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.plans.tables import ShredPlan, Table
 from docshred.sinks.parquet import write_tables
@@ -19,32 +20,48 @@ from docshred.sources.feeds import message_elements
 from docshred.sources.xml_files import read_documents
 from docshred.storage import Storage, join, require_apart
 
+log = logging.getLogger(__name__)
+
 SCHEMA_FILE = "schema.json"
 PATH_PROFILE = "path_profile"
-LEFT_OUT_PATHS = "left_out_paths"
 
 
 def _save_schema(spark: SparkSession, layout: Element, output: str) -> None:
     Storage(spark, output).write_text(join(output, SCHEMA_FILE), json.dumps(layout.entry_type.jsonValue(), indent=1))
 
 
+def _spellings(layout: Element) -> set[str]:
+    return {path.rpartition("/")[2] for path in layout.paths}
+
+
 def propose_message_schema(messages: DataFrame, output: str) -> DataFrame:
     """Write the profile of every path in the requests, and the Spark schema it implies as ``schema.json``.
 
-    ``StructType.fromJson`` loads that file. Returns the profile.
+    ``StructType.fromJson`` loads that file. Where no schema could hold all paths, the file holds the reason
+    instead, never a part of one. Returns the profile, which is whole in either case.
     """
-    profile = write_tables({PATH_PROFILE: profile_paths(message_elements(messages))}, output)[PATH_PROFILE]
-    _save_schema(messages.sparkSession, propose_layout(profile, ROW_TAG), output)
+    profile = profile_paths(message_elements(messages), lossless=False)
+    profile = write_tables({PATH_PROFILE: profile}, output)[PATH_PROFILE]
+    try:
+        layout = propose_layout(profile, ROW_TAG).with_unique_fields(_spellings(POLICY.layout))
+        _save_schema(messages.sparkSession, layout, output)
+    except SchemaTooLarge as error:
+        log.warning("no Spark schema is proposed: %s", error)
+        Storage(messages.sparkSession, output).write_text(join(output, SCHEMA_FILE), json.dumps({"error": str(error)}))
     return profile
 
 
 def _with_table_elements(inferred: Element, plan: ShredPlan, table: Table) -> Element:
-    """Take the declared element for each table that no document had one for, so that it is written empty."""
+    """Make each table's element a struct, so that an empty one still gives a row.
+
+    Where the documents show none or only bare ones, the declared members are taken.
+    """
+    if inferred.is_scalar:
+        declared = plan.element(table)
+        inferred = replace(inferred, children=declared.children, attributes=declared.attributes)
     children = {child.tag: child for child in inferred.children}
     for below in plan.children(table):
         found = children.get(below.tag)
-        for other_spelling in [tag for tag in children if tag != below.tag and tag.lower() == below.tag.lower()]:
-            del children[other_spelling]
         children[below.tag] = _with_table_elements(found, plan, below) if found else plan.element(below)
     return replace(inferred, children=tuple(children.values()))
 
@@ -52,6 +69,7 @@ def _with_table_elements(inferred: Element, plan: ShredPlan, table: Table) -> El
 def infer_plan(profile: DataFrame, plan: ShredPlan = POLICY) -> ShredPlan:
     """The plan's tables over the layout that a path profile describes."""
     layout = _with_table_elements(propose_layout(profile, plan.layout.tag), plan, plan.root)
+    layout = layout.with_unique_fields(_spellings(plan.layout))
     leading = tuple(name for name in plan.leading_members if name in layout.entry_type.names)
     return ShredPlan(layout, plan.tables, leading)
 
@@ -61,13 +79,12 @@ def load_with_inferred_schema(spark: SparkSession, source: str, output: str) ->
 
     Every tag and attribute found becomes a typed column of the table it lies in, a list if it ever
     repeats. Keys hash the inferred values, so they match only between loads that inferred the same
-    schema. It is saved beside the tables as ``schema.json``, and ``left_out_paths`` lists any path
-    that it could not hold.
+    schema. It is saved beside the tables as ``schema.json``. If it would be too large to plan,
+    ``SchemaTooLarge`` is raised before anything is written.
     """
     require_apart(spark, source, output)
-    profile = profile_paths(parse_elements(read_documents(spark, source, ROW_TAG).where("closed"), "xml", ROW_TAG))
-    plan = infer_plan(profile)
+    documents = parse_elements(read_documents(spark, source, ROW_TAG).where("closed"), "xml", ROW_TAG)
+    plan = infer_plan(profile_paths(documents))
     tables = load_xml_files(spark, source, output, plan)
     _save_schema(spark, plan.layout, output)
-    left_out = profile.where(~F.col("path").isin(sorted(plan.layout.paths)))
-    return tables | write_tables({LEFT_OUT_PATHS: left_out}, output)
+    return tables

@@ -9,22 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docshred.functions.elements import path_set
 from docshred.operators.relate import lookup
 from docshred.sinks.parquet import write_table
-from docshred.sources.feeds import message_elements
+from docshred.sources.feeds import request_shapes
 from docshred.storage import join
 
 MODEL = "path_counts"
 
 
-def _paths(messages: DataFrame) -> DataFrame:
-    return message_elements(messages).select("message_id", F.explode(path_set("elements")).alias("path"))
-
-
 def fit(messages: DataFrame, output: str) -> None:
     """Save how many of the distinct readable messages hold each path."""
-    write_table(_paths(messages).groupBy("path").agg(F.count("*").alias("holders")), output, MODEL)
+    requests, paths = request_shapes(messages)
+    by_path = requests.groupBy("shape_key").count().join(paths, "shape_key").groupBy("path")
+    write_table(by_path.agg(F.sum("count").alias("holders")), output, MODEL)
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +32,7 @@ def score(messages: DataFrame, model: DataFrame) -> DataFrame:
     """Each readable message's ``score``, its number of ``unseen_paths`` and its ``rarest_path``.
 
     The cost of lacking every known path is one number for all messages. Each path that a message does
-    hold corrects it, so the work follows the message's size and not the model's.
+    hold corrects it, so the work follows the message's size and not the model's. Each shape is scored once.
     """
     # Every message holds the root path, so the greatest count is the number of messages.
     trained_on = model.agg(F.max("holders")).first()[0] or 0
@@ -43,12 +40,14 @@ def score(messages: DataFrame, model: DataFrame) -> DataFrame:
     cost_held = -F.ln((holders + 1) / (trained_on + 2))
     cost_lacked = -F.ln((trained_on + 1 - holders) / (trained_on + 2))
     lacking_all = model.agg(F.sum(cost_lacked)).first()[0] or 0.0
-    return (
-        lookup(_paths(messages), model, "path", "left")
-        .groupBy("message_id")
+    requests, paths = request_shapes(messages)
+    by_shape = (
+        lookup(paths, model, "path", "left")
+        .groupBy("shape_key")
         .agg(
             (lacking_all + F.sum(cost_held - F.when(holders > 0, cost_lacked).otherwise(0.0))).alias("score"),
             F.count_if(holders == 0).cast("int").alias("unseen_paths"),
             F.min(F.struct(holders, "path"))["path"].alias("rarest_path"),
         )
     )
+    return lookup(requests, by_shape, "shape_key").drop("shape_key", "received_at")

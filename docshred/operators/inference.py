@@ -6,7 +6,6 @@ values would be written back the same way.
 
 from __future__ import annotations
 
-import logging
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,14 +16,10 @@ from docshred.functions.elements import attribute_path, path_set
 from docshred.functions.text import clean
 from docshred.functions.value_types import NO_VALUES, common_type
 from docshred.operators.relate import lookup
-from docshred.plans.layout import TEXT_FIELD, Attribute, Element
+from docshred.plans.layout import Attribute, Element
+from docshred.plans.limits import MAX_DEPTH, MAX_PATHS, require_plannable
 from docshred.workspace import stage
 
-log = logging.getLogger(__name__)
-
-MAX_LAYOUT_PATHS = 2000
-MAX_LAYOUT_DEPTH = 30
-
 
 def _sighting(path: Column, value: Column, repeat: Column | bool = False, per_message: bool = False) -> Column:
     flags = [F.lit(repeat).alias("repeat"), F.lit(per_message).alias("per_message")]
@@ -39,12 +34,12 @@ def _instances(element: Column) -> Column:
     return F.concat(F.array(_sighting(element["path"], element["text"], element["repeat"])), attributes)
 
 
-def profile_paths(documents: DataFrame) -> DataFrame:
+def profile_paths(documents: DataFrame, lossless: bool = True) -> DataFrame:
     """One row per element or attribute path in the documents' ``elements``.
 
     ``messages`` counts the documents that hold the path and ``occurrences`` its instances. It is
     ``repeated`` if some parent holds two and ``optional`` if some parent holds none. ``value_type`` is
-    the narrowest type that all its values fit.
+    the narrowest type that all its values fit; see ``common_type``.
     """
     holdings = F.transform(path_set("elements"), lambda path: _sighting(path, F.lit(""), per_message=True))
     counts = stage(
@@ -55,7 +50,7 @@ def profile_paths(documents: DataFrame) -> DataFrame:
             F.count_if("per_message").alias("messages"),
             F.count_if(~F.col("per_message")).alias("occurrences"),
             F.count_if("repeat").alias("repeats"),
-            common_type(F.col("value")).alias("value_type"),
+            common_type(F.col("value"), lossless).alias("value_type"),
         ),
         "paths",
     )
@@ -71,47 +66,31 @@ def profile_paths(documents: DataFrame) -> DataFrame:
     )
 
 
-def commonest_paths(profile: DataFrame, limit: int) -> list[Row]:
-    """The profile's rows for the paths that most documents hold. Each comes after its parent."""
-    return profile.orderBy(F.desc("messages"), "path").limit(limit).collect()
+def all_paths(profile: DataFrame) -> list[Row]:
+    """Every row of a profile, each after its parent. They are counted first, and too many are refused."""
+    require_plannable(profile.count(), MAX_PATHS, "different paths")
+    return sorted(profile.collect(), key=lambda row: row.path)
 
 
-def propose_layout(profile: DataFrame, root: str, max_paths: int = MAX_LAYOUT_PATHS) -> Element:
-    """The layout that a path profile describes, with attributes and children in order of name.
+def propose_layout(profile: DataFrame, root: str) -> Element:
+    """The layout that holds every path of a profile, with attributes and children in order of name.
 
-    A schema cannot hold two fields whose names differ only in case, nor be endlessly wide or deep. It
-    takes the commoner spelling and the ``max_paths`` commonest paths, and a warning tells of the rest.
+    Names may still clash; ``Element.with_unique_fields`` settles that.
     """
-    rows = commonest_paths(profile, max_paths + 1)
-    if len(rows) > max_paths:
-        log.warning("the documents have more than %d paths; the layout leaves out the rarest", max_paths)
-    below: dict[str, list[Row]] = defaultdict(list)
-    for row in rows[:max_paths]:
-        below[row.path.rpartition("/")[0]].append(row)
-
-    def element(row: Row) -> Element:
-        taken, attributes, children = {TEXT_FIELD.lower()}, [], []
-        for member in below[row.path]:
-            name = member.path.rpartition("/")[2]
-            field = name.replace("@", "_").lower()
-            if field in taken:
-                log.warning("the layout leaves out %s, whose name clashes with a commoner one", member.path)
-            elif name.startswith("@"):
-                attributes.append(Attribute(name[1:], _value_type(member) or "string"))
-            elif member.path.count("/") > MAX_LAYOUT_DEPTH:
-                log.warning("the layout leaves out %s, which lies too deep", member.path)
-            else:
-                children.append(element(member))
-            taken.add(field)
-        return Element(
-            tag=row.path.rpartition("/")[2],
-            children=tuple(sorted(children, key=lambda child: child.tag)),
-            attributes=tuple(sorted(attributes, key=lambda attribute: attribute.name)),
-            text=_value_type(row) or (None if attributes or children else "string"),
-            repeated=row.repeated,
-        )
-
-    return next((element(row) for row in below[""] if row.path == root), Element(root))
+    rows, below = all_paths(profile), defaultdict(list)
+    require_plannable(max((row.path.count("/") for row in rows), default=0), MAX_DEPTH, "levels of nesting")
+    for row in rows:
+        parent, _, name = row.path.rpartition("/")
+        below[parent].append((name, row))
+
+    def element(tag: str, row: Row) -> Element:
+        members = below[row.path]
+        attributes = tuple(Attribute(name[1:], _value_type(of) or "string") for name, of in members if name[0] == "@")
+        children = tuple(element(name, of) for name, of in members if name[0] != "@")
+        text = _value_type(row) or (None if members else "string")
+        return Element(tag, children, attributes, text, row.repeated)
+
+    return next((element(tag, row) for tag, row in below[""] if tag == root), Element(root))
 
 
 def _value_type(row: Row) -> str | None:

@@ -42,14 +42,14 @@ def parse_documents(frame: DataFrame, column: str, layout: Element) -> DataFrame
     best_try = F.when(_succeeded(first_try), first_try).otherwise(read_lists(rewritten, layout))
     return (
         frame.withColumn("_first_try", once(read_lists(F.when(is_plain(xml, layout), xml), layout)))
-        .withColumn("_rewritten", rewrite_plainly(F.when(~_succeeded(first_try), xml), layout.paths))
+        .withColumn("_rewritten", rewrite_plainly(F.when(~_succeeded(first_try), xml), layout.names))
         .withColumn("_lists", once(best_try))
         .select(*frame.columns, F.inline(F.array(outcome)))
     )
 
 
-def parse_elements(frame: DataFrame, column: str, root: str | None = None) -> DataFrame:
+def parse_elements(frame: DataFrame, column: str, root: str | None = None, path_depth: int | None = None) -> DataFrame:
     """Keep the rows whose text is well-formed, with the given root if any, and add their ``elements``."""
-    listed = frame.select("*", once(list_elements(column)).alias("elements"))
+    listed = frame.select("*", once(list_elements(column, path_depth)).alias("elements"))
     elements = F.col("elements")
     return listed.where(elements.isNotNull() if root is None else elements[0]["tag"] == root)

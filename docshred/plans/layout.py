@@ -6,11 +6,13 @@ and a list with one entry into a struct, and either would change every content k
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
+from docshred.plans.naming import unique_names
+
 TEXT_FIELD = "_VALUE"
 
 VALUE_TYPES = {
@@ -24,25 +26,39 @@ VALUE_TYPES = {
 
 @dataclass(frozen=True)
 class Attribute:
-    """An attribute and the name of its type in ``VALUE_TYPES``."""
+    """An attribute and the name of its type in ``VALUE_TYPES``. An ``alias`` stands in for a name that clashes."""
 
     name: str
     type: str = "string"
+    alias: str | None = None
 
     @property
     def field(self) -> str:
-        return f"_{self.name}"
+        return f"_{self.alias or self.name}"
 
 
 @dataclass(frozen=True)
 class Element:
-    """An element with everything below it. ``text`` names the type of its own text, if it has any."""
+    """An element with everything below it.
+
+    ``text`` names the type of its own text, if it has any. An ``alias`` stands in for a tag that clashes.
+    """
 
     tag: str
     children: tuple[Element, ...] = ()
     attributes: tuple[Attribute, ...] = ()
     text: str | None = None
     repeated: bool = False
+    alias: str | None = None
+
+    @property
+    def field(self) -> str:
+        return self.alias or self.tag
+
+    @property
+    def height(self) -> int:
+        """How many levels of elements it has, its own included."""
+        return 1 + max((child.height for child in self.children), default=0)
 
     @property
     def is_scalar(self) -> bool:
@@ -60,7 +76,7 @@ class Element:
         for attribute in self.attributes:
             struct.add(attribute.field, VALUE_TYPES[attribute.type])
         for child in self.children:
-            struct.add(child.tag, T.ArrayType(child.entry_type) if child.repeated else child.entry_type)
+            struct.add(child.field, T.ArrayType(child.entry_type) if child.repeated else child.entry_type)
         return struct
 
     def child(self, tag: str) -> Element:
@@ -79,11 +95,34 @@ class Element:
         for child in self.children:
             yield from child.walk(path + "/")
 
+    @property
+    def names(self) -> dict[str, str]:
+        """The name or alias of each element by its path, and of each attribute by ``path/@name``."""
+        names = {}
+        for path, element in self.walk():
+            names[path] = element.field
+            names |= {f"{path}/@{each.name}": each.alias or each.name for each in element.attributes}
+        return names
+
     @property
     def paths(self) -> frozenset[str]:
-        """The paths of all elements, and of their attributes as ``path/@name``."""
-        return frozenset(
-            path + suffix
-            for path, element in self.walk()
-            for suffix in ("", *(f"/@{attribute.name}" for attribute in element.attributes))
-        )
+        return frozenset(self.names)
+
+    def with_unique_fields(self, preferred: Collection[str] = ()) -> Element:
+        """Give an alias to each member whose field Spark could not tell from another's, as it ignores case.
+
+        The ``preferred`` spellings keep their names. Among the others the first by code point does.
+        """
+        wanted = {f"@{each.name}": each.field for each in self.attributes} | {c.tag: c.field for c in self.children}
+        in_turn = sorted(wanted.items(), key=lambda entry: (entry[0] not in preferred, entry[0]))
+        fields = unique_names(dict(in_turn), reserved=[TEXT_FIELD])
+        aliases = {name: field for name, field in fields.items() if field != wanted[name]}
+
+        def attribute(each: Attribute) -> Attribute:
+            return replace(each, alias=aliases.get(f"@{each.name}", "").removeprefix("_") or each.alias)
+
+        def child(each: Element) -> Element:
+            return replace(each.with_unique_fields(preferred), alias=aliases.get(each.tag, each.alias))
+
+        attributes, children = tuple(map(attribute, self.attributes)), tuple(map(child, self.children))
+        return replace(self, attributes=attributes, children=children)

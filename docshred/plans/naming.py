@@ -12,14 +12,14 @@ def unique_names(wanted: Mapping[str, str], reserved: Iterable[str] = ()) -> dic
     """Give each source its wanted name, or that name plus a hash of the source where it cannot be had.
 
     Spark and many file systems ignore case, so names must differ by more than that. Earlier sources
-    have first pick, and a name too long for a folder keeps its end.
+    have first pick, and a name too long for a folder keeps its first character and its end.
     """
     taken = {name.lower() for name in reserved}
     names = {}
     for source, name in wanted.items():
         if name.lower() in taken or len(name.encode()) > MAX_NAME_BYTES:
-            end = name.encode()[-MAX_NAME_BYTES:].decode(errors="ignore")
-            name = f"{end}_{hashlib.sha1(source.encode()).hexdigest()[:8]}"
+            end = name[1:].encode()[len(name[:1].encode()) - MAX_NAME_BYTES :].decode(errors="ignore")
+            name = f"{name[:1]}{end}_{hashlib.sha1(source.encode()).hexdigest()[:8]}"
         taken.add(name.lower())
         names[source] = name
     return names

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docshred.functions.elements import path_set
 from docshred.operators.balance import enough_tasks, spread
 from docshred.operators.parse import parse_documents, parse_elements
 from docshred.operators.shred import keyed_documents
 from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.plans.tables import ShredPlan
 from docshred.sources.xml_files import parse_closed, split_documents
+from docshred.workspace import stage
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -17,14 +20,27 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def message_elements(messages: DataFrame, root: str | None = ROW_TAG) -> DataFrame:
+def message_elements(messages: DataFrame, root: str | None = ROW_TAG, path_depth: int | None = None) -> DataFrame:
     """Each distinct well-formed message with its ``elements``; with ``root=None``, whatever its root."""
-    return parse_elements(distinct_messages(messages), "payload", root)
+    return parse_elements(distinct_messages(messages), "payload", root, path_depth)
 
 
-def delivery_elements(messages: DataFrame, root: str | None = ROW_TAG) -> DataFrame:
+def delivery_elements(messages: DataFrame, root: str | None = ROW_TAG, path_depth: int | None = None) -> DataFrame:
     """As ``message_elements`` with redeliveries left in, for callers that can drop them on narrow rows."""
-    return parse_elements(spread(messages), "payload", root)
+    return parse_elements(spread(messages), "payload", root, path_depth)
+
+
+def request_shapes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct request with ``received_at`` and a ``shape_key``, and each ``path`` of each shape.
+
+    A shape is a set of paths. Payloads are parsed where they are read and never shuffled, and a shape that many
+    messages have is listed once.
+    """
+    shape = F.array_join(F.sort_array(path_set("elements")), " ")
+    shaped = stage(delivery_elements(messages).select("message_id", "received_at", shape.alias("shape")), "shapes")
+    shape_key = F.unhex(F.sha1("shape")).alias("shape_key")
+    paths = shaped.select("shape").distinct().select(shape_key, F.explode(F.split("shape", " ")).alias("path"))
+    return shaped.select("message_id", "received_at", shape_key).distinct(), paths
 
 
 def message_requests(messages: DataFrame, plan: ShredPlan = POLICY) -> DataFrame:
