@@ -18,6 +18,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from docshred.functions.arrays import once
+from docshred.functions.encodings import decoded, file_encoding, file_head, is_undecodable, is_wide
 from docshred.operators.balance import enough_tasks, scan_tasks
 from docshred.operators.parse import parse_documents
 from docshred.plans.layout import Element
@@ -25,10 +26,10 @@ from docshred.plans.layout import Element
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 CHUNK_RECORDS = 4096
 
-_CHUNK = ("file", "file_size", "block", "chunk")
+_CHUNK = ("file", "block", "chunk")
 
 # The extensions of the files that Spark decompresses while reading.
-_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def _pieces(text: Column | str, row_tag: str) -> Column:
@@ -51,9 +52,28 @@ def split_documents(files: DataFrame, column: str, row_tag: str) -> DataFrame:
     return pieces.select(*others, "position", *_document(F.col("_piece"), row_tag))
 
 
+def _decode_and_split(stretches: DataFrame, row_tag: str) -> DataFrame:
+    """The documents in stretches of files, each of which has a number of documents ``before`` it."""
+    text = once(decoded(F.col("value"), F.col("encoding")))
+    documents = split_documents(stretches.select("file", "encoding", "before", text.alias("text")), "text", row_tag)
+    return documents.withColumn("position", F.col("before") + F.col("position")).drop("before")
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_size"),
+        file_encoding(file_head(F.col("value"))).alias("encoding"),
+        "value",
+    )
+
+
 def read_records(reader: DataFrameReader | DataStreamReader, path: str, row_tag: str) -> DataFrame:
-    """Read files as text whose lines end at the end tag, which lets Spark split a file over tasks."""
-    return reader.text(path, lineSep=f"</{row_tag}>", recursiveFileLookup=True).select(
+    """Read files as text that breaks at each ``<row_tag``, so that no task has to hold a whole file.
+
+    A record keeps its end tag, and so tells by itself whether it is closed.
+    """
+    return reader.text(path, lineSep=f"<{row_tag}", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -61,73 +81,77 @@ def read_records(reader: DataFrameReader | DataStreamReader, path: str, row_tag:
     )
 
 
-def _chunk_summary(chunked: DataFrame, end_tag: str) -> DataFrame:
-    """Per chunk, the documents of its file before it, and the ``open_line`` that no end tag followed.
+def _chunk_summary(chunked: DataFrame) -> DataFrame:
+    """Per chunk, its file's ``encoding``, the documents ``before_chunk``, and whether the last of them is still open.
 
-    The reader drops the end tags; that a file's last record had none follows from adding up the bytes.
+    A file's first record follows no start tag, even if it looks as if it did.
     """
     so_far = Window.partitionBy("file").orderBy("block", "chunk")
-    ends_open = F.lead("chunk").over(so_far).isNull() & (F.sum("bytes").over(so_far) > F.col("file_size"))
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    first_record = F.struct(F.col("starts").cast("int").alias("starts"), file_head(F.col("value")).alias("head"))
+    of_file = F.first("first_record").over(so_far)
     return (
         chunked.groupBy(*_CHUNK)
         .agg(
-            F.sum(F.size("pieces")).alias("documents"),
-            F.sum(F.octet_length("value") + len(end_tag.encode())).alias("bytes"),
-            F.max("line").alias("last_line"),
+            F.count_if("starts").alias("documents"),
+            F.min_by(first_record, "line").alias("first_record"),
+            F.max_by("leaves_open", F.when(F.isnotnull("leaves_open"), F.col("line"))).alias("leaves_open"),
         )
         .select(
             *_CHUNK,
-            (F.sum("documents").over(so_far) - F.col("documents")).alias("before_chunk"),
-            F.when(ends_open, F.col("last_line")).alias("open_line"),
+            file_encoding(of_file["head"]).alias("encoding"),
+            (F.sum("documents").over(so_far) - F.col("documents") - of_file["starts"]).alias("before_chunk"),
+            F.last("leaves_open", ignorenulls=True).over(earlier).alias("open_before_chunk"),
         )
     )
 
 
 def cut_records(records: DataFrame, row_tag: str, chunk_records: int = CHUNK_RECORDS) -> DataFrame:
-    """The documents in the result of ``read_records``: ``file``, ``position``, ``xml`` and ``closed``.
+    """The documents in the result of ``read_records``, with the columns of ``read_documents``.
 
-    The records are shuffled once, in chunks, which spreads a file of any size evenly over the tasks
-    that parse it. Documents are numbered within their chunk, and a summary of one row per chunk gives
-    each chunk its first number.
+    The records are shuffled once, in chunks, which spreads a file of any size, compressed or not, evenly over the
+    tasks that parse it. Documents are numbered within their chunk, and a summary of one row per chunk gives each
+    chunk its first number. The few documents that a longer tag with the same beginning broke up are put together
+    again, and so is a file in a wide encoding, whose tags the reader cannot see.
     """
-    end_tag, count = f"</{row_tag}>", F.size("pieces")
+    value, starts, line = F.col("value"), F.col("starts"), F.col("line")
     chunked = (
-        records.withColumn("line", F.monotonically_increasing_id())
-        .withColumn("chunk", F.col("line") - F.col("line") % chunk_records)
+        records.select("file", "block", value, F.monotonically_increasing_id().alias("line"))
+        .withColumn("chunk", line - line % chunk_records)
         .repartition(enough_tasks(records), *_CHUNK)
-        .withColumn("pieces", once(_pieces("value", row_tag)))
+        .withColumn("starts", F.left(value, F.lit(1)).isin(*" \t\r\n>"))
+        .withColumn("leaves_open", F.when(value.contains(f"</{row_tag}>"), False).when(starts, True))
     )
-    before_line = F.sum(count).over(Window.partitionBy(*_CHUNK).orderBy("line")) - count
-    # Every chunk has its summary. As an outer join, this adds no filter that would keep the two sides
-    # from sharing one scan and shuffle.
-    pieces = (
-        chunked.withColumn("before_line", before_line)
-        .join(_chunk_summary(chunked, end_tag), list(_CHUNK), "left")
-        .select(
-            "file",
-            (F.col("before_chunk") + F.col("before_line")).alias("before"),
-            F.when(~F.col("line").eqNullSafe(F.col("open_line")), count - 1).alias("closed_index"),
-            "pieces",
-        )
-        .select("file", "before", "closed_index", F.posexplode("pieces").alias("index", "piece"))
+    so_far = Window.partitionBy(*_CHUNK).orderBy("line")
+    left_open = F.last("leaves_open", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    wide = is_wide(F.col("encoding"))
+    in_open_document = F.when(starts, F.col("leaves_open")).otherwise(F.coalesce("left_open", "open_before_chunk"))
+    # As an outer join whose outcome is hidden from later filters, this lets all readers share one scan and shuffle.
+    placed = (
+        chunked.withColumns({"started": F.count_if(starts).over(so_far), "left_open": left_open})
+        .join(_chunk_summary(chunked), list(_CHUNK), "left")
+        .withColumn("before", once(F.when(wide, 0).otherwise(F.col("before_chunk") + F.col("started") - 1)))
+        .withColumn("loose", once((wide | in_open_document).eqNullSafe(True)))
+        .where(F.col("before") >= 0)
     )
-    piece = F.concat("piece", F.when(F.col("index") == F.col("closed_index"), end_tag).otherwise(""))
-    position = (F.col("before") + F.col("index")).alias("position")
-    return pieces.select("file", position, *_document(piece, row_tag))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"]
+    loose = placed.where("loose").groupBy("file", "encoding", "before")
+    rejoined = loose.agg(F.array_join(in_order, f"<{row_tag}").alias("value"))
+    stretches = placed.where(starts & ~F.col("loose")).select(rejoined.columns).unionByName(rejoined)
+    with_start_tag = F.when(wide, value).otherwise(F.concat(F.lit(f"<{row_tag}"), value))
+    return _decode_and_split(stretches.withColumn("value", with_start_tag), row_tag)
 
 
 def read_documents(spark: SparkSession, path: str, row_tag: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The documents of a UTF-8 file or folder: ``file``, ``position``, ``xml`` and ``closed``.
+    """The documents of a file or folder: ``file``, its ``encoding``, ``position``, ``xml`` and ``closed``.
 
-    Compressed files and files up to ``whole_file_bytes`` are read whole and need no shuffle. Larger
-    ones are read in blocks by many tasks.
+    Each file is decoded as its mark or declaration says; see ``encodings``. Plain files up to ``whole_file_bytes``
+    are read whole and need no shuffle. Larger and compressed ones are read record by record.
     """
-    whole = (F.col("file_size") <= whole_file_bytes) | F.col("file").rlike(_COMPRESSED)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size"), "value"
-    )
-    small = split_documents(files.where(whole).drop("file_size"), "value", row_tag)
-    if scan_tasks(files.where(~whole)) == 0:
+    files = _whole_files(spark, path)
+    whole = (F.col("file_size") <= whole_file_bytes) & ~F.col("file").rlike(_COMPRESSED)
+    small = _decode_and_split(files.where(whole).withColumn("before", F.lit(0).cast("bigint")), row_tag)
+    if scan_tasks(files.where(~whole).select("file")) == 0:
         return small
     return small.unionByName(cut_records(read_records(spark.read, path, row_tag).where(~whole), row_tag))
 
@@ -138,15 +162,18 @@ def parse_closed(documents: DataFrame, layout: Element) -> DataFrame:
     return parse_documents(whole, "_closed_xml", layout).drop("_closed_xml", "fault")
 
 
+def document_status() -> Column:
+    """For a row of ``parse_closed``: ``loaded``, ``undecodable`` if its own bytes are invalid, or ``broken``."""
+    return F.when(F.isnotnull("doc"), "loaded").when(is_undecodable(F.col("xml")), "undecodable").otherwise("broken")
+
+
 def list_documents(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
-    """``read_documents`` with ``well_formed`` in place of ``closed``, to see what a load would set aside."""
+    """Each document's ``file``, ``position`` and ``xml``, and whether it is ``well_formed`` or would be set aside."""
     checked = parse_closed(read_documents(spark, path, row_tag), Element(row_tag))
     return checked.select("file", "position", "xml", F.col("doc").isNotNull().alias("well_formed"))
 
 
 def read_single_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Files of one document each as messages: ``file``, a ``message_id`` hashed from it, and ``payload``."""
-    file = F.col("_metadata.file_path")
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(file).alias("message_id"), file.alias("file"), F.col("value").alias("payload")
-    )
+    """Files of one document each as messages: ``file``, a ``message_id`` hashed from it, and the ``payload``."""
+    payload = once(decoded(F.col("value"), F.col("encoding")))
+    return _whole_files(spark, path).select(F.xxhash64("file").alias("message_id"), "file", payload.alias("payload"))

@@ -1,16 +1,18 @@
 """Cutting files into documents, whole or in blocks."""
 
+import bz2
 import gzip
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from docshred.functions.encodings import INVALID_BYTE
 from docshred.session import settings
-from docshred.sources.xml_files import cut_records, list_documents, read_documents, read_records
+from docshred.sources.xml_files import WHOLE_FILE_BYTES, cut_records, list_documents, read_documents, read_records
 from tests import brute_force, odd_data
 from tests.compare import assert_same_rows, final_plan, rows, table
-from tests.odd_data import TAG
+from tests.odd_data import TAG, request
 
 
 def test_documents_equal_brute_force(spark, data_dir, tmp_path):
@@ -38,8 +40,37 @@ def test_one_large_file_is_spread_over_all_tasks(spark, tmp_path):
     assert max(count for _, count in per_task) < 160
 
 
-def test_compressed_files_and_nested_folders_are_read(spark, tmp_path):
+@pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
+def test_compressed_files_in_nested_folders_are_cut_record_by_record(spark, odd_files, tmp_path, suffix, compress):
     (tmp_path / "march").mkdir()
-    (tmp_path / "march" / "batch.xml.gz").write_bytes(gzip.compress((odd_data.FULL * 3).encode()))
-    found = read_documents(spark, str(tmp_path), TAG, whole_file_bytes=0).select("position", "xml", "closed")
-    assert_same_rows(found, [(position, odd_data.FULL, True) for position in range(3)])
+    for plain in Path(odd_files).iterdir():
+        (tmp_path / "march" / f"{plain.name}.{suffix}").write_bytes(compress(plain.read_bytes()))
+    found = read_documents(spark, str(tmp_path), TAG)
+    assert_same_rows(found.drop("file"), read_documents(spark, odd_files, TAG).drop("file"))
+    assert "hashpartitioning(file" in final_plan(found)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, WHOLE_FILE_BYTES])
+def test_each_file_is_decoded_by_its_mark_or_declaration(spark, tmp_path, whole_file_bytes):
+    documents = [request(f"<RequId>{text}</RequId>") for text in ("Müller", "plain", "§ 5")]
+    marked = {"utf-8-sig": "UTF-8", "utf-16": "UTF-16", "utf-32": "UTF-32", "utf-16-be": "UTF-16BE"}
+    declared = ["ISO-8859-1", "WINDOWS-1252", "GB18030"]
+    for codec in [*marked, *declared]:
+        prolog = f"<?xml version='1.0' encoding='{marked.get(codec, codec).lower()}'?>"
+        (tmp_path / codec).write_bytes("\n".join([prolog, *documents]).encode(codec))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        found = read_documents(spark, str(tmp_path), TAG, whole_file_bytes).select("encoding", "position", "xml")
+        names = [*marked.values(), *declared]
+        assert_same_rows(found, [(name, *document) for name in names for document in enumerate(documents)])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, WHOLE_FILE_BYTES])
+def test_invalid_bytes_are_marked_and_cost_only_their_own_document(spark, tmp_path, whole_file_bytes):
+    # The damage is made up for the test: a wrong declaration, an unknown one, and half a surrogate pair.
+    content = request("é") + request("e")
+    (tmp_path / "a").write_bytes(f"<?xml version='1.0' encoding='UTF-16'?>{content}".encode("latin-1"))
+    (tmp_path / "b").write_bytes(f"<?xml version='1.0' encoding='x-moor'?>{content}".encode("latin-1"))
+    (tmp_path / "c").write_bytes(content.replace("é", "\ud800").encode("utf-16", "surrogatepass"))
+    found = read_documents(spark, str(tmp_path), TAG, whole_file_bytes).select("position", "xml")
+    marked = [f"{INVALID_BYTE}E9", f"{INVALID_BYTE}E9", f"{INVALID_BYTE}00{INVALID_BYTE}D8"]
+    assert_same_rows(found, [*((0, request(text)) for text in marked), *[(1, request("e"))] * 3])
