@@ -5,20 +5,21 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.dates import month_label, utc_day
+from docshred.operators.balance import spread
 from docshred.operators.relate import without_known
-from docshred.operators.shred import distinct_documents, row_trees, rows_in_tree, table_rows
+from docshred.operators.shred import distinct_documents, list_column, row_lists, table_rows
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan, Table
 from docshred.sinks.parquet import count_rows, write_table
 from docshred.sources.tables import read_table, read_tables
 from docshred.storage import Storage, join
-from docshred.workspace import cached, concurrently, small_frame, stage
+from docshred.workspace import cached, concurrently, small_frame, stage, staged
 
 UNFINISHED_BATCHES = "_unfinished_batches.json"
 MONTH = "request_month"
@@ -46,31 +47,43 @@ def _journalled(storage: Storage, output: str, batch: str) -> Iterator[None]:
     storage.write_text(journal, json.dumps(sorted(others)))
 
 
-def _count_in_trees(trees: DataFrame, plan: ShredPlan) -> dict[str, int]:
-    sizes = trees.agg(*(F.sum(F.size(rows_in_tree(F.col("tree"), table))) for table in plan.tables)).first()
-    return {table.name: size or 0 for table, size in zip(plan.tables, sizes)}
+def _survey(lists: DataFrame, plan: ShredPlan, partition_by: Sequence[str]) -> tuple[dict[str, int], list[str] | None]:
+    """How many rows a batch holds for each table, and the partition folders they belong in."""
+    sizes = (F.sum(F.size(list_column(table))).alias(table.name) for table in plan.tables)
+    parts = lists.groupBy(*partition_by).agg(*sizes).collect()
+    folders = ["/".join(f"{name}={part[name]}" for name in partition_by) for part in parts]
+    offered = {table.name: sum(part[table.name] or 0 for part in parts) for table in plan.tables}
+    return offered, folders if partition_by else None
+
+
+def month_labels() -> dict[str, Column]:
+    """The partition column of tables that are kept by month, worked out from ``doc``."""
+    return {MONTH: month_label(F.col("doc.TransactionRequestDt._VALUE"))}
 
 
 def insert_new(
-    trees: DataFrame, output: str, batch: str, plan: ShredPlan = POLICY, partition_by: Sequence[str] = ()
+    lists: DataFrame, output: str, batch: str, plan: ShredPlan = POLICY, partition_by: Sequence[str] = ()
 ) -> dict[str, int]:
-    """Insert the rows of distinct documents (``doc_key``, ``tree``) that their tables lack.
+    """Insert the rows of distinct documents (``doc_key`` and ``row_lists``) that their tables lack.
+
+    The ``partition_by`` columns must be plain labels that follow from a document's content. A copy then lies in the
+    same partition, so only the partitions that the batch touches are read.
 
     A child's key is chained from its document's, so normally one look at the root table settles all
     tables. That does not hold while some batch has stopped between tables. A journal names such batches,
     and until each has been run again under its name, every table is checked against its own keys.
     The root table is written last, so a reader who finds a document finds all its rows.
 
-    The trees are read several times, so cache them. Returns how many rows were offered to each table.
+    The lists are read several times, so cache them. Returns how many rows were offered to each table.
     """
-    spark = trees.sparkSession
-    storage, offered = Storage(spark, output), _count_in_trees(trees, plan)
+    spark = lists.sparkSession
+    storage, (offered, touched) = Storage(spark, output), _survey(lists, plan, partition_by)
     existing = [table for table in plan.tables if storage.exists(join(output, table.name))]
     in_step = len(existing) == len(plan.tables) and not _unfinished(storage, output)
 
-    new = trees
+    new = lists
     if in_step:
-        loaded = read_table(spark, output, plan, plan.root).select(F.col(plan.root.primary_key).alias("doc_key"))
+        loaded = read_table(spark, output, plan, plan.root, only=touched).select(plan.root.primary_key).toDF("doc_key")
         new = without_known(new, loaded, "doc_key", offered[plan.root.name])
     if partition_by:
         new = new.hint("rebalance", *partition_by)
@@ -78,11 +91,12 @@ def insert_new(
     def append(table: Table) -> None:
         rows = table_rows(new, table, partition_by)
         if table in existing and not in_step:
-            rows = without_known(rows, read_table(spark, output, plan, table), table.primary_key, offered[table.name])
+            known = read_table(spark, output, plan, table, only=touched)
+            rows = without_known(rows, known, table.primary_key, offered[table.name])
         write_table(rows, output, table.name, "append", partition_by)
 
     with ExitStack() as steps:
-        if new is not trees:
+        if new is not lists:
             new_documents = steps.enter_context(cached(new, eager=False)).count()
             if in_step and not new_documents:
                 return offered
@@ -98,10 +112,18 @@ def append_requests(requests: DataFrame, output: str, batch: str, by_month: bool
     With ``by_month`` each table has a folder per request month. Files are only ever added, so a month
     without new requests stays exactly as it was.
     """
-    month = {MONTH: month_label(F.col("doc.TransactionRequestDt._VALUE"))} if by_month else {}
-    trees = row_trees(distinct_documents(requests, POLICY).withColumns(month), POLICY, "doc_key", *month)
-    with cached(trees, eager=False):
-        return insert_new(trees, output, batch, POLICY, list(month))
+    month = month_labels() if by_month else {}
+    lists = row_lists(distinct_documents(requests, POLICY).withColumns(month), POLICY, "doc_key", *month)
+    with cached(lists, eager=False):
+        return insert_new(lists, output, batch, POLICY, list(month))
+
+
+def quarterly_batches(arrivals: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """The first day and the rows of each UTC quarter of ``received_at``, oldest first. The source is read once."""
+    quarter = F.trunc(utc_day("received_at"), "quarter")
+    with staged(spread(arrivals).withColumn("quarter", quarter), "quarters", partition_by="quarter") as rows:
+        for (start,) in sorted(rows.select("quarter").distinct().collect()):
+            yield start, rows.where(F.col("quarter") == start).drop("quarter")
 
 
 def load_by_quarter(requests: DataFrame, output: str) -> DataFrame:
@@ -110,12 +132,8 @@ def load_by_quarter(requests: DataFrame, output: str) -> DataFrame:
     Returns per batch and table the rows ``offered`` and ``inserted``, and the table's ``total_rows`` after.
     """
     spark = requests.sparkSession
-    quarters = requests.select(F.trunc(utc_day("received_at"), "quarter")).distinct()
     totals, report = dict(count_rows(read_tables(spark, output)).collect()), []
-    for (start,) in sorted(quarters.collect()):
-        begin = datetime(start.year, start.month, 1, tzinfo=UTC)
-        end = (begin + timedelta(days=93)).replace(day=1)
-        arrived = requests.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
+    for start, arrived in quarterly_batches(requests):
         offered = append_requests(arrived, output, f"quarter from {start}")
         before, totals = totals, dict(count_rows(read_tables(spark, output)).collect())
         for name, count in offered.items():

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshred.functions.arrays import once
 from docshred.functions.dates import strict_date
 from docshred.functions.keys import document_key
+from docshred.functions.xml_tree import syntax_error
 from docshred.operators.parse import parse_documents
 from docshred.operators.relate import lookup
-from docshred.operators.shred import all_tables, row_trees
+from docshred.operators.shred import all_tables, row_lists
 from docshred.plans.layout import Element
 from docshred.plans.policy import LAYOUT, POLICY, ROW_TAG
 from docshred.sinks.parquet import write_tables
@@ -20,15 +22,27 @@ ACCEPTED_MESSAGES = "accepted_messages"
 QUARANTINED_MESSAGES = "quarantined_messages"
 FILE_LEDGER = "file_ledger"
 QUARANTINED_FILES = "quarantined_files"
+CONTEXT_CHARS = 30
 
 _DATES_AS_TEXT = Element(ROW_TAG, tuple(Element(c.tag, text="string") for c in LAYOUT.children if c.text == "date"))
 
 
+def _diagnosed(quarantined: DataFrame) -> DataFrame:
+    error = F.col("error")
+    line = F.get(F.split("payload", r"\r\n?|\n"), error["line"] - 1)
+    context = F.substr(line, F.greatest(error["column"] - CONTEXT_CHARS, F.lit(1)), F.lit(2 * CONTEXT_CHARS))
+    examined = quarantined.withColumn("error", once(F.when(F.col("status") == "malformed", syntax_error("payload"))))
+    return examined.select(*quarantined.columns, "error.*", context.alias("context"))
+
+
 def screen_messages(messages: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write each message once, unchanged, to ``accepted_messages`` or ``quarantined_messages``.
 
     Its ``status`` is ``ok`` or the first reason against it: ``empty``, ``malformed``, ``wrong_root``, or
     ``bad_date`` for a date text that is no real day. Missing or extra content is no reason.
+
+    So that its sender can be told what to fix, a malformed message is quarantined with its first ``problem``, that
+    one's ``line`` and ``column``, and the text around it as ``context``.
     """
     dates = F.array(*(F.col("doc")[child.tag] for child in _DATES_AS_TEXT.children))
     bad_date = F.exists(dates, lambda text: text.isNotNull() & strict_date(text).isNull())
@@ -40,7 +54,8 @@ def screen_messages(messages: DataFrame, output: str) -> dict[str, DataFrame]:
     )
     ok = F.col("status") == "ok"
     with cached(screened):
-        return write_tables({ACCEPTED_MESSAGES: screened.where(ok), QUARANTINED_MESSAGES: screened.where(~ok)}, output)
+        quarantined = _diagnosed(screened.where(~ok))
+        return write_tables({ACCEPTED_MESSAGES: screened.where(ok), QUARANTINED_MESSAGES: quarantined}, output)
 
 
 def _file_verdicts(uploads: DataFrame, documents: DataFrame) -> DataFrame:
@@ -81,10 +96,10 @@ def load_whole_files(uploads: DataFrame, output: str) -> dict[str, DataFrame]:
             .groupBy("doc_key")
             .agg(F.first(doc).alias("doc"), F.min(F.struct("landed_at", "file_id"))["file_id"].alias("file_id"))
         )
-        with cached(row_trees(requests, POLICY, "file_id")) as trees:
-            credits = trees.groupBy("file_id").agg(F.count("*").alias("new_requests"))
+        with cached(row_lists(requests, POLICY, "file_id")) as lists:
+            credits = lists.groupBy("file_id").agg(F.count("*").alias("new_requests"))
             records = {
                 FILE_LEDGER: verdicts.join(credits, "file_id", "left").fillna(0, ["new_requests"]),
                 QUARANTINED_FILES: uploads.join(verdicts.where(status == "rejected"), "file_id", "left_semi"),
             }
-            return write_tables(records | all_tables(trees, POLICY), output)
+            return write_tables(records | all_tables(lists, POLICY), output)

@@ -2,54 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshred.functions.keys import document_key
-from docshred.operators.shred import all_tables, row_tree
+from docshred.operators.shred import all_tables, row_lists
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
 from docshred.sinks.parquet import write_tables
-from docshred.sources.xml_files import parse_closed, read_documents
+from docshred.sources.xml_files import document_status, parse_closed, read_documents
 from docshred.storage import require_apart
-from docshred.workspace import cached
+from docshred.workspace import cached, staged
 
 REJECTED_DOCUMENTS = "rejected_documents"
+DOCUMENT_SOURCES = "document_sources"
 
 
-def shred_or_reject(documents: DataFrame, plan: ShredPlan) -> DataFrame:
-    """A ``doc_key`` and ``tree`` per distinct readable document, and a ``rejected`` struct per broken one.
-
-    Both kinds stay in one frame so that the files are read and parsed only once.
-    """
+def _parsed(documents: DataFrame, plan: ShredPlan) -> DataFrame:
+    """Add ``doc`` and ``doc_key`` to the cut documents that can be read, and a struct ``rejected`` to the others."""
     doc = F.col("doc")
-    return (
-        parse_closed(documents, plan.layout)
-        .select(
-            doc,
-            F.when(doc.isNotNull(), document_key(doc, plan)).alias("doc_key"),
-            F.when(doc.isNull(), F.struct("file", "position", "closed", "xml")).alias("rejected"),
-        )
-        .dropDuplicates(["doc_key", "rejected"])
-        .select("doc_key", "rejected", F.when(doc.isNotNull(), row_tree(plan)).alias("tree"))
+    rejected = F.struct("file", "position", "encoding", document_status().alias("status"), "closed", "xml")
+    return parse_closed(documents, plan.layout).withColumns(
+        {"doc_key": F.when(doc.isNotNull(), document_key(doc, plan)), "rejected": F.when(doc.isNull(), rejected)}
     )
 
 
-def accepted_trees(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col("doc_key").isNotNull()).select("doc_key", "tree")
+def _outcomes(parsed: DataFrame, plan: ShredPlan, labels: Mapping[str, Column]) -> DataFrame:
+    distinct = parsed.select("doc", "doc_key", "rejected").dropDuplicates(["doc_key", "rejected"])
+    return row_lists(distinct.withColumns(dict(labels)), plan, "doc_key", "rejected", *labels)
+
+
+def shred_or_reject(documents: DataFrame, plan: ShredPlan, labels: Mapping[str, Column] | None = None) -> DataFrame:
+    """``doc_key`` and ``row_lists`` per distinct readable document, and a ``rejected`` struct per other one.
+
+    Both kinds stay in one frame so that the files are read and parsed only once. ``labels`` are further
+    columns, worked out from ``doc``.
+    """
+    return _outcomes(_parsed(documents, plan), plan, labels or {})
+
+
+def accepted_documents(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("doc_key").isNotNull()).drop("rejected")
 
 
 def rejected_documents(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("doc_key").isNull()).select("rejected.*")
 
 
-def load_xml_files(spark: SparkSession, source: str, output: str, plan: ShredPlan = POLICY) -> dict[str, DataFrame]:
+def _write(outcomes: DataFrame, output: str, plan: ShredPlan, **further: DataFrame) -> dict[str, DataFrame]:
+    with cached(outcomes):
+        tables = all_tables(outcomes, plan) | {REJECTED_DOCUMENTS: rejected_documents(outcomes)}
+        return write_tables(tables | further, output)
+
+
+def load_xml_files(
+    spark: SparkSession, source: str, output: str, plan: ShredPlan = POLICY, record_sources: bool = False
+) -> dict[str, DataFrame]:
     """Shred all documents in ``source`` into the plan's tables, replacing earlier output.
 
-    Equal documents count once, whichever files hold them and however they are formatted. Broken ones
-    go to ``rejected_documents`` with their file and position. Returns the tables as written.
+    Equal documents count once, whichever files hold them and however they are formatted or encoded. Broken and
+    undecodable ones go to ``rejected_documents`` with their file and position. Returns the tables as written.
+
+    With ``record_sources``, ``document_sources`` lists every document of every file with its ``encoding``,
+    ``status`` and ``request_key``. That costs one more intermediate table, and lets files be withdrawn later.
     """
     require_apart(spark, source, output)
-    with cached(shred_or_reject(read_documents(spark, source, plan.layout.tag), plan)) as outcomes:
-        tables = all_tables(accepted_trees(outcomes), plan)
-        return write_tables({**tables, REJECTED_DOCUMENTS: rejected_documents(outcomes)}, output)
+    parsed = _parsed(read_documents(spark, source, plan.layout.tag), plan)
+    if not record_sources:
+        return _write(_outcomes(parsed, plan, {}), output, plan)
+    place = "file", "position", "encoding"
+    with staged(parsed.select(*place, "doc", "doc_key", "rejected"), "documents") as documents:
+        status = F.coalesce("rejected.status", F.lit("loaded")).alias("status")
+        sources = documents.select(*place, status, F.col("doc_key").alias("request_key"))
+        return _write(_outcomes(documents, plan, {}), output, plan, **{DOCUMENT_SOURCES: sources})

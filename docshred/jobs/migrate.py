@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docshred.operators.shred import all_tables, keyed_documents, row_trees
+from docshred.operators.shred import all_tables, keyed_documents, row_lists
 from docshred.plans.policy import POLICY
 from docshred.reports.stored_views import rebuild_documents
 from docshred.sinks.parquet import write_tables
@@ -25,7 +25,7 @@ def migrate_stored(spark: SparkSession, source: str, output: str) -> dict[str, D
     rebuilt = rebuild_documents(read_stored(spark, source)).select("request_key", "doc")
     with (
         staged(keyed_documents(rebuilt, POLICY), "documents") as documents,
-        cached(row_trees(documents.dropDuplicates(["doc_key"]), POLICY)) as trees,
+        cached(row_lists(documents.dropDuplicates(["doc_key"]), POLICY)) as lists,
     ):
         key_map = documents.select("request_key", "doc_key").toDF("old_key", "new_key")
-        return write_tables({**all_tables(trees, POLICY), REQUEST_KEY_MAP: key_map}, output)
+        return write_tables({**all_tables(lists, POLICY), REQUEST_KEY_MAP: key_map}, output)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshred.operators.shred import all_tables, distinct_documents, row_trees
+from docshred.operators.shred import all_tables, distinct_documents, row_lists
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
 from docshred.sinks.parquet import write_table
@@ -22,9 +22,9 @@ RECEIPT = "_RECEIPT.json"
 ATTEMPTS = "_attempts"
 
 
-def _fingerprint(trees: DataFrame) -> str:
+def _fingerprint(lists: DataFrame) -> str:
     """A digest of the set of documents, whatever their order."""
-    count, digest = trees.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_key"))).first()
+    count, digest = lists.agg(F.count("*"), F.bit_xor(F.xxhash64("doc_key"))).first()
     return f"{count}:{digest}"
 
 
@@ -54,8 +54,8 @@ def resume_load(
     """
     spark = requests.sparkSession
     storage = Storage(spark, output)
-    with cached(row_trees(distinct_documents(requests, plan), plan, "doc_key"), eager=False) as trees:
-        fingerprint, tables = _fingerprint(trees), all_tables(trees, plan)
+    with cached(row_lists(distinct_documents(requests, plan), plan, "doc_key"), eager=False) as lists:
+        fingerprint, tables = _fingerprint(lists), all_tables(lists, plan)
         written_by = {name: _finishing_attempt(storage, join(output, name), fingerprint) for name in tables}
         unfinished = [name for name, attempt in written_by.items() if attempt is None]
         if not unfinished:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from docshred.functions.text import clean
 from docshred.operators.relate import lookup, union_all
-from docshred.operators.shred import keyed_documents, row_trees, table_rows
+from docshred.operators.shred import keyed_documents, row_lists, table_rows
 from docshred.plans.policy import POLICY
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
-from docshred.sinks.parquet import write_tables
+from docshred.sinks.parquet import read_back, write_table
 from docshred.sources.tables import as_stored, read_stored
-from docshred.storage import require_apart
-from docshred.workspace import cached
+from docshred.storage import join, require_apart
+from docshred.workspace import cached, concurrently
 
-MERGED_REQUESTS = "merged_requests"
+ROW_ORIGINS = "row_origins"
 
 
 def _latest_versions(requests: DataFrame) -> DataFrame:
@@ -34,28 +34,28 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     version's rows come. All else stays, so merging the same requests again changes nothing.
 
     Returns the keys of the merged tables, each with its ``origin``: ``kept``, ``replaced`` or ``new``.
+    They are also written to ``row_origins``.
     """
     spark = requests.sparkSession
     require_apart(spark, source, output)
     stored = read_stored(spark, source)
     stored_ids = stored[REQUESTS.name].select("request_key", clean("requ_id").alias("requ_id")).distinct()
-    trees = row_trees(keyed_documents(_latest_versions(requests), POLICY), POLICY, "requ_id", "doc_key")
-    outdated = lookup(stored_ids, trees.select("requ_id"), "requ_id", "left_semi")
+    lists = row_lists(keyed_documents(_latest_versions(requests), POLICY), POLICY, "requ_id", "doc_key")
+    outdated = lookup(stored_ids, lists.select("requ_id"), "requ_id", "left_semi")
+    revised = outdated.select("requ_id", F.lit("replaced").alias("origin")).distinct()
+    incoming = lists.join(revised, "requ_id", "left").fillna("new", ["origin"])
 
     def merged(table: StoredTable) -> DataFrame:
-        kept = lookup(stored[table.name], outdated, "request_key", "left_anti")
-        return kept.unionByName(as_stored(table_rows(trees, table.source), table))
+        kept = lookup(stored[table.name], outdated, "request_key", "left_anti").withColumn("origin", F.lit("kept"))
+        return kept.unionByName(as_stored(table_rows(incoming, table.source, ["origin"]), table, ["origin"]))
 
-    with cached(trees, eager=False), cached(outdated):
-        revised = outdated.select("requ_id", F.lit("replaced").alias("origin")).distinct()
-        origins = trees.join(revised, "requ_id", "left").select(
-            F.col("doc_key").alias("request_key"), F.coalesce("origin", F.lit("new")).alias("origin")
-        )
-        written = write_tables({MERGED_REQUESTS: origins} | {t.path: merged(t) for t in STORED_TABLES}, output)
-
-    def keys(table: StoredTable) -> DataFrame:
+    def write(table: StoredTable) -> DataFrame:
         name, key = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key")
-        return written[table.path].select(name, key, "request_key")
-
-    rows = union_all(map(keys, STORED_TABLES)).distinct()
-    return lookup(rows, written[MERGED_REQUESTS], "request_key", "left").fillna("kept", ["origin"])
+        with cached(merged(table), eager=False) as rows:
+            origins = rows.select(name, key, "request_key", "origin")
+            write_table(rows.drop("origin"), output, table.path)
+            write_table(origins, join(output, ROW_ORIGINS), table.name)
+        return read_back(origins, join(output, ROW_ORIGINS), table.name)
+
+    with cached(lists, eager=False), cached(outdated, eager=False), cached(incoming):
+        return union_all(concurrently(spark, write, STORED_TABLES)).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docshred.functions.keys import compact_json
 from docshred.operators.relate import union_all
-from docshred.operators.shred import all_tables, distinct_documents, row_trees
+from docshred.operators.shred import all_tables, distinct_documents, row_lists
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
 from docshred.sources.tables import read_tables
@@ -39,9 +39,9 @@ def verify_load(documents: DataFrame, folder: str, plan: ShredPlan = POLICY) ->
     """
     spark = documents.sparkSession
     expected, written = F.col("expected"), F.col("written")
-    with cached(row_trees(distinct_documents(documents, plan), plan)) as trees:
+    with cached(row_lists(distinct_documents(documents, plan), plan)) as lists:
         tallies = (
-            _digests(all_tables(trees, plan), plan, written=False)
+            _digests(all_tables(lists, plan), plan, written=False)
             .unionByName(_digests(read_tables(spark, folder, plan), plan, written=True))
             .groupBy("table", "key")
             .agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshred.functions.arrays import or_empty
+from docshred.functions.arrays import once, or_empty
 from docshred.functions.flatten import flatten_subtree, leaves
 from docshred.functions.keys import chained_key, compact_json, document_key
 from docshred.operators.balance import spread
@@ -62,11 +62,6 @@ def row_tree(plan: ShredPlan, only: Table | None = None, key: str = "doc_key") -
     return _row(plan, plan.root, F.col("doc"), F.col(key), [only] if only else plan.tables)
 
 
-def row_trees(documents: DataFrame, plan: ShredPlan, *keep: Column | str) -> DataFrame:
-    """Replace each keyed document by its ``tree``. This is the frame to cache when writing all tables."""
-    return documents.select(*keep, row_tree(plan).alias("tree"))
-
-
 def rows_in_tree(tree: Column, table: Table) -> Column:
     """The list of all rows that one tree holds for a table."""
     if table.parent is None:
@@ -74,15 +69,41 @@ def rows_in_tree(tree: Column, table: Table) -> Column:
     return F.flatten(rows_in_tree(tree, table.parent)[table.stem])
 
 
-def table_rows(trees: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
-    """A table from a frame of trees: foreign keys, own key and values, then the columns in ``keep``."""
-    rows, carried = trees, []
-    for step in (*table.ancestors, table)[1:]:
-        parent_key, children = quoted(step.parent.foreign_key), quoted(step.stem)
-        rows = rows.selectExpr(*keep, *carried, f"tree.key AS {parent_key}", f"explode(tree.{children}) AS tree")
-        carried.append(parent_key)
-    own = [f"tree.key AS {quoted(table.primary_key)}", "tree.values.*"]
-    return rows.selectExpr(*carried, *(own[::-1] if table.key_last else own), *keep)
+def _finished_rows(table: Table) -> str:
+    """SQL for the list of a table's rows in column ``tree``, each with all its keys and its ``values``."""
+    steps = (*table.ancestors, table)
+    rows = ["tree", *(f"row_{level}" for level in range(1, len(steps)))]
+    keys = ", ".join(f"{row}.key AS {quoted(name)}" for row, name in zip(rows, table.key_columns))
+    listed = f"array(struct({keys}, {rows[-1]}.values AS values))"
+    for level in range(len(steps) - 1, 0, -1):
+        listed = f"flatten(transform({rows[level - 1]}.{quoted(steps[level].stem)}, {rows[level]} -> {listed}))"
+    return listed
+
+
+def list_column(table: Table) -> str:
+    """The quoted name of the column in which ``row_lists`` holds a table's rows."""
+    return quoted(f"rows_of_{table.stem}")
+
+
+def row_lists(documents: DataFrame, plan: ShredPlan, *keep: str) -> DataFrame:
+    """Replace each keyed ``doc`` by one list of rows per table; they are null for a null document.
+
+    This is the frame to cache when writing all tables. A cache prunes whole columns, so each write decodes its own.
+    """
+    trees = documents.select(*keep, once(F.when(F.isnotnull("doc"), row_tree(plan))).alias("tree"))
+    lists = (f"if(tree IS NULL, NULL, {_finished_rows(table)}) AS {list_column(table)}" for table in plan.tables)
+    return trees.selectExpr(*keep, *lists)
+
+
+def _exploded(frame: DataFrame, listed: str, table: Table, keep: Sequence[str] = ()) -> DataFrame:
+    *foreign, own = map(quoted, table.key_columns)
+    rest = ["values.*", own] if table.key_last else [own, "values.*"]
+    return frame.selectExpr(*keep, f"inline({listed})").selectExpr(*foreign, *rest, *keep)
+
+
+def table_rows(lists: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
+    """A table from the result of ``row_lists``: foreign keys, own key and values, then the columns in ``keep``."""
+    return _exploded(lists, list_column(table), table, keep)
 
 
 def table_schema(plan: ShredPlan, table: Table) -> T.StructType:
@@ -93,15 +114,15 @@ def table_schema(plan: ShredPlan, table: Table) -> T.StructType:
     return T.StructType([*foreign, *values, own] if table.key_last else [*foreign, own, *values])
 
 
-def all_tables(trees: DataFrame, plan: ShredPlan, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
+def all_tables(lists: DataFrame, plan: ShredPlan, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Every table of the plan by its saved name."""
-    return {table.name: table_rows(trees, table, keep) for table in plan.tables}
+    return {table.name: table_rows(lists, table, keep) for table in plan.tables}
 
 
 def shred_table(frame: DataFrame, plan: ShredPlan, table: Table) -> DataFrame:
     """One table over the distinct documents of ``frame``. Only its own branch is keyed and shuffled."""
     trees = keyed_documents(spread(frame.select("doc")), plan).select("doc_key", row_tree(plan, table).alias("tree"))
-    return table_rows(trees.dropDuplicates(["doc_key"]), table)
+    return _exploded(trees.dropDuplicates(["doc_key"]), _finished_rows(table), table)
 
 
 def linked_rows(tables: Mapping[str, DataFrame], plan: ShredPlan) -> DataFrame:

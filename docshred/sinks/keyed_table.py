@@ -2,55 +2,105 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docshred.sinks.parquet import write_table
-from docshred.storage import Storage, join
+from docshred.storage import ScratchFolder, Storage, join
 
-_FINISHED = "_FINISHED"
+PARTITION = "part"
+_VERSIONS = "_versions"
+
+type Version = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each batch writes the keys it changed to a folder of its own, and the newest rows of a key count.
+    """Each batch writes the keys it changed to a new folder, and the newest rows of a key count.
+
+    A small file per batch, its *version*, lists for each partition the folders that make it up. A batch counts
+    once that file is there, so a replayed one only takes its own place. If the table is ``partitioned``, the rows
+    bring a column ``part``, a plain label that follows from their key. An upsert then costs what the batch holds,
+    and a lookup what its partitions do.
 
-    An upsert thus costs what the batch holds and not what the table does, and a replayed batch only
-    overwrites itself. Every ``snapshot_every``-th folder holds the whole table, which bounds what a
-    reader has to merge. Folders before the last snapshot are no longer read and may be expired.
+    Every ``snapshot_every``-th batch merges the partitions that have more than one folder, and leaves the others.
+    A folder that this object wrote is removed once neither of the last two versions names it. Those of an earlier
+    run stay, and ``superseded`` lists them.
     """
 
     folder: str
     keys: Sequence[str]
     schema: str
+    partitioned: bool = False
     snapshot_every: int = 32
+    _written: dict[str, ScratchFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace all rows of the keys in ``changes``. Call it for every batch, as ``foreachBatch`` does."""
-        spark = changes.sparkSession
-        if batch_id and batch_id % self.snapshot_every == 0:
-            changes = changes.unionByName(self.as_of(spark, batch_id - 1).join(changes, list(self.keys), "left_anti"))
-        write_table(changes.hint("rebalance"), self.folder, f"batch={batch_id}")
-        Storage(spark, self.folder).write_text(join(self.folder, f"batch={batch_id}", _FINISHED), "")
+    def _version(self, spark: SparkSession, batch_id: int) -> Version:
+        path = join(self.folder, _VERSIONS, f"{batch_id}.json")
+        return json.loads(Storage(spark, self.folder).read_text(path)) if batch_id >= 0 else {}
 
-    def as_of(self, spark: SparkSession, batch_id: int, only: DataFrame | None = None) -> DataFrame:
-        """The table as that batch left it. With ``only``, just the keys in that frame are merged and returned."""
-        if batch_id < 0:
-            return spark.read.schema(self.schema).parquet()
-        batches = range(batch_id - batch_id % self.snapshot_every, batch_id + 1)
-        reader = spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder)
-        rows = reader.parquet(*(join(self.folder, f"batch={batch}") for batch in batches))
+    def _last_batch(self, spark: SparkSession) -> int:
+        versions = Storage(spark, self.folder).matching(join(self.folder, _VERSIONS), "[0-9]*.json")
+        return max((int(name.removesuffix(".json")) for name in versions), default=-1)
+
+    def _in_use(self, spark: SparkSession, batch_id: int) -> set[str]:
+        """The folders that a reader of this batch needs, or a replay of it."""
+        versions = self._version(spark, batch_id), self._version(spark, batch_id - 1)
+        return {name for version in versions for names in version.values() for name in names}
+
+    def _merged(self, spark: SparkSession, version: Version, only: DataFrame | None = None) -> DataFrame:
+        paths = [join(self.folder, name, f"{PARTITION}={part}") for part, names in version.items() for name in names]
+        rows = spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths, recursiveFileLookup=True)
+        rows = rows.withColumn(PARTITION, F.regexp_extract("_metadata.file_path", rf"/{PARTITION}=([^/]*)/[^/]*\z", 1))
         if only is not None:
             rows = rows.join(only, list(self.keys), "left_semi")
-        if len(batches) > 1:
+        if len(paths) > len(version):
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
         return rows.drop("batch", "_rank")
 
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace all rows of the keys in ``changes``. Call it for every batch, as ``foreachBatch`` does."""
+        spark, storage = changes.sparkSession, Storage(changes.sparkSession, self.folder)
+        version = self._version(spark, batch_id - 1)
+        if not self.partitioned:
+            changes = changes.withColumn(PARTITION, F.lit("all"))
+        scattered = {part: names for part, names in version.items() if len(names) > 1}
+        if scattered and batch_id % self.snapshot_every == 0:
+            changes = changes.unionByName(self._merged(spark, scattered).join(changes, list(self.keys), "left_anti"))
+            version |= {part: [] for part in scattered}
+
+        target = storage.scratch_folder(self.folder, f"batch-{batch_id}")
+        rows = changes.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", PARTITION)
+        write_table(rows, self.folder, target.name, "append", [PARTITION])
+        target.keep()
+        self._written[target.name] = target
+        for written in storage.matching(target.path, f"{PARTITION}=*"):
+            version.setdefault(written.partition("=")[2], []).append(target.name)
+        storage.publish_bytes(join(self.folder, _VERSIONS, f"{batch_id}.json"), json.dumps(version).encode())
+        for name in self._written.keys() - self._in_use(spark, batch_id):
+            self._written.pop(name).remove()
+
+    def as_of(self, spark: SparkSession, batch_id: int, only: DataFrame | None = None) -> DataFrame:
+        """The table as that batch left it.
+
+        With ``only``, just the partitions of that frame are read, and just its keys returned, with their ``part``.
+        """
+        version = self._version(spark, batch_id)
+        if only is None or not self.partitioned:
+            return self._merged(spark, version, only).drop(PARTITION)
+        touched = [part for (part,) in only.select(PARTITION).distinct().collect() if part in version]
+        return self._merged(spark, {part: version[part] for part in touched}, only)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of its last finished batch."""
-        markers = Storage(spark, self.folder).matching(self.folder, f"batch=*/{_FINISHED}")
-        return self.as_of(spark, max((int(path.split("/")[0].removeprefix("batch=")) for path in markers), default=-1))
+        return self.as_of(spark, self._last_batch(spark))
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that nothing will read again, and that may be expired while no writer runs."""
+        names = set(Storage(spark, self.folder).matching(self.folder, "batch-*"))
+        return [join(self.folder, name) for name in sorted(names - self._in_use(spark, self._last_batch(spark)))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,11 +36,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(join(data_dir, "parsed_requests.parquet"))
 
 
-def as_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Rows of one of the eight policy tables under the columns of its stored counterpart."""
+def as_stored(rows: DataFrame, table: StoredTable, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of one of the eight policy tables under the columns of its stored counterpart, then those in ``keep``."""
     *ancestors, key = table.source.key_columns
     values = [name for name in rows.columns if name not in table.source.key_columns]
-    return rows.select(key, *ancestors, *values).toDF(*table.columns)
+    return rows.select(key, *ancestors, *values).toDF(*table.columns, *keep)
 
 
 def read_stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -54,14 +54,29 @@ def read_stored(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table.name: spark.read.schema(table.schema).parquet(join(folder, table.path)) for table in STORED_TABLES}
 
 
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, only: Iterable[str] | None) -> DataFrame:
+    """Those of a table's partition folders in ``only`` that exist, or with None all of it."""
+    wanted = [path] if only is None else [join(path, partition) for partition in only]
+    paths = list(filter(Storage(spark, path).exists, wanted))
+    reader = spark.read.schema(schema).options(**{"basePath": path} if paths else {})
+    return reader.parquet(*paths).select(*map(quoted, schema.names))
+
+
 def read_table(
-    spark: SparkSession, folder: str, plan: ShredPlan, table: Table, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    folder: str,
+    plan: ShredPlan,
+    table: Table,
+    partition_by: Sequence[str] = (),
+    only: Iterable[str] | None = None,
 ) -> DataFrame:
-    """One of the plan's tables as a load wrote it, with the named partition columns. Empty if not written yet."""
+    """One of the plan's tables as a load wrote it, with the named partition columns. Empty if not written yet.
+
+    ``only`` names the partition folders to read. The others are not even listed.
+    """
     partitions = [T.StructField(name, T.StringType()) for name in partition_by]
     schema, path = T.StructType([*table_schema(plan, table), *partitions]), join(folder, table.name)
-    paths = [path] if Storage(spark, folder).exists(path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
+    return read_partitions(spark, path, schema, only)
 
 
 def read_tables(

@@ -51,13 +51,22 @@ class Storage:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def _write_bytes(self, path: str, data: bytes) -> None:
         stream = self._fs.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self._write_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, data: bytes) -> None:
+        """Write a small file so that a reader finds either its older version or all of the new one."""
+        unfinished = join(posixpath.dirname(path), f"_writing-{uuid.uuid4().hex}")
+        self._write_bytes(unfinished, data)
+        self.publish(unfinished, path)
+
     def publish(self, written: str, target: str) -> None:
         """Give a finished file its final name, in one step even where an older version has that name."""
         source, destination = self._path(written), self._path(target)
@@ -84,18 +93,25 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
 class ScratchFolder:
     """A new folder with a random name. It is the only kind of path that the library ever removes.
 
-    It is removed at the end of a ``with`` block, or else when the application ends.
+    It is removed at the end of a ``with`` block, or else when the application ends, unless it is to be kept.
     """
 
     def __init__(self, storage: Storage, parent: str, label: str):
-        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         self._fs, self._made = storage._fs, storage._path(self.path)
         self._fs.mkdirs(self._made)
         self._fs.deleteOnExit(self._made)
 
+    def keep(self) -> None:
+        self._fs.cancelDeleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *error) -> None:
-        self._fs.delete(self._made, True)
-        self._fs.cancelDeleteOnExit(self._made)
+        self.remove()

@@ -1,27 +1,31 @@
 """Match queue messages with uploaded files that hold the same request at about the same time.
 
 A stream-to-stream join would either drop late rows or hold both feeds in its state for ever. Here what
-each feed has shown is a narrow Parquet table, of which a batch takes only what it can match.
+each feed has shown is a narrow Parquet table with a folder per period, and a batch reads only the
+periods within reach of its own rows.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docshred.functions.dates import micros
 from docshred.operators.relate import lookup
-from docshred.sinks.parquet import read_back, write_table
+from docshred.sinks.parquet import write_table
 from docshred.sources.feeds import message_requests, upload_requests
+from docshred.sources.tables import read_partitions
 from docshred.storage import Storage, join
 from docshred.streaming.runner import start
+from docshred.workspace import cached
 
 SIGHTINGS = "sightings"
 MATCHES = "matches"
 TOLERANCE = timedelta(hours=48)
+PERIOD = timedelta(days=14)
 
 _SIGHTING_KEY = ["queued", "source_id", "request_key", "seen_at"]
 _MATCH_COLUMNS = (
@@ -76,24 +80,27 @@ def match_feeds(
     """
     reach = micros(tolerance)
 
+    def period(offset: int = 0) -> Column:
+        return F.floor((F.col("seen_at") + offset) / micros(PERIOD))
+
     def match(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id}"
         arrived = batch.groupBy(_SIGHTING_KEY).agg(F.min("position").alias("position"))
-        write_table(arrived, join(output, SIGHTINGS), folder)
-        arrived = read_back(arrived, join(output, SIGHTINGS), folder)
-        earliest, latest = arrived.agg(F.min("seen_at"), F.max("seen_at")).first()
-        if earliest is None:
-            return
-        in_reach = F.col("seen_at").between(earliest - reach, latest + reach)
-        history = read_back(arrived, output, SIGHTINGS).where(in_reach)
-        known = (
-            lookup(history, arrived.select("request_key").distinct(), "request_key", "left_semi")
-            .groupBy(_SIGHTING_KEY)
-            .agg(F.min("position").alias("position"), (F.min("batch") == batch_id).alias("new"))
-        )
-        new, old = known.where("new"), known.where(~F.col("new"))
-        matches = _pairs(new, known, reach).unionByName(_pairs(old, new, reach))
-        write_table(matches, join(output, MATCHES), folder)
+        with cached(arrived.withColumns({"batch": F.lit(batch_id), "period": period()}), eager=False) as arrived:
+            in_reach = arrived.select(F.explode(F.sequence(period(-reach), period(reach)))).distinct().collect()
+            if not in_reach:
+                return
+            # A replayed batch adds its sightings a second time, which changes none of the minima below.
+            write_table(arrived.hint("rebalance", "period"), output, SIGHTINGS, "append", ["period"])
+            folders = [f"period={number}" for (number,) in in_reach]
+            history = read_partitions(batch.sparkSession, join(output, SIGHTINGS), arrived.schema, folders)
+            known = (
+                lookup(history, arrived.select("request_key").distinct(), "request_key", "left_semi")
+                .groupBy(_SIGHTING_KEY)
+                .agg(F.min("position").alias("position"), (F.min("batch") == batch_id).alias("new"))
+            )
+            new, old = known.where("new"), known.where(~F.col("new"))
+            matches = _pairs(new, known, reach).unionByName(_pairs(old, new, reach))
+            write_table(matches, join(output, MATCHES), f"batch={batch_id}")
 
     from_queue = _sightings(message_requests(messages), True, "message_id", "received_at")
     from_files = _sightings(upload_requests(uploads), False, "file_id", "landed_at")

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docshred.functions.dates import micros, micros_between, time_slot, utc_day
+from docshred.functions.dates import micros, micros_between, month_label, time_slot, utc_day
 from docshred.functions.elements import unmapped_paths
 from docshred.operators.parse import parse_documents, parse_elements
 from docshred.operators.relate import greatest_per_key, least_per_key
 from docshred.plans.layout import Element
 from docshred.plans.policy import LAYOUT, ROW_TAG
-from docshred.sinks.keyed_table import KeyedTable
+from docshred.sinks.keyed_table import PARTITION, KeyedTable
 from docshred.sources.feeds import message_requests
 from docshred.streaming.runner import start
 from docshred.workspace import cached
@@ -89,7 +89,7 @@ def unmapped_alerts_table(output: str) -> KeyedTable:
 def track_unmapped_paths(messages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep one alert per path that the declared layout would drop, with who first sent it and when."""
     sightings = (
-        parse_elements(messages, "payload", ROW_TAG)
+        parse_elements(messages, "payload", ROW_TAG, LAYOUT.height)
         .select(
             F.col("received_at").alias("first_seen"),
             F.col("message_id").alias("first_message_id"),
@@ -106,14 +106,14 @@ def request_runs_table(output: str) -> KeyedTable:
     columns = (
         "request_key string, first_received timestamp, last_received timestamp, message_id bigint, deliveries bigint"
     )
-    return KeyedTable(output, ["request_key"], columns)
+    return KeyedTable(output, ["request_key"], columns, partitioned=True)
 
 
 def _fold(runs: DataFrame, part: str) -> DataFrame:
     """Make one run of all runs that share their request and their value of ``part``."""
     first = F.min(F.struct("first_received", "message_id"))
     return (
-        runs.groupBy("request_key", part)
+        runs.groupBy("request_key", PARTITION, part)
         .agg(
             first["first_received"].alias("first_received"),
             F.max("last_received").alias("last_received"),
@@ -139,11 +139,13 @@ def track_request_runs(
 
     Copies in one time slot as wide as the gap are surely of one run and are folded first, so even a
     request with countless copies has one row per slot. These rows are merged with the stored runs of
-    the same requests, which lets a late copy extend a run or bridge two.
+    the same requests, which lets a late copy extend a run or bridge two. The runs are kept by
+    request month, so a batch reads only the months of its own requests.
     """
     table = request_runs_table(output)
     copies = message_requests(messages).select(
         F.col("doc_key").alias("request_key"),
+        month_label(F.col("doc.TransactionRequestDt._VALUE")).alias(PARTITION),
         F.col("received_at").alias("first_received"),
         F.col("received_at").alias("last_received"),
         "message_id",

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docshred.jobs.append import insert_new
-from docshred.jobs.load_files import REJECTED_DOCUMENTS, accepted_trees, rejected_documents, shred_or_reject
+from docshred.jobs.append import insert_new, month_labels
+from docshred.jobs.load_files import REJECTED_DOCUMENTS, accepted_documents, rejected_documents, shred_or_reject
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
 from docshred.sinks.parquet import write_table
 from docshred.sources.xml_files import cut_records, read_records
-from docshred.storage import join, require_apart
+from docshred.storage import Storage, join, require_apart
 from docshred.streaming.runner import folder_reader, start
 from docshred.workspace import cached
 
@@ -24,17 +24,22 @@ def watch_xml_files(
     files_per_batch: int | None = None,
     plan: ShredPlan = POLICY,
 ) -> StreamingQuery:
-    """Shred each uncompressed file that appears in ``inbox``, of any size, as the main job would.
+    """Shred each file that appears in ``inbox`` as the main job would, whatever its size, encoding or compression.
 
     Rows are inserted by key, so neither a late copy of a document nor a replayed batch doubles any.
     Broken documents go to a folder per batch below ``rejected_documents``.
+
+    The policy tables are kept by request month, so that a batch reads only the months it touches. Tables
+    that a full load left without months stay as they are.
     """
     require_apart(spark, inbox, output)
     row_tag = plan.layout.tag
+    by_month = plan == POLICY and not Storage(spark, output).count(join(output, plan.root.name), "part-*")
+    labels = month_labels() if by_month else {}
 
     def load(records: DataFrame, batch_id: int) -> None:
-        with cached(shred_or_reject(cut_records(records, row_tag), plan), eager=False) as outcomes:
+        with cached(shred_or_reject(cut_records(records, row_tag), plan, labels), eager=False) as outcomes:
             write_table(rejected_documents(outcomes), join(output, REJECTED_DOCUMENTS), f"batch={batch_id}")
-            insert_new(accepted_trees(outcomes), output, f"stream batch {batch_id}", plan)
+            insert_new(accepted_documents(outcomes), output, f"stream batch {batch_id}", plan, list(labels))
 
     return start(read_records(folder_reader(spark, files_per_batch), inbox, row_tag), load, output, every)

@@ -30,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docshred-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _scratch(spark: SparkSession, label: str) -> ScratchFolder:
@@ -49,13 +48,13 @@ def _through(frame: DataFrame, folder: str, partition_by: str | None = None) ->
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+def stage(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back. The files last until the application ends.
 
     This cuts its lineage, fixes its rows against the loss of an executor, and tells Spark its real
     size, from which Spark decides whether it may be broadcast.
     """
-    return _through(frame, work_folder(frame.sparkSession, label))
+    return _through(frame, work_folder(frame.sparkSession, label), partition_by)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Compare Spark results with rows from DuckDB or plain Python, in any order."""
 
 from collections import Counter
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from functools import cache
 from io import StringIO
@@ -57,6 +58,12 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if path.is_file()}
 
 
+def make_unreadable(files: Iterable[Path]) -> None:
+    """Spoil Parquet files that a test wrote, so that any job that still opens one fails."""
+    spoiled = [path.write_text("made up for the test, and no Parquet") for path in files]
+    assert spoiled
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return its physical plan as adaptive execution left it."""
     frame.collect()

@@ -15,7 +15,7 @@ from docshred.plans.policy import POLICY
 from docshred.sinks.parquet import write_table
 from docshred.sources.tables import read_requests
 from tests import brute_force
-from tests.compare import assert_same_rows, data_files, table, written_rows
+from tests.compare import assert_same_rows, data_files, make_unreadable, table, written_rows
 
 
 class Stopped(Exception):
@@ -78,6 +78,14 @@ def test_late_requests_add_files_to_their_own_months_only(requests, tmp_path):
     assert faults(requests, tmp_path) == {}
 
 
+def test_an_append_by_month_opens_no_file_of_another_month(requests, tmp_path):
+    in_march = F.col("doc.TransactionRequestDt._VALUE").cast("string").startswith("2025-03")
+    append.append_requests(requests.where(F.col("request_no") < 700), str(tmp_path), "first", by_month=True)
+    make_unreadable(path for path in data_files(tmp_path) if path.parent.name != "request_month=2025-03")
+    offered = append.append_requests(requests.where(in_march), str(tmp_path), "march", by_month=True)
+    assert {name: len(written_rows(tmp_path / name / "request_month=2025-03")) for name in offered} == offered
+
+
 def test_compaction_merges_the_files_of_each_month_and_keeps_every_row(spark, requests, tmp_path):
     appended, compacted = tmp_path / "appended", tmp_path / "compacted"
     for limit in (600, 10_000):

@@ -1,24 +1,26 @@
 """Each stream gives the brute-force result, in any order of arrival, across a restart and a replayed batch."""
 
+import gzip
 import random
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docshred.jobs.load_files import REJECTED_DOCUMENTS
+from docshred.jobs.load_files import REJECTED_DOCUMENTS, load_xml_files
 from docshred.operators.shred import linked_rows
 from docshred.plans.policy import POLICY
 from docshred.sinks.keyed_table import KeyedTable
 from docshred.sources.tables import read_tables
 from docshred.streaming import queue
-from docshred.streaming.match_feeds import match_feeds, read_matches
+from docshred.streaming.match_feeds import SIGHTINGS, match_feeds, read_matches
 from docshred.streaming.runner import PROGRESS, message_stream, upload_stream
 from docshred.streaming.shred_files import watch_xml_files
 from docshred.workspace import small_frame
 from tests import brute_force, odd_data
-from tests.compare import assert_same_rows, final_plan, written_rows
+from tests.compare import assert_same_rows, final_plan, make_unreadable, written_rows
 
 
 def in_batches(rows: list[dict], seed: int) -> list[list[dict]]:
@@ -87,7 +89,67 @@ def test_watched_files_give_the_tables_of_one_full_load(spark, odd_dir, tmp_path
     assert sorted(row["xml"] for row in written_rows(output / REJECTED_DOCUMENTS)) == sorted(broken)
 
 
-def test_a_keyed_table_reads_only_from_its_last_snapshot_on(spark, tmp_path):
+def test_watching_equals_loading_for_compressed_and_encoded_files(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    content = "".join(odd_data.request(f"<RequId>{{0}} ü{number}</RequId>") for number in range(5))
+    (inbox / "whole.gz").write_bytes(gzip.compress(content.format("whole").encode()))
+    (inbox / "cut.gz").write_bytes(gzip.compress(content.format("cut").removesuffix(f"</{odd_data.TAG}>").encode()))
+    (inbox / "wide.xml").write_bytes(content.format("wide").encode("utf-16"))
+    watch_xml_files(spark, str(inbox), str(tmp_path / "watched")).awaitTermination()
+    watched = linked_rows(read_tables(spark, str(tmp_path / "watched")), POLICY)
+    assert watched.count() == 14
+    assert_same_rows(watched, linked_rows(load_xml_files(spark, str(inbox), str(tmp_path / "loaded")), POLICY))
+
+
+def test_a_watched_batch_reads_only_the_months_of_its_requests(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    march, june, june_again = (odd_data.request(odd_data.asked(f"2025-{day}")) for day in ("03-01", "06-01", "06-02"))
+    watch_xml_files(spark, odd_data.xml_folder(inbox, march + june), str(output)).awaitTermination()
+    make_unreadable(output.glob("*/request_month=2025-03/*.parquet"))
+    (inbox / "more.xml").write_text(june + june_again)
+    watch_xml_files(spark, str(inbox), str(output)).awaitTermination()
+    assert len(written_rows(output / POLICY.root.name / "request_month=2025-06")) == 2
+
+
+def test_a_matching_batch_skips_the_periods_between_its_own_rows(spark, tmp_path):
+    def arriving_in(month: int) -> dict:
+        first_day = datetime(2025, month, 1, tzinfo=UTC)
+        return {"message_id": month, "file_id": month, "received_at": first_day, "landed_at": first_day}
+
+    def run(months: list[int], name: str, **row) -> None:
+        land(tmp_path / name, name, [row | arriving_in(month) for month in months])
+        feeds = message_stream(spark, str(tmp_path / "policy_messages")), upload_stream(spark, str(uploads))
+        match_feeds(*feeds, str(output)).awaitTermination()
+
+    uploads, output = tmp_path / "message_files", tmp_path / "out"
+    uploads.mkdir()
+    run([1, 6, 12], "policy_messages", payload=odd_data.FULL)
+    make_unreadable(sorted((output / SIGHTINGS).glob("period=*"))[1].glob("*.parquet"))
+    run([1, 12], "message_files", content=odd_data.FULL)
+    assert_same_rows(read_matches(spark, str(output)).select("message_id", "file_id"), [(1, 1), (12, 12)])
+
+
+def test_a_partitioned_keyed_table_reads_and_merges_only_the_partitions_in_question(spark, tmp_path):
+    def keyed_table() -> KeyedTable:
+        return KeyedTable(str(tmp_path), ["key"], "key int, value int", partitioned=True, snapshot_every=2)
+
+    def changes(*rows: tuple):
+        return small_frame(spark, rows, "key int, value int, part string")
+
+    earlier_run, table = keyed_table(), keyed_table()
+    earlier_run.upsert(changes((1, 0, "cold"), (2, 0, "hot"), (3, 0, "hot")), 0)
+    for batch_id in range(1, 6):
+        (earlier_run if batch_id == 1 else table).upsert(changes((2, batch_id, "hot")), batch_id)
+    assert_same_rows(table.read(spark), [(1, 0), (2, 5), (3, 0)])
+    assert len(list(tmp_path.glob("*/part=cold"))) == 1
+    assert [Path(path).name[:7] for path in table.superseded(spark)] == ["batch-1"]
+
+    make_unreadable(tmp_path.glob("*/part=cold/*.parquet"))
+    assert_same_rows(table.as_of(spark, 5, only=changes((2, 9, "hot"), (4, 9, "new"))), [(2, 5, "hot")])
+
+
+def test_a_keyed_table_keeps_and_reads_only_what_follows_its_last_snapshot(spark, tmp_path):
     table, expected = KeyedTable(str(tmp_path), ["key"], "key int, value int", snapshot_every=3), {}
     assert table.read(spark).isEmpty()
     for batch_id, keys in enumerate([(1, 2), (2,), (), (3,), (1, 3)]):
@@ -95,7 +157,8 @@ def test_a_keyed_table_reads_only_from_its_last_snapshot_on(spark, tmp_path):
         table.upsert(small_frame(spark, [row for rows in changes.values() for row in rows], table.schema), batch_id)
         expected |= changes
         assert_same_rows(table.read(spark), [row for rows in expected.values() for row in rows])
-    assert {Path(file).parent.name for file in table.read(spark).inputFiles()} == {"batch=3", "batch=4"}
+    assert {Path(file).parents[1].name[:7] for file in table.read(spark).inputFiles()} == {"batch-3", "batch-4"}
+    assert sorted(path.name[:7] for path in tmp_path.glob("batch-*")) == ["batch-3", "batch-4"]
 
     of_one_key = table.as_of(spark, 4, only=small_frame(spark, [(3,)], "key int"))
     assert_same_rows(of_one_key, expected[3])
