@@ -4,46 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshred.functions.elements import cell, depth, subtree
-from docshred.functions.text import trimmed
+from docshred.functions.xml_rows import ChosenCells
 from docshred.operators import path_shred
 from docshred.operators.path_shred import CellColumn, PathTable
 from docshred.operators.relate import union_all
-from docshred.plans.path_tables import OWN_TEXT, ROOT, TableEntry, parents_first
+from docshred.plans.path_tables import ROOT, TableEntry, parents_first
 from docshred.plans.policy import ROW_TAG
 from docshred.sinks.parquet import write_tables
-from docshred.sources.feeds import distinct_messages
-
-
-def _value(element: Column, source: str) -> Column:
-    if source == OWN_TEXT:
-        return trimmed(element["text"])
-    if source.startswith("@"):
-        return element["attributes"][source[1:]]
-    children = F.filter(
-        subtree(F.col("elements"), element), lambda each: (each["tag"] == source) & (depth(each) == depth(element) + 1)
-    )
-    return trimmed(F.get(children, 0)["text"])
-
-
-def _entry_rows(entry: TableEntry, table: PathTable) -> Column:
-    def cells(element: Column) -> Column:
-        found = [cell(F.lit(name), _value(element, source)) for name, source in entry.columns.items()]
-        return F.array(*found).cast("array<struct<name:string,value:string>>")
-
-    return path_shred.rows_at(table, cells)
 
 
 def load_by_spec(
-    messages: DataFrame, output: str, entries: Sequence[TableEntry], root_tag: str = ROW_TAG
+    messages: DataFrame, output: str, entries: Sequence[TableEntry], root_tag: str = ROW_TAG, by_content: bool = False
 ) -> dict[str, DataFrame]:
     """Write one linked table per entry of a specification, which is checked before anything is read.
 
     Every row has a key, the keys of its ancestors up to ``FK_root``, and its place in its message.
-    Texts are trimmed and attributes stay as written. Returns the tables as written.
+    Texts are trimmed and attributes stay as written. For ``by_content`` see ``path_shred``.
+    Returns the tables as written.
     """
     entries = parents_first(entries)
     planned = {ROOT: PathTable(0, ROOT, ROOT, root_tag)}
@@ -55,8 +35,8 @@ def load_by_spec(
         names = planned[entry.name].name_columns({name: name for name in entry.columns})
         return [CellColumn(source, name) for source, name in names.items()]
 
-    rows = F.concat(*(_entry_rows(entry, planned[entry.name]) for entry in entries))
-    with path_shred.gather_rows(distinct_messages(messages), [root_tag], rows) as gathered:
+    cuts = [planned[entry.name].cut(ChosenCells(entry.columns)) for entry in entries]
+    with path_shred.gather_rows(messages, [planned[ROOT].cut(ChosenCells({})), *cuts], by_content) as gathered:
         tables = {entry.name: path_shred.widen(gathered, planned[entry.name], columns(entry)) for entry in entries}
         return write_tables(tables, output)
 

@@ -3,77 +3,66 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import flat_map
-from docshred.functions.elements import cells_by_tag, depth, subtree
+from docshred.functions.xml_rows import TaggedCells
 from docshred.operators import path_shred
-from docshred.operators.path_shred import MAX_COLUMNS, REJECTED_MESSAGES, CellColumn, PathTable
+from docshred.operators.path_shred import REJECTED_MESSAGES, CellColumn, PathTable
 from docshred.operators.relate import union_all
 from docshred.plans import policy
-from docshred.plans.policy import POLICY, ROW_TAG
+from docshred.plans.policy import POLICY
 from docshred.plans.tables import Table
 from docshred.sinks.parquet import write_each
-from docshred.sources.feeds import distinct_messages
 
-_HEADER_TAGS = [child.tag for child in policy.LAYOUT.children if child.text]
-_TAX_TAGS = [element.tag for _, element in POLICY.element(policy.TAX_IDENTITIES).walk()]
-
-
-def _section(table: Table) -> PathTable:
+_HEADER_TAGS = {child.tag for child in policy.LAYOUT.children if child.text}
+_TAX_TAGS = {element.tag for _, element in POLICY.element(policy.TAX_IDENTITIES).walk()}
+_CELLS = {
+    policy.REQUESTS: TaggedCells("first children", only=_HEADER_TAGS),
+    policy.PRODUCERS: TaggedCells("element"),
+    policy.ITEM_IDS: TaggedCells("subtree"),
+    policy.PARTIES: TaggedCells("element"),
+    policy.NAMES: TaggedCells("element"),
+    policy.COMMERCIAL_NAMES: TaggedCells("subtree", without={policy.NAMES.tag, *_TAX_TAGS}),
+    policy.TAX_IDENTITIES: TaggedCells("subtree", only=_TAX_TAGS, required=True),
+    policy.PRODUCER_INFOS: TaggedCells("subtree"),
+}
+
+
+def section(table: Table) -> PathTable:
     number = POLICY.tables.index(table)
     if table.parent is None:
         return PathTable(number, table.name, table.stem, table.tag)
-    parent = _section(table.parent)
+    parent = section(table.parent)
     # The two sections below NameInfo share out its content, so each has one row per NameInfo.
     path = parent.path if table.parent is policy.NAMES else f"{parent.path}/{table.tag}"
     return PathTable(number, table.name, table.stem, path, parent)
 
 
-def _members(table: Table, element: Column) -> Column:
-    """The elements whose attributes and texts make up one row of a section."""
-    if table.parent and POLICY.children(table):
-        return F.array(element)
-    below = subtree(F.col("elements"), element)
-    if table is policy.REQUESTS:
-        return F.filter(below, lambda each: (depth(each) == 1) & each["tag"].isin(_HEADER_TAGS) & ~each["repeat"])
-    if table is policy.COMMERCIAL_NAMES:
-        return F.filter(below, lambda each: ~each["tag"].isin(policy.NAMES.tag, *_TAX_TAGS))
-    if table is policy.TAX_IDENTITIES:
-        return F.filter(below, lambda each: each["tag"].isin(_TAX_TAGS))
-    return below
-
-
-def _section_rows(table: Table) -> Column:
-    def cells(element: Column) -> Column:
-        return flat_map(_members(table, element), lambda member: cells_by_tag(member, trim=False))
-
-    rows = path_shred.rows_at(_section(table), cells)
-    return F.filter(rows, lambda row: F.size(row["cells"]) > 0) if table is policy.TAX_IDENTITIES else rows
+def gather_sections(messages: DataFrame, by_content: bool) -> AbstractContextManager[DataFrame]:
+    """``path_shred.gather_rows`` for the eight tables."""
+    return path_shred.gather_rows(messages, [section(table).cut(cells) for table, cells in _CELLS.items()], by_content)
 
 
-def _wide_tables(gathered: DataFrame, max_columns: int) -> Iterator[tuple[str, DataFrame]]:
+def _wide_tables(gathered: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    found = path_shred.cell_names(gathered)
+    for each in map(section, POLICY.tables):
+        names = each.name_columns({source: source for source in found[each.number]})
+        yield each.name, path_shred.widen(gathered, each, [CellColumn(*named) for named in names.items()])
     yield REJECTED_MESSAGES, path_shred.rejected_messages(gathered)
-    found = path_shred.commonest_cells(gathered, max_columns + 1)
-    for section in map(_section, POLICY.tables):
-        sources = found[section.number]
-        names = section.name_columns({source: source for source in sources[:max_columns]})
-        columns = [CellColumn(source, names[source]) for source in sorted(names)]
-        yield section.name, path_shred.widen(gathered, section, columns, overflow=len(sources) > max_columns)
 
 
-def load_dynamic(messages: DataFrame, output: str, max_columns: int = MAX_COLUMNS) -> dict[str, DataFrame]:
+def load_dynamic(messages: DataFrame, output: str, by_content: bool = False) -> dict[str, DataFrame]:
     """Write the eight tables in place of earlier output, finding each one's columns from all messages.
 
-    An element gives ``Tag_attribute`` per attribute and ``Tag`` for its untrimmed text. Beyond
-    ``max_columns`` in a table, the rarest go into one list column. Messages that are no well-formed
-    request go to ``rejected_messages``. Returns the tables as written.
+    An element gives ``Tag_attribute`` per attribute and ``Tag`` for its untrimmed text. Every name gets its
+    column, or else ``SchemaTooLarge`` is raised before anything is written. Messages that are no well-formed
+    request go to ``rejected_messages``. For ``by_content`` see ``path_shred``. Returns the tables as written.
     """
-    rows = F.concat(*(_section_rows(table) for table in POLICY.tables))
-    with path_shred.gather_rows(distinct_messages(messages), [ROW_TAG], rows) as gathered:
-        return write_each(messages.sparkSession, _wide_tables(gathered, max_columns), output)
+    with gather_sections(messages, by_content) as gathered:
+        return write_each(messages.sparkSession, _wide_tables(gathered), output)
 
 
 def dynamic_cells(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,19 +8,19 @@ from collections.abc import Collection, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import bind, flat_map
-from docshred.functions.elements import cells_by_path, subtree
+from docshred.functions.arrays import bind, flat_map, once
+from docshred.functions.elements import cells_by_path, lineage, plain_form, subtree
 from docshred.functions.value_types import NO_VALUES
+from docshred.functions.xml_tree import list_elements
 from docshred.operators import path_shred
-from docshred.operators.inference import MAX_LAYOUT_PATHS, commonest_paths, profile_paths
-from docshred.operators.path_shred import MAX_COLUMNS, OVERFLOW, REJECTED_MESSAGES, CellColumn, PathTable
+from docshred.operators.inference import all_paths, profile_paths
+from docshred.operators.path_shred import REJECTED_MESSAGES, CellColumn, PathTable
+from docshred.plans.limits import MAX_TABLES, require_plannable
 from docshred.plans.naming import unique_names
 from docshred.sinks.parquet import write_each
-from docshred.sources.feeds import distinct_messages, message_elements
-from docshred.workspace import small_frame
+from docshred.workspace import small_frame, staged
 
 CATALOGUE = "catalogue"
-MAX_TABLES = 200
 
 _CATALOGUE_SCHEMA = (
     "table_name string, element_path string, parent_table string, row_count bigint, "
@@ -49,27 +49,55 @@ def _plan_tables(paths: Sequence[str]) -> list[PathTable]:
     return list(tables.values())
 
 
-def _table_rows(tables: Sequence[PathTable]) -> Column:
-    """The rows of all tables in one expression, whose size does not grow with their number.
+def _parsed(messages: DataFrame, by_content: bool) -> DataFrame:
+    """Each message that counts, with its ``elements`` and ``root_key``, or else as ``rejected``."""
+    elements, root_key = F.col("elements"), F.col("root_key")
+    hashed = F.sha1(F.concat(path_shred.key_salt(by_content), plain_form(elements)))
+    parsed = (
+        path_shred.to_parse(messages, by_content)
+        .select("*", once(list_elements("payload")).alias("elements"))
+        .select("*", once(F.when(elements.isNotNull(), hashed)).alias("root_key"))
+    )
+    kept = "message_id", path_shred.rejection(messages, elements), elements, root_key
+    return path_shred.first_copies(parsed, root_key, *kept) if by_content else parsed.select(*kept)
 
-    Each element gives its cells to the row of the nearest element at or above it that has a table.
+
+def _table_rows(tables: Sequence[PathTable], paths: Collection[str]) -> Column:
+    """The rows of all tables in one pass over the elements.
+
+    Each element gives its cells to the row of the nearest element at or above it that has a table. Below the root,
+    a key hashes the parent's key, the path and the ordinal.
     """
-    elements = F.col("elements")
-    paths = F.lit([table.path for table in tables]).cast("array<string>")
+    elements, numbers = F.col("elements"), {table.path: table.number for table in tables}
+    listed = ",".join(f"{path} {numbers[_nearest(path, numbers)]}" for path in paths if "/@" not in path)
+    owner_by_path = F.str_to_map(F.lit(listed), F.lit(","), F.lit(" ")).cast("map<string, int>")
+
+    def chained(keys: Column, step: Column) -> Column:
+        key = F.sha1(F.concat_ws("/", F.element_at(keys, -1), elements[step]["path"], elements[step]["path_index"]))
+        return F.concat(keys, F.array(key))
 
-    def rows(numbers: Column) -> Column:
-        def owner(element: Column) -> Column:
-            chain = F.array_append(element["ancestors"], element["ordinal"])
-            return F.array_max(F.filter(chain, lambda ordinal: numbers[ordinal] > 0))
+    def rows(owners: Column) -> Column:
+        def opens_row(ordinal: Column) -> Column:
+            return ~owners[ordinal].eqNullSafe(F.get(owners, elements[ordinal]["parent"]))
 
-        def row(owners: Column, head: Column) -> Column:
-            members = F.filter(subtree(elements, head), lambda member: owners[member["ordinal"]] == head["ordinal"])
-            return path_shred.table_row(numbers[head["ordinal"]], head, flat_map(members, cells_by_path))
+        def row(head: Column, steps: Column) -> Column:
+            table = owners[head["ordinal"]]
+            members = F.filter(subtree(elements, head), lambda member: owners[member["ordinal"]] == table)
+            return F.struct(
+                table.alias("table"),
+                F.aggregate(steps, F.array("root_key"), chained).alias("keys"),
+                head["path_index"].alias("ordinal"),
+                F.get(elements, F.try_element_at(steps, F.lit(-2)))["path_index"].alias("parent_ordinal"),
+                F.map_from_entries(flat_map(members, cells_by_path)).alias("cells"),
+            )
 
-        heads = F.filter(elements, lambda element: numbers[element["ordinal"]] > 0)
-        return bind(F.transform(elements, owner), lambda owners: F.transform(heads, lambda head: row(owners, head)))
+        def below_root(head: Column) -> Column:
+            return F.filter(lineage(elements, head), lambda ordinal: (ordinal > 0) & opens_row(ordinal))
 
-    return bind(F.transform(elements, lambda element: F.array_position(paths, element["path"])), rows)
+        heads = F.filter(elements, lambda element: opens_row(element["ordinal"]))
+        return F.transform(heads, lambda head: bind(below_root(head), lambda steps: row(head, steps)))
+
+    return bind(F.transform(elements, lambda element: owner_by_path[element["path"]]), rows)
 
 
 def _columns(table: PathTable, values: Sequence[Row]) -> list[CellColumn]:
@@ -80,7 +108,7 @@ def _columns(table: PathTable, values: Sequence[Row]) -> list[CellColumn]:
 
 
 def _describe(table: PathTable, rows: DataFrame, row_count: int) -> list[tuple]:
-    roles = {**dict.fromkeys(table.key_columns, "foreign_key"), table.key_columns[-1]: "key", OVERFLOW: "overflow"}
+    roles = {**dict.fromkeys(table.key_columns, "foreign_key"), table.key_columns[-1]: "key"}
     about_table = (table.name, table.path, table.parent and table.parent.name, row_count)
     described = []
     for position, field in enumerate(rows.schema):
@@ -90,42 +118,37 @@ def _describe(table: PathTable, rows: DataFrame, row_count: int) -> list[tuple]:
     return described
 
 
-def load_unknown_layout(
-    messages: DataFrame, output: str, max_tables: int = MAX_TABLES, max_columns: int = MAX_COLUMNS
-) -> dict[str, DataFrame]:
+def _tables(gathered: DataFrame, planned: Sequence[PathTable], profile: list[Row]) -> Iterator[tuple[str, DataFrame]]:
+    sizes, values = {row.path: row.occurrences for row in profile}, {table.path: [] for table in planned}
+    for row in profile:
+        if "/@" in row.path or row.value_type != NO_VALUES:
+            values[_nearest(row.path, values)].append(row)
+    catalogue = []
+    for table in planned:
+        rows = path_shred.widen(gathered, table, _columns(table, values[table.path]))
+        catalogue += _describe(table, rows, sizes[table.path])
+        yield table.name, rows
+    yield REJECTED_MESSAGES, path_shred.rejected_messages(gathered)
+    yield CATALOGUE, small_frame(gathered.sparkSession, catalogue, _CATALOGUE_SCHEMA).hint("rebalance")
+
+
+def load_unknown_layout(messages: DataFrame, output: str, by_content: bool = False) -> dict[str, DataFrame]:
     """Write a table for each root and for each element that repeats, and a ``catalogue`` of their columns.
 
-    A first pass profiles the paths and a second one shreds. An element that never repeats is folded
-    into the nearest table above it, so each attribute and each text lands in exactly one cell, under
-    the narrowest type that fits its whole column. Rows carry a key, their ancestors' keys and their
-    place in the message.
+    The messages are parsed once; their elements are then profiled and shredded. An element that never repeats
+    is folded into the nearest table above it, so each attribute and each text lands in exactly one cell, under
+    the narrowest type that keeps its whole column as written. Rows carry a key, their ancestors' keys and their
+    place in the message. For ``by_content`` see ``path_shred``.
 
-    The limits lose nothing. The rarest values beyond them go into the ``other_cells`` list of the
-    nearest table, and a message whose root has no table goes to ``rejected_messages`` with the
-    ill-formed ones.
+    Only ill-formed messages go to ``rejected_messages``. If the others call for more tables or columns than can
+    be planned, ``SchemaTooLarge`` is raised before anything is written.
 
     The data names the tables, so no existing folder is ever replaced. Returns all tables as written.
     """
-    spark = messages.sparkSession
-    profile = commonest_paths(profile_paths(message_elements(messages, root=None)), MAX_LAYOUT_PATHS)
-    sizes = {row.path: row.occurrences for row in profile if row.repeated or "/" not in row.path}
-    values = {path: [] for path in sizes}
-    for row in profile:
-        if "/@" in row.path or row.value_type != NO_VALUES:
-            values[_nearest(row.path, sizes)].append(row)
-    planned = _plan_tables(list(sizes)[:max_tables])
-    over_limit = len(sizes) > max_tables or len(profile) == MAX_LAYOUT_PATHS
-
-    def tables(gathered: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-        catalogue = []
-        for table in planned:
-            columns = _columns(table, values[table.path][:max_columns])
-            rows = path_shred.widen(gathered, table, columns, over_limit or len(values[table.path]) > max_columns)
-            catalogue += _describe(table, rows, sizes[table.path])
-            yield table.name, rows
-        yield REJECTED_MESSAGES, path_shred.rejected_messages(gathered)
-        yield CATALOGUE, small_frame(spark, catalogue, _CATALOGUE_SCHEMA).hint("rebalance")
-
-    roots = [table.path for table in planned if table.parent is None]
-    with path_shred.gather_rows(distinct_messages(messages), roots, _table_rows(planned)) as gathered:
-        return write_each(spark, tables(gathered), output, mode="errorifexists")
+    with staged(_parsed(messages, by_content), "elements") as parsed:
+        profile = all_paths(profile_paths(parsed))
+        table_paths = [row.path for row in profile if row.repeated or "/" not in row.path]
+        require_plannable(len(table_paths), MAX_TABLES, "roots and repeating elements")
+        planned = _plan_tables(table_paths)
+        with path_shred.stage_rows(parsed, _table_rows(planned, [row.path for row in profile])) as gathered:
+            return write_each(messages.sparkSession, _tables(gathered, planned, profile), output, mode="errorifexists")

@@ -1,42 +1,38 @@
-"""Shred element lists into linked tables whose columns need not be known in advance.
+"""Shred messages into linked tables whose columns need not be known in advance.
 
-One pass over the messages gathers the rows of all tables, each holding a list of named cells, and
-stages them by table. The cells can then be searched for their names, and each table widened to one
-column per name from its own files alone. Keys are chained inside the row, so nothing is joined.
+One pass over the messages gathers the rows of all tables, each with its keys and a map of named cells, and
+stages them by table. The cells can then be searched for their names, and each table widened to one column per
+name from its own files alone. Keys are chained inside the document, so nothing is joined.
 
-Cells become columns by way of JSON. That is one expression however wide the table is, and its work
-follows the cells a row has instead of the columns it might have.
+Keys hash a document's plain form, so its formatting never matters. *By content* they hash nothing else, and equal
+documents count once. Otherwise each message keeps rows of its own, and the keys hash its id too.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docshred.functions.arrays import once
-from docshred.functions.elements import last_by_name
+from docshred.functions.encodings import is_undecodable
 from docshred.functions.text import has_text
-from docshred.functions.xml_tree import list_elements
+from docshred.functions.xml_rows import ChosenCells, Cut, TaggedCells, list_rows
+from docshred.operators.balance import spread
 from docshred.plans.layout import VALUE_TYPES
+from docshred.plans.limits import MAX_PATHS, require_plannable
 from docshred.plans.naming import quoted, unique_names
 from docshred.workspace import staged
 
-MAX_COLUMNS = 900
-OVERFLOW = "other_cells"
 PLACE_COLUMNS = ("message_id", "ordinal", "parent_ordinal")
 REJECTED_MESSAGES = "rejected_messages"
 # The entry in a value column's metadata that names the cells it holds.
 SOURCE = "source"
 
-# A text of any length must come through, and a fault must never pass for a missing value.
-_WHOLE_JSON = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST", "columnNameOfCorruptRecord": "#corrupt"}
-
 
 @dataclass(frozen=True)
 class PathTable:
@@ -51,10 +47,6 @@ class PathTable:
     path: str
     parent: PathTable | None = None
 
-    @property
-    def depth(self) -> int:
-        return self.path.count("/")
-
     @property
     def lineage(self) -> tuple[PathTable, ...]:
         """The tables from the root down to this one."""
@@ -64,9 +56,13 @@ class PathTable:
     def key_columns(self) -> list[str]:
         return [f"{'PK' if table is self else 'FK'}_{table.stem}" for table in self.lineage]
 
-    def name_columns(self, wanted: dict[str, str]) -> dict[str, str]:
+    def name_columns(self, wanted: dict[str, str], taken: Sequence[str] = ()) -> dict[str, str]:
         """Column names for cell names that clash neither with each other nor with the table's own columns."""
-        return unique_names(wanted, reserved=[*self.key_columns, *PLACE_COLUMNS, OVERFLOW])
+        return unique_names(wanted, reserved=[*self.key_columns, *PLACE_COLUMNS, *taken])
+
+    def cut(self, cells: TaggedCells | ChosenCells) -> Cut:
+        above = self.parent.path.split("/") if self.parent else []
+        return Cut(self.number, self.parent and self.parent.number, self.path.split("/")[len(above) :], cells)
 
 
 @dataclass(frozen=True)
@@ -78,91 +74,78 @@ class CellColumn:
     type: str = "string"
 
 
-def table_row(table_number: Column, element: Column, cells: Column) -> Column:
-    """The gathered row for an entry of column ``elements``, with its place at each depth down to its own."""
-    chain = F.array_append(element["ancestors"], element["ordinal"])
-    places = F.transform(chain, lambda ordinal: F.col("elements")[ordinal]["path_index"])
-    return F.struct(table_number.alias("table"), places.alias("places"), cells.alias("cells"))
-
+def to_parse(messages: DataFrame, by_content: bool) -> DataFrame:
+    """The messages without redeliveries, unless ``first_copies`` is going to drop those anyway."""
+    return spread(messages) if by_content else messages.dropDuplicates(["message_id"])
 
-def rows_at(table: PathTable, cells: Callable[[Column], Column]) -> Column:
-    """A ``table_row`` for each entry of column ``elements`` at the table's path, filled by ``cells(element)``."""
-    found = F.filter("elements", lambda element: element["path"] == table.path)
-    return F.transform(found, lambda element: table_row(F.lit(table.number), element, cells(element)))
 
+def key_salt(by_content: bool) -> Column:
+    return F.lit("") if by_content else F.concat_ws("", "message_id")
 
-def gather_rows(messages: DataFrame, roots: Collection[str], rows: Column) -> AbstractContextManager[DataFrame]:
-    """Stage the list of ``table_row`` that ``rows`` gives for each message, for the length of a block.
 
-    A message that is not well-formed with one of the ``roots`` is kept whole for ``rejected_messages``.
-    """
-    elements = F.col("elements")
-    readable = elements[0]["tag"].isin(list(roots)).eqNullSafe(True)
-    fault = F.when(elements.isNotNull(), "wrong_root").when(has_text("payload"), "malformed").otherwise("empty")
-    gathered = (
-        messages.select("*", once(list_elements("payload")).alias("elements"))
-        .select(
-            "message_id",
-            "elements",
-            F.sha1(F.concat_ws("/", "message_id", "payload")).alias("message_key"),
-            F.when(~readable, F.struct(*messages.columns, fault.alias("fault"))).alias("rejected"),
-        )
-        .select("message_id", "message_key", "rejected", F.inline_outer(rows))
+def rejection(messages: DataFrame, parsed: Column) -> Column:
+    """A message with its ``fault`` if the list ``parsed`` from it is null or empty; else null."""
+    fault = (
+        F.when(parsed.isNotNull(), "wrong_root")
+        .when(is_undecodable(F.col("payload")), "undecodable")
+        .when(has_text("payload"), "malformed")
+        .otherwise("empty")
     )
-    return staged(gathered, "rows", partition_by="table")
+    return F.when(F.get(parsed, 0).isNull(), F.struct(*messages.columns, fault.alias("fault"))).alias("rejected")
 
 
-def rejected_messages(gathered: DataFrame) -> DataFrame:
-    """The unreadable messages, unchanged, with their ``fault``: ``empty``, ``malformed`` or ``wrong_root``."""
-    return gathered.where(F.isnull("table") & F.isnotnull("rejected")).select("rejected.*")
+def first_copies(parsed: DataFrame, content_key: Column, *columns: Column | str) -> DataFrame:
+    """``columns`` of the message that brought each content first. One without a key is kept once per id."""
+    arrival = F.struct(*(name for name in ("received_at", "message_id") if name in parsed.columns))
+    copies = parsed.groupBy(content_key.alias("content"), F.when(content_key.isNull(), F.col("message_id")).alias("id"))
+    return copies.agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("first.*")
 
 
-def commonest_cells(gathered: DataFrame, limit: int) -> dict[int, list[str]]:
-    """Per table number, up to ``limit`` cell names over the whole input, the commonest first."""
-    commonest_first = Window.partitionBy("table").orderBy(F.desc("count"), "name")
-    found = (
-        gathered.select("table", F.explode("cells.name").alias("name"))
-        .groupBy("table", "name")
-        .count()
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= limit)
-        .collect()
-    )
-    names = defaultdict(list)
-    for row in sorted(found, key=lambda row: row["rank"]):
-        names[row.table].append(row.name)
-    return names
+def stage_rows(messages: DataFrame, rows: Column | str) -> AbstractContextManager[DataFrame]:
+    """Stage each message's list of ``rows`` by table, and what was ``rejected``, for the length of a block."""
+    return staged(messages.select("message_id", "rejected", F.inline_outer(rows)), "rows", partition_by="table")
 
 
-def _text_struct(names: Iterable[str]) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+def gather_rows(messages: DataFrame, cuts: Sequence[Cut], by_content: bool) -> AbstractContextManager[DataFrame]:
+    """``stage_rows`` for the rows that the cuts give. A message that gives none is kept for ``rejected_messages``."""
+    rows = F.col("rows")
+    listed = once(list_rows("payload", key_salt(by_content), cuts))
+    parsed = to_parse(messages, by_content).select("*", listed.alias("rows"))
+    kept = "message_id", rejection(messages, rows), rows
+    return stage_rows(first_copies(parsed, F.get(rows, 0)["keys"], *kept) if by_content else parsed.select(*kept), rows)
 
 
-def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn], overflow: bool = False) -> DataFrame:
+def rejected_messages(gathered: DataFrame) -> DataFrame:
+    """The unreadable messages with their ``fault``: ``empty``, ``undecodable``, ``malformed`` or ``wrong_root``."""
+    return gathered.where(F.isnull("table") & F.isnotnull("rejected")).select("rejected.*")
+
+
+def cell_names(gathered: DataFrame) -> dict[int, list[str]]:
+    """Per table number, all its cell names in order. More than Spark can plan are refused."""
+    names = gathered.select("table", F.explode(F.map_keys("cells"))).distinct()
+    found = names.orderBy(names.columns).take(MAX_PATHS + 1)
+    if len(found) > MAX_PATHS:
+        require_plannable(names.count(), MAX_PATHS, "different columns")
+    by_table = defaultdict(list)
+    for table, name in found:
+        by_table[table].append(name)
+    return by_table
+
+
+def widen(gathered: DataFrame, table: PathTable, columns: Sequence[CellColumn]) -> DataFrame:
     """One table: the keys from the root down, the row's place in its message, then the given columns.
 
     ``ordinal`` numbers the table's rows within a message, and ``parent_ordinal`` is null for the root
-    and directly under it. Of two cells for one column the later counts. With ``overflow``, the cells that
-    have no column are kept in a list, so that a table stays within a sane width and still loses nothing.
+    and directly under it.
     """
-    places, cells = F.col("places"), F.col("cells")
-    keys, key = [], F.col("message_key")
-    for step, name in zip(table.lineage, table.key_columns):
-        key = F.sha1(F.concat_ws("/", key, F.lit(step.stem), places[step.depth]))
-        keys.append(key.alias(name))
-
-    parent_ordinal = places[table.parent.depth] if len(table.lineage) > 2 else F.lit(None).cast("int")
-    selected = [*keys, "message_id", places[table.depth].alias("ordinal"), parent_ordinal.alias("parent_ordinal")]
-    rows = gathered.where(F.col("table") == table.number)
-    sources = [column.source for column in columns]
-    if columns:
-        fields = [T.StructField(each.name, VALUE_TYPES[each.type], metadata={SOURCE: each.source}) for each in columns]
-        texts = F.from_json(F.to_json(last_by_name(cells)), _text_struct(sources), _WHOLE_JSON)
-        rows = rows.withColumn("values", texts.try_cast(T.StructType(fields)))
-        selected.append("values.*")
-    if overflow:
-        selected.append(F.filter(cells, lambda cell: ~cell["name"].isin(sources)).alias(OVERFLOW))
-    return rows.select(selected)
+
+    def value(column: CellColumn) -> Column:
+        typed = cells[column.source].try_cast(VALUE_TYPES[column.type])
+        return typed.alias(column.name, metadata={SOURCE: column.source})
+
+    cells = F.col("cells")
+    keys = [F.col("keys")[level].alias(name) for level, name in enumerate(table.key_columns)]
+    return gathered.where(F.col("table") == table.number).select(*keys, *PLACE_COLUMNS, *map(value, columns))
 
 
 def value_columns(rows: DataFrame) -> dict[str, str]:
@@ -171,8 +154,7 @@ def value_columns(rows: DataFrame) -> dict[str, str]:
 
 
 def row_cells(rows: DataFrame) -> Column:
-    """Undo ``widen`` for a table of texts: a row's values, null ones too, as a list of ``key`` and ``value``."""
-    columns, texts = value_columns(rows), "array<string>"
+    """Undo ``widen`` for a table of texts: a row's values, null ones too, as ``key`` and ``value``, sorted by key."""
+    columns, texts = dict(sorted(value_columns(rows).items())), "array<string>"
     names, values = F.lit(list(columns)).cast(texts), F.array(*columns.values()).cast(texts)
-    cells = F.arrays_zip(names.alias("key"), values.alias("value"))
-    return F.concat(cells, F.map_entries(last_by_name(F.col(OVERFLOW)))) if OVERFLOW in rows.columns else cells
+    return F.arrays_zip(names.alias("key"), values.alias("value"))

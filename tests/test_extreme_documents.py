@@ -1,17 +1,21 @@
-"""Documents that are very deep, very long or full of tags nobody else uses fail no job and lose nothing."""
+"""Documents that are very deep, very long or full of tags nobody else uses load whole or not at all."""
 
 from datetime import UTC, datetime
 
 import pytest
 
 from docshred import queries
-from docshred.jobs.infer_schema import LEFT_OUT_PATHS, load_with_inferred_schema
+from docshred.jobs.infer_schema import load_with_inferred_schema
+from docshred.jobs.load_dynamic import load_dynamic
 from docshred.jobs.load_unknown import load_unknown_layout
-from docshred.operators.inference import MAX_LAYOUT_DEPTH
+from docshred.operators.parse import parse_elements
+from docshred.operators.path_shred import REJECTED_MESSAGES
+from docshred.plans import policy
+from docshred.plans.limits import MAX_PATHS, SchemaTooLarge
 from docshred.sources.tables import read_messages
-from docshred.workspace import concurrently
+from docshred.workspace import concurrently, small_frame
 from tests import brute_force, odd_data
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows
 from tests.odd_data import names, request
 from tests.test_load_by_path import assert_nothing_lost
 
@@ -41,6 +45,45 @@ def test_the_unknown_layout_loses_nothing(spark, extreme_dir, tmp_path):
     assert assert_nothing_lost(tmp_path, extreme_dir) == set()
 
 
-def test_an_inferred_load_lists_the_paths_that_lie_too_deep_for_a_schema(spark, tmp_path):
-    written = load_with_inferred_schema(spark, odd_data.xml_folder(tmp_path / "in", DEEP), str(tmp_path / "out"))
-    assert written[LEFT_OUT_PATHS].count() == DEPTH - MAX_LAYOUT_DEPTH
+def test_a_thousand_names_give_a_thousand_columns(spark, extreme_dir, tmp_path):
+    written = load_dynamic(read_messages(spark, extreme_dir), str(tmp_path))
+    assert {f"Own{at}" for at in range(1000)} < set(written[policy.COMMERCIAL_NAMES.name].columns)
+
+
+def test_a_rare_root_gets_its_table_beside_thousands_of_paths(spark, tmp_path):
+    crowded = request("".join(f"<T{at}/>" for at in range(2100)))
+    feed = small_frame(spark, [(1, crowded), (2, crowded), (3, "<Boat>7</Boat>")], "message_id bigint, payload string")
+    written = load_unknown_layout(feed, str(tmp_path))
+    assert rows(written["Boat"].select("Boat")) == [(7,)]
+    assert written[REJECTED_MESSAGES].isEmpty()
+
+
+@pytest.mark.parametrize(
+    "around",
+    ["<Ext>" * 40 + "{}" + "</Ext>" * 40, "".join(f"<T{at}>x</T{at}>" for at in range(2000)) + "{}"],
+    ids=["deep", "wide"],
+)
+def test_an_inferred_load_keeps_apart_requests_that_differ_only_far_out(spark, tmp_path, around):
+    source = odd_data.xml_folder(tmp_path / "in", *(request(around.format(f"<Z>{value}</Z>")) for value in "ab"))
+    written = load_with_inferred_schema(spark, source, str(tmp_path / "out"))
+    assert_same_rows(written[policy.REQUESTS.name].select("Z"), [("a",), ("b",)])
+
+
+def test_a_schema_too_large_to_plan_is_refused_before_any_write(spark, tmp_path):
+    too_wide = names(f"<NameInfo>{''.join(f'<T{at}>x</T{at}>' for at in range(MAX_PATHS + 1))}</NameInfo>")
+    feed, output = small_frame(spark, [(1, too_wide)], "message_id bigint, payload string"), tmp_path / "out"
+    with pytest.raises(SchemaTooLarge, match=f"{MAX_PATHS + 1} different columns"):
+        load_dynamic(feed, str(output))
+    with pytest.raises(SchemaTooLarge, match=f"{MAX_PATHS + 5} different paths"):
+        load_unknown_layout(feed, str(output))
+    with pytest.raises(SchemaTooLarge, match=f"{DEPTH} levels"):
+        load_with_inferred_schema(spark, odd_data.xml_folder(tmp_path / "in", DEEP), str(output))
+    assert not output.exists()
+
+
+def test_an_element_list_without_paths_grows_linearly_with_depth(spark):
+    def size(depth: int) -> int:
+        frame = small_frame(spark, [("<a>" * depth + "</a>" * depth,)], "xml string")
+        return parse_elements(frame, "xml", path_depth=3).toArrow().nbytes
+
+    assert size(8000) < 2.1 * size(4000) < 1_000_000
