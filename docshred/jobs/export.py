@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,44 +11,66 @@ from pyspark.sql import functions as F
 from docshred.functions.dates import month_label
 from docshred.operators.relate import lookup, union_all
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
-from docshred.sinks.named_files import SUFFIX, write_named_files
-from docshred.sinks.parquet import count_rows
+from docshred.sinks.named_files import named_file, write_named_files
 from docshred.sources.tables import read_stored
 from docshred.storage import Storage, join, require_apart
 from docshred.workspace import concurrently
 
-log = logging.getLogger(__name__)
-
 MANIFEST = "_manifest.json"
-# About 10 GB of Parquet for the widest table, which is as much as one task should write.
-ROWS_PER_FILE = 50_000_000
 
 
-def export_by_month(spark: SparkSession, source: str, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write the distinct rows of each table as ``<yyyy-MM>/<table>.snappy.parquet``.
+class StaleExport(RuntimeError):
+    """An earlier export left ``files`` that the new one would not replace, so readers would see outdated rows."""
+
+    def __init__(self, files: list[str]):
+        shown = ", ".join(files[:10])
+        super().__init__(f"remove {len(files)} outdated file(s) of the earlier export, or use a new folder: {shown}")
+        self.files = files
+
+
+def _earlier_files(storage: Storage, output: str) -> set[str]:
+    """The files that the manifest lists and the folder still holds. No other file is of any concern."""
+    manifest = join(output, MANIFEST)
+    listed = json.loads(storage.read_text(manifest)) if storage.exists(manifest) else []
+    return set(listed) & set(storage.matching(output, named_file("*", "*")))
+
+
+def export_by_month(
+    spark: SparkSession, source: str, output: str, retire: Callable[[str], None] | None = None
+) -> DataFrame:
+    """Write the distinct rows of each table as ``<yyyy-MM>/<table>.snappy.parquet``, exactly one file each.
 
-    A row's month is its request's, or ``unknown``. Only a month with more than ``rows_per_file`` rows gets
-    further, numbered files. Files of an earlier export with the same name are replaced. Others are never
-    deleted: ``_manifest.json`` lists the files that make up this export, and a warning tells of any left
-    over. Returns each file's path, row count and least and greatest key.
+    A row's month is its request's, or ``unknown``. ``_manifest.json`` lists the files. Returns each file's path, row
+    count and least and greatest key.
+
+    Files of an earlier export are replaced. Those that have no successor must not stay, but the library deletes
+    nothing from an earlier run: it calls ``retire`` with the path of each, to delete or archive it, once the new
+    files are in place. Without ``retire`` it raises ``StaleExport`` before it writes anything.
     """
     require_apart(spark, source, output)
-    stored = read_stored(spark, source)
-    sizes = dict(count_rows(stored).collect())
+    stored, storage = read_stored(spark, source), Storage(spark, output)
     dates = stored[REQUESTS.name].select("request_key", "request_dt").distinct()
 
-    def export(table: StoredTable) -> tuple[str, list[str]]:
-        rows = stored[table.name].distinct()
+    def monthly(table: StoredTable, rows: DataFrame) -> DataFrame:
         dated = rows if table is REQUESTS else lookup(rows, dates, "request_key", "left")
-        monthly = dated.select(*table.columns, month_label(F.col("request_dt")).alias("month"))
-        limit = rows_per_file if sizes.get(table.name, 0) > rows_per_file else None
-        return table.name, write_named_files(monthly, output, table.name, "month", limit)
+        return dated.select(*table.columns, month_label(F.col("request_dt")).alias("month"))
+
+    def planned(table: StoredTable) -> set[str]:
+        months = monthly(table, stored[table.name]).select("month").distinct().collect()
+        return {named_file(month, table.name) for (month,) in months}
+
+    def export(table: StoredTable) -> tuple[str, list[str]]:
+        return table.name, write_named_files(monthly(table, stored[table.name].distinct()), output, table.name, "month")
 
+    earlier = _earlier_files(storage, output)
+    stale = sorted(earlier and earlier.difference(*concurrently(spark, planned, STORED_TABLES)))
+    if stale and not retire:
+        raise StaleExport([join(output, path) for path in stale])
     files = dict(concurrently(spark, export, STORED_TABLES))
-    storage, exported = Storage(spark, output), sorted(path for paths in files.values() for path in paths)
-    storage.write_text(join(output, MANIFEST), json.dumps(exported, indent=1))
-    if left_over := storage.count(output, f"*/*{SUFFIX}") - len(exported):
-        log.warning("%d file(s) in %s are from an earlier export and not in %s", left_over, output, MANIFEST)
+    for path in stale:
+        retire(join(output, path))
+    exported = sorted(path for paths in files.values() for path in paths)
+    storage.publish_bytes(join(output, MANIFEST), json.dumps(exported, indent=1).encode())
 
     def keys_by_file(table: StoredTable) -> DataFrame:
         rows = spark.read.schema(table.schema).parquet(*(join(output, path) for path in files[table.name]))

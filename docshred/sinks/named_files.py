@@ -6,43 +6,33 @@ import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from docshred.operators.relate import lookup
 from docshred.sinks.parquet import WriteError
 from docshred.storage import Storage, join
-from docshred.workspace import stage
 
 log = logging.getLogger(__name__)
 
 SUFFIX = ".snappy.parquet"
 
 
-def _with_volume(rows: DataFrame, by: str, rows_per_file: int | None) -> DataFrame:
-    """Deal the rows of each value of ``by`` out to as many volumes as keep these at about ``rows_per_file``."""
-    if rows_per_file is None:
-        return rows.withColumn("volume", F.lit(1))
-    needed = stage(rows.groupBy(by).agg(F.ceil(F.count("*") / rows_per_file).alias("volumes")), "volumes")
-    volume = F.pmod(F.xxhash64(*rows.columns), F.col("volumes")) + 1
-    return lookup(rows, needed, by).select(*rows.columns, volume.alias("volume"))
+def named_file(value: str, name: str) -> str:
+    return join(value, name + SUFFIX)
 
 
-def write_named_files(rows: DataFrame, folder: str, name: str, by: str, rows_per_file: int | None = None) -> list[str]:
+def write_named_files(rows: DataFrame, folder: str, name: str, by: str) -> list[str]:
     """Write ``<value>/<name>.snappy.parquet`` for each value of column ``by``; returns these relative paths.
 
-    A file is the work of one task, so a value with more than ``rows_per_file`` rows is spread over further
-    volumes, ``<name>.2.snappy.parquet`` and so on. Each file is written under a temporary name first,
-    and then takes the place of an earlier version in one step.
+    A file is the work of one task, which streams its rows however many they are. It is written under a
+    temporary name first, and then takes the place of an earlier version in one step.
     """
     storage, published = Storage(rows.sparkSession, folder), []
-    target = join("*", name + SUFFIX)
+    target = named_file("*", name)
     try:
         with storage.scratch_folder(folder, "_writing") as scratch:
-            writer = _with_volume(rows, by, rows_per_file).repartition(by, "volume").write.partitionBy(by, "volume")
-            writer.option("maxRecordsPerFile", 0).parquet(scratch, mode="append", compression="snappy")
-            for part in storage.matching(scratch, f"{by}=*/volume=*/part-*"):
-                value, volume = (unquote(step.partition("=")[2]) for step in part.split("/")[:2])
-                target = join(value, name + ("" if volume == "1" else f".{volume}") + SUFFIX)
+            writer = rows.repartition(by).write.partitionBy(by).option("maxRecordsPerFile", 0)
+            writer.parquet(scratch, mode="append", compression="snappy")
+            for part in storage.matching(scratch, f"{by}=*/part-*"):
+                target = named_file(unquote(part.split("/")[0].partition("=")[2]), name)
                 storage.publish(join(scratch, part), join(folder, target))
                 published.append(target)
     except Exception as error:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from docshred.jobs.export import MANIFEST, export_by_month
+from docshred.jobs.export import MANIFEST, StaleExport, export_by_month
 from docshred.jobs.migrate import REQUEST_KEY_MAP, migrate_stored
 from docshred.jobs.purge import purge_expired
 from docshred.jobs.repair import UNREACHABLE_ROWS, repair_tables
@@ -75,23 +75,37 @@ def test_migrated_tables_are_sound_and_hold_every_mapped_request(spark, odd_dir,
     assert_same_rows(migrated[stored.REQUESTS.name].select("request_key"), new_keys)
 
 
+def test_an_old_orphan_stays_kept_even_if_it_carries_the_key_of_an_incoming_request(spark, tmp_path):
+    root = brute_force.parse(odd_data.FULL)
+    orphan = {"producer_key": "orphan", "request_key": brute_force.request_key(root)}
+    arrival = {**odd_data.requests()[0], "doc": brute_force.typed(root)}
+    source = odd_data.write_folder(tmp_path / "in", {"parsed_requests": [arrival], "stored_producers": [orphan]})
+    merged = upsert_requests(read_requests(spark, source), source, str(tmp_path / "out"))
+    assert {(row.row_key == "orphan", row.origin) for row in merged.collect()} == {(True, "kept"), (False, "new")}
+
+
 def exported_rows(folder: Path) -> list[tuple]:
-    paths = json.loads((folder / MANIFEST).read_text())
-    return [(Path(path).name.split(".")[0], *row.items()) for path in paths for row in written_rows(folder / path)]
+    """What a reader finds who lists the folder."""
+    paths = folder.glob("*/stored_*.snappy.parquet")
+    return [(path.name.split(".")[0], *row.items()) for path in paths for row in written_rows(path)]
 
 
-def test_an_export_replaces_an_earlier_one_with_single_files(spark, sample_dir, odd_dir, tmp_path):
+def test_a_smaller_export_never_leaves_stale_files_beside_new_ones(spark, sample_dir, odd_dir, tmp_path):
     export_by_month(spark, sample_dir, str(tmp_path))
-    report = export_by_month(spark, odd_dir, str(tmp_path)).collect()
-    assert all((tmp_path / row.file_path).is_file() for row in report)
-    assert_same_rows(exported_rows(tmp_path), set(contents(odd_dir)))
-    assert not list(tmp_path.glob("_writing*"))
-
+    foreign = tmp_path / "unknown" / "notes.snappy.parquet"
+    foreign.write_text("someone else's")
+    before = data_files(tmp_path)
+    with pytest.raises(StaleExport, match="outdated"):
+        export_by_month(spark, odd_dir, str(tmp_path))
+    assert data_files(tmp_path) == before
 
-def test_a_month_too_large_for_one_file_is_exported_in_volumes(spark, odd_dir, tmp_path):
-    report = export_by_month(spark, odd_dir, str(tmp_path), rows_per_file=10).collect()
-    assert any(row.file_path.endswith("stored_names.2.snappy.parquet") for row in report)
+    report = export_by_month(spark, odd_dir, str(tmp_path), retire=lambda path: Path(path).unlink()).collect()
+    assert data_files(tmp_path).keys() == {foreign, *(tmp_path / row.file_path for row in report)}
+    assert json.loads((tmp_path / MANIFEST).read_text()) == sorted(row.file_path for row in report)
+    export_by_month(spark, odd_dir, str(tmp_path))
     assert_same_rows(exported_rows(tmp_path), set(contents(odd_dir)))
+    assert foreign.read_text() == "someone else's"
+    assert not list(tmp_path.glob("_writing*"))
 
 
 def test_a_failed_export_names_its_file(spark, odd_dir, tmp_path):
