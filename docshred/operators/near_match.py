@@ -11,9 +11,12 @@ its signatures small.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docshred.functions.arrays import bind, once
 from docshred.operators.balance import spread
 from docshred.operators.relate import lookup
 from docshred.workspace import stage
@@ -21,7 +24,8 @@ from docshred.workspace import stage
 MAX_EDITS = 2
 
 _BLOCK = 512
-_LONG_TEXT = 2000
+# The characters that one edit takes from either text: a replacement, a deletion, an insertion.
+_EDITS = ((1, 1), (1, 0), (0, 1))
 
 
 def _steps(texts: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def _forks(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(forked: DataFrame) -> DataFrame:
-    """``id`` and ``signature`` for each way to cut a text at its forks, and the ``edits`` that the cut allows."""
+    """``id`` and ``signature`` for each way to cut a text at its forks."""
     text, size, start, end = F.col("text"), F.col("size"), F.col("start"), F.col("end")
 
     def cut(first: int, last: int) -> Column:
@@ -77,7 +81,7 @@ def _signatures(forked: DataFrame) -> DataFrame:
     one_gap = (
         from_start.withColumn("edits", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
         .where(start + F.col("edits") <= size)
-        .select("id", around_gap.alias("signature"), "edits")
+        .select("id", around_gap.alias("signature"))
     )
     middle_size = size - start - end - F.col("first") - F.col("last")
     middle = F.substr(text, start + F.col("first") + 1, middle_size)
@@ -86,43 +90,58 @@ def _signatures(forked: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array(cut(0, 0), cut(0, 1), cut(1, 0), cut(1, 1))))
         .where(middle_size > 0)
         .select("id", F.xxhash64(F.left(text, start), middle, F.right(text, end)).alias("signature"))
-        .withColumn("edits", F.lit(MAX_EDITS))
     )
     return one_gap.unionByName(two_gaps)
 
 
-def _confirmed(a: Column, b: Column) -> Column:
-    """False for a pair that met only because two hashes collided, as some will among billions of texts.
+def _without_common_start(a: Column, b: Column) -> Column:
+    """The two texts from their first difference on, reversed. That place is found by bisection."""
+
+    def extend(shared: Column, power: Column) -> Column:
+        longer = shared + F.pow(F.lit(2), power).cast("int")
+        return F.when(F.left(a, longer) == F.left(b, longer), longer).otherwise(shared)
+
+    powers = F.sequence(F.log2(F.length(a) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(powers, F.lit(0), extend, lambda n: F.array(*(F.reverse(F.substr(t, n + 1)) for t in (a, b))))
+
+
+def small_distance(a: Column, b: Column) -> Column:
+    """The edit distance of two texts if it is at most two; else null. ``levenshtein`` would take quadratic time.
 
-    ``levenshtein`` takes quadratic time even with a threshold. Long texts are too few to collide, and skip it.
+    Without their common start and end the texts differ at both ends. So one edit is at each, and the rest is equal.
     """
-    both_long = F.least(F.length(a), F.length(b)) > _LONG_TEXT
-    return F.when(both_long, True).otherwise(F.levenshtein(a, b, MAX_EDITS) > 0)
+
+    def of_cores(cores: Column) -> Column:
+        def inner(side: int, first: tuple[int, int], last: tuple[int, int]) -> Column:
+            size = F.length(cores[side]) - first[side] - last[side]
+            return F.when(size >= 0, F.substr(cores[side], F.lit(first[side] + 1), size))
+
+        longest = F.greatest(F.length(cores[0]), F.length(cores[1]))
+        fits = (inner(0, first, last) == inner(1, first, last) for first, last in product(_EDITS, repeat=2))
+        return F.when(longest <= MAX_EDITS, longest).when(F.greatest(*fits), MAX_EDITS)
+
+    return bind(_without_common_start(a, b), lambda rests: bind(_without_common_start(rests[0], rests[1]), of_cores))
 
 
 def near_pairs(frame: DataFrame, column: str) -> DataFrame:
     """Every pair of rows whose texts are one or two edits apart. The texts must all be different.
 
     Each column of the frame comes twice, as ``<name>_a`` and ``<name>_b`` with the lesser text as
-    ``a``, followed by their ``distance``.
+    ``a``, followed by their ``distance``. Hashes only propose pairs; each is confirmed on its texts.
     """
-    rows = stage(frame.withColumn("id", F.xxhash64(column)), "texts")
+    rows = stage(frame.withColumn("id", F.unhex(F.sha1(column))), "texts")
     texts = spread(rows.select("id", F.col(column).alias("text")))
     forked = stage(texts.join(_forks(texts).hint("merge"), "id"), "forks")
     # Spark would take the signatures to be as small as the texts, and might broadcast them.
     signatures = _signatures(spread(forked)).hint("merge")
-    pairs = (
-        signatures.toDF("id_1", "signature", "edits_1")
-        .join(signatures.toDF("id_2", "signature", "edits_2"), "signature")
-        .where(F.col("id_1") < F.col("id_2"))
-        .groupBy("id_1", "id_2")
-        .agg(F.min(F.greatest("edits_1", "edits_2")).alias("distance"))
-    )
+    sharing = signatures.toDF("id_1", "signature").join(signatures.toDF("id_2", "signature"), "signature")
+    pairs = sharing.where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
     whole = F.struct(column, *(name for name in frame.columns if name != column))
     for side in ("1", "2"):
         pairs = lookup(pairs, rows.select(F.col("id").alias(f"id_{side}"), whole.alias(f"row_{side}")), f"id_{side}")
     a, b = F.least("row_1", "row_2"), F.greatest("row_1", "row_2")
-    return pairs.where(_confirmed(a[column], b[column])).select(
+    measured = pairs.withColumn("distance", once(small_distance(F.col("row_1")[column], F.col("row_2")[column])))
+    return measured.where(F.col("distance") > 0).select(
         *(a[name].alias(f"{name}_a") for name in frame.columns),
         *(b[name].alias(f"{name}_b") for name in frame.columns),
         "distance",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docshred import queries
 from docshred.operators.components import NODES_IN_MEMORY, connected_components
-from docshred.operators.near_match import near_pairs
+from docshred.operators.near_match import near_pairs, small_distance
 from docshred.operators.relate import MAX_BROADCAST_KEYS, lookup, without_known
 from docshred.operators.sequence import with_previous
 from docshred.reports.requests import name_contract_pairs
@@ -98,6 +98,14 @@ def test_near_pairs_are_exactly_the_close_ones(spark, alphabet, longest, count):
     assert_same_rows(found, close_pairs(texts))
 
 
+def test_the_confirming_distance_is_exact_up_to_two_at_any_length(spark):
+    words = ["".join(letters) for size in range(6) for letters in product("a\U00020bb7", repeat=size)]
+    long = "x" * 30_000
+    pairs = [*product(words, repeat=2), (f"a{long}b", f"c{long}"), (f"a{long}b{long}c", f"{long}d{long}")]
+    measured = small_frame(spark, pairs, "a string, b string").withColumn("d", small_distance(F.col("a"), F.col("b")))
+    assert_same_rows(measured, [(a, b, edits(a, b) if edits(a, b) <= 2 else None) for a, b in pairs])
+
+
 def test_near_pairs_of_very_long_texts_with_edits_anywhere(spark):
     base = "".join(random.Random(8).choices(ascii_lowercase, k=102_400))
     texts = [base, base[:-2], *(base[:at] + "#" + base[at + 1 :] for at in (0, 511, 512, 513, 60_000, 102_400))]
