@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docshred.plans.naming import quoted
 
@@ -18,17 +19,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def _recoded(key: Column, data_type: T.DataType, back: bool = False) -> Column:
+    """A key in another form that is just as exact, or with ``back`` in its own again."""
+    if isinstance(data_type, T.IntegralType):
+        return F.bitwise_not(key)
+    if isinstance(data_type, T.BinaryType):
+        return key.cast("binary" if back else "string")
+    return key.cast("string").cast(data_type if back else "binary")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to the equally named key columns of ``table``.
 
     Spark broadcasts the table if it is below the session's broadcast threshold. Otherwise adaptive
     execution splits a hot key over several tasks, but only where both sides are shuffled for this
-    very join and no later step builds on that shuffle. Joining on a derived column ensures both.
+    very join and no later step builds on that shuffle. Recoding the keys for the join ensures both.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    derived = {f"_on_{key}": F.col(key).cast("string").cast("binary") for key in keys}
-    joined = rows.withColumns(derived).join(table.withColumns(derived).drop(*keys), list(derived), how)
-    return joined.drop(*derived)
+    schema = rows.schema
+    types = {key: schema[key].dataType for key in ([on] if isinstance(on, str) else on)}
+    there = {key: _recoded(F.col(key), data_type) for key, data_type in types.items()}
+    joined = rows.withColumns(there).join(table.withColumns(there), list(types), how)
+    back = {key: _recoded(F.col(key), data_type, back=True) for key, data_type in types.items()}
+    added = joined.columns[len(schema) :]
+    return joined.withColumns(back).selectExpr(*map(quoted, [*schema.names, *added]))
 
 
 def flag_members(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docshred.functions.keys import compact_json
 from docshred.functions.text import trimmed
-from docshred.operators.relate import flag_members, lookup, union_all
+from docshred.operators.relate import lookup, union_all
 from docshred.plans import stored
 from docshred.plans.stored import STORED_TABLES, StoredTable
+from docshred.workspace import stage
 
 
 def _with_every_group(rows: DataFrame, groups: Sequence[Mapping[str, str]]) -> DataFrame:
@@ -20,57 +22,49 @@ def _with_every_group(rows: DataFrame, groups: Sequence[Mapping[str, str]]) -> D
     return rows.unionByName(blanks, allowMissingColumns=True)
 
 
-def _checked_against_ancestors(tables: Mapping[str, DataFrame], table: StoredTable) -> DataFrame:
-    """The different rows of a table and of all below it, flagged for the keys that name a row of these tables.
+def _key_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and key, its ``rows`` and whether they differ. Only a digest of each row is shuffled."""
 
-    All tables below one table meet its keys in a single join, which makes four joins instead of eighteen.
+    def digests(table: StoredTable) -> DataFrame:
+        digest = F.xxhash64(compact_json(F.struct(table.columns))).alias("digest")
+        return tables[table.name].select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"), digest)
+
+    by_key = union_all(map(digests, STORED_TABLES)).groupBy("table_name", "key")
+    return by_key.agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("conflicting"))
+
+
+def _chains_below(tables: Mapping[str, DataFrame], keys: DataFrame, table: StoredTable) -> DataFrame:
+    """How many rows below a table carry each chain of keys above it, by whether a key so far named no row.
+
+    All tables below one table meet its keys in a single join, and only counts go on to the next.
     """
-    own = (
-        tables[table.name]
-        .groupBy(table.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("row_key"),
-            *table.ancestor_keys,
-            "copies",
-            F.lit(False).alias("orphan"),
-            F.lit(False).alias("dangling"),
-        )
-    )
-    if not table.children:
-        return own
-    below = union_all(_checked_against_ancestors(tables, child) for child in table.children)
-    missing, direct = ~F.col("found"), F.col("table_name").isin([child.name for child in table.children])
-    checked = flag_members(below, tables[table.name], table.key, "found").withColumns(
-        {"orphan": F.col("orphan") | (direct & missing), "dangling": F.col("dangling") | missing}
-    )
-    return own.unionByName(checked.select(own.columns))
+    unchecked = {"orphan": F.lit(None).cast("boolean"), "dangling": F.lit(False), "carriers": F.lit(1).cast("bigint")}
+    chains = [
+        tables[child.name].select(F.lit(child.name).alias("table_name"), *child.ancestor_keys).withColumns(unchecked)
+        for child in table.children
+    ]
+    chains += [_chains_below(tables, keys, child) for child in table.children if child.children]
+    known = keys.where(F.col("table_name") == table.name).select("key", F.lit(True)).toDF(table.key, "found")
+    missing = F.isnull("found")
+    flags = F.coalesce("orphan", missing).alias("orphan"), (F.col("dangling") | missing).alias("dangling")
+    checked = lookup(union_all(chains), known, table.key, "left").groupBy("table_name", *table.ancestor_keys, *flags)
+    return checked.agg(F.sum("carriers").alias("carriers"))
 
 
 def key_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: keys on several rows, keys on differing rows, and rows whose parent or any ancestor is missing."""
-    copies = F.col("copies")
-    keys = (
-        _checked_against_ancestors(tables, stored.REQUESTS)
-        .groupBy("table_name", "row_key")
-        .agg(
-            F.sum(copies).alias("rows"),
-            F.count("*").alias("variants"),
-            F.sum(F.when(F.col("orphan"), copies)).alias("orphans"),
-            F.sum(F.when(F.col("dangling"), copies)).alias("dangling"),
-        )
-    )
+    keys = stage(_key_counts(tables), "keys", partition_by="table_name")
+    findings = keys.unionByName(_chains_below(tables, keys, stored.REQUESTS), allowMissingColumns=True)
     return (
-        _with_every_group(keys, [{"table_name": table.name} for table in STORED_TABLES])
+        _with_every_group(findings, [{"table_name": table.name} for table in STORED_TABLES])
         .groupBy("table_name")
         .agg(
             F.sum("rows").alias("row_count"),
             F.count("rows").alias("distinct_keys"),
             F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
-            F.sum("orphans").alias("orphan_rows"),
-            F.sum("dangling").alias("dangling_rows"),
+            F.count_if("conflicting").alias("conflicting_keys"),
+            F.sum(F.when(F.col("orphan"), F.col("carriers"))).alias("orphan_rows"),
+            F.sum(F.when(F.col("dangling"), F.col("carriers"))).alias("dangling_rows"),
         )
         .fillna(0)
     )
@@ -81,25 +75,36 @@ def rederive_ancestor_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     The status is ``broken`` if the chain ends early, ``corrected`` if the row carries other keys, else ``ok``.
     """
-    requests = tables[stored.REQUESTS.name].select("request_key").distinct()
-    chains = {stored.REQUESTS: requests.withColumn("reached", F.array("request_key"))}
-    reached, findings = F.col("reached"), []
-    for table in STORED_TABLES[1:]:
-        rows = tables[table.name].select(table.key, *table.ancestor_keys).distinct()
-        rows = lookup(rows, chains[table.parent], table.parent.key, "left")
-        chains[table] = rows.select(table.key, F.array_append(reached, F.col(table.key)).alias("reached"))
-        if table is not stored.PRODUCERS:
-            status = F.when(reached.isNull(), "broken").when(reached == F.array(*table.ancestor_keys), "ok")
-            findings.append(
-                rows.select(
-                    F.lit(table.name).alias("table_name"),
-                    F.col(table.key).alias("row_key"),
-                    reached[0].alias("request_key"),
-                    reached[1].alias("producer_key"),
-                    status.otherwise("corrected").alias("status"),
-                )
-            )
-    return union_all(findings).distinct()
+    reached = F.col("reached")
+
+    def links(table: StoredTable) -> DataFrame:
+        name, key = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key")
+        higher = F.array(*table.ancestor_keys[:-1]).cast("array<string>").alias("higher")
+        return tables[table.name].select(name, key, F.col(table.parent.key).alias("parent"), higher)
+
+    def followed(rows: DataFrame, parent: StoredTable) -> DataFrame:
+        """Add the keys that are ``reached`` above each row's parent; null if the chain ends early."""
+        if parent is stored.REQUESTS:
+            parents = tables[parent.name].select(parent.key, F.array().cast("array<string>")).distinct()
+        else:
+            parents = inner_rows(parent).select("row_key", F.array_append(reached, F.col("parent")))
+        return lookup(rows, parents.toDF("parent", "reached"), "parent", "left")
+
+    def inner_rows(table: StoredTable) -> DataFrame:
+        return followed(links(table).distinct(), table.parent)
+
+    def leaf_rows(parent: StoredTable) -> DataFrame:
+        return followed(union_all(links(child) for child in parent.children if not child.children), parent)
+
+    def findings(rows: DataFrame) -> DataFrame:
+        chain = F.array_append(reached, F.col("parent"))
+        status = F.when(reached.isNull(), "broken").when(reached == F.col("higher"), "ok").otherwise("corrected")
+        found = chain[0].alias("request_key"), chain[1].alias("producer_key"), status.alias("status")
+        return rows.select("table_name", "row_key", *found)
+
+    # Parents must be unique before they are joined to. Sibling leaves share one join, and are made unique once, after.
+    inner = findings(union_all(map(inner_rows, (stored.PARTIES, stored.NAMES))))
+    return inner.unionByName(findings(union_all(map(leaf_rows, (stored.PRODUCERS, stored.NAMES)))).distinct())
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
