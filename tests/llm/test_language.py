@@ -32,7 +32,7 @@ def test_the_verdict_is_the_least_out_of_place_distance(profiles, text):
 
 
 def test_the_whole_text_decides_and_a_text_without_letters_is_undetermined(spark, profiles):
-    texts = [f"{prose(1, 25_000)} {prose(2, 200_000, 'south')}", None, "", "12 + ½ = ?", "́"]
+    texts = [f"{prose(1, 25_000)} {prose(2, 200_000, 'south')}", None, "", "12 + ½ = ?", "\N{COMBINING ACUTE ACCENT}"]
     verdicts = in_order(identify_language(documents(spark, texts), profiles), "language")
     assert [verdict["lang"] for verdict in verdicts] == ["south", "und", "und", "und", "und"]
 

@@ -79,7 +79,7 @@ def test_the_mix_holds_each_document_as_often_as_planned_and_none_of_a_source_wi
 
 
 def test_sources_are_numbered_across_many_ranges(spark):
-    sources = [*(f"s{number}" for number in range(50)), "é", "\U00020bb7", "￮", None]
+    sources = [*(f"s{number}" for number in range(50)), "é", "\U00020bb7", "\uffee", None]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         weights = repeating_weights(documents(spark, ["a"] * len(sources), sources=sources), (1, 2, 3))
     assert_same_rows(weights, [(source, 1.0 + at % 3) for at, source in enumerate([*sorted(sources[:-1]), None])])
