@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from docshred import queries
 from docshred.jobs.append import MONTH, append_requests
 from docshred.jobs.compact import compact_tables
+from docshred.jobs.evolve_dynamic import append_dynamic
 from docshred.jobs.export import export_by_month
 from docshred.jobs.infer_schema import load_with_inferred_schema, propose_message_schema
 from docshred.jobs.intake import load_whole_files, screen_messages
@@ -28,6 +29,7 @@ from docshred.jobs.repair import repair_tables
 from docshred.jobs.resume import resume_load
 from docshred.jobs.upsert import upsert_requests
 from docshred.jobs.verify import FAULTS, verify_load
+from docshred.jobs.withdraw import read_sources, withdraw_files
 from docshred.plans.layout import Element
 from docshred.plans.path_tables import entries_from_json
 from docshred.plans.policy import LAYOUT, ROW_TAG
@@ -59,7 +61,16 @@ _QUEUE_FOLDER = "the folder in which the queue lands as Parquet files"
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Shred XML files into the eight tables, replacing earlier output."""
-    (load_with_inferred_schema if args.infer_schema else load_xml_files)(spark, args.source, args.output)
+    if args.infer_schema:
+        load_with_inferred_schema(spark, args.source, args.output)
+    else:
+        load_xml_files(spark, args.source, args.output, record_sources=args.record_sources)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take the requests that only the named files brought out of a load that recorded its sources."""
+    sources = read_sources(spark, args.tables)
+    withdraw_files(sources.where(sources["file"].rlike(args.pattern)), args.tables)
 
 
 def _verify(spark: SparkSession, args: Namespace) -> int:
@@ -76,18 +87,23 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _load_dynamic(spark: SparkSession, args: Namespace) -> None:
     """Shred documents into the eight tables with whatever columns they give."""
-    load_dynamic(read_single_documents(spark, args.source), args.output)
+    load_dynamic(read_single_documents(spark, args.source), args.output, by_content=True)
+
+
+def _append_dynamic(spark: SparkSession, args: Namespace) -> None:
+    """Add new documents to dynamic tables, which gain columns as new tags appear."""
+    append_dynamic(read_single_documents(spark, args.source), args.output, args.source)
 
 
 def _load_by_spec(spark: SparkSession, args: Namespace) -> None:
     """Shred documents into the tables of a JSON specification."""
     entries = entries_from_json(args.spec.read_text())
-    load_by_spec(read_single_documents(spark, args.source), args.output, entries, args.root)
+    load_by_spec(read_single_documents(spark, args.source), args.output, entries, args.root, by_content=True)
 
 
 def _load_unknown(spark: SparkSession, args: Namespace) -> None:
     """Shred documents of any layout, and write a catalogue of the tables made."""
-    load_unknown_layout(read_single_documents(spark, args.source), args.output)
+    load_unknown_layout(read_single_documents(spark, args.source), args.output, by_content=True)
 
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
@@ -195,10 +211,15 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
         return options
 
-    load = job("load", _load, _XML_FILES)
+    load = job("load", _load, _XML_FILES).add_mutually_exclusive_group()
     load.add_argument("--infer-schema", action="store_true", help="take types and columns from the files")
+    load.add_argument("--record-sources", action="store_true", help="list each document's file, to allow withdrawals")
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("pattern", help="a regular expression that the paths of the files match")
+    withdraw.add_argument("tables", help="the output folder of the load, which is changed in place")
     job("verify", _verify, _XML_FILES)
     job("load-dynamic", _load_dynamic, _SINGLE_DOCUMENTS)
+    job("append-dynamic", _append_dynamic, _SINGLE_DOCUMENTS)
     by_spec = job("load-by-spec", _load_by_spec, _SINGLE_DOCUMENTS)
     by_spec.add_argument("--spec", type=Path, required=True, help="a JSON list of name, parent, path and columns")
     by_spec.add_argument("--root", default=ROW_TAG, help="the root tag of the documents")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshred.jobs import append, export, infer_schema, intake, migrate, purge, rekey, repair, resume, upsert, verify
+from docshred.jobs.evolve_dynamic import evolve_by_quarter
 from docshred.jobs.load_by_spec import load_by_spec, spec_rows
 from docshred.jobs.load_dynamic import dynamic_cells, load_dynamic
 from docshred.jobs.load_unknown import CATALOGUE, load_unknown_layout
@@ -157,8 +158,10 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnose_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is wrong with each ill-formed message, and where."""
-    return messages.diagnose_malformed(read_messages(spark, data_dir))
+    """What the quarantine records about each ill-formed message: what is wrong with it, and where."""
+    written = intake.screen_messages(read_messages(spark, data_dir), work_folder(spark, "screen"))
+    malformed = written[intake.QUARANTINED_MESSAGES].where(F.col("status") == "malformed")
+    return malformed.select("message_id", "sender_id", "problem", "line", "column", "context")
 
 
 def trace_broken_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +322,8 @@ def reload_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the status under which it was accepted or quarantined."""
     written = intake.screen_messages(read_messages(spark, data_dir), work_folder(spark, "screen"))
-    return union_all(written.values()).select("message_id", "sender_id", "status", "deliveries", "payload_bytes")
+    columns = "message_id", "sender_id", "status", "deliveries", "payload_bytes"
+    return union_all(rows.select(*columns) for rows in written.values())
 
 
 def accept_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,6 +336,11 @@ def shred_documents_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     return dynamic_cells(load_dynamic(read_messages(spark, data_dir), work_folder(spark, "dynamic")))
 
 
+def evolve_dynamic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the dynamic tables when they are keyed by content and grow quarter by quarter."""
+    return evolve_by_quarter(read_messages(spark, data_dir), work_folder(spark, "evolve"))
+
+
 def shred_by_table_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the tables for sites, aliases and remarks, which lie outside the declared layout."""
     return spec_rows(load_by_spec(read_messages(spark, data_dir), work_folder(spark, "spec"), EXTRA_SECTIONS))

@@ -286,13 +286,14 @@ def element_table(data_dir):
             yield row["message_id"], *place, node.attributes.get("id"), clean(node.text), len(list(node.walk())) - 1
 
 
-def chained_element_keys(data_dir):
-    def plain(node):
-        values = {name: escape(value, {'"': "&quot;"}) for name, value in node.attributes.items()}
-        attributes = "".join(f' {name}="{values[name]}"' for name in sorted(values))
-        content = escape(node.text.strip(SPACE)) + "".join(map(plain, node.children))
-        return f"<{node.tag}{attributes}>{content}</{node.tag}>"
+def plain(node):
+    values = {name: escape(value, {'"': "&quot;"}) for name, value in node.attributes.items()}
+    attributes = "".join(f' {name}="{values[name]}"' for name in sorted(values))
+    content = escape(node.text.strip(SPACE)) + "".join(map(plain, node.children))
+    return f"<{node.tag}{attributes}>{content}</{node.tag}>"
+
 
+def chained_element_keys(data_dir):
     for row, root in readable(data_dir):
         keys = {}
         for ordinal, node in enumerate(root.walk()):
@@ -319,21 +320,36 @@ def flatten_collisions(data_dir):
         yield *key, len(subtrees), collided, conflicting, max(map(len, subtrees))
 
 
-def shred_documents_dynamic(data_dir):
+def dynamic_rows(root):
+    """Each row of a document's dynamic tables as (section, ordinal, element, cells), parents first."""
     tax_tags = {"TaxIdentity", "TaxIdTypeCd", "TaxId"}
-    for row, root in readable(data_dir):
-        header = [node for tag in CHILDREN[ROOT][:3] for node in root.find(tag)[:1]]
-        sections = {ROOT: [[node for node in root.children if node in header]]}
-        for tag, path in SECTION_PATHS.items():
-            whole = tag in ("ItemIdInfo", "ProducerInfo")
-            sections[tag] = [node.walk() if whole else [node] for node in root.find(path)]
-        names = root.find(SECTION_PATHS["NameInfo"])
+    header = [node for tag in CHILDREN[ROOT][:3] for node in root.find(tag)[:1]]
+    yield ROOT, 0, root, dict(claims(node for node in root.children if node in header))
+    for tag, path in SECTION_PATHS.items():
+        for ordinal, node in enumerate(root.find(path)):
+            yield tag, ordinal, node, dict(claims(node.walk() if tag in ("ItemIdInfo", "ProducerInfo") else [node]))
+    for ordinal, name in enumerate(root.find(SECTION_PATHS["NameInfo"])):
         elsewhere = {"NameInfo", *tax_tags}
-        sections["CommlName"] = [[node for node in name.walk() if node.tag not in elsewhere] for name in names]
-        sections["TaxIdentity"] = [[node for node in name.walk() if node.tag in tax_tags] for name in names]
-        for section, members in sections.items():
-            for ordinal, nodes in enumerate(members):
-                yield from ((row["message_id"], section, ordinal, *cell) for cell in dict(claims(nodes)).items())
+        yield "CommlName", ordinal, name, dict(claims(node for node in name.walk() if node.tag not in elsewhere))
+        if cells := dict(claims(node for node in name.walk() if node.tag in tax_tags)):
+            yield "TaxIdentity", ordinal, name, cells
+
+
+def shred_documents_dynamic(data_dir):
+    for row, root in readable(data_dir):
+        for section, ordinal, _, cells in dynamic_rows(root):
+            yield from ((row["message_id"], section, ordinal, *cell) for cell in cells.items())
+
+
+def evolve_dynamic_tables(data_dir):
+    for root_key, copies in group((sha1(plain(root)), (row, root)) for row, root in readable(data_dir)).items():
+        row, root = min(copies, key=lambda copy: arrival(copy[0]))
+        start, keys = date(row["received_at"].year, (row["received_at"].month - 1) // 3 * 3 + 1, 1), {}
+        for section, ordinal, node, cells in dynamic_rows(root):
+            parent_key = keys.get(node, keys.get(node.parent))
+            key = sha1(f"{parent_key}{ordinal}{plain(node)}") if parent_key else root_key
+            keys.setdefault(node, key)
+            yield section, key, parent_key, root_key, ordinal, start, to_json(dict(sorted(cells.items())))
 
 
 def shred_by_table_spec(data_dir):

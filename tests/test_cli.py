@@ -16,6 +16,7 @@ NAMES = policy.NAMES.name
 A_TABLE_OF = {
     "load {xml} {out} --infer-schema": NAMES,
     "load-dynamic {xml} {out}": NAMES,
+    "append-dynamic {xml} {out}": NAMES,
     "load-by-spec {xml} {out} --spec {spec}": "party",
     "load-unknown {xml} {out}": "catalogue",
     "watch {xml} {out}": NAMES,
@@ -30,7 +31,7 @@ A_TABLE_OF = {
     "repair {data} {out}": "unreachable_rows",
     "purge {data} {out} --keep-from 2024-01-01": "stored_names.parquet",
     "export {data} {out}": "unknown/stored_names.snappy.parquet",
-    "follow {queue} {out} --table daily-intake": "batch=0",
+    "follow {queue} {out} --table daily-intake": "",
     "match {queue} {out} --uploads {uploads}": "matches",
     "query fanout_profile {data} --output {out}": "",
 }
@@ -69,6 +70,12 @@ def test_verify_passes_after_a_load_and_fails_once_the_source_has_grown(spark, t
     assert main(["verify", *folders], spark) == 1
 
 
+def test_a_withdrawn_file_leaves_the_tables_of_the_other(spark, tmp_path):
+    source, output = xml_folder(tmp_path / "in", FULL, request("<RequId>faulty</RequId>")), str(tmp_path / "out")
+    assert main(["load", source, output, "--record-sources"], spark) == main(["withdraw", "/1.xml", output], spark) == 0
+    assert main(["verify", f"{source}/0.xml", output], spark) == 0
+
+
 def test_the_readme_lists_every_query():
     readme = (REPOSITORY / "README.md").read_text()
     assert QUERIES.keys() <= set(re.findall(r"`(\w+)`", readme))

@@ -1,35 +1,37 @@
 """Loads without a typed layout: dynamic columns, a table specification, and nothing declared at all."""
 
 from collections import Counter
-from datetime import date
 
 import pytest
 
+from docshred.jobs import evolve_dynamic
+from docshred.jobs.evolve_dynamic import append_dynamic, read_evolved
 from docshred.jobs.load_by_spec import load_by_spec
 from docshred.jobs.load_dynamic import dynamic_cells, load_dynamic
 from docshred.jobs.load_unknown import CATALOGUE, load_unknown_layout
-from docshred.operators.path_shred import OVERFLOW, REJECTED_MESSAGES
+from docshred.operators.path_shred import REJECTED_MESSAGES
+from docshred.plans import policy
 from docshred.plans.path_tables import EXTRA_SECTIONS, ROOT, TableEntry, parents_first
-from docshred.plans.policy import POLICY, ROW_TAG
+from docshred.plans.policy import POLICY
 from docshred.sources.tables import read_messages
+from docshred.sources.xml_files import read_single_documents
+from docshred.workspace import small_frame
 from tests import brute_force
-from tests.compare import assert_same_rows, written_rows
+from tests.compare import assert_same_rows, data_files, rows, written_rows
+from tests.odd_data import FULL, REFORMATTED, names, xml_folder
 
-CONVERSIONS = {"boolean": "true".__eq__, "bigint": int, "double": float, "date": date.fromisoformat}
 
-
-def assert_linked(folder, names):
+def assert_linked(folder, table_names):
     """Keys are unique, and each row carries exactly the keys that its parent row does."""
-    tables = [written_rows(folder / name) for name in names]
-    chains = [tuple(row[name] for name in row if name[:3] in ("FK_", "PK_")) for rows in tables for row in rows]
+    tables = [written_rows(folder / name) for name in table_names]
+    chains = [tuple(row[name] for name in row if name[:3] in ("FK_", "PK_")) for held in tables for row in held]
     assert len({chain[-1] for chain in chains}) == len(chains)
     top = min(map(len, chains), default=0)
     assert {chain[:-1] for chain in chains if len(chain) > top} <= set(chains)
 
 
-def test_dynamic_tables_are_linked_and_lose_nothing_when_narrow(spark, odd_dir, tmp_path):
-    written = load_dynamic(read_messages(spark, odd_dir), str(tmp_path), max_columns=2)
-    assert any(OVERFLOW in rows.columns for rows in written.values())
+def test_dynamic_tables_are_linked_and_lose_nothing(spark, odd_dir, tmp_path):
+    written = load_dynamic(read_messages(spark, odd_dir), str(tmp_path))
     assert_same_rows(dynamic_cells(written), brute_force.shred_documents_dynamic(odd_dir))
     assert_linked(tmp_path, [table.name for table in POLICY.tables])
 
@@ -66,26 +68,28 @@ def test_a_specification_may_list_children_first():
     assert [entry.name for entry in parents_first(EXTRA_SECTIONS[2::-1])] == ["party", "site", "site_line"]
 
 
+def as_text(value) -> str:
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def assert_nothing_lost(folder, data_dir):
-    """Every text and attribute is in exactly one cell, or its whole message was set aside."""
+    """Every text and attribute is in exactly one cell and reads back as written, or its whole message was set aside."""
     catalogue = written_rows(folder / CATALOGUE)
     types = {entry["source_path"]: entry["data_type"] for entry in catalogue}
     rejected = {row["message_id"] for row in written_rows(folder / REJECTED_MESSAGES)}
 
     found = Counter()
     for name, columns in brute_force.group((entry["table_name"], entry) for entry in catalogue).items():
-        rows = written_rows(folder / name)
-        assert len(rows) == columns[0]["row_count"]
-        for row in rows:
+        held = written_rows(folder / name)
+        assert len(held) == columns[0]["row_count"]
+        for row in held:
             cells = [(column["source_path"], row[column["column_name"]]) for column in columns]
-            cells += [(cell["name"], cell["value"]) for cell in row.get(OVERFLOW, [])]
-            found.update((row["message_id"], *cell) for cell in cells if None not in cell)
+            found.update((row["message_id"], cell[0], as_text(cell[1])) for cell in cells if None not in cell)
 
     expected = Counter()
     for row, root in brute_force.messages(data_dir):
         for _, path, written in () if row["message_id"] in rejected else root.values():
-            text, convert = brute_force.clean(written), CONVERSIONS.get(types.get(path))
-            value = (text and convert(text)) if convert else written if "/@" in path else text
+            value = written if "/@" in path and types[path] == "string" else brute_force.clean(written)
             if value is not None:
                 expected[row["message_id"], path, value] += 1
     assert found == expected
@@ -99,8 +103,45 @@ def test_an_unknown_layout_is_shredded_without_loss(spark, data_dir, tmp_path):
     assert assert_nothing_lost(tmp_path, data_dir) == ill_formed
 
 
-def test_limits_on_tables_and_columns_lose_nothing(spark, odd_dir, tmp_path):
-    written = load_unknown_layout(read_messages(spark, odd_dir), str(tmp_path), max_tables=3, max_columns=2)
-    assert len(written.keys() - {CATALOGUE, REJECTED_MESSAGES}) == 3
-    no_request = {row["message_id"] for row, root in brute_force.messages(odd_dir) if not root or root.tag != ROW_TAG}
-    assert assert_nothing_lost(tmp_path, odd_dir) == no_request
+def feed(spark, *payloads, first_id=0):
+    return small_frame(spark, list(enumerate(payloads, first_id)), "message_id bigint, payload string")
+
+
+def test_a_number_is_stored_as_one_only_if_it_reads_back_as_written(spark, tmp_path):
+    payloads = ["<a><x>123456789012345678</x><y>0.5</y><z>-0</z></a>", "<a><x>1.10</x><y>2.25</y><z>1</z></a>"]
+    written = load_unknown_layout(feed(spark, *payloads), str(tmp_path))
+    assert_same_rows(written["a"].select("x", "y", "z"), [("123456789012345678", 0.5, "-0"), ("1.10", 2.25, "1")])
+
+
+@pytest.mark.parametrize(
+    "load",
+    [load_dynamic, load_unknown_layout, lambda *given, **options: load_by_spec(*given, EXTRA_SECTIONS, **options)],
+    ids=["dynamic", "unknown", "by_spec"],
+)
+def test_keys_by_content_depend_on_neither_folder_nor_formatting_and_copies_count_once(spark, tmp_path, load):
+    def keys(folder: str, *contents: str) -> list:
+        messages = read_single_documents(spark, xml_folder(tmp_path / folder, *contents))
+        written = load(messages, str(tmp_path / f"{folder}-tables"), by_content=True)
+        return sorted(key for held in written.values() for key in rows(held.select(held.colRegex("`PK_.*`"))))
+
+    assert keys("here", FULL) == keys("there", "broken", REFORMATTED, FULL) != []
+
+
+def test_evolving_tables_gain_columns_keep_their_names_and_survive_a_stopped_batch(spark, tmp_path, monkeypatch):
+    first = feed(spark, names("<NameInfo><alias>a</alias></NameInfo>"), "broken")
+    second = feed(spark, names("<NameInfo><Alias>b</Alias></NameInfo>"), first_id=2).union(first)
+    append_dynamic(first, str(tmp_path), "first")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(evolve_dynamic.Storage, "publish_bytes", lambda *_: 1 / 0)
+        append_dynamic(second, str(tmp_path), "second")
+    assert read_evolved(spark, str(tmp_path))[policy.REQUESTS.name].count() == 1
+
+    append_dynamic(second, str(tmp_path), "second")
+    evolved = read_evolved(spark, str(tmp_path))[policy.COMMERCIAL_NAMES.name]
+    assert evolved.columns[-3] == "alias"
+    assert_same_rows(evolved.select(evolved.columns[-3:]), [("a", None, 0), (None, "b", 1)])
+    assert len(written_rows(tmp_path / REJECTED_MESSAGES)) == 1
+
+    files = data_files(tmp_path)
+    append_dynamic(second, str(tmp_path), "second")
+    assert data_files(tmp_path) == files

@@ -10,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from docshred import queries
 from docshred.jobs.infer_schema import SCHEMA_FILE, load_with_inferred_schema, propose_message_schema
-from docshred.jobs.load_files import REJECTED_DOCUMENTS, load_xml_files
+from docshred.jobs.load_files import DOCUMENT_SOURCES, REJECTED_DOCUMENTS, load_xml_files
+from docshred.jobs.withdraw import WITHDRAWN_FILES, read_sources, withdraw_files
 from docshred.operators.shred import linked_rows
 from docshred.plans import policy
 from docshred.plans.policy import POLICY
 from docshred.sinks.parquet import WriteError
-from docshred.sources.tables import read_messages
+from docshred.sources.tables import read_messages, read_tables
 from tests import brute_force, odd_data
 from tests.compare import assert_same_rows, data_files, rows, table, written_rows
 from tests.odd_data import FULL, REFORMATTED, request, xml_folder
@@ -99,6 +100,52 @@ def test_an_inferred_schema_keeps_leading_zeros_and_adds_what_the_layout_lacks(s
     assert schema["Producer"].dataType["Rank"].dataType.simpleString() == "bigint"
 
 
+def test_an_inferred_schema_keeps_every_spelling_empty_sections_and_exact_numbers(spark, tmp_path):
+    bodies = ["<Remark>a</Remark>", "<remark>a</remark>", "<remark>b</remark>", "<Fee>1.10</Fee>", "<Fee>1.1</Fee>"]
+    bodies += ["<PRODUCER id='1' ID='2'><_id>3</_id><_VALUE>4</_VALUE></PRODUCER>"]
+    party = "<GeneralPartyInfo><NameInfo><TaxIdentity/></NameInfo></GeneralPartyInfo>"
+    bodies += [f"<Producer><ItemIdInfo/>{party}<ProducerInfo/></Producer>"]
+    source = xml_folder(tmp_path / "in", *map(request, bodies))
+    written = load_with_inferred_schema(spark, source, str(tmp_path / "out"))
+
+    filled = [[str(value) for value in row[1:] if value is not None] for row in rows(written[policy.REQUESTS.name])]
+    assert sorted(map(sorted, filled)) == [[], ["1", "2", "3", "4"], ["1.1"], ["1.10"], ["a"], ["a"], ["b"]]
+    assert all(written[each.name].count() == 1 for each in POLICY.tables[1:])
+
+
+def test_equal_text_gives_equal_keys_in_every_encoding_and_undecodable_documents_are_set_aside(spark, tmp_path):
+    content, source = request("<RequId>Müller</RequId>") + request("<RequId>Möller</RequId>"), tmp_path / "in"
+    source.mkdir()
+    (source / "wide").write_bytes(content.encode("utf-16"))
+    (source / "latin").write_bytes(f"<?xml version='1.0' encoding='iso-8859-1'?>{content}".encode("latin-1"))
+    (source / "undeclared").write_bytes((content + request("<RequId>Moor</RequId>")).encode("latin-1"))
+    written = load_xml_files(spark, str(source), str(tmp_path / "out"), record_sources=True)
+
+    assert_same_rows(written[policy.REQUESTS.name].select("RequId"), [("Müller",), ("Möller",), ("Moor",)])
+    assert_same_rows(written[REJECTED_DOCUMENTS].select("position", "status"), enumerate(["undecodable"] * 2))
+    by_encoding = written[DOCUMENT_SOURCES].groupBy("encoding", "status").count()
+    loaded = [("UTF-16", "loaded", 2), ("ISO-8859-1", "loaded", 2), ("UTF-8", "loaded", 1)]
+    assert_same_rows(by_encoding, [*loaded, ("UTF-8", "undecodable", 2)])
+
+
+def test_withdrawing_files_leaves_the_tables_of_the_others_and_touches_no_more_than_it_must(spark, tmp_path):
+    own, shared = FULL.replace("Q-1", "own"), request("<RequId>shared</RequId>")
+    output, source = tmp_path / "out", xml_folder(tmp_path / "in", own + shared, shared + FULL, request(""))
+    load_xml_files(spark, source, str(output), record_sources=True)
+
+    def withdraw(number: int) -> set[str]:
+        before, sources = data_files(output), read_sources(spark, str(output))
+        withdraw_files(sources.where(sources.file.endswith(f"/{number}.xml")), str(output))
+        return {path.parent.name for path, _ in data_files(output).items() - before.items()}
+
+    assert withdraw(2) == {policy.REQUESTS.name, WITHDRAWN_FILES}
+    assert (len(withdraw(0)), withdraw(0)) == (len(POLICY.tables) + 1, set())
+    remaining = load_xml_files(spark, f"{source}/1.xml", str(tmp_path / "remaining"))
+    assert_same_rows(linked_rows(read_tables(spark, str(output)), POLICY), linked_rows(remaining, POLICY))
+    withdraw(1)
+    assert linked_rows(read_tables(spark, str(output)), POLICY).isEmpty()
+
+
 def first_requ_ids(listing: list[tuple]) -> set:
     """The RequId of each request row. It is inferred as a list if any document has two."""
     found = [json.loads(text).get("RequId") for name, *_, text in listing if name == policy.REQUESTS.name]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from docshred import queries
 from docshred.functions.keys import document_json
 from docshred.functions.xml_parse import is_plain
+from docshred.jobs.intake import QUARANTINED_MESSAGES, screen_messages
 from docshred.operators.parse import parse_documents, parse_elements
 from docshred.plans.policy import LAYOUT, POLICY
-from docshred.reports.messages import diagnose_malformed
 from docshred.sources.tables import read_messages
 from docshred.workspace import small_frame
 from tests import brute_force, odd_data
@@ -58,6 +58,14 @@ def test_damaged_documents_are_read_as_a_strict_parser_reads_them(spark):
     assert_same_rows(found, expected)
 
 
+def test_typed_and_untyped_reading_agree_on_which_names_are_well_formed(spark):
+    spellings = ["<a{}/>", "<{}/>", "<a b='>' c{}=''/>", "<?p{} x?>", "<a b='{}'/>"]
+    texts = [request(spelling.format(letter)) for spelling in spellings for letter in "é漢\u0221\u2070\U00020bb7"]
+    typed = parsed(spark, texts).where("fault IS NULL").select("xml")
+    assert 0 < typed.count() < len(texts)
+    assert_same_rows(typed, parse_elements(parsed(spark, texts), "xml").select("xml"))
+
+
 def test_nearly_all_real_messages_stay_in_the_jvm(spark, sample_dir):
     share = read_messages(spark, sample_dir).agg(F.avg(is_plain(F.col("payload"), LAYOUT).cast("int"))).first()[0]
     assert share > 0.97
@@ -92,13 +100,13 @@ def test_text_that_is_not_utf8_fails_no_task(spark):
 def test_elements_know_their_place(spark):
     frame = small_frame(spark, [("<a>x<b k='1'><c/></b>y<b><c/><c/></b></a>",), ("<a>",), (None,)], "xml string")
     found = parse_elements(frame, "xml").select(F.inline("elements")).collect()
-    assert [(e.path, e.ancestors, e.path_index, e.repeat, e.descendants, e.attributes, e.text) for e in found] == [
-        ("a", [], 0, False, 5, {}, "xy"),
-        ("a/b", [0], 0, False, 1, {"k": "1"}, None),
-        ("a/b/c", [0, 1], 0, False, 0, {}, None),
-        ("a/b", [0], 1, True, 2, {}, None),
-        ("a/b/c", [0, 3], 1, False, 0, {}, None),
-        ("a/b/c", [0, 3], 2, True, 0, {}, None),
+    assert [(e.path, e.parent, e.path_index, e.repeat, e.descendants, e.attributes, e.text) for e in found] == [
+        ("a", None, 0, False, 5, {}, "xy"),
+        ("a/b", 0, 0, False, 1, {"k": "1"}, None),
+        ("a/b/c", 1, 0, False, 0, {}, None),
+        ("a/b", 0, 1, True, 2, {}, None),
+        ("a/b/c", 3, 1, False, 0, {}, None),
+        ("a/b/c", 3, 2, True, 0, {}, None),
     ]
 
 
@@ -108,8 +116,9 @@ def test_exactly_the_malformed_messages_are_diagnosed(spark, data_dir):
     assert_same_rows(queries.diagnose_malformed_messages(spark, data_dir).select("message_id", "sender_id"), malformed)
 
 
-def test_a_diagnosis_points_at_the_error(spark):
+def test_a_diagnosis_points_at_the_error(spark, tmp_path):
     messages = [(1, 9, "<a>\r\n<b>é</c></a>"), (2, None, "<a>")]
     frame = small_frame(spark, messages, "message_id bigint, sender_id bigint, payload string")
     expected = [(1, 9, "mismatched tag", 2, 7, "<b>é</c></a>"), (2, None, "no element found", 1, 4, "<a>")]
-    assert_same_rows(diagnose_malformed(frame), expected)
+    quarantine = screen_messages(frame, str(tmp_path))[QUARANTINED_MESSAGES]
+    assert_same_rows(quarantine.select("message_id", "sender_id", "problem", "line", "column", "context"), expected)
