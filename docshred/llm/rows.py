@@ -44,6 +44,8 @@ def one_row_per_key(frame: DataFrame, key: str, alike: Iterable[str]) -> DataFra
 
     Where the other columns differ, the row stays whose values come first when written as JSON.
     """
+    # A key that was read from Parquet allows nulls throughout. With the same type, a join to it needs no new shuffle.
+    frame = frame.withColumn(key, F.col(key).cast(frame.schema[key].dataType.simpleString()))
     place = spare_name(frame, "place")
     others = [column(name) for name in frame.columns if name not in alike]
     order = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))

@@ -3,9 +3,11 @@
 import pytest
 
 import corpus_pipeline
+from docshred.llm.tables import read_documents
+from docshred.session import settings
 from docshred.workspace import small_frame
 from tests.brute_force import group
-from tests.compare import table
+from tests.compare import final_plan, table
 from tests.llm.corpus import documents, lines, prose
 
 
@@ -32,6 +34,13 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_mix(spark, tmp_pa
     assert words["b"] / words["a"] == pytest.approx(2, rel=0.1)
 
 
+@pytest.mark.parametrize("apply", [corpus_pipeline.near_dedup, corpus_pipeline.mix_sources])
+def test_a_stage_that_joins_its_decisions_shuffles_the_texts_once(spark, sample_dir, apply):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(apply(spark, read_documents(spark, sample_dir), sample_dir))
+    assert plan.partition("FileScan parquet [doc_id")[0].count("- Exchange") == 1
+
+
 def test_the_mix_of_the_sample_corpus_holds_no_copy_and_no_test_item(spark, sample_dir):
     texts = [row.text for row in corpus_pipeline.run(spark, sample_dir).where("copy = 1").collect()]
     assert len(set(texts)) == len(texts) > len(table(sample_dir, "documents")) / 2
