@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import batched, count, groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -18,9 +18,11 @@ from pyspark.sql.types import StructType
 
 from docshred.llm.chat_templates import INSTRUCTION, Turn
 from docshred.llm.rows import column, map_rows
+from docshred.workspace import stage
 
 PART_TURNS = 256
-_PART_COLUMNS = """part long, piece int, text string, rewritten_at int,
+_BEFORE, _WITHIN, _AFTER = range(3)
+_PART_COLUMNS = """part long, piece int, whole boolean, text string, rewritten_at int,
     turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"""
 
 type Render = Callable[[Sequence[Turn]], str]
@@ -79,11 +81,36 @@ def trace(
     return output[skipped:], shifted, rewritten_at
 
 
-def _lead_ins(turns: DataFrame) -> DataFrame:
-    """For each part but a conversation's first, a copy of the turn that comes just before it."""
-    last = turns.groupBy("conv_id", "part").agg(F.max(F.struct("turn", "role", "text")).alias("last"))
+def _seams(turns: DataFrame) -> DataFrame:
+    """Where two parts of a conversation meet, the last turn of the earlier one, twice.
+
+    One copy has the ``position`` before the later part, and the other that after its own.
+    """
     following = F.lead("part").over(Window.partitionBy("conv_id").orderBy("part"))
-    return last.select("conv_id", following.alias("part"), "last.*").where(F.col("part").isNotNull())
+    parts = turns.select("conv_id", "part").distinct().withColumn("following", following)
+    continued = stage(parts.dropna(subset="following").toDF("of_conversation", "of_part", "following"), "parts")
+    same_part = F.col("conv_id").eqNullSafe(F.col("of_conversation")) & (F.col("part") == F.col("of_part"))
+    by_part = turns.join(continued, same_part).groupBy("conv_id", "part", "following")
+    last = by_part.agg(F.max(F.struct("turn", "role", "text")).alias("last"))
+    copies = F.stack(F.lit(2), "following", F.lit(_BEFORE), "part", F.lit(_AFTER)).alias("part", "position")
+    return last.select("conv_id", "last.*", copies)
+
+
+def _pieces(rows: Iterator[dict], size: int) -> Iterator[tuple[list[dict], list[dict], bool]]:
+    """The rows of one part in pieces, each with the turn before it if any, and whether any turn follows."""
+    lead_in, piece = [], []
+    for row in rows:
+        if row["position"] == _BEFORE:
+            lead_in = [row]
+        elif row["position"] == _AFTER:
+            yield lead_in, piece, True
+            return
+        elif len(piece) == size:
+            yield lead_in, piece, True
+            lead_in, piece = piece[-1:], [row]
+        else:
+            piece.append(row)
+    yield lead_in, piece, False
 
 
 def format_conversations(
@@ -103,7 +130,7 @@ def format_conversations(
     text. Spans count code points in the row's ``text``. ``rewritten_at`` is null, or the place among the row's turns of
     the first that changed earlier output; the spans then hold for the final text.
 
-    A conversation is one row as long as its turns are numbered from 0 and below ``part_turns``. A longer one is cut by
+    A conversation is one row, marked ``whole``, if its turns are numbered below ``part_turns``. A longer one is cut by
     turn number into parts, which different tasks render, and a part with too many rows into pieces. Each sees the one
     turn before it. Their texts, in order of part and piece, make up the whole for any template that keeps history and
     looks back no further; raise ``part_turns`` for others.
@@ -121,26 +148,21 @@ def format_conversations(
         F.coalesce(F.make_valid_utf8(column(text_col)), F.lit("")).alias("text"),
     )
 
-    def escaped(row: dict) -> Turn:
-        return Turn(escape(row["role"]), escape(row["text"]))
+    def escaped(rows: list[dict]) -> list[Turn]:
+        return [Turn(escape(row["role"]), escape(row["text"])) for row in rows]
 
     def render_parts(rows: Iterator[dict]) -> Iterator[dict]:
-        lead_in = []
-        for (conv_id, part, own), members in groupby(rows, lambda row: (row["conv_id"], row["part"], row["own"])):
-            for piece, batch in enumerate(batched(members, part_turns)):
-                said = [escaped(row) for row in batch]
-                if own:
-                    text, spans, rewritten_at = trace(render, said, lead_in)
-                    marked = [
-                        (row["role"], *span, row["role"] in loss_roles and span.text_start is not None)
-                        for row, span in zip(batch, spans)
-                    ]
-                    yield dict(zip(schema.names, (conv_id, part, piece, text, rewritten_at, marked)))
-                lead_in = said[-1:]
-            if own:
-                lead_in = []
+        for (conv_id, part), members in groupby(rows, lambda row: (row["conv_id"], row["part"])):
+            for piece, (lead_in, own, goes_on) in enumerate(_pieces(members, part_turns)):
+                text, spans, rewritten_at = trace(render, escaped(own), escaped(lead_in))
+                marked = [
+                    (row["role"], *span, row["role"] in loss_roles and span.text_start is not None)
+                    for row, span in zip(own, spans)
+                ]
+                whole = not (lead_in or goes_on)
+                yield dict(zip(schema.names, (conv_id, part, piece, whole, text, rewritten_at, marked)))
 
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_PART_COLUMNS)])
-    rows = turns.withColumn("own", F.lit(True)).unionByName(_lead_ins(turns).withColumn("own", F.lit(False)))
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "own", "turn", "role", "text")
+    rows = turns.withColumn("position", F.lit(_WITHIN)).unionByName(_seams(turns)).repartition("conv_id", "part")
+    ordered = rows.sortWithinPartitions("conv_id", "part", "position", "turn", "role", "text")
     return map_rows(ordered, render_parts, schema)

@@ -36,13 +36,19 @@ def read_back(formatted: DataFrame, template: MarkerTemplate = INSTRUCTION) -> D
     """One row of counts and digests for each conversation of ``format_conversations``.
 
     The turns are parsed from the formatted text alone, and hashed as role, LF, text, LF. The loss text is what lies
-    under the mask, unescaped. SHA-256 cannot be split, so a conversation's parts stream through one task, one by one.
+    under the mask, unescaped. A conversation of one row is read where it lies. SHA-256 cannot be split, so the parts of
+    a longer one are shuffled, and stream through one task one by one.
     """
 
-    def digest_conversations(parts: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(parts, lambda part: part["conv_id"]):
-            yield {"conv_id": conv_id, **_digests(own, template)}
+    def digest_whole(parts: Iterator[dict]) -> Iterator[dict]:
+        for part in parts:
+            yield {"conv_id": part["conv_id"], "digests": _digests([part], template)} if part["whole"] else part
 
-    schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGEST_COLUMNS)])
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    return map_rows(ordered, digest_conversations, schema)
+    def digest_others(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, digests), parts in groupby(rows, lambda row: (row["conv_id"], row["digests"])):
+            yield {"conv_id": conv_id, **(digests or _digests(parts, template))}
+
+    digest_type = StructType.fromDDL(_DIGEST_COLUMNS)
+    lightened = map_rows(formatted, digest_whole, StructType(list(formatted.schema)).add("digests", digest_type))
+    ordered = lightened.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return map_rows(ordered, digest_others, StructType([formatted.schema["conv_id"], *digest_type]))
