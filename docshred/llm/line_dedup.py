@@ -4,6 +4,7 @@ A rolling hash moves over the hashes of a text's lines, and a chunk ends where i
 and Gurevich, "Content-dependent chunking for differential compression, the local maximum approach", 2010). A boundary
 depends only on the few lines around it, so a repeated passage is cut alike wherever it stands. Hashes find the chunks
 that may repeat. A chunk goes only once its bytes have been compared with those of its first occurrence, which stays.
+The comparison then goes on outwards, line by line, to take the ends of the passage that share a chunk with other text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from docshred.workspace import stage
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
 _CHUNKS_TYPE = "array<struct<hash: long, start: int, end: int>>"
+_ORIGINAL = pa.struct([("before", pa.binary()), ("chunk", pa.binary()), ("after", pa.binary())])
 _REWRITTEN = pa.struct([("text", pa.binary()), ("runs", pa.int32()), ("lines", pa.int32())])
 
 
@@ -43,6 +45,8 @@ class Chunking:
     """Shorter chunks, such as two closing brackets, repeat by chance and always stay."""
     paragraph_words: int | None = 50
     """A line of more words is an unwrapped paragraph, and is also compared by itself. None turns this off."""
+    margin_bytes: int = 512
+    """How far beyond a repeated chunk, on either side, whole lines are compared too."""
     digest: Callable[[bytes], int] = xxh3_64_intdigest
     """The unsigned 64-bit hash by which chunks find their first occurrence."""
 
@@ -84,14 +88,39 @@ class Chunking:
         long_enough = [(start, end) for start, end in ranges if end - start >= self.min_bytes]
         return [(self.digest(text[start:end]) - _MODULUS // 2, start, end) for start, end in long_enough]
 
+    def with_margins(self, text: bytes, start: int, end: int) -> tuple[bytes, bytes, bytes]:
+        """The whole lines shortly before a chunk, the chunk, and those shortly after it."""
+        first = 0 if start <= self.margin_bytes else text.index(b"\n", start - self.margin_bytes - 1) + 1
+        last = len(text) if len(text) - end <= self.margin_bytes else text.rindex(b"\n", 0, end + self.margin_bytes + 1)
+        return text[first:start], text[start:end], text[end:last]
+
+
+def _repeated_range(framed: bytes, start: int, end: int, original: dict) -> tuple[int, int] | None:
+    """The lines at and around a chunk that equal those of its first occurrence, each with the line break before it.
+
+    ``framed`` is the text between two line breaks.
+    """
+    if framed[start + 1 : end + 1] != original["chunk"]:
+        return None
+    first, last = start, end + 1
+    for line in original["before"].split(b"\n")[-2::-1]:
+        if not framed.endswith(b"\n" + line, 0, first):
+            break
+        first -= len(line) + 1
+    for line in original["after"].split(b"\n")[1:]:
+        if not framed.startswith(b"\n" + line + b"\n", last):
+            break
+        last += len(line) + 1
+    return first, last
+
 
 def _without_repeats(text: bytes, suspects: list[dict]) -> tuple[bytes, int, int]:
-    """The text without the chunks that equal their first occurrence, and the numbers of runs and lines removed."""
-    confirmed = [chunk for chunk in suspects if text[chunk["start"] : chunk["end"]] == chunk["original"]]
-    runs, closed = merged([(chunk["start"], chunk["end"] + 1) for chunk in confirmed]), text + b"\n"
-    edges = [0, *(edge for run in runs for edge in run), len(closed)]
-    kept = b"".join(closed[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return kept[:-1], len(runs), closed.count(b"\n") - kept.count(b"\n")
+    """The text without what equals an earlier place, and the numbers of runs and lines removed."""
+    framed = b"\n" + text + b"\n"
+    runs = merged([found for suspect in suspects if (found := _repeated_range(framed, **suspect))])
+    edges = [0, *(edge for run in runs for edge in run), len(framed) - 1]
+    kept = b"".join(framed[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return kept[1:], len(runs), text.count(b"\n") + 1 - kept.count(b"\n")
 
 
 def _rewrite_batch(texts: pa.Array, suspects: pa.Array) -> pa.Array:
@@ -107,8 +136,8 @@ def _first_occurrences(chunks: DataFrame) -> DataFrame:
     return places.where(F.col("first") != F.col("last")).select("hash", "first")
 
 
-def _original_bytes(keyed: DataFrame, key: str, text_col: str, firsts: DataFrame) -> DataFrame:
-    """``hash`` and ``original``, the bytes of its first occurrence.
+def _original_bytes(keyed: DataFrame, key: str, text_col: str, firsts: DataFrame, chunking: Chunking) -> DataFrame:
+    """``hash`` and ``original``, the bytes at and around its first occurrence.
 
     Whole rows are joined, as they are for the rewrite, so that Spark shuffles the documents once for both joins.
     """
@@ -125,10 +154,11 @@ def _original_bytes(keyed: DataFrame, key: str, text_col: str, firsts: DataFrame
                 whole = text.as_py()
                 for chunk in chunks.as_py():
                     hashes.append(chunk["hash"])
-                    originals.append(whole[chunk["start"] : chunk["end"]])
-            yield pa.record_batch({"hash": pa.array(hashes, "int64"), "original": pa.array(originals, "binary")})
+                    originals.append(chunking.with_margins(whole, chunk["start"], chunk["end"]))
+            yield pa.record_batch({"hash": pa.array(hashes, "int64"), "original": pa.array(originals, _ORIGINAL)})
 
-    return holders.mapInArrow(cut_out, "hash long, original binary").distinct()
+    found = holders.mapInArrow(cut_out, "hash long, original struct<before: binary, chunk: binary, after: binary>")
+    return found.dropDuplicates(["hash"])
 
 
 def remove_repeated_chunks(
@@ -141,7 +171,7 @@ def remove_repeated_chunks(
     """Every row, with its text rid of repeated chunks, and a struct of the ``runs``, ``lines`` and ``bytes`` removed.
 
     The occurrence in the document of the least id stays, null first, and there the earliest; so every distinct line
-    survives somewhere. The first and last few lines of a repeated passage stay if they share a chunk with other text.
+    survives somewhere. A repeated passage of a few short lines may hold no whole chunk, and then stays.
     A chunk that only shares its hash with an earlier one stays too. The documents are shuffled once. The search is an
     aggregate over hashes, and the joins on a hash can be split, so a chunk may occur in any share of the documents.
 
@@ -158,7 +188,7 @@ def remove_repeated_chunks(
 
     key, suspects, result = (spare_name(docs, name) for name in ("key", "suspects", "rewritten"))
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    originals = firsts.join(_original_bytes(keyed, key, text_col, firsts), "hash")
+    originals = firsts.join(_original_bytes(keyed, key, text_col, firsts, chunking), "hash")
     later = lookup(chunks, originals, "hash").where(F.col("place") != F.col("first"))
     listed = F.collect_list(F.struct("place.start", "place.end", "original")).alias(suspects)
     marked = keyed.join(later.groupBy(F.col("place.key").alias(key)).agg(listed), key, "left")

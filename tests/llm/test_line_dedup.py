@@ -1,7 +1,7 @@
 """Content-defined line chunks."""
 
 import random
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -14,15 +14,23 @@ from tests.llm.corpus import documents, in_order, lines, prose
 
 
 def cleaned_in_order(texts: list[str], chunking: Chunking = Chunking()) -> list[str]:
-    """Go through the texts with a set of all chunks seen so far."""
-    seen, cleaned = set(), []
+    """Go through the texts, remembering the lines around the first place of every chunk."""
+    seen, cleaned = {}, []
     for data in map(str.encode, texts):
-        gone = set()
+        own, gone = data.split(b"\n"), set()
         for _, start, end in sorted(chunking.chunks(data), key=lambda chunk: chunk[1:]):
-            if data[start:end] in seen:
-                gone.update(range(data.count(b"\n", 0, start), data.count(b"\n", 0, end) + 1))
-            seen.add(data[start:end])
-        cleaned.append(b"\n".join(line for at, line in enumerate(data.split(b"\n")) if at not in gone).decode())
+            first, last = data.count(b"\n", 0, start), data.count(b"\n", 0, end)
+            sides = range(first - 1, -1, -1), range(last + 1, len(own))
+            if data[start:end] not in seen:
+                seen[data[start:end]] = [[own[at] for at in side] for side in sides]
+                continue
+            gone.update(range(first, last + 1))
+            for side, earlier in zip(sides, seen[data[start:end]]):
+                for at, line, reach in zip(side, earlier, accumulate(len(line) + 1 for line in earlier)):
+                    if own[at] != line or reach > chunking.margin_bytes:
+                        break
+                    gone.add(at)
+        cleaned.append(b"\n".join(line for at, line in enumerate(own) if at not in gone).decode())
     return cleaned
 
 
@@ -42,9 +50,7 @@ def test_a_passage_goes_from_all_later_documents_wherever_it_stands(spark):
     texts = ["\n".join([*head, *passage, *tail]) for head, tail in own]
     first, *later = in_order(remove_repeated_chunks(documents(spark, texts)), "text")
     assert first == texts[0]
-    for text, (head, tail) in zip(later, own[1:]):
-        assert [line for line in text.split("\n") if line not in passage] == head + tail
-        assert sum(line in passage for line in text.split("\n")) <= 10
+    assert later == ["\n".join(head + tail) for head, tail in own[1:]]
 
 
 def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
