@@ -11,19 +11,31 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.llm.rows import column, spare_name, text_function
+from docshred.llm.spans import Coverage
 from docshred.llm.text import WordFolder, merged
 from docshred.operators.relate import union_all
 from docshred.workspace import stage
 
 ERROR_RATE = 0.2
-# The search automaton takes about 50 bytes for each character of the items, in every Python worker.
-BLOCK_CHARACTERS = 2_000_000
+LINE_WORDS = 10
+# The search automaton takes up to 100 bytes for each character of the items, in every Python worker.
+BLOCK_CHARACTERS = 1_000_000
+
+
+class Leak(NamedTuple):
+    start: int
+    end: int
+    item_id: object
+    distance: int
+    whole: bool
+    """False if only one line of the item was found."""
 
 
 def edit_distances(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> list[int]:
@@ -59,9 +71,16 @@ def _closest_stretch(item: list[str], words: list[str], budget: int) -> tuple[in
 class LeakFinder:
     """Searches texts for a block of ``(id, text)`` items. Its automaton is built in the task, on first use."""
 
-    def __init__(self, items: list[tuple[object, str]], error_rate: float = ERROR_RATE):
-        self._folder, self._error_rate, self._automaton = WordFolder(), error_rate, None
-        self._items = [(item_id, folded) for item_id, text in items if (folded := self._folder.fold(text).strip())]
+    def __init__(
+        self, items: list[tuple[object, str]], error_rate: float = ERROR_RATE, line_words: int | None = LINE_WORDS
+    ):
+        self._folder, self._error_rate, self._automaton, self._items = WordFolder(), error_rate, None, []
+        for item_id, text in items:
+            lines = [folded for line in text.splitlines() if (folded := self._folder.fold(line).strip())]
+            if lines:
+                self._items.append((item_id, " ".join(lines), True))
+            if line_words and len(lines) > 1:
+                self._items += [(item_id, line, False) for line in lines if len(line.split()) >= line_words]
 
     def _budget(self, words: Sequence[str]) -> int:
         return int(round(self._error_rate * len(words), 9))
@@ -70,7 +89,7 @@ class LeakFinder:
         """Maps each piece to the items that have it, and to the number of their words up to its end."""
         if self._automaton is None:
             holders = defaultdict(list)
-            for number, (_, folded) in enumerate(self._items):
+            for number, (_, folded, _) in enumerate(self._items):
                 words = folded.split()
                 pieces = self._budget(words) + 1
                 for start, end in pairwise(len(words) * cut // pieces for cut in range(pieces + 1)):
@@ -91,20 +110,29 @@ class LeakFinder:
                 starts[number].add(words_before - piece_end)
         return starts
 
-    def __call__(self, text: str) -> list[tuple[int, int, object, int]]:
-        folded = self._folder.fold(text)
-        if not self._items or not (likely := self._likely_starts(folded)):
-            return []
-        words, found = folded.split(), []
+    def _verified(self, folded: str, likely: dict[int, set[int]]) -> Iterator[Leak]:
+        """The leaks, with their places in words."""
+        words = folded.split()
         for number, starts in likely.items():
-            item_id, item = self._items[number][0], self._items[number][1].split()
+            item_id, item_text, whole = self._items[number]
+            item = item_text.split()
             budget = self._budget(item)
             for first, last in merged([(max(0, start - budget), start + len(item) + budget) for start in starts]):
                 if stretch := _closest_stretch(item, words[first:last], budget):
                     distance, start, end = stretch
-                    found.append((first + start, first + end - 1, item_id, distance))
-        spans = self._folder.word_spans(text) if found else None
-        return [(int(spans[first, 0]), int(spans[last, 1]), *rest) for first, last, *rest in found]
+                    yield Leak(first + start, first + end, item_id, distance, whole)
+
+    def __call__(self, text: str) -> list[Leak]:
+        folded = self._folder.fold(text)
+        likely = self._likely_starts(folded) if self._items else None
+        if not likely or not (found := list(self._verified(folded, likely))):
+            return []
+        in_whole_items, spans = Coverage(leak[:2] for leak in found if leak.whole), self._folder.word_spans(text)
+        return [
+            leak._replace(start=int(spans[leak.start, 0]), end=int(spans[leak.end - 1, 1]))
+            for leak in found
+            if leak.whole or not in_whole_items.overlaps(leak.start, leak.end)
+        ]
 
 
 def _item_blocks(items: DataFrame, block_characters: int) -> Iterator[list[tuple[object, str]]]:
@@ -124,16 +152,19 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
+    line_words: int | None = LINE_WORDS,
     block_characters: int = BLOCK_CHARACTERS,
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     output_col: str = "leaks",
 ) -> DataFrame:
-    """Add the sorted list of the test items that each text holds: ``start``, ``end``, ``item_id`` and ``distance``.
+    """Add the sorted list of the test items that each text holds, with the fields of ``Leak``.
 
     An item of ``n`` words may be ``floor(error_rate * n)`` word edits away, so very short ones must match exactly.
     Of occurrences of one item that touch, the closest is listed. Positions are code points, the end exclusive.
+    An earlier cleaning may have cut lines out of a leak, so each line of at least ``line_words`` words is also
+    searched as an item by itself.
 
     Items travel to the tasks in blocks of at most ``block_characters``. The first block is searched in passing, with
     no shuffle. Each further one costs a scan of the texts, whose findings are joined back.
@@ -146,10 +177,10 @@ def find_leaks(
         raise ValueError("error_rate must be at least 0 and below 1")
     item_text = F.make_valid_utf8(column(item_text_col).cast("string"))
     items = benchmark.select(column(item_id_col).alias("id"), item_text.alias("text")).where("text != ''").distinct()
-    leaks_type = f"array<struct<start: int, end: int, item_id: {items.dtypes[0][1]}, distance: int>>"
+    leaks_type = f"array<struct<start: int, end: int, item_id: {items.dtypes[0][1]}, distance: int, whole: boolean>>"
 
     def leaks_of(block: list[tuple[object, str]]) -> Column:
-        return text_function(LeakFinder(block, error_rate), leaks_type)(column(text_col))
+        return text_function(LeakFinder(block, error_rate, line_words), leaks_type)(column(text_col))
 
     blocks = _item_blocks(items, block_characters)
     leaks = leaks_of(next(blocks))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docshred.llm import queries
-from docshred.llm.decontamination import LeakFinder, drop_contaminated, edit_distances, find_leaks
+from docshred.llm.decontamination import Leak, LeakFinder, drop_contaminated, edit_distances, find_leaks
 from docshred.llm.queries_sql import VERBATIM_CONTAMINATION
 from docshred.workspace import small_frame
 from tests.compare import assert_same_rows, final_plan, run_sql
@@ -39,8 +39,8 @@ def test_every_item_within_its_budget_is_found_and_no_other():
         words = [*around[0], *edited(chance.choice(items), chance.randrange(9), chance), *around[1], "end"]
         least = {number: min(plain.distances_to_stretches(item, words)) for number, item in enumerate(items)}
         expected = {number: distance for number, distance in least.items() if distance <= len(items[number]) // 5}
-        found = sorted(finder(" ".join(words)), key=lambda leak: -leak[3])
-        assert {number: distance for _, _, number, distance in found} == expected
+        found = sorted(finder(" ".join(words)), key=lambda leak: -leak.distance)
+        assert {leak.item_id: leak.distance for leak in found} == expected
         outcomes.update(expected.values())
     assert outcomes >= {0, 1, 2, 3, 4}
 
@@ -50,7 +50,15 @@ def test_case_punctuation_and_layout_do_not_hide_an_item_at_the_end_of_a_long_te
     disguised = item.upper().replace(" ", ",\n  ")
     docs = documents(spark, [f"{before}{disguised}”", prose("clean", 500), " ".join(item.split()[:15])])
     leaks = in_order(find_leaks(docs, small_frame(spark, [(7, item)], ITEMS)), "leaks")
-    assert leaks == [[{"start": len(before), "end": len(before + disguised), "item_id": 7, "distance": 0}], [], []]
+    assert leaks == [[Leak(len(before), len(before + disguised), 7, 0, True)._asdict()], [], []]
+
+
+def test_a_long_line_of_an_item_is_a_leak_by_itself_and_a_short_one_is_not():
+    question, answer, padding = prose("question", 12), prose("answer", 4), prose("padding", 30)
+    finder = LeakFinder([(7, f"{padding}\n{question}\n{answer}")])
+    assert finder(f"{question} and so on") == [Leak(0, len(question), 7, 0, False)]
+    assert finder(answer) == []
+    assert [leak.whole for leak in finder(f"{padding} {question} {answer}")] == [True]
 
 
 def test_a_benchmark_in_many_blocks_gives_the_same_leaks_as_in_one(spark):
