@@ -190,7 +190,7 @@ def remove_repeated_chunks(
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     originals = firsts.join(_original_bytes(keyed, key, text_col, firsts, chunking), "hash")
     later = lookup(chunks, originals, "hash").where(F.col("place") != F.col("first"))
-    listed = F.collect_list(F.struct("place.start", "place.end", "original")).alias(suspects)
+    listed = F.collect_set(F.struct("place.start", "place.end", "original")).alias(suspects)
     marked = keyed.join(later.groupBy(F.col("place.key").alias(key)).agg(listed), key, "left")
 
     rewrite = F.arrow_udf(_rewrite_batch, "struct<text: binary, runs: int, lines: int>").asNondeterministic()
