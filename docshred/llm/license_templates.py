@@ -135,6 +135,6 @@ _TAGS = tuple(
     for license_id, family in dict.fromkeys(template[:2] for template in _WORDED)
 )
 
-_RESERVED = Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved", ("All rights reserved",))
+RESERVED = Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved", ("All rights reserved",))
 
-TEMPLATES = (*_WORDED, *_TAGS, _RESERVED)
+TEMPLATES = (*_WORDED, *_TAGS, RESERVED)

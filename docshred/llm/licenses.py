@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshred.llm.license_templates import TEMPLATES, Template
+from docshred.llm.license_templates import RESERVED, TEMPLATES, Template
 from docshred.llm.rows import column, text_function
 from docshred.llm.spans import Coverage
 from docshred.llm.text import WordFolder, merged
@@ -228,11 +228,16 @@ def find_licenses(
 
 
 def strictest_family(licenses: Column) -> Column:
-    """The most demanding family among a text's findings, or null if it has none. Altered terms count as restricted."""
+    """The most demanding family among a text's findings, or null if it has none.
+
+    Altered terms count as restricted. Many licenses follow an "all rights reserved", so that counts only by itself.
+    """
     order = F.array(*map(F.lit, FAMILIES))
+    grants = F.filter(licenses, lambda finding: finding.license != RESERVED.license)
 
     def strictness(finding: Column) -> Column:
         at_least = F.when(finding.wording == "altered", FAMILIES.index("restricted") + 1)
         return F.greatest(F.array_position(order, finding.family), at_least).cast("int")
 
-    return F.get(order, F.array_max(F.transform(licenses, strictness)) - 1)
+    counted = F.when(F.size(grants) > 0, grants).otherwise(licenses)
+    return F.get(order, F.array_max(F.transform(counted, strictness)) - 1)

@@ -53,8 +53,9 @@ class AllowList:
         r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[+/_-]++|$))++",
         r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[/_-])++[0-9]*",
         r"(?i).*(?:example|sample|dummy|placeholder|changeme|abcdefgh|01234567|12345678).*",
+        r"sha(?:1|256|384|512)-.*",
     )
-    """By default: UUIDs; words and numbers joined into a path or name; camel case; placeholders and alphabets."""
+    """By default: UUIDs; words and numbers joined into a path or name; camel case; placeholders; tagged hashes."""
     contexts: Sequence[str] = (r"(?i)\b(?:commit|checksum|digest|etag|integrity|md5|sha-?[0-9]+)\W{1,4}", r";base64,")
     """By default: public hashes, and inline media."""
 

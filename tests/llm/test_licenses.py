@@ -72,8 +72,9 @@ def test_own_templates_need_a_cue(spark):
 
 def test_the_strictest_family_counts(spark):
     texts = ["under the MIT License", "under the MIT License, parts under CC BY-SA 4.0", "not under CC0 1.0", "none"]
+    texts += ["All rights reserved.", "All rights reserved. Licensed under the ISC License."]
     families = find_licenses(documents(spark, texts)).withColumn("family", strictest_family(F.col("licenses")))
-    assert in_order(families, "family") == ["permissive", "copyleft", "restricted", None]
+    assert in_order(families, "family") == ["permissive", "copyleft", "restricted", None, "proprietary", "permissive"]
 
 
 def test_the_sample_corpus_has_exactly_the_licenses_whose_notices_it_holds(spark, sample_dir):

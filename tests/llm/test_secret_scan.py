@@ -59,6 +59,7 @@ def test_a_key_is_found_inside_a_long_dull_string():
         f"integrity: {KEY}",
         f"data:image/png;base64,{KEY}",
         f"{KEY}EXAMPLE",
+        f"sha384-{KEY}",
     ],
 )
 def test_the_allow_list_suppresses_what_only_looks_random(text):
