@@ -8,6 +8,7 @@ its share of one stage. Every stage keeps the columns it is given, whatever thei
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from docshred.llm.rows import spare_name
 from docshred.llm.simhash import drop_near_duplicates
 from docshred.llm.tables import read_benchmark, read_documents
 from docshred.session import build_session
-from docshred.workspace import stage
+from docshred.workspace import stage, staged
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix that the stages make of the data folder's documents."""
-    docs = read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    """The training mix that the stages make of the data folder's documents.
+
+    A stage's files are removed as soon as the next has written its own. The mix lasts until the application ends.
+    """
+    docs, its_files = read_documents(spark, sf_dir), ExitStack()
+    for name, apply in STAGES[:-1]:
+        with its_files.pop_all():
+            docs = its_files.enter_context(staged(apply(spark, docs, sf_dir), name))
+    name, apply = STAGES[-1]
+    with its_files:
+        return stage(apply(spark, docs, sf_dir), name)
 
 
 if __name__ == "__main__":
