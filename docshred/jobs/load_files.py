@@ -13,11 +13,12 @@ from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
 from docshred.sinks.parquet import write_tables
 from docshred.sources.xml_files import document_status, parse_closed, read_documents
-from docshred.storage import require_apart
+from docshred.storage import Storage, join, require_apart
 from docshred.workspace import cached, staged
 
 REJECTED_DOCUMENTS = "rejected_documents"
 DOCUMENT_SOURCES = "document_sources"
+WITHDRAWN_FILES = "withdrawn_files"
 
 
 def _parsed(documents: DataFrame, plan: ShredPlan) -> DataFrame:
@@ -67,13 +68,15 @@ def load_xml_files(
 
     With ``record_sources``, ``document_sources`` lists every document of every file with its ``encoding``,
     ``status`` and ``request_key``. That costs one more intermediate table, and lets files be withdrawn later.
+    An output that has such a list always gets a new one, so that it never describes an earlier load.
     """
     require_apart(spark, source, output)
     parsed = _parsed(read_documents(spark, source, plan.layout.tag), plan)
-    if not record_sources:
+    if not (record_sources or Storage(spark, output).exists(join(output, DOCUMENT_SOURCES))):
         return _write(_outcomes(parsed, plan, {}), output, plan)
     place = "file", "position", "encoding"
     with staged(parsed.select(*place, "doc", "doc_key", "rejected"), "documents") as documents:
         status = F.coalesce("rejected.status", F.lit("loaded")).alias("status")
         sources = documents.select(*place, status, F.col("doc_key").alias("request_key"))
-        return _write(_outcomes(documents, plan, {}), output, plan, **{DOCUMENT_SOURCES: sources})
+        records = {DOCUMENT_SOURCES: sources, WITHDRAWN_FILES: sources.select("file").limit(0)}
+        return _write(_outcomes(documents, plan, {}), output, plan, **records)

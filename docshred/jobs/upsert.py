@@ -10,12 +10,18 @@ from docshred.operators.relate import lookup, union_all
 from docshred.operators.shred import keyed_documents, row_lists, table_rows
 from docshred.plans.policy import POLICY
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
-from docshred.sinks.parquet import read_back, write_table
+from docshred.sinks.parquet import write_tables
 from docshred.sources.tables import as_stored, read_stored
-from docshred.storage import join, require_apart
-from docshred.workspace import cached, concurrently
+from docshred.storage import require_apart
+from docshred.workspace import cached
 
-ROW_ORIGINS = "row_origins"
+INSERTED_ROWS = "inserted_rows"
+
+_ROW = ["table_name", "row_key", "request_key"]
+
+
+def _keys(rows: DataFrame, table: StoredTable, *keep: str) -> DataFrame:
+    return rows.select(F.lit(table.name), table.key, "request_key", *keep).toDF(*_ROW, *keep)
 
 
 def _latest_versions(requests: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     version's rows come. All else stays, so merging the same requests again changes nothing.
 
     Returns the keys of the merged tables, each with its ``origin``: ``kept``, ``replaced`` or ``new``.
-    They are also written to ``row_origins``.
+    ``inserted_rows`` keeps those of the rows that came.
     """
     spark = requests.sparkSession
     require_apart(spark, source, output)
@@ -45,17 +51,18 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     revised = outdated.select("requ_id", F.lit("replaced").alias("origin")).distinct()
     incoming = lists.join(revised, "requ_id", "left").fillna("new", ["origin"])
 
-    def merged(table: StoredTable) -> DataFrame:
-        kept = lookup(stored[table.name], outdated, "request_key", "left_anti").withColumn("origin", F.lit("kept"))
-        return kept.unionByName(as_stored(table_rows(incoming, table.source, ["origin"]), table, ["origin"]))
+    def inserted(table: StoredTable, *keep: str) -> DataFrame:
+        return as_stored(table_rows(incoming, table.source, keep), table, keep)
 
-    def write(table: StoredTable) -> DataFrame:
-        name, key = F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key")
-        with cached(merged(table), eager=False) as rows:
-            origins = rows.select(name, key, "request_key", "origin")
-            write_table(rows.drop("origin"), output, table.path)
-            write_table(origins, join(output, ROW_ORIGINS), table.name)
-        return read_back(origins, join(output, ROW_ORIGINS), table.name)
+    def merged(table: StoredTable) -> DataFrame:
+        return lookup(stored[table.name], outdated, "request_key", "left_anti").unionByName(inserted(table))
 
     with cached(lists, eager=False), cached(outdated, eager=False), cached(incoming):
-        return union_all(concurrently(spark, write, STORED_TABLES)).distinct()
+        log = union_all(_keys(inserted(table, "origin"), table, "origin") for table in STORED_TABLES)
+        written = write_tables({INSERTED_ROWS: log} | {table.path: merged(table) for table in STORED_TABLES}, output)
+
+    # A row is inserted once. Any further row with the same keys is an old one.
+    rows = union_all(_keys(written[table.path], table) for table in STORED_TABLES).groupBy(_ROW).count()
+    is_old = F.isnull("origin") | (F.col("count") > 1)
+    origins = F.explode(F.array_compact(F.array("origin", F.when(is_old, "kept"))))
+    return rows.join(written[INSERTED_ROWS], _ROW, "left").select(*_ROW, origins.alias("origin"))

@@ -13,20 +13,17 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from docshred.jobs.load_files import DOCUMENT_SOURCES
+from docshred.jobs.load_files import DOCUMENT_SOURCES, WITHDRAWN_FILES
 from docshred.operators.relate import flag_members, lookup, union_all
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan, Table
 from docshred.sinks.parquet import write_table
-from docshred.sources.tables import read_partitions, read_tables
+from docshred.sources.tables import read_tables
 from docshred.storage import Storage, join
 from docshred.workspace import concurrently, stage, staged
 
-WITHDRAWN_FILES = "withdrawn_files"
-
 
 def read_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``request_key`` of a load with each ``file`` that holds it."""
@@ -34,7 +31,7 @@ def read_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _withdrawn(spark: SparkSession, folder: str) -> DataFrame:
-    return read_partitions(spark, join(folder, WITHDRAWN_FILES), T.StructType().add("file", T.StringType()), None)
+    return spark.read.schema("file string").parquet(join(folder, WITHDRAWN_FILES))
 
 
 def _flagged_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,6 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 
 from docshred.functions.arrays import once
 from docshred.functions.encodings import decoded, file_encoding, file_head, is_undecodable, is_wide
@@ -59,7 +57,7 @@ def _decode_and_split(stretches: DataFrame, row_tag: str) -> DataFrame:
     return documents.withColumn("position", F.col("before") + F.col("position")).drop("before")
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+def _whole_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -68,12 +66,12 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_records(reader: DataFrameReader | DataStreamReader, path: str, row_tag: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str | list[str], row_tag: str) -> DataFrame:
     """Read files as text that breaks at each ``<row_tag``, so that no task has to hold a whole file.
 
     A record keeps its end tag, and so tells by itself whether it is closed.
     """
-    return reader.text(path, lineSep=f"<{row_tag}", recursiveFileLookup=True).select(
+    return spark.read.text(path, lineSep=f"<{row_tag}", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -142,8 +140,10 @@ def cut_records(records: DataFrame, row_tag: str, chunk_records: int = CHUNK_REC
     return _decode_and_split(stretches.withColumn("value", with_start_tag), row_tag)
 
 
-def read_documents(spark: SparkSession, path: str, row_tag: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The documents of a file or folder: ``file``, its ``encoding``, ``position``, ``xml`` and ``closed``.
+def read_documents(
+    spark: SparkSession, path: str | list[str], row_tag: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The documents of files or folders: ``file``, its ``encoding``, ``position``, ``xml`` and ``closed``.
 
     Each file is decoded as its mark or declaration says; see ``encodings``. Plain files up to ``whole_file_bytes``
     are read whole and need no shuffle. Larger and compressed ones are read record by record.
@@ -153,7 +153,7 @@ def read_documents(spark: SparkSession, path: str, row_tag: str, whole_file_byte
     small = _decode_and_split(files.where(whole).withColumn("before", F.lit(0).cast("bigint")), row_tag)
     if scan_tasks(files.where(~whole).select("file")) == 0:
         return small
-    return small.unionByName(cut_records(read_records(spark.read, path, row_tag).where(~whole), row_tag))
+    return small.unionByName(cut_records(read_records(spark, path, row_tag).where(~whole), row_tag))
 
 
 def parse_closed(documents: DataFrame, layout: Element) -> DataFrame:

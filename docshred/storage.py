@@ -13,6 +13,11 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def literal(path: str) -> str:
+    """A path in a form that is not taken for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 class Storage:
     """The file system that holds ``location``. It handles markers and names; rows go through Spark."""
 
@@ -29,8 +34,7 @@ class Storage:
         return self._fs.exists(self._path(path))
 
     def _glob(self, folder: str, pattern: str):
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-        return self._fs.globStatus(self._path(join(literal, pattern))) or []
+        return self._fs.globStatus(self._path(join(literal(folder), pattern))) or []
 
     def count(self, folder: str, pattern: str) -> int:
         """How many paths below ``folder`` match a glob pattern."""

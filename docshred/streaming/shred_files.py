@@ -10,11 +10,15 @@ from docshred.jobs.load_files import REJECTED_DOCUMENTS, accepted_documents, rej
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
 from docshred.sinks.parquet import write_table
-from docshred.sources.xml_files import cut_records, read_records
-from docshred.storage import Storage, join, require_apart
+from docshred.sources.xml_files import read_documents
+from docshred.storage import Storage, join, literal, require_apart
 from docshred.streaming.runner import folder_reader, start
 from docshred.workspace import cached
 
+FILES_PER_BATCH = 100_000
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_xml_files(
     spark: SparkSession,
@@ -33,13 +37,15 @@ def watch_xml_files(
     that a full load left without months stay as they are.
     """
     require_apart(spark, inbox, output)
-    row_tag = plan.layout.tag
     by_month = plan == POLICY and not Storage(spark, output).count(join(output, plan.root.name), "part-*")
     labels = month_labels() if by_month else {}
 
-    def load(records: DataFrame, batch_id: int) -> None:
-        with cached(shred_or_reject(cut_records(records, row_tag), plan, labels), eager=False) as outcomes:
+    def load(files: DataFrame, batch_id: int) -> None:
+        documents = read_documents(spark, [literal(path) for (path,) in files.collect()], plan.layout.tag)
+        with cached(shred_or_reject(documents, plan, labels), eager=False) as outcomes:
             write_table(rejected_documents(outcomes), join(output, REJECTED_DOCUMENTS), f"batch={batch_id}")
             insert_new(accepted_documents(outcomes), output, f"stream batch {batch_id}", plan, list(labels))
 
-    return start(read_records(folder_reader(spark, files_per_batch), inbox, row_tag), load, output, every)
+    # The stream carries only the names of the files, so that they are read by the very code that a full load uses.
+    reader = folder_reader(spark, files_per_batch or FILES_PER_BATCH).format("binaryFile").schema(_FILE_SCHEMA)
+    return start(reader.load(inbox, recursiveFileLookup=True).select("path"), load, output, every)

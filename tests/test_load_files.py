@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from docshred import queries
 from docshred.jobs.infer_schema import SCHEMA_FILE, load_with_inferred_schema, propose_message_schema
-from docshred.jobs.load_files import DOCUMENT_SOURCES, REJECTED_DOCUMENTS, load_xml_files
-from docshred.jobs.withdraw import WITHDRAWN_FILES, read_sources, withdraw_files
+from docshred.jobs.load_files import DOCUMENT_SOURCES, REJECTED_DOCUMENTS, WITHDRAWN_FILES, load_xml_files
+from docshred.jobs.withdraw import read_sources, withdraw_files
 from docshred.operators.shred import linked_rows
 from docshred.plans import policy
 from docshred.plans.policy import POLICY

@@ -95,7 +95,8 @@ def test_watching_equals_loading_for_compressed_and_encoded_files(spark, tmp_pat
     content = "".join(odd_data.request(f"<RequId>{{0}} ü{number}</RequId>") for number in range(5))
     (inbox / "whole.gz").write_bytes(gzip.compress(content.format("whole").encode()))
     (inbox / "cut.gz").write_bytes(gzip.compress(content.format("cut").removesuffix(f"</{odd_data.TAG}>").encode()))
-    (inbox / "wide.xml").write_bytes(content.format("wide").encode("utf-16"))
+    (inbox / "empty.xml").touch()
+    (inbox / "wide [1] 5%.xml").write_bytes(content.format("wide").encode("utf-16"))
     watch_xml_files(spark, str(inbox), str(tmp_path / "watched")).awaitTermination()
     watched = linked_rows(read_tables(spark, str(tmp_path / "watched")), POLICY)
     assert watched.count() == 14

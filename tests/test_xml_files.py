@@ -29,13 +29,13 @@ def test_reading_in_blocks_equals_reading_whole(spark, odd_files, block_bytes):
 
 
 def test_small_chunks_give_the_same_documents_from_a_single_scan(spark, odd_files):
-    in_chunks = cut_records(read_records(spark.read, odd_files, TAG), TAG, chunk_records=3)
+    in_chunks = cut_records(read_records(spark, odd_files, TAG), TAG, chunk_records=3)
     assert_same_rows(in_chunks, read_documents(spark, odd_files, TAG))
     assert final_plan(in_chunks).count("FileScan") == 1
 
 
 def test_one_large_file_is_spread_over_all_tasks(spark, tmp_path):
-    records = read_records(spark.read, odd_data.xml_folder(tmp_path, odd_data.FULL * 400), TAG)
+    records = read_records(spark, odd_data.xml_folder(tmp_path, odd_data.FULL * 400), TAG)
     per_task = rows(cut_records(records, TAG, chunk_records=4).groupBy(F.spark_partition_id()).count())
     assert max(count for _, count in per_task) < 160
 
