@@ -16,7 +16,7 @@ class MarkerTemplate:
     """Writes ``opening``, then each turn by the pattern of its role, or by ``other`` if it has none.
 
     Patterns hold ``{text}``, and ``other`` holds ``{role}`` before it. ``controls`` are the strings that the patterns
-    mark turns with. Inside a text or role, their first character is written as a numeric reference such as ``&#60;``,
+    mark turns with. Inside a text or role, their first character is written as a numeric entity such as ``&#60;``,
     and so is an ampersand that could be taken for one.
     """
 
@@ -33,7 +33,7 @@ class MarkerTemplate:
         return self._unsafe.sub(lambda unsafe: f"&#{ord(unsafe[0])};", text)
 
     def unescape(self, text: str) -> str:
-        return re.sub(r"&#([0-9]+);", lambda reference: chr(int(reference[1])), text)
+        return re.sub(r"&#([0-9]+);", lambda entity: chr(int(entity[1])), text)
 
     def render(self, turns: Sequence[Turn]) -> str:
         """The text of a conversation whose roles and texts are already escaped."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docshred.llm.rows import column, spare_name, text_function
 from docshred.llm.spans import Coverage
-from docshred.llm.text import WordFolder, merged
+from docshred.llm.text import WordFolder, Words, merged
 from docshred.operators.relate import union_all
 from docshred.workspace import stage
 
@@ -112,7 +112,7 @@ class LeakFinder:
 
     def _verified(self, folded: str, likely: dict[int, set[int]]) -> Iterator[Leak]:
         """The leaks, with their places in words."""
-        words = folded.split()
+        words = Words(folded)
         for number, starts in likely.items():
             item_id, item_text, whole = self._items[number]
             item = item_text.split()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docshred.llm.license_templates import RESERVED, TEMPLATES, Template
 from docshred.llm.rows import column, text_function
 from docshred.llm.spans import Coverage
-from docshred.llm.text import WordFolder, merged
+from docshred.llm.text import WordFolder, Words, merged
 
 FAMILIES = ("permissive", "copyleft", "restricted", "proprietary")
 
@@ -165,7 +165,7 @@ class TemplateMatcher:
 
     def findings(self, folded: str) -> Iterator[Finding]:
         """Work through each region in overlapping blocks. The words on either side of a finding are tried again."""
-        words, pending = folded.split(), self._regions(folded)
+        words, pending = Words(folded), self._regions(folded)
         while pending:
             first, end = pending.pop()
             block_end = min(end, first + 3 * self._longest)

@@ -74,6 +74,18 @@ class WordFolder:
         return {**self.__dict__, "_table": None}
 
 
+class Words:
+    """The words of a folded text, of which only the slices that are asked for become Python strings."""
+
+    def __init__(self, folded: str):
+        self._data = folded.encode()
+        self._spaces = np.flatnonzero(np.frombuffer(self._data, np.uint8) == SPACE)
+
+    def __getitem__(self, wanted: slice) -> list[str]:
+        first, end, _ = wanted.indices(len(self._spaces) - 1)
+        return self._data[self._spaces[first] : self._spaces[end]].decode().split()
+
+
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of half-open ranges, as sorted ranges that neither overlap nor touch."""
     union = []

@@ -12,7 +12,7 @@ import numpy as np
 PRIOR_RELIABILITY = 0.85
 PRIOR_VOTES = 10
 MAX_RELIABILITY = 0.99
-_MAX_ROUNDS = 1000
+_MAX_ITERATIONS = 1000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ def estimate_reliabilities(patterns: np.ndarray, counts: np.ndarray) -> np.ndarr
     counts = counts * ((patterns != 0).sum(axis=1) > 1)
     cast = counts @ (patterns != 0)
     reliabilities = np.full(patterns.shape[1], PRIOR_RELIABILITY)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         positive = posterior(patterns, reliabilities)
         right = (counts * positive) @ (patterns > 0) + (counts * (1 - positive)) @ (patterns < 0)
         before = reliabilities
