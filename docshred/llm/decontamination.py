@@ -25,6 +25,8 @@ from docshred.workspace import stage
 
 ERROR_RATE = 0.2
 LINE_WORDS = 10
+# A shorter item, such as "Yes", stands in countless texts by chance. It matches only a text that says nothing else.
+MIN_WORDS = 3
 # The search automaton takes up to 100 bytes for each character of the items, in every Python worker.
 BLOCK_CHARACTERS = 1_000_000
 
@@ -116,6 +118,8 @@ class LeakFinder:
         for number, starts in likely.items():
             item_id, item_text, whole = self._items[number]
             item = item_text.split()
+            if len(item) < MIN_WORDS and len(words) > len(item):
+                continue
             budget = self._budget(item)
             for first, last in merged([(max(0, start - budget), start + len(item) + budget) for start in starts]):
                 if stretch := _closest_stretch(item, words[first:last], budget):
@@ -161,7 +165,7 @@ def find_leaks(
 ) -> DataFrame:
     """Add the sorted list of the test items that each text holds, with the fields of ``Leak``.
 
-    An item of ``n`` words may be ``floor(error_rate * n)`` word edits away, so very short ones must match exactly.
+    An item of ``n`` words may be ``floor(error_rate * n)`` word edits away, so short ones must match exactly.
     Of occurrences of one item that touch, the closest is listed. Positions are code points, the end exclusive.
     An earlier cleaning may have cut lines out of a leak, so each line of at least ``line_words`` words is also
     searched as an item by itself.
@@ -169,9 +173,9 @@ def find_leaks(
     Items travel to the tasks in blocks of at most ``block_characters``. The first block is searched in passing, with
     no shuffle. Each further one costs a scan of the texts, whose findings are joined back.
 
-    Null and empty texts hold nothing, and items without a word match nothing. Repeated items count once, and an item
-    may lack its id. Each row is judged alone, so repeated rows and an empty table stay as they are. A column named
-    ``output_col`` is replaced.
+    Null and empty texts hold nothing, and items without a word match nothing; see also ``MIN_WORDS``. Repeated items
+    count once, and an item may lack its id. Each row is judged alone, so repeated rows and an empty table stay as they
+    are. A column named ``output_col`` is replaced.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")

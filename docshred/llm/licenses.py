@@ -147,7 +147,7 @@ class TemplateMatcher:
         wording = "altered" if denied or changed & DECISIVE_WORDS else "reworded" if differences else "exact"
         return Finding(first, end, template.license, template.family, wording, reduction, similarity, differences)
 
-    def _best(self, words: list[str], first: int, end: int) -> Finding | None:
+    def _best(self, words: Words, first: int, end: int) -> Finding | None:
         """Of the confirmed winners in a block of the words, the one that explains most of it."""
         block = words[first:end]
         confirmed = filter(None, (self._confirm(block, *winner) for winner in self.ranking(block)[:WINNERS]))

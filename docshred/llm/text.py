@@ -81,8 +81,11 @@ class Words:
         self._data = folded.encode()
         self._spaces = np.flatnonzero(np.frombuffer(self._data, np.uint8) == SPACE)
 
+    def __len__(self) -> int:
+        return len(self._spaces) - 1
+
     def __getitem__(self, wanted: slice) -> list[str]:
-        first, end, _ = wanted.indices(len(self._spaces) - 1)
+        first, end, _ = wanted.indices(len(self))
         return self._data[self._spaces[first] : self._spaces[end]].decode().split()
 
 

@@ -61,6 +61,12 @@ def test_a_long_line_of_an_item_is_a_leak_by_itself_and_a_short_one_is_not():
     assert [leak.whole for leak in finder(f"{padding} {question} {answer}")] == [True]
 
 
+def test_an_item_of_one_or_two_words_condemns_only_a_text_that_equals_it():
+    finder = LeakFinder([(1, "Yes."), (2, "of the")])
+    assert finder("Yes, one of the two.") == []
+    assert finder(" yes!") == [Leak(1, 4, 1, 0, True)]
+
+
 def test_a_benchmark_in_many_blocks_gives_the_same_leaks_as_in_one(spark):
     texts = [prose(seed, 12) for seed in range(6)]
     items = small_frame(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1]), (8, None), (9, "?!")], ITEMS)
@@ -71,8 +77,8 @@ def test_a_benchmark_in_many_blocks_gives_the_same_leaks_as_in_one(spark):
 
 
 def test_dropping_needs_no_shuffle_and_one_search(spark):
-    docs = documents(spark, ["one two three", "three two one"])
-    kept = drop_contaminated(docs, small_frame(spark, [("q", "Two three")], "item_id string, text string"))
+    docs = documents(spark, ["one two three four", "four three two one"])
+    kept = drop_contaminated(docs, small_frame(spark, [("q", "Two three four")], "item_id string, text string"))
     plan = final_plan(kept)
     assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (0, 1)
     assert in_order(kept, "doc_id") == [1]
