@@ -47,7 +47,9 @@ def _journalled(storage: Storage, output: str, batch: str) -> Iterator[None]:
     storage.write_text(journal, json.dumps(sorted(others)))
 
 
-def _survey(lists: DataFrame, plan: ShredPlan, partition_by: Sequence[str]) -> tuple[dict[str, int], list[str] | None]:
+def _sizes_and_folders(
+    lists: DataFrame, plan: ShredPlan, partition_by: Sequence[str]
+) -> tuple[dict[str, int], list[str] | None]:
     """How many rows a batch holds for each table, and the partition folders they belong in."""
     sizes = (F.sum(F.size(list_column(table))).alias(table.name) for table in plan.tables)
     parts = lists.groupBy(*partition_by).agg(*sizes).collect()
@@ -77,7 +79,7 @@ def insert_new(
     The lists are read several times, so cache them. Returns how many rows were offered to each table.
     """
     spark = lists.sparkSession
-    storage, (offered, touched) = Storage(spark, output), _survey(lists, plan, partition_by)
+    storage, (offered, touched) = Storage(spark, output), _sizes_and_folders(lists, plan, partition_by)
     existing = [table for table in plan.tables if storage.exists(join(output, table.name))]
     in_step = len(existing) == len(plan.tables) and not _unfinished(storage, output)
 

@@ -72,7 +72,9 @@ def append_dynamic(messages: DataFrame, output: str, batch: str) -> None:
         offered = gathered.where(F.col("table") == section(root).number).select(request_key)
         unreadable = path_shred.rejected_messages(gathered)
         set_aside = _read_batches(spark, join(output, REJECTED_MESSAGES), unreadable.schema, ledger)
-        tables = {REJECTED_MESSAGES: _unknown(unreadable, set_aside, "message_id")}
+        digest = F.sha1(F.concat_ws("/", "message_id", "payload")).alias("digest")
+        unseen = _unknown(unreadable.select("*", digest), set_aside.select(digest), "digest")
+        tables = {REJECTED_MESSAGES: unseen.drop("digest")}
         with staged(_unknown(offered, _read_table(spark, output, root, ledger), root.primary_key), "new") as new_keys:
             if new_keys.isEmpty() and tables[REJECTED_MESSAGES].isEmpty():
                 return

@@ -20,6 +20,7 @@ from docshred.functions.encodings import decoded, file_encoding, file_head, is_u
 from docshred.operators.balance import enough_tasks, scan_tasks
 from docshred.operators.parse import parse_documents
 from docshred.plans.layout import Element
+from docshred.storage import Storage
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 CHUNK_RECORDS = 4096
@@ -174,6 +175,12 @@ def list_documents(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
 
 
 def read_single_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Files of one document each as messages: ``file``, a ``message_id`` hashed from it, and the ``payload``."""
+    """Files of one document each as messages: ``message_id``, ``file`` and the decoded ``payload``.
+
+    The id hashes the file's path below the source folder, so it stays the same when that folder is moved.
+    """
+    fixed_part = re.split(r"/[^/]*[*?\[{]", Storage(spark, path).absolute(path))[0]
+    steps = F.split("file", "/")
+    below = F.slice(steps, F.least(F.lit(fixed_part.count("/") + 2), F.size(steps)), F.size(steps))
     payload = once(decoded(F.col("value"), F.col("encoding")))
-    return _whole_files(spark, path).select(F.xxhash64("file").alias("message_id"), "file", payload.alias("payload"))
+    return _whole_files(spark, path).select(F.xxhash64(below).alias("message_id"), "file", payload.alias("payload"))

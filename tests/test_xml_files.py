@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from docshred.functions.encodings import INVALID_BYTE
 from docshred.session import settings
-from docshred.sources.xml_files import WHOLE_FILE_BYTES, cut_records, list_documents, read_documents, read_records
+from docshred.sources.xml_files import (
+    WHOLE_FILE_BYTES,
+    cut_records,
+    list_documents,
+    read_documents,
+    read_records,
+    read_single_documents,
+)
 from tests import brute_force, odd_data
 from tests.compare import assert_same_rows, final_plan, rows, table
 from tests.odd_data import TAG, request
@@ -40,6 +47,18 @@ def test_one_large_file_is_spread_over_all_tasks(spark, tmp_path):
     assert max(count for _, count in per_task) < 160
 
 
+def test_message_ids_tell_files_apart_and_survive_a_move_of_their_folder(spark, tmp_path):
+    def ids(folder: Path, pattern: str = "") -> set:
+        folder.mkdir(parents=True)
+        for month in ("may", "june"):
+            odd_data.xml_folder(folder / month, "<a/>", "<b/>")
+        return set(rows(read_single_documents(spark, f"{folder}{pattern}").select("message_id")))
+
+    here = ids(tmp_path / "here")
+    assert len(here) == 4
+    assert here == ids(tmp_path / "far" / "away", "/") == ids(tmp_path / "by pattern", "/*/*.xml")
+
+
 @pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
 def test_compressed_files_in_nested_folders_are_cut_record_by_record(spark, odd_files, tmp_path, suffix, compress):
     (tmp_path / "march").mkdir()
