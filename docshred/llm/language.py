@@ -20,7 +20,7 @@ from docshred.llm.text import BLOCK_LENGTH, SPACE, WordFolder, blocks
 UNDETERMINED = "und"
 PROFILE_LENGTH = 1000
 DOCUMENT_LENGTH = 300
-MIN_SCORE = 0.5
+MIN_SCORE = 0.55
 MAX_LANGUAGES = 1000
 
 # An n-gram is one number: its code points side by side, 21 bits each.
@@ -151,15 +151,25 @@ def identify_language(
     return docs.withColumn(output_col, classify(column(text_col)))
 
 
+def passing_score(profile: Sequence[str], min_score: float = MIN_SCORE) -> float:
+    """The score from which a text is taken to be in a profile's language.
+
+    The larger an alphabet, the more of its profile is single letters, and the fewer of a text's triples it can hold.
+    So the bar is nearly ``min_score`` for the Latin script, and about a fifth of it for Chinese.
+    """
+    return min_score * (sum(len(gram) > 1 for gram in profile) / len(profile)) ** 3
+
+
 def keep_known_languages(
     docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose text fits one of the profiles with at least ``min_score``.
+    """The rows, unchanged, whose text reaches the ``passing_score`` of the language nearest to it.
 
     Texts that are null or have no letter always go. Without profiles nothing else can be judged, so all others stay.
     """
     if not profiles:
         return docs.where(column(text_col).rlike(r"\p{L}"))
-    verdict = spare_name(docs, "language")
+    bars = [passing_score(profile, min_score) for profile in profiles.values()]
+    bar_of, verdict = F.map_from_arrays(F.lit(list(profiles)), F.lit(bars)), spare_name(docs, "language")
     judged = identify_language(docs, profiles, text_col=text_col, output_col=verdict)
-    return judged.where((judged[verdict].lang != UNDETERMINED) & (judged[verdict].score >= min_score)).drop(verdict)
+    return judged.where(judged[verdict].score >= bar_of[judged[verdict].lang]).drop(verdict)

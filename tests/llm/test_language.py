@@ -1,10 +1,19 @@
 """Language identification by rank-order profiles."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from docshred.llm import language, queries
-from docshred.llm.language import PROFILE_LENGTH, Classifier, identify_language, keep_known_languages, learn_profiles
+from docshred.llm.language import (
+    MIN_SCORE,
+    PROFILE_LENGTH,
+    Classifier,
+    identify_language,
+    keep_known_languages,
+    learn_profiles,
+)
 from docshred.llm.tables import read_documents
 from tests.compare import assert_same_rows, rows
 from tests.llm import plain
@@ -44,6 +53,18 @@ def test_texts_of_an_unknown_language_are_rejected(spark):
     assert_same_rows(keep_known_languages(docs, {}).select("doc_id"), [(0,), (1,), (2,)])
 
 
+def test_short_texts_in_a_large_alphabet_are_not_rejected_for_their_low_scores(spark):
+    def ideographs(seed: int, count: int) -> str:
+        ranks = range(1, 3000)
+        drawn = random.Random(seed).choices(ranks, [1 / rank for rank in ranks], k=count)
+        return "".join(chr(0x4E00 + rank) for rank in drawn)
+
+    profiles = {"east": plain.rank_profile([ideographs(0, 50_000)], PROFILE_LENGTH)}
+    docs = documents(spark, [*(ideographs(seed, 40) for seed in range(1, 20)), prose(1, 40)])
+    assert max(verdict["score"] for verdict in in_order(identify_language(docs, profiles), "language")) < MIN_SCORE
+    assert in_order(keep_known_languages(docs, profiles), "doc_id") == list(range(19))
+
+
 def test_a_column_with_too_many_values_for_languages_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(ValueError, match="more than 2 languages"):
