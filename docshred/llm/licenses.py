@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
-from itertools import pairwise
+from itertools import batched, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -51,6 +51,7 @@ FINDINGS_TYPE = """array<struct<
     differences: array<struct<expected: string, found: string>>>>"""
 
 WINNERS = 10
+MIN_REDUCTION = 0.2
 # Templates of fewer words are notices. They are tried on tight blocks, as the compressor skims long unknown text.
 NOTICE_WORDS = 20
 # Negative levels store literals as they are, so a size reduction comes from matches and not from entropy coding.
@@ -127,7 +128,7 @@ class TemplateMatcher:
             self._at_best = [self._savings(own, [number])[0] for number, own in enumerate(self._words)]
         saved = self._savings(block, range(len(self._words)))
         reductions = [min(1.0, gain / max(1, best)) for gain, best in zip(saved, self._at_best)]
-        shrinking = [number for number, gain in enumerate(saved) if gain > 0]
+        shrinking = [number for number, reduction in enumerate(reductions) if reduction >= MIN_REDUCTION]
         shrinking.sort(key=lambda number: -saved[number] * reductions[number])
         return [(number, reductions[number]) for number in shrinking]
 
@@ -148,11 +149,16 @@ class TemplateMatcher:
         return Finding(first, end, template.license, template.family, wording, reduction, similarity, differences)
 
     def _best(self, words: Words, first: int, end: int) -> Finding | None:
-        """Of the confirmed winners in a block of the words, the one that explains most of it."""
+        """Of the confirmed winners in a block of the words, the one that explains most of it.
+
+        If none is confirmed, the next in rank get their turn.
+        """
         block = words[first:end]
-        confirmed = filter(None, (self._confirm(block, *winner) for winner in self.ranking(block)[:WINNERS]))
-        best = max(confirmed, key=lambda one: (one.end_word - one.first_word) * (2 * one.similarity - 1), default=None)
-        return best and best._replace(first_word=first + best.first_word, end_word=first + best.end_word)
+        for winners in batched(self.ranking(block), WINNERS):
+            if confirmed := [finding for winner in winners if (finding := self._confirm(block, *winner))]:
+                best = max(confirmed, key=lambda one: (one.end_word - one.first_word) * (2 * one.similarity - 1))
+                return best._replace(first_word=first + best.first_word, end_word=first + best.end_word)
+        return None
 
     def _regions(self, folded: str) -> list[tuple[int, int]]:
         """The ranges of words within reach of a cue."""

@@ -1,5 +1,6 @@
 """License scans. The documents around the license texts, and all changes to those texts, are made up for the tests."""
 
+import random
 import textwrap
 
 import pytest
@@ -62,6 +63,14 @@ def test_all_licenses_of_a_long_list_are_found_in_order():
     assert verdicts(text) == [(license_id, "exact") for license_id in listed]
 
 
+def test_licenses_that_stand_close_together_do_not_hide_each_other():
+    chance = random.Random(1)
+    for _ in range(150):
+        chosen = chance.choices(TEMPLATES, k=chance.randint(2, 6))
+        text = "".join(f"{prose(chance.random(), chance.choice([0, 3, 40]))} {each.text}\n" for each in chosen)
+        assert verdicts(text) == [(each.license, "exact") for each in chosen]
+
+
 def test_own_templates_need_a_cue(spark):
     own = [Template("LicenseRef-Moor", "restricted", "Nur für den Gebrauch im Moor")]
     with pytest.raises(ValueError, match="no cue"):
