@@ -51,18 +51,23 @@ class AllowList:
     values: Sequence[str] = (
         r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
         r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)?+[0-9]*+(?:[+/_-]++|$))++",
-        r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[/_-])++[0-9]*",
         r"(?i).*(?:example|sample|dummy|placeholder|changeme|abcdefgh|01234567|12345678).*",
         r"sha(?:1|256|384|512)-.*",
     )
-    """By default: UUIDs; words and numbers joined into a path or name; camel case; placeholders; tagged hashes."""
+    """By default: UUIDs; words and numbers joined into a path or name; placeholders; tagged hashes."""
     contexts: Sequence[str] = (r"(?i)\b(?:commit|checksum|digest|etag|integrity|md5|sha-?[0-9]+)\W{1,4}", r";base64,")
     """By default: public hashes, and inline media."""
+    hump_length: float = 3.6
+    """A stretch in camel case is a name from code if its words and numbers are on average at least this long."""
 
     def allows(self, value: str, before: str) -> bool:
-        return any(re.fullmatch(pattern, value) for pattern in self.values) or any(
-            re.search(pattern + r"\Z", before) for pattern in self.contexts
-        )
+        by_value = (re.fullmatch(pattern, value) for pattern in self.values)
+        return any(by_value) or any(re.search(pattern + r"\Z", before) for pattern in self.contexts)
+
+    def is_identifier(self, stretch: str) -> bool:
+        humps = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", stretch)
+        camel_case = sum(map(str.islower, stretch)) > sum(map(str.isupper, stretch)) > 1
+        return camel_case and sum(map(len, humps)) >= self.hump_length * len(humps)
 
 
 def window_entropies(symbols: str, window: int) -> Iterator[float]:
@@ -119,7 +124,7 @@ class SecretScanner:
                 peak = 0.0
                 while stretches and stretches[-1][0] < end:
                     peak = max(peak, stretches.pop()[2])
-                if not known.contains(offset + start, offset + end):
+                if not (known.contains(offset + start, offset + end) or self._allowed.is_identifier(value[start:end])):
                     yield "entropy", offset + start, offset + end, False, peak
 
     def __call__(self, text: str) -> list[tuple]:

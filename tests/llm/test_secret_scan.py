@@ -53,6 +53,7 @@ def test_a_key_is_found_inside_a_long_dull_string():
     [
         "3f2b8c1e-9d47-4a60-b5e2-7c19d0a4f836",
         "QuickBrownFoxJumpsOverLazyDogsHTTPFactory2",
+        "lookupAllDataSourcesInPython",
         "usr/lib/x86_64-linux-gnu/libjpeg-turbo8",
         "Donaudampfschifffahrtsgesellschaftskapitaenswitwe",
         "31415926535897932384626433832795",
