@@ -69,7 +69,8 @@ class CollisionIndex:
         self._origins = np.arange(hashing.projections) * 4 * (sqrt(vectors.shape[1]) + hashing.window)
         positions = self._projections @ vectors.T / self._lengths + self._origins[:, None]
         order = positions.argsort(axis=1)
-        self._positions, self._rows = np.take_along_axis(positions, order, axis=1).ravel(), order.ravel()
+        self._positions = np.take_along_axis(positions, order, axis=1).ravel()
+        self._rows = order.astype(np.min_scalar_type(len(ids))).ravel()
 
     def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each row occurs in the given stretches of the arrays."""
