@@ -5,6 +5,10 @@ and Gurevich, "Content-dependent chunking for differential compression, the loca
 depends only on the few lines around it, so a repeated passage is cut alike wherever it stands. Hashes find the chunks
 that may repeat. A chunk goes only once its bytes have been compared with those of its first occurrence, which stays.
 The comparison then goes on outwards, line by line, to take the ends of the passage that share a chunk with other text.
+
+A passage of few lines may hold no two boundaries. So every shortest passage of a given number of words also gives an
+*anchor*, the lines at which the rolling hash is least within it (Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD
+2003). That chunk depends on the passage alone, and neighbouring passages mostly share it.
 """
 
 from __future__ import annotations
@@ -43,8 +47,8 @@ class Chunking:
     """Where no boundary comes for so long, as in a run of equal lines, one is forced."""
     min_bytes: int = 40
     """Shorter chunks, such as two closing brackets, repeat by chance and always stay."""
-    paragraph_words: int | None = 50
-    """A line of more words is an unwrapped paragraph, and is also compared by itself. None turns this off."""
+    passage_words: int | None = 50
+    """One or more lines of more words always hold a chunk, whatever surrounds them. None turns this off."""
     margin_bytes: int = 512
     """How far beyond a repeated chunk, on either side, whole lines are compared too."""
     digest: Callable[[bytes], int] = xxh3_64_intdigest
@@ -73,18 +77,41 @@ class Chunking:
                 cuts.append(line + 1)
         return [*cuts, len(lines)]
 
-    def _is_paragraph(self, line: bytes) -> bool:
-        words = self.paragraph_words
-        return words is not None and len(line) > 2 * words and len(line.split(None, words)) > words
+    def _shortest_passages(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The ranges of lines that have more than ``passage_words`` words, but not without their first or last line."""
+        words, first, held = [len(line.split(None, self.passage_words)) for line in lines], 0, 0
+        for end, count in enumerate(words, 1):
+            held += count
+            if held > self.passage_words:
+                while held > self.passage_words:
+                    first, held = first + 1, held - words[first]
+                yield first - 1, end
+
+    def anchors(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """A range of lines within each shortest passage, widened inside it until it is long enough for a chunk."""
+        if self.passage_words is None:
+            return
+        rolling, latest_start, latest = list(self._rolling_hashes(lines)), -1, None
+        for first, last in self._shortest_passages(lines):
+            backwards = rolling[min(first + self.window, last) - 1 : last][::-1]
+            end = last - backwards.index(min(backwards))
+            start = max(first, end - self.window)
+            while end - start < last - first and (
+                end - start < self.min_lines or sum(map(len, lines[start:end])) < self.min_bytes
+            ):
+                start, end = (start, end + 1) if end < last else (start - 1, end)
+            if latest_start < first or lines[start:end] != latest:
+                latest_start, latest = start, lines[start:end]
+                yield start, end
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int]]:
         """Hash, first byte and exclusive end of each chunk that may be removed, without its last line break."""
         every_line = text.split(b"\n")
         offsets = accumulate((len(line) + 1 for line in every_line), initial=0)
         filled = [(start, start + len(line), line) for start, line in zip(offsets, every_line) if line.strip()]
-        cuts = self.boundaries([line for *_, line in filled])
-        ranges = [(filled[first][0], filled[last - 1][1]) for first, last in pairwise(cuts)]
-        ranges += [(start, end) for start, end, line in filled if self._is_paragraph(line)]
+        lines = [line for *_, line in filled]
+        of_lines = sorted({*pairwise(self.boundaries(lines)), *self.anchors(lines)})
+        ranges = [(filled[first][0], filled[last - 1][1]) for first, last in of_lines]
         long_enough = [(start, end) for start, end in ranges if end - start >= self.min_bytes]
         return [(self.digest(text[start:end]) - _MODULUS // 2, start, end) for start, end in long_enough]
 
@@ -171,7 +198,7 @@ def remove_repeated_chunks(
     """Every row, with its text rid of repeated chunks, and a struct of the ``runs``, ``lines`` and ``bytes`` removed.
 
     The occurrence in the document of the least id stays, null first, and there the earliest; so every distinct line
-    survives somewhere. A repeated passage of a few short lines may hold no whole chunk, and then stays.
+    survives somewhere. Repeated lines of over ``passage_words`` words are always found; fewer may hold no whole chunk.
     A chunk that only shares its hash with an earlier one stays too. The documents are shuffled once. The search is an
     aggregate over hashes, and the joins on a hash can be split, so a chunk may occur in any share of the documents.
 

@@ -1,7 +1,7 @@
 """Content-defined line chunks."""
 
 import random
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import pytest
 
@@ -53,6 +53,23 @@ def test_a_passage_goes_from_all_later_documents_wherever_it_stands(spark):
     assert later == ["\n".join(head + tail) for head, tail in own[1:]]
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4)])
+def test_a_passage_of_just_over_fifty_words_goes_however_it_is_wrapped(spark, chunking):
+    texts, expected = [], []
+    for width in range(1, 52):
+        passage = [" ".join(line) for line in batched(prose(f"passage {width}", 51).split(), width)]
+        for copy in range(3):
+            head, tail = lines(f"head {width} {copy}", copy + width % 3), lines(f"tail {width} {copy}", width % 4)
+            texts.append("\n".join([*head, *passage, *tail]))
+            expected.append("\n".join(head + tail) if copy else texts[-1])
+    assert in_order(remove_repeated_chunks(documents(spark, texts), chunking), "text") == expected
+
+
+@pytest.mark.parametrize("text", [lines(3, 3000), prose(3, 3000).split(), ["a"] * 3000], ids=["prose", "words", "same"])
+def test_neighbouring_passages_share_their_anchors(text):
+    assert len(list(Chunking().anchors([line.encode() for line in text]))) < len(text) / 3
+
+
 def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
     notice, paragraph = prose("notice", 20), prose("paragraph", 51)
     texts = ["\n".join([prose(at, 9), notice, prose(-at, 8), paragraph, prose(at, 7)]) for at in (1, 2)]
