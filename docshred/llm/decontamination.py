@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from docshred.llm.rows import column, spare_name, text_function
 from docshred.llm.spans import Coverage
-from docshred.llm.text import WordFolder, Words, merged
+from docshred.llm.text import WordFolder, Words, is_unspaced, merged
 from docshred.operators.relate import union_all
 from docshred.workspace import stage
 
@@ -27,6 +27,8 @@ ERROR_RATE = 0.2
 LINE_WORDS = 10
 # A shorter item, such as "Yes", stands in countless texts by chance. It matches only a text that says nothing else.
 MIN_WORDS = 3
+# Scripts without spaces are compared by characters. For ``LINE_WORDS`` and ``MIN_WORDS``, so many count as one word.
+CHARACTERS_PER_WORD = 3
 # The search automaton takes up to 100 bytes for each character of the items, in every Python worker.
 BLOCK_CHARACTERS = 1_000_000
 
@@ -70,19 +72,26 @@ def _closest_stretch(item: list[str], words: list[str], budget: int) -> tuple[in
     return least, end - backwards.index(least) - 1, end
 
 
+def _length_in_words(words: list[str]) -> int:
+    characters = int(is_unspaced([ord(word[0]) for word in words]).sum())
+    return len(words) - characters + characters // CHARACTERS_PER_WORD
+
+
 class LeakFinder:
     """Searches texts for a block of ``(id, text)`` items. Its automaton is built in the task, on first use."""
 
     def __init__(
         self, items: list[tuple[object, str]], error_rate: float = ERROR_RATE, line_words: int | None = LINE_WORDS
     ):
-        self._folder, self._error_rate, self._automaton, self._items = WordFolder(), error_rate, None, []
+        self._folder = WordFolder(split_unspaced=True)
+        self._error_rate, self._automaton, self._items = error_rate, None, []
         for item_id, text in items:
             lines = [folded for line in text.splitlines() if (folded := self._folder.fold(line).strip())]
             if lines:
                 self._items.append((item_id, " ".join(lines), True))
             if line_words and len(lines) > 1:
-                self._items += [(item_id, line, False) for line in lines if len(line.split()) >= line_words]
+                long_lines = (line for line in lines if _length_in_words(line.split()) >= line_words)
+                self._items += [(item_id, line, False) for line in long_lines]
 
     def _budget(self, words: Sequence[str]) -> int:
         return int(round(self._error_rate * len(words), 9))
@@ -118,7 +127,7 @@ class LeakFinder:
         for number, starts in likely.items():
             item_id, item_text, whole = self._items[number]
             item = item_text.split()
-            if len(item) < MIN_WORDS and len(words) > len(item):
+            if _length_in_words(item) < MIN_WORDS and len(words) > len(item):
                 continue
             budget = self._budget(item)
             for first, last in merged([(max(0, start - budget), start + len(item) + budget) for start in starts]):
@@ -168,7 +177,7 @@ def find_leaks(
     An item of ``n`` words may be ``floor(error_rate * n)`` word edits away, so short ones must match exactly.
     Of occurrences of one item that touch, the closest is listed. Positions are code points, the end exclusive.
     An earlier cleaning may have cut lines out of a leak, so each line of at least ``line_words`` words is also
-    searched as an item by itself.
+    searched as an item by itself. In scripts without spaces, such as Chinese and Thai, edits are single characters.
 
     Items travel to the tasks in blocks of at most ``block_characters``. The first block is searched in passing, with
     no shuffle. Each further one costs a scan of the texts, whose findings are joined back.

@@ -11,6 +11,22 @@ import numpy as np
 
 BLOCK_LENGTH = 1 << 17
 SPACE = ord(" ")
+# First and exclusive last code points of the scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = {
+    "Thai and Lao": (0x0E00, 0x0F00),
+    "Myanmar": (0x1000, 0x10A0),
+    "Khmer": (0x1780, 0x1800),
+    "Hiragana and Katakana": (0x3040, 0x3100),
+    "Han": (0x3400, 0xA000),
+    "Han, compatibility forms": (0xF900, 0xFB00),
+    "Han, supplementary planes": (0x20000, 0x40000),
+}
+_UNSPACED_EDGES = np.array(list(UNSPACED_SCRIPTS.values()), "<u4").ravel()
+
+
+def is_unspaced(points: np.ndarray | list[int]) -> np.ndarray:
+    """For each code point, whether it belongs to one of the ``UNSPACED_SCRIPTS``."""
+    return _UNSPACED_EDGES.searchsorted(points, side="right") % 2 == 1
 
 
 def blocks[Text: (str, bytes)](text: Text, length: int = BLOCK_LENGTH) -> Iterator[Text]:
@@ -29,10 +45,11 @@ class WordFolder:
 
     A word is a run of characters whose Unicode category starts with one of ``categories``: by default letters,
     marks and numbers. Each character is looked up in a table that is filled as new ones are met.
+    With ``split_unspaced``, every character of the ``UNSPACED_SCRIPTS`` is a word by itself.
     """
 
-    def __init__(self, categories: str = "LMN"):
-        self._categories = categories
+    def __init__(self, categories: str = "LMN", split_unspaced: bool = False):
+        self._categories, self._split_unspaced = categories, split_unspaced
         self._table = None
 
     def _fold_character(self, character: str) -> int:
@@ -50,13 +67,21 @@ class WordFolder:
             folded = self._table.take(points)
         return folded
 
+    def _joints(self, folded: np.ndarray) -> np.ndarray:
+        """The positions at which a word follows another without a space."""
+        if not self._split_unspaced or folded.max() < _UNSPACED_EDGES[0]:
+            return np.empty(0, np.intp)
+        alone, in_word = is_unspaced(folded), folded != SPACE
+        return 1 + np.flatnonzero(in_word[:-1] & in_word[1:] & (alone[:-1] | alone[1:]))
+
     def code_points(self, text: str) -> np.ndarray:
         """The folded text, with exactly one space before, between and after the words."""
         folded = self._padded(text)
         keep = folded != SPACE
         keep[1:] |= keep[:-1].copy()
         keep[0] = True
-        return folded[keep]
+        words = folded[keep]
+        return np.insert(words, joints, SPACE) if len(joints := self._joints(words)) else words
 
     def fold(self, text: str) -> str:
         """``code_points`` as a string."""
@@ -66,9 +91,10 @@ class WordFolder:
         """For each word of the folded text, its start and exclusive end in the original, in code points."""
         edges, offset = [np.empty(0, np.intp)], 0
         for block in blocks(text):
-            edges.append(offset + np.flatnonzero(np.diff(self._padded(block) != SPACE)))
+            folded = self._padded(block)
+            edges += [offset + np.flatnonzero(np.diff(folded != SPACE)), offset + self._joints(folded).repeat(2) - 1]
             offset += len(block)
-        return np.concatenate(edges).reshape(-1, 2)
+        return np.sort(np.concatenate(edges)).reshape(-1, 2)
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_table": None}

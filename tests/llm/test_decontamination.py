@@ -1,6 +1,7 @@
 """Pigeonhole edit matching against the full table of edit distances."""
 
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from docshred.llm import queries
 from docshred.llm.decontamination import Leak, LeakFinder, drop_contaminated, edit_distances, find_leaks
 from docshred.llm.queries_sql import VERBATIM_CONTAMINATION
+from docshred.llm.text import WordFolder
 from docshred.workspace import small_frame
 from tests.compare import assert_same_rows, final_plan, run_sql
 from tests.llm import plain
@@ -67,6 +69,25 @@ def test_an_item_of_one_or_two_words_condemns_only_a_text_that_equals_it():
     assert finder(" yes!") == [Leak(1, 4, 1, 0, True)]
 
 
+def test_an_item_without_spaces_is_found_inside_a_sentence_and_despite_edits():
+    # The sentences are made up.
+    chinese, thai = "小明有12个苹果又买了三个现在有几个", "แมวสามตัวนั่งอยู่บนหลังคา"
+    finder, reworded = LeakFinder([(1, chinese), (2, thai), (3, "いいえ")]), chinese.replace("苹果", "橘子")
+    assert finder(f"请问{chinese}呢") == [Leak(2, 2 + len(chinese), 1, 0, True)]
+    assert finder(f"Quiz𠮷{reworded}ok") == [Leak(5, 5 + len(reworded), 1, 2, True)]
+    assert finder(f"วันนี้{thai}บ้าน") == [Leak(6, 6 + len(thai), 2, 0, True)]
+    assert finder("小明今天没有买苹果，いいえ") == []
+    assert finder("いいえ。") == [Leak(0, 3, 3, 0, True)]
+
+
+@settings(database=None, deadline=None, derandomize=True)
+@given(st.text("aB1 ,\n中𠮷のก。"))
+def test_each_folded_word_lies_where_its_span_says(text):
+    folder = WordFolder(split_unspaced=True)
+    spanned = [text[start:end].lower() for start, end in folder.word_spans(text)]
+    assert spanned == folder.fold(text).split() == re.findall("[ab1]+|[中𠮷のก]", text.lower())
+
+
 def test_a_benchmark_in_many_blocks_gives_the_same_leaks_as_in_one(spark):
     texts = [prose(seed, 12) for seed in range(6)]
     items = small_frame(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1]), (8, None), (9, "?!")], ITEMS)
