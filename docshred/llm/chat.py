@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -25,6 +25,8 @@ _BEFORE, _WITHIN, _AFTER = range(3)
 _PART_COLUMNS = """part long, piece int, whole boolean, text string, rewritten_at int,
     turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"""
 
+_TRIAL = [Turn("system", "rules"), *(Turn(("user", "assistant")[at % 2], f"turn {at}") for at in range(2 * PART_TURNS))]
+
 type Render = Callable[[Sequence[Turn]], str]
 
 
@@ -81,6 +83,18 @@ def trace(
     return output[skipped:], shifted, rewritten_at
 
 
+def renders_in_parts(render: Render, turns: Sequence[Turn]) -> bool:
+    """Whether each turn adds the same text after the one turn before it as after all of them.
+
+    A template that refuses such a pair, say because a user must speak first, does not.
+    """
+    try:
+        added = [render(pair).removeprefix(render(pair[:1])) for pair in map(list, pairwise(turns))]
+        return "".join([render(turns[:1]), *added]) == render(turns)
+    except Exception:
+        return False
+
+
 def _seams(turns: DataFrame) -> DataFrame:
     """Where two parts of a conversation meet, the last turn of the earlier one, twice.
 
@@ -105,7 +119,7 @@ def _pieces(rows: Iterator[dict], size: int) -> Iterator[tuple[list[dict], list[
         elif row["position"] == _AFTER:
             yield lead_in, piece, True
             return
-        elif len(piece) == size:
+        elif row["cut"] and len(piece) == size:
             yield lead_in, piece, True
             lead_in, piece = piece[-1:], [row]
         else:
@@ -113,6 +127,31 @@ def _pieces(rows: Iterator[dict], size: int) -> Iterator[tuple[list[dict], list[
     yield lead_in, piece, False
 
 
+def _each_piece(rows: Iterator[dict], size: int) -> Iterator[tuple[tuple, list[dict], list[dict], bool]]:
+    """``_pieces`` for all parts of a task, each after its conversation, part and number."""
+    for (conv_id, part), members in groupby(rows, lambda row: (row["conv_id"], row["part"])):
+        for number, piece in enumerate(_pieces(members, size)):
+            yield (conv_id, part, number), *piece
+
+
+def _in_parts(turns: DataFrame, long: DataFrame | None, part_turns: int) -> DataFrame:
+    """The turns with their ``part``, and the seams between parts. Only the conversations in ``long`` are ``cut``."""
+    turns = turns.withColumn("position", F.lit(_WITHIN))
+    if long is None:
+        return turns.withColumns({"cut": F.lit(False), "part": F.lit(0).cast("long")})
+    chosen = long.select(F.col("conv_id").alias("chosen"), F.lit(True).alias("cut"))
+    cut = F.col("cut").isNotNull()
+    part = F.greatest(F.when(cut, F.floor(F.col("turn") / part_turns)), F.lit(0))
+    marked = turns.join(chosen, F.col("conv_id").eqNullSafe(F.col("chosen")), "left").drop("chosen")
+    marked = marked.withColumns({"cut": cut, "part": part})
+    return marked.unionByName(_seams(marked.where("cut")).withColumn("cut", F.lit(True)))
+
+
+def _in_tasks(rows: DataFrame) -> DataFrame:
+    order = "conv_id", "part", "position", "turn", "role", "text"
+    return rows.repartition("conv_id", "part").sortWithinPartitions(*order)
+
+
 def format_conversations(
     conversations: DataFrame,
     render: Render = INSTRUCTION.render,
@@ -130,10 +169,11 @@ def format_conversations(
     text. Spans count code points in the row's ``text``. ``rewritten_at`` is null, or the place among the row's turns of
     the first that changed earlier output; the spans then hold for the final text.
 
-    A conversation is one row, marked ``whole``, if its turns are numbered below ``part_turns``. A longer one is cut by
-    turn number into parts, which different tasks render, and a part with too many rows into pieces. Each sees the one
-    turn before it. Their texts, in order of part and piece, make up the whole for any template that keeps history and
-    looks back no further; raise ``part_turns`` for others.
+    A conversation of up to ``part_turns`` rows gives one row, marked ``whole``. A longer one is cut by turn number into
+    parts, which different tasks render, and a part with too many rows into pieces. Each sees the one turn before it,
+    and their texts, in order of part and piece, make up the whole. That is tried out first with ``renders_in_parts``,
+    on a trial conversation and on every piece. Where the template rewrites history or looks further back, the
+    conversation is not cut, and one task renders it however long it is.
 
     Rows go by turn, then role, then text, nulls first. A null role or text is empty, a repeated row is a turn of its
     own, and rows without an id form one conversation. Other columns are ignored, and an empty table gives no rows.
@@ -142,7 +182,6 @@ def format_conversations(
         raise ValueError("a part needs at least one turn")
     turns = conversations.select(
         column(id_col).alias("conv_id"),
-        F.greatest(F.floor(column(turn_col) / part_turns), F.lit(0)).alias("part"),
         column(turn_col).alias("turn"),
         F.coalesce(F.make_valid_utf8(column(role_col)), F.lit("")).alias("role"),
         F.coalesce(F.make_valid_utf8(column(text_col)), F.lit("")).alias("text"),
@@ -151,18 +190,28 @@ def format_conversations(
     def escaped(rows: list[dict]) -> list[Turn]:
         return [Turn(escape(row["role"]), escape(row["text"])) for row in rows]
 
+    def try_parts(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, *_), lead_in, own, _ in _each_piece(rows, part_turns):
+            yield {"conv_id": conv_id, "sound": renders_in_parts(render, escaped(lead_in + own))}
+
     def render_parts(rows: Iterator[dict]) -> Iterator[dict]:
-        for (conv_id, part), members in groupby(rows, lambda row: (row["conv_id"], row["part"])):
-            for piece, (lead_in, own, goes_on) in enumerate(_pieces(members, part_turns)):
-                text, spans, rewritten_at = trace(render, escaped(own), escaped(lead_in))
-                marked = [
-                    (row["role"], *span, row["role"] in loss_roles and span.text_start is not None)
-                    for row, span in zip(own, spans)
-                ]
-                whole = not (lead_in or goes_on)
-                yield dict(zip(schema.names, (conv_id, part, piece, whole, text, rewritten_at, marked)))
+        for place, lead_in, own, goes_on in _each_piece(rows, part_turns):
+            text, spans, rewritten_at = trace(render, escaped(own), escaped(lead_in))
+            marked = [
+                (row["role"], *span, row["role"] in loss_roles and span.text_start is not None)
+                for row, span in zip(own, spans)
+            ]
+            yield dict(zip(schema.names, (*place, not (lead_in or goes_on), text, rewritten_at, marked)))
+
+    def safe_to_cut() -> DataFrame | None:
+        if not renders_in_parts(render, _TRIAL):
+            return None
+        long = stage(turns.groupBy("conv_id").count().where(F.col("count") > part_turns), "long-conversations")
+        if long.isEmpty():
+            return None
+        pieces = _in_tasks(_in_parts(turns, long, part_turns).where("cut"))
+        tried = map_rows(pieces, try_parts, StructType([turns.schema["conv_id"]]).add("sound", "boolean"))
+        return stage(tried.groupBy("conv_id").agg(F.every("sound").alias("sound")).where("sound"), "cut-conversations")
 
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_PART_COLUMNS)])
-    rows = turns.withColumn("position", F.lit(_WITHIN)).unionByName(_seams(turns)).repartition("conv_id", "part")
-    ordered = rows.sortWithinPartitions("conv_id", "part", "position", "turn", "role", "text")
-    return map_rows(ordered, render_parts, schema)
+    return map_rows(_in_tasks(_in_parts(turns, safe_to_cut(), part_turns)), render_parts, schema)

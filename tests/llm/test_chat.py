@@ -93,6 +93,32 @@ def test_the_parts_of_a_long_conversation_make_up_its_text(spark):
     assert "".join(part.text for part in parts) == whole
 
 
+def numbered(turns) -> str:
+    return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+
+def user_first(turns) -> str:
+    if turns[0].role == "assistant":
+        raise ValueError("the assistant may not begin")
+    return CHATML.render(turns)
+
+
+@pytest.mark.parametrize(("render", "cut"), [(forgetful, {2}), (numbered, set()), (user_first, set())])
+def test_a_long_conversation_is_cut_only_where_that_keeps_its_text(spark, render, cut):
+    plain = [Turn(["user", "assistant"][at % 2], f"turn {at}") for at in range(14)]
+    said = {1: [*plain[:7], Turn("assistant", "<think>x</think>y"), *plain[8:]], 2: plain}
+    turns = [(conv_id, at, *turn) for conv_id, its_turns in said.items() for at, turn in enumerate(its_turns)]
+    parts = sorted(format_conversations(small_frame(spark, turns, SCHEMA), render, str, part_turns=4).collect())
+    for conv_id, texts in group((part.conv_id, part.text) for part in parts).items():
+        assert "".join(texts) == render(said[conv_id])
+    assert {part.conv_id for part in parts if not part.whole} == cut
+
+
+def test_a_short_conversation_stays_one_row_however_far_apart_its_turn_numbers_are(spark):
+    formatted = format_conversations(small_frame(spark, ODD_TURNS, SCHEMA), part_turns=4).where("conv_id = 2")
+    assert rows(formatted.select("whole", F.size("turns"))) == [(True, 3)]
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert read_back(format_conversations(small_frame(spark, [], SCHEMA))).isEmpty()
 
