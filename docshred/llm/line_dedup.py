@@ -19,19 +19,21 @@ from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from docshred.llm.rows import bytes_function, column, document_key, spare_name
 from docshred.llm.text import merged
 from docshred.operators.relate import lookup
-from docshred.workspace import stage
+from docshred.workspace import stage, staged
 
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
 _CHUNKS_TYPE = "array<struct<hash: long, start: int, end: int>>"
-_ORIGINAL = pa.struct([("before", pa.binary()), ("chunk", pa.binary()), ("after", pa.binary())])
+# First occurrences are fetched by pages of their text, so that neighbouring chunks share their bytes and margins.
+_PAGE_BYTES = 4096
+_PAGE = pa.struct([("page", pa.int64()), ("origin", pa.int32()), ("bytes", pa.binary())])
 _REWRITTEN = pa.struct([("text", pa.binary()), ("runs", pa.int32()), ("lines", pa.int32())])
 
 
@@ -115,46 +117,47 @@ class Chunking:
         long_enough = [(start, end) for start, end in ranges if end - start >= self.min_bytes]
         return [(self.digest(text[start:end]) - _MODULUS // 2, start, end) for start, end in long_enough]
 
-    def with_margins(self, text: bytes, start: int, end: int) -> tuple[bytes, bytes, bytes]:
-        """The whole lines shortly before a chunk, the chunk, and those shortly after it."""
-        first = 0 if start <= self.margin_bytes else text.index(b"\n", start - self.margin_bytes - 1) + 1
-        last = len(text) if len(text) - end <= self.margin_bytes else text.rindex(b"\n", 0, end + self.margin_bytes + 1)
-        return text[first:start], text[start:end], text[end:last]
 
+def _repeated_ranges(framed: bytes, suspect: dict, margin: int) -> Iterator[tuple[int, int]]:
+    """The lines at and around some chunks that equal those of their first occurrence, from line break to line break.
 
-def _repeated_range(framed: bytes, start: int, end: int, original: dict) -> tuple[int, int] | None:
-    """The lines at and around a chunk that equal those of its first occurrence, each with the line break before it.
-
-    ``framed`` is the text between two line breaks.
+    ``framed`` is the text between two line breaks. The suspect's ``original`` bytes line up with it at ``offset``.
     """
-    if framed[start + 1 : end + 1] != original["chunk"]:
-        return None
-    first, last = start, end + 1
-    for line in original["before"].split(b"\n")[-2::-1]:
-        if not framed.endswith(b"\n" + line, 0, first):
-            break
-        first -= len(line) + 1
-    for line in original["after"].split(b"\n")[1:]:
-        if not framed.startswith(b"\n" + line + b"\n", last):
-            break
-        last += len(line) + 1
-    return first, last
-
-
-def _without_repeats(text: bytes, suspects: list[dict]) -> tuple[bytes, int, int]:
+    original, offset = suspect["original"], suspect["offset"]
+
+    def same(first: int, last: int) -> bool:
+        return first >= offset and framed[first : last + 1] == original[first - offset : last + 1 - offset]
+
+    chunks = ((chunk["start"], chunk["end"] + 1) for chunk in suspect["chunks"])
+    for first, last in merged([chunk for chunk in chunks if same(*chunk)]):
+        lowest, beyond = max(0, first - margin), last + 1 + margin
+        while (before := framed.rfind(b"\n", lowest, first)) >= 0 and same(before, first):
+            first = before
+        while (after := framed.find(b"\n", last + 1, beyond)) >= 0 and same(last, after):
+            last = after
+        yield first, last
+
+
+def _without_repeats(text: bytes, suspects: list[dict], margin: int) -> tuple[bytes, int, int]:
     """The text without what equals an earlier place, and the numbers of runs and lines removed."""
     framed = b"\n" + text + b"\n"
-    runs = merged([found for suspect in suspects if (found := _repeated_range(framed, **suspect))])
+    runs = merged([found for suspect in suspects for found in _repeated_ranges(framed, suspect, margin)])
     edges = [0, *(edge for run in runs for edge in run), len(framed) - 1]
     kept = b"".join(framed[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return kept[1:], len(runs), text.count(b"\n") + 1 - kept.count(b"\n")
 
 
-def _rewrite_batch(texts: pa.Array, suspects: pa.Array) -> pa.Array:
-    rewritten = [None] * len(texts)
-    for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
-        rewritten[row] = _without_repeats(texts[row].as_py(), suspects[row].as_py())
-    return pa.array(rewritten, _REWRITTEN)
+def _rewritten(text: Column, suspects: Column, margin: int) -> Column:
+    """The result of ``_without_repeats``, or null for a text without suspects, which does not leave the JVM."""
+
+    def rewrite_batch(texts: pa.Array, listed: pa.Array) -> pa.Array:
+        rewritten = [None] * len(texts)
+        for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
+            rewritten[row] = _without_repeats(texts[row].as_py(), listed[row].as_py(), margin)
+        return pa.array(rewritten, _REWRITTEN)
+
+    rewrite = F.arrow_udf(rewrite_batch, "struct<text: binary, runs: int, lines: int>").asNondeterministic()
+    return rewrite(F.when(suspects.isNotNull(), text.cast("binary")), suspects)
 
 
 def _first_occurrences(chunks: DataFrame) -> DataFrame:
@@ -163,29 +166,52 @@ def _first_occurrences(chunks: DataFrame) -> DataFrame:
     return places.where(F.col("first") != F.col("last")).select("hash", "first")
 
 
-def _original_bytes(keyed: DataFrame, key: str, text_col: str, firsts: DataFrame, chunking: Chunking) -> DataFrame:
-    """``hash`` and ``original``, the bytes at and around its first occurrence.
+def _echoes(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The later ``chunks`` of each ``key``, gathered by the ``page`` of a ``holder`` in which they first stand.
+
+    There they lie ``shift`` bytes further on, between ``start`` and ``end``. A copied text gives one row per page.
+    """
+    later = lookup(chunks, firsts, "hash").where(F.col("place") != F.col("first"))
+    page = F.xxhash64("first.key", F.floor(F.col("first.start") / _PAGE_BYTES)).alias("page")
+    shift = (F.col("first.start") - F.col("place.start")).alias("shift")
+    return later.groupBy(F.col("place.key").alias("key"), F.col("first.key").alias("holder"), page, shift).agg(
+        F.sort_array(F.collect_set(F.struct("place.start", "place.end"))).alias("chunks"),
+        F.min("first.start").alias("start"),
+        F.max("first.end").alias("end"),
+    )
+
+
+def _pages(keyed: DataFrame, key: str, text_col: str, echoes: DataFrame, margin: int) -> DataFrame:
+    """Of each ``page``, the ``bytes`` that its echoes need, and their ``origin`` in the text between two line breaks.
 
     Whole rows are joined, as they are for the rewrite, so that Spark shuffles the documents once for both joins.
     """
     wanted = spare_name(keyed, "wanted")
-    listed = F.collect_list(F.struct("hash", "first.start", "first.end")).alias(wanted)
-    holders = keyed.join(firsts.groupBy(F.col("first.key").alias(key)).agg(listed), key)
+    ranges = echoes.groupBy("holder", "page").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    listed = F.collect_list(F.struct("page", "start", "end")).alias(wanted)
+    holders = keyed.join(ranges.groupBy(F.col("holder").alias(key)).agg(listed), key)
     roles = {text_col.lower(): "text", wanted: "wanted"}
     holders = holders.toDF(*(roles.get(name.lower(), f"other_{place}") for place, name in enumerate(holders.columns)))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, originals = [], []
-            for text, chunks in zip(batch["text"].cast(pa.large_binary()), batch["wanted"]):
-                whole = text.as_py()
-                for chunk in chunks.as_py():
-                    hashes.append(chunk["hash"])
-                    originals.append(chunking.with_margins(whole, chunk["start"], chunk["end"]))
-            yield pa.record_batch({"hash": pa.array(hashes, "int64"), "original": pa.array(originals, _ORIGINAL)})
+            pages = []
+            for text, its_ranges in zip(batch["text"].cast(pa.large_binary()), batch["wanted"]):
+                framed = b"\n" + text.as_py() + b"\n"
+                for page in its_ranges.as_py():
+                    origin = max(0, page["start"] - margin)
+                    pages.append((page["page"], origin, framed[origin : page["end"] + 2 + margin]))
+            yield pa.RecordBatch.from_struct_array(pa.array(pages, _PAGE))
+
+    return holders.mapInArrow(cut_out, "page long, origin int, bytes binary").dropDuplicates(["page"])
+
 
-    found = holders.mapInArrow(cut_out, "hash long, original struct<before: binary, chunk: binary, after: binary>")
-    return found.dropDuplicates(["hash"])
+def _suspects(echoes: DataFrame, pages: DataFrame, margin: int) -> DataFrame:
+    """Per ``key``, its echoes, each with the bytes at and around the first occurrence of its chunks."""
+    first, end = F.greatest(F.col("start") - margin, F.lit(0)), F.col("end") + 2 + margin
+    original = F.substr("bytes", first - F.col("origin") + 1, end - first).alias("original")
+    suspect = F.struct("chunks", (first - F.col("shift")).alias("offset"), original)
+    return lookup(echoes, pages, "page").groupBy("key").agg(F.collect_list(suspect))
 
 
 def remove_repeated_chunks(
@@ -210,18 +236,13 @@ def remove_repeated_chunks(
     chunks_of = bytes_function(chunking.chunks, _CHUNKS_TYPE)
     cut = docs.select(document_key(id_col, text_col).alias("key"), chunks_of(text).alias("chunks"))
     place = F.struct("key", "start", "end").alias("place")
-    chunks = stage(cut.select("key", F.inline("chunks")).select("hash", place), "chunks")
-    firsts = stage(_first_occurrences(chunks), "repeated-chunks")
+    with staged(cut.select("key", F.inline("chunks")).select("hash", place), "chunks") as chunks:
+        echoes = stage(_echoes(chunks, _first_occurrences(chunks)), "echoes")
 
     key, suspects, result = (spare_name(docs, name) for name in ("key", "suspects", "rewritten"))
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    originals = firsts.join(_original_bytes(keyed, key, text_col, firsts, chunking), "hash")
-    later = lookup(chunks, originals, "hash").where(F.col("place") != F.col("first"))
-    listed = F.collect_set(F.struct("place.start", "place.end", "original")).alias(suspects)
-    marked = keyed.join(later.groupBy(F.col("place.key").alias(key)).agg(listed), key, "left")
-
-    rewrite = F.arrow_udf(_rewrite_batch, "struct<text: binary, runs: int, lines: int>").asNondeterministic()
-    rewritten = marked.withColumn(result, rewrite(F.when(F.col(suspects).isNotNull(), text.cast("binary")), suspects))
+    keyed, margin = docs.withColumn(key, document_key(id_col, text_col)), chunking.margin_bytes
+    listed = _suspects(echoes, _pages(keyed, key, text_col, echoes, margin), margin).toDF(key, suspects)
+    rewritten = keyed.join(listed, key, "left").withColumn(result, _rewritten(text, F.col(suspects), margin))
     new = F.col(result)
     counts = {"runs": new.runs, "lines": new.lines, "bytes": F.octet_length(text) - F.octet_length(new.text)}
     removed = F.struct(*(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()))

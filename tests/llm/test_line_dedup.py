@@ -85,6 +85,13 @@ def test_random_documents_equal_one_pass_in_order(spark):
     assert in_order(remove_repeated_chunks(documents(spark, texts)), "text") == cleaned_in_order(texts)
 
 
+def test_edited_and_moved_copies_of_many_pages_equal_one_pass_in_order(spark):
+    chance, original = random.Random(4), lines("long", 600)
+    copies = [[line if chance.random() < 0.9 else line.upper() for line in original[at:]] for at in (0, 7, 250)]
+    texts = ["\n".join(each) for each in (original, *copies, original[300:] + original[:300])]
+    assert in_order(remove_repeated_chunks(documents(spark, texts)), "text") == cleaned_in_order(texts)
+
+
 def test_chunks_that_share_only_their_hash_stay(spark):
     texts = ["\n".join(lines(seed, 2)) for seed in (1, 2, 1)]
     cleaned = remove_repeated_chunks(documents(spark, texts), Chunking(digest=lambda chunk: 7))
