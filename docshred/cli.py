@@ -28,13 +28,13 @@ from docshred.jobs.rekey import write_key_map
 from docshred.jobs.repair import repair_tables
 from docshred.jobs.resume import resume_load
 from docshred.jobs.upsert import upsert_requests
-from docshred.jobs.verify import FAULTS, verify_load
+from docshred.jobs.verify import FAULTS, locate_damage, verify_load, written_listing
 from docshred.jobs.withdraw import read_sources, withdraw_files
 from docshred.plans.layout import Element
 from docshred.plans.path_tables import entries_from_json
 from docshred.plans.policy import LAYOUT, ROW_TAG
 from docshred.session import build_session
-from docshred.sources.tables import read_messages, read_requests, read_uploads
+from docshred.sources.tables import read_messages, read_requests, read_tables, read_uploads
 from docshred.sources.xml_files import parse_closed, read_documents, read_single_documents
 from docshred.streaming import queue
 from docshred.streaming.match_feeds import match_feeds
@@ -75,8 +75,11 @@ def _withdraw(spark: SparkSession, args: Namespace) -> None:
 
 def _verify(spark: SparkSession, args: Namespace) -> int:
     """Compare the output of a load with its XML files; the exit status is 1 if they differ."""
-    report = verify_load(parse_closed(read_documents(spark, args.source, ROW_TAG), LAYOUT), args.output)
+    documents = parse_closed(read_documents(spark, args.source, ROW_TAG), LAYOUT)
+    report = verify_load(documents, args.output)
     report.show(truncate=False)
+    if args.details:
+        locate_damage(documents, written_listing(read_tables(spark, args.output))).write.parquet(args.details)
     return int(any(row[fault] for row in report.collect() for fault in FAULTS))
 
 
@@ -217,7 +220,7 @@ def build_parser() -> ArgumentParser:
     withdraw = command("withdraw", _withdraw)
     withdraw.add_argument("pattern", help="a regular expression that the paths of the files match")
     withdraw.add_argument("tables", help="the output folder of the load, which is changed in place")
-    job("verify", _verify, _XML_FILES)
+    job("verify", _verify, _XML_FILES).add_argument("--details", help="a new folder for every damaged key and cell")
     job("load-dynamic", _load_dynamic, _SINGLE_DOCUMENTS)
     job("append-dynamic", _append_dynamic, _SINGLE_DOCUMENTS)
     by_spec = job("load-by-spec", _load_by_spec, _SINGLE_DOCUMENTS)

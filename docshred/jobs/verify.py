@@ -1,33 +1,68 @@
-"""Check loaded tables against their source, row by row, before they are handed to readers."""
+"""Check loaded tables against their source, row by row, and tell where and how they differ.
+
+Both sides are read as one *listing*: ``table_name``, ``row_key`` and ``cells``, the row's other values as text.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docshred.functions.keys import compact_json
-from docshred.operators.relate import union_all
-from docshred.operators.shred import all_tables, distinct_documents, row_lists
+from docshred.functions.text import trimmed
+from docshred.operators.relate import lookup, union_all
+from docshred.operators.shred import cell_names, distinct_documents, list_column, row_lists
+from docshred.plans.naming import quoted
 from docshred.plans.policy import POLICY
-from docshred.plans.tables import ShredPlan
+from docshred.plans.tables import ShredPlan, Table
 from docshred.sources.tables import read_tables
-from docshred.workspace import cached, small_frame
+from docshred.workspace import small_frame, stage
 
 FAULTS = ("missing_keys", "unexpected_keys", "repeated_keys", "altered_keys")
 
+_KEY = ("table_name", "row_key")
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
+
+def _listed(table: Table, key: Column, cells: list[Column]) -> list[Column]:
+    texts = F.array(*(cell.cast("string") for cell in cells)).cast("array<string>")
+    return [F.lit(table.name).alias("table_name"), key.alias("row_key"), texts.alias("cells")]
+
+
+def written_listing(tables: Mapping[str, DataFrame], plan: ShredPlan = POLICY) -> DataFrame:
+    """The listing of a plan's tables, given by their saved names."""
+
+    def rows(table: Table) -> DataFrame:
+        key, *cells = (F.col(quoted(name)) for name in [table.primary_key, *cell_names(plan, table)])
+        return tables[table.name].select(_listed(table, key, cells))
+
+    return union_all(map(rows, plan.tables))
 
-def _digests(tables: Mapping[str, DataFrame], plan: ShredPlan, written: bool) -> DataFrame:
-    return union_all(
-        tables[table.name].select(
-            F.lit(number).alias("table"),
-            F.col(table.primary_key).alias("key"),
-            F.xxhash64(compact_json(F.struct("*"))).alias("digest"),
-            F.lit(written).alias("written"),
-        )
-        for number, table in enumerate(plan.tables)
-    )
+
+def expected_listing(documents: DataFrame, plan: ShredPlan = POLICY) -> DataFrame:
+    """The listing that the ``doc`` column of ``documents`` calls for, made in one pass over them."""
+
+    def rows(table: Table) -> Column:
+        def listed(row: Column) -> Column:
+            cells = [(row if name in table.key_columns else row["values"])[name] for name in cell_names(plan, table)]
+            return F.struct(*_listed(table, row[table.primary_key], cells))
+
+        return F.transform(list_column(table), listed)
+
+    return row_lists(distinct_documents(documents, plan), plan).select(F.inline(F.concat(*map(rows, plan.tables))))
+
+
+def _tallies(expected: DataFrame, written: DataFrame) -> DataFrame:
+    """Per key, how often it is ``expected`` and ``written``, and whether any written row of it is ``altered``.
+
+    Only keys and row digests are shuffled, and the two sides meet in one aggregate instead of a join.
+    """
+    sides = expected.withColumn("due", F.lit(True)).unionByName(written.withColumn("due", F.lit(False)))
+    digest, due = F.xxhash64(F.to_json("cells")), F.col("due")
+    altered = F.bool_or(due) & (F.min(digest) != F.max(digest))
+    counts = F.count_if(due).alias("expected"), F.count_if(~due).alias("written")
+    return sides.groupBy(*_KEY).agg(*counts, altered.alias("altered"))
 
 
 def verify_load(documents: DataFrame, folder: str, plan: ShredPlan = POLICY) -> DataFrame:
@@ -35,32 +70,63 @@ def verify_load(documents: DataFrame, folder: str, plan: ShredPlan = POLICY) ->
 
     Per table: ``expected_rows`` and ``written_rows``, and the keys that are missing, unexpected, repeated,
     or altered in any value or foreign key. With all four at zero, every foreign key resolves too.
-    Only keys and row digests are shuffled, and the two sides meet in one aggregate instead of a join.
     """
     spark = documents.sparkSession
     expected, written = F.col("expected"), F.col("written")
-    with cached(row_lists(distinct_documents(documents, plan), plan)) as lists:
-        tallies = (
-            _digests(all_tables(lists, plan), plan, written=False)
-            .unionByName(_digests(read_tables(spark, folder, plan), plan, written=True))
-            .groupBy("table", "key")
-            .agg(
-                F.count_if(~written).alias("expected"),
-                F.count_if(written).alias("written"),
-                (F.min("digest") != F.max("digest")).alias("differs"),
-            )
-            .groupBy("table")
-            .agg(
-                F.sum(expected),
-                F.sum(written),
-                F.count_if(written == 0),
-                F.count_if(expected == 0),
-                F.count_if(written > 1),
-                F.count_if(F.col("differs") & (expected > 0)),
-            )
-            .collect()
-        )
+    keys = _tallies(expected_listing(documents, plan), written_listing(read_tables(spark, folder, plan), plan))
+    faults = map(F.count_if, (written == 0, expected == 0, written > 1, F.col("altered")))
+    totals = keys.groupBy("table_name").agg(F.sum(expected), F.sum(written), *faults).collect()
     columns = ["expected_rows", "written_rows", *FAULTS]
-    counts = {number: figures for number, *figures in tallies}
-    report = [(table.name, *counts.get(number, [0] * len(columns))) for number, table in enumerate(plan.tables)]
+    counts = {name: figures for name, *figures in totals}
+    report = [(table.name, *counts.get(table.name, [0] * len(columns))) for table in plan.tables]
     return small_frame(spark, report, ", ".join(["table_name string", *(f"{name} bigint" for name in columns)]))
+
+
+def _cause(plan: ShredPlan) -> Column:
+    """The first known mishap that turns ``expected`` into ``found``, in a row of ``cells`` that should be ``due``."""
+    expected, found = F.col("expected"), F.col("found")
+    exchanged = F.zip_with("due", "cells", lambda due, cell: due.eqNullSafe(found) & cell.eqNullSafe(expected))
+    mishaps = {
+        "wrong_ancestor": F.col("column_name").isin([table.foreign_key for table in plan.tables]),
+        "swapped": F.array_contains(exchanged, True),
+        "null_or_empty": F.concat_ws("", expected, found) == "",
+        "word_null": F.lower(found) == "null",
+        "lost": F.concat_ws("", found) == "",
+        "padded": trimmed(found) == trimmed(expected),
+        "letter_case": F.upper(found) == F.upper(expected),
+        "leading_zeros": F.ltrim(found, F.lit("0")) == F.ltrim(expected, F.lit("0")),
+        "cut_off": expected.startswith(found),
+        "encoding": F.regexp_replace(expected, r"[^\x00-\x7F]", "?") == F.regexp_replace(found, r"[^\x00-\x7F]", "?"),
+        "shifted_date": expected.rlike(_DATE) & found.rlike(_DATE),
+    }
+    return F.coalesce(*(F.when(holds, name) for name, holds in mishaps.items()), F.lit("other"))
+
+
+def _altered_cells(expected: DataFrame, written: DataFrame, keys: DataFrame, plan: ShredPlan) -> DataFrame:
+    """Each wrong value that the written rows of the given keys hold, and in how many ``rows``."""
+    due = lookup(expected, keys, _KEY).withColumnRenamed("cells", "due")
+    names = (F.lit(cell_names(plan, table)).cast("array<string>") for table in plan.tables)
+    names_of = F.map_from_arrays(F.lit([table.name for table in plan.tables]), F.array(*names))
+    cells = lookup(written, due, _KEY).select("*", F.posexplode("cells").alias("place", "found"))
+    named = {"column_name": F.get(names_of[F.col("table_name")], "place"), "expected": F.get("due", "place")}
+    wrong = cells.withColumns(named).where(~F.col("expected").eqNullSafe(F.col("found")))
+    by_value = wrong.groupBy(*_KEY, "column_name", "expected", "found")
+    return by_value.agg(F.min(_cause(plan)).alias("cause"), F.count("*").alias("rows"))
+
+
+def locate_damage(documents: DataFrame, written: DataFrame, plan: ShredPlan = POLICY) -> DataFrame:
+    """Every difference between the listing of a load and the ``documents`` that it was made from.
+
+    A key is listed with the ``fault`` ``missing``, ``unexpected`` or ``repeated`` and its written ``rows``. It is also
+    listed as ``altered`` for each wrong value, with the ``column_name``, what was ``expected`` and ``found``, the
+    ``rows`` that hold this value, and a likely ``cause`` such as ``leading_zeros``, which points at the loader's flaw.
+    A sound load gives no rows. Digests find the damaged keys first, so only their cells are compared.
+    """
+    expected, rows = stage(expected_listing(documents, plan), "expected-rows"), F.col("written")
+    damaged = _tallies(expected, written).where((F.col("expected") != 1) | (rows != 1) | F.col("altered"))
+    damaged = stage(damaged, "damaged-keys")
+    faults = {"missing": rows == 0, "unexpected": F.col("expected") == 0, "repeated": rows > 1}
+    fault = F.explode(F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items()))))
+    miscounted = damaged.select(*_KEY, fault.alias("fault"), rows.alias("rows"))
+    altered = _altered_cells(expected, written, damaged.where("altered").select(*_KEY), plan)
+    return miscounted.unionByName(altered.withColumn("fault", F.lit("altered")), allowMissingColumns=True)

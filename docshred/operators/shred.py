@@ -114,6 +114,11 @@ def table_schema(plan: ShredPlan, table: Table) -> T.StructType:
     return T.StructType([*foreign, *values, own] if table.key_last else [*foreign, own, *values])
 
 
+def cell_names(plan: ShredPlan, table: Table) -> list[str]:
+    """A table's columns other than its own key."""
+    return [name for name in table_schema(plan, table).names if name != table.primary_key]
+
+
 def all_tables(lists: DataFrame, plan: ShredPlan, keep: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Every table of the plan by its saved name."""
     return {table.name: table_rows(lists, table, keep) for table in plan.tables}

@@ -95,6 +95,18 @@ PRODUCER_INFOS = Table(
     parent=PRODUCERS,
 )
 
+# The short names under which a dump of all rows lists the tables.
+SHORT_NAMES = {
+    "request_table": REQUESTS,
+    "producer_table": PRODUCERS,
+    "item_id_table": ITEM_IDS,
+    "party_table": PARTIES,
+    "name_table": NAMES,
+    "commercial_name_table": COMMERCIAL_NAMES,
+    "tax_identity_table": TAX_IDENTITIES,
+    "producer_info_table": PRODUCER_INFOS,
+}
+
 POLICY = ShredPlan(
     LAYOUT,
     (REQUESTS, PRODUCERS, ITEM_IDS, PARTIES, COMMERCIAL_NAMES, NAMES, TAX_IDENTITIES, PRODUCER_INFOS),

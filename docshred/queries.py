@@ -24,7 +24,14 @@ from docshred.plans import policy
 from docshred.plans.path_tables import EXTRA_SECTIONS
 from docshred.plans.policy import POLICY
 from docshred.reports import agencies, estimates, messages, quality, requests, stored_audits, stored_views, structure
-from docshred.sources.tables import read_messages, read_requests, read_stored, read_uploads
+from docshred.sources.tables import (
+    read_loaded_rows,
+    read_loaded_source,
+    read_messages,
+    read_requests,
+    read_stored,
+    read_uploads,
+)
 from docshred.workspace import work_folder
 
 KEEP_FROM = date(2024, 1, 1)
@@ -286,6 +293,11 @@ def verify_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return verify.verify_load(arrivals, output)
 
 
+def locate_load_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key and cell in which the dump of a finished load differs from that load's source, with the likely cause."""
+    return verify.locate_damage(read_loaded_source(spark, data_dir), read_loaded_rows(spark, data_dir))
+
+
 def upsert_revised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored tables after merging in the latest requests, by origin."""
     return upsert.upsert_requests(read_requests(spark, data_dir), data_dir, work_folder(spark, "upsert"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docshred.operators.shred import table_schema
+from docshred.operators.shred import cell_names, table_schema
 from docshred.plans.naming import quoted
-from docshred.plans.policy import LAYOUT, POLICY
+from docshred.plans.policy import LAYOUT, POLICY, SHORT_NAMES
 from docshred.plans.stored import STORED_TABLES, StoredTable
 from docshred.plans.tables import ShredPlan, Table
 from docshred.storage import Storage, join
@@ -36,6 +37,25 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(join(data_dir, "parsed_requests.parquet"))
 
 
+def read_loaded_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested requests that went into the load of ``read_loaded_rows``."""
+    return spark.read.schema(REQUEST_SCHEMA).parquet(join(data_dir, "loaded_source.parquet"))
+
+
+def read_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dump of what a load left in its eight tables: saved ``table_name``, ``row_key`` and ``cells`` as text.
+
+    The dump holds the cells of all tables in one struct. A row of any other table keeps its name and has no cells.
+    """
+    name, cells = F.col("table_name"), F.lit(None)
+    for short_name, table in SHORT_NAMES.items():
+        its_row = F.col("table_name") == short_name
+        its_cells = F.array(*(F.col("cells")[cell].cast("string") for cell in cell_names(POLICY, table)))
+        name, cells = F.when(its_row, table.name).otherwise(name), F.when(its_row, its_cells).otherwise(cells)
+    dump = spark.read.parquet(join(data_dir, "loaded_rows.parquet"))
+    return dump.select(name.alias("table_name"), F.col("pk").alias("row_key"), cells.alias("cells"))
+
+
 def as_stored(rows: DataFrame, table: StoredTable, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of one of the eight policy tables under the columns of its stored counterpart, then those in ``keep``."""
     *ancestors, key = table.source.key_columns
