@@ -13,6 +13,7 @@ A passage of few lines may hold no two boundaries. So every shortest passage of
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -93,15 +94,14 @@ class Chunking:
         """A range of lines within each shortest passage, widened inside it until it is long enough for a chunk."""
         if self.passage_words is None:
             return
-        rolling, latest_start, latest = list(self._rolling_hashes(lines)), -1, None
+        rolling, sizes = list(self._rolling_hashes(lines)), list(accumulate(map(len, lines), initial=0))
+        latest_start, latest = -1, None
         for first, last in self._shortest_passages(lines):
             backwards = rolling[min(first + self.window, last) - 1 : last][::-1]
             end = last - backwards.index(min(backwards))
             start = max(first, end - self.window)
-            while end - start < last - first and (
-                end - start < self.min_lines or sum(map(len, lines[start:end])) < self.min_bytes
-            ):
-                start, end = (start, end + 1) if end < last else (start - 1, end)
+            end = min(last, max(end, start + self.min_lines, bisect_left(sizes, sizes[start] + self.min_bytes)))
+            start = max(first, min(start, end - self.min_lines, bisect_right(sizes, sizes[end] - self.min_bytes) - 1))
             if latest_start < first or lines[start:end] != latest:
                 latest_start, latest = start, lines[start:end]
                 yield start, end
