@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Sequence
-from itertools import count, groupby, pairwise
+from hashlib import sha256
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -25,7 +26,7 @@ _BEFORE, _WITHIN, _AFTER = range(3)
 _PART_COLUMNS = """part long, piece int, whole boolean, text string, rewritten_at int,
     turns array<struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>>"""
 
-_TRIAL = [Turn("system", "rules"), *(Turn(("user", "assistant")[at % 2], f"turn {at}") for at in range(2 * PART_TURNS))]
+_TRIAL = [Turn(role, f"turn {at}") for at, role in enumerate(["system", *["user", "assistant"] * PART_TURNS])]
 
 type Render = Callable[[Sequence[Turn]], str]
 
@@ -45,7 +46,9 @@ def _shared_length(one: str, other: str) -> int:
 
 def _text_span(render: Render, turns: Sequence[Turn], place: int, output: str) -> tuple[int, int] | tuple[None, None]:
     """Find a turn's text by rendering once more with a probe in its place, and seeing what stays the same."""
-    probe = next(probe for number in count() if (probe := f"PROBE{number}END") not in output)
+    probe = "PROBE0END"
+    while probe in output:
+        probe = f"PROBE{sha256((probe + output).encode()).hexdigest()}END"
     probed = render([*turns[:place], Turn(turns[place].role, probe), *turns[place + 1 :]])
     head, found, tail = probed.partition(probe)
     if found and output.startswith(head) and output.endswith(tail, len(head)):

@@ -66,6 +66,12 @@ def test_a_text_that_equals_its_own_marker_is_located_behind_it():
     assert text[: spans[0].text_start] == "<|im_start|>assistant\n"
 
 
+def test_a_text_full_of_probes_is_located():
+    said = "".join(f"PROBE{number}END" for number in range(200_000))
+    text, [span], _ = trace(CHATML.render, [Turn("user", said)])
+    assert text[span.text_start : span.text_end] == said
+
+
 ODD_TURNS = [
     *((1, at, ["user", "assistant"][at % 2], f"turn {at} </s>") for at in range(-3, 40)),
     *((2, 1000 * at, "assistant", "far apart") for at in range(3)),
