@@ -70,6 +70,11 @@ class Finding(NamedTuple):
     similarity: float
     differences: list[tuple[str, str]]
 
+    @property
+    def explained_words(self) -> float:
+        """Its length, less a share for its differences. That is at most the length of its template."""
+        return (self.end_word - self.first_word) * (2 * self.similarity - 1)
+
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     known = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -89,6 +94,18 @@ def _densest(matches: list[Match]) -> list[Match]:
     return best
 
 
+def _spaced(words: list[str]) -> str:
+    return f" {' '.join(words)} "
+
+
+def _matches(expected: list[str], block: list[str]) -> list[Match]:
+    """The runs of words that a template shares with a block. Most copies are verbatim, and need no alignment."""
+    before, verbatim, _ = _spaced(block).partition(_spaced(expected))
+    if verbatim:
+        return [Match(0, before.count(" "), len(expected))]
+    return _densest(SequenceMatcher(None, expected, block, autojunk=False).get_matching_blocks()[:-1])
+
+
 def _differences(expected: list[str], found: list[str], matches: list[Match]) -> list[tuple[str, str]]:
     edged = [Match(0, matches[0].b, 0), *matches, Match(len(expected), matches[-1].b + matches[-1].size, 0)]
     gaps = ((expected[one.a + one.size : two.a], found[one.b + one.size : two.b]) for one, two in pairwise(edged))
@@ -106,6 +123,7 @@ class TemplateMatcher:
             if not cues.search(text):
                 raise ValueError(f"a template of {template.license} holds no cue, so it could never be found")
         self._words = [text.split() for text in folded]
+        self._required = [list(map(self._folder.fold, template.required)) for template in templates]
         # In words, with as many added as a finding may have: the longest template, and its longest way from a cue.
         stretch = 2 / min_similarity - 1
         legs = (leg for text in folded for leg in re.split(f"(?={cues.pattern})", text))
@@ -132,15 +150,16 @@ class TemplateMatcher:
         shrinking.sort(key=lambda number: -saved[number] * reductions[number])
         return [(number, reductions[number]) for number in shrinking]
 
+    def _has_required(self, words: list[str], number: int) -> bool:
+        return all(phrase in _spaced(words) for phrase in self._required[number])
+
     def _confirm(self, block: list[str], number: int, reduction: float) -> Finding | None:
         template, expected = self._templates[number], self._words[number]
-        matches = _densest(SequenceMatcher(None, expected, block, autojunk=False).get_matching_blocks()[:-1])
-        if not matches:
+        if not (matches := self._has_required(block, number) and _matches(expected, block)):
             return None
         first, end = matches[0].b, matches[-1].b + matches[-1].size
         similarity = 2 * sum(match.size for match in matches) / (len(expected) + end - first)
-        found = f" {' '.join(block[first:end])} "
-        if similarity < self._min_similarity or any(self._folder.fold(one) not in found for one in template.required):
+        if similarity < self._min_similarity or not self._has_required(block[first:end], number):
             return None
         differences = _differences(expected, block, matches)
         changed = {word for sides in differences for side in sides for word in side.split()}
@@ -153,10 +172,13 @@ class TemplateMatcher:
 
         If none is confirmed, the next in rank get their turn.
         """
-        block = words[first:end]
+        block, best = words[first:end], None
         for winners in batched(self.ranking(block), WINNERS):
-            if confirmed := [finding for winner in winners if (finding := self._confirm(block, *winner))]:
-                best = max(confirmed, key=lambda one: (one.end_word - one.first_word) * (2 * one.similarity - 1))
+            for number, reduction in winners:
+                may_win = not best or len(self._words[number]) > best.explained_words
+                if may_win and (finding := self._confirm(block, number, reduction)):
+                    best = finding if not best or finding.explained_words > best.explained_words else best
+            if best:
                 return best._replace(first_word=first + best.first_word, end_word=first + best.end_word)
         return None
 
