@@ -16,8 +16,10 @@ from docshred.functions.text import role_prefix, without_role
 from docshred.operators.balance import spread
 from docshred.operators.relate import lookup
 from docshred.operators.unnest import each_name, each_producer
+from docshred.session import small_tasks
 from docshred.sinks.parquet import write_table
 from docshred.storage import join
+from docshred.workspace import stage
 
 MODEL = "name_role_model"
 NAME_KEY = ("request_no", "producer_pos", "name_pos")
@@ -80,7 +82,9 @@ def fit(examples: DataFrame, output: str) -> None:
     # One imagined miss per context keeps a context seen once from outranking a well-tried one.
     confidence = F.max("count") / (F.sum("count") + 1)
     commonest = F.max(F.struct("count", "role"))["role"]
-    write_table(counts.groupBy("context").agg(commonest.alias("role"), confidence.alias("confidence")), output, MODEL)
+    model = counts.groupBy("context").agg(commonest.alias("role"), confidence.alias("confidence"))
+    with small_tasks(examples.sparkSession):
+        write_table(model, output, MODEL)
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +92,16 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Each example's key, ``split``, ``known_role`` and ``predicted_role``; null under an empty model."""
+    """Each example's key, ``split``, ``known_role`` and ``predicted_role``; null under an empty model.
+
+    The join sorts a row per name and context, and these compress too well for Spark's usual task size. So the
+    predictions are made at once, in small tasks, and kept in the shared folder.
+    """
     kept = [*NAME_KEY, "split", "known_role"]
-    return (
+    predictions = (
         lookup(examples.select(*kept, _each_context()), model, "context", "left")
         .groupBy(*kept)
         .agg(F.max(F.struct("confidence", "role"))["role"].alias("predicted_role"))
     )
+    with small_tasks(examples.sparkSession):
+        return stage(predictions, "roles")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,21 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TASK_BYTES = 8 * 1024 * 1024
+SHUFFLE_PARTITIONS_PER_CORE = 16
+
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": TASK_BYTES,
+    # Spark counts each file as 4 MB more than it is, which would leave a task two files however small they are.
+    "spark.sql.files.openCostInBytes": 16 * 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": TASK_BYTES,
+}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 _SETTINGS_LOCK = Lock()
+# Per session, how many ``small_tasks`` blocks are open, and what puts its settings back after the last.
+_OPEN_BLOCKS: dict[SparkSession, tuple[int, ExitStack]] = {}
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,3 +63,38 @@ def call_with_settings[Result](spark: SparkSession, values: Mapping[str, str], c
     """Make one short call under ``settings``, safe from other threads that do the same."""
     with _SETTINGS_LOCK, settings(spark, values):
         return call()
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def _small_task_settings(spark: SparkSession) -> dict[str, str]:
+    sizes = {key: min(most, _in_bytes(spark.conf.get(key, None) or str(most))) for key, most in _TASK_SIZES.items()}
+    chosen = spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = max(int(chosen), SHUFFLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return {key: str(value) for key, value in (sizes | {_INITIAL_PARTITIONS: partitions}).items()}
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Aim at ``TASK_BYTES`` a task in the jobs that run in a block, or at less if the session does.
+
+    Spark sizes tasks by compressed bytes, and keeps to one per core until each has 64 MB or more. That is too much
+    for rows that unfold to many times their stored size. Blocks may nest, and overlap in several threads.
+    """
+    with _SETTINGS_LOCK:
+        blocks, restore = _OPEN_BLOCKS.get(spark, (0, ExitStack()))
+        if not blocks:
+            restore.enter_context(settings(spark, _small_task_settings(spark)))
+        _OPEN_BLOCKS[spark] = blocks + 1, restore
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            blocks, restore = _OPEN_BLOCKS.pop(spark)
+            if blocks > 1:
+                _OPEN_BLOCKS[spark] = blocks - 1, restore
+            else:
+                restore.close()
