@@ -123,7 +123,7 @@ def append_requests(requests: DataFrame, output: str, batch: str, by_month: bool
 def quarterly_batches(arrivals: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """The first day and the rows of each UTC quarter of ``received_at``, oldest first. The source is read once."""
     quarter = F.trunc(utc_day("received_at"), "quarter")
-    with staged(spread(arrivals).withColumn("quarter", quarter), "quarters", partition_by="quarter") as rows:
+    with staged(spread(arrivals).withColumn("quarter", quarter), "quarters", partition_by="quarter", dense=True) as rows:
         for (start,) in sorted(rows.select("quarter").distinct().collect()):
             yield start, rows.where(F.col("quarter") == start).drop("quarter")
 

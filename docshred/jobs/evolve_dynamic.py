@@ -17,10 +17,11 @@ from docshred.jobs.append import quarterly_batches
 from docshred.jobs.load_dynamic import gather_sections, section
 from docshred.operators import path_shred
 from docshred.operators.path_shred import REJECTED_MESSAGES, SOURCE, CellColumn
-from docshred.operators.relate import union_all, without_known
+from docshred.operators.relate import sifted, union_all, without_known
 from docshred.plans.limits import MAX_PATHS, require_plannable
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import Table
+from docshred.session import small_tasks
 from docshred.sinks.parquet import write_table
 from docshred.storage import Storage, join
 from docshred.workspace import concurrently, staged
@@ -68,17 +69,20 @@ def append_dynamic(messages: DataFrame, output: str, batch: str) -> None:
     """
     spark, root = messages.sparkSession, POLICY.root
     ledger, request_key = _read_ledger(spark, output), F.col("keys")[0].alias(root.primary_key)
-    with gather_sections(messages, by_content=True) as gathered:
+    with small_tasks(spark), gather_sections(messages, by_content=True) as gathered:
         offered = gathered.where(F.col("table") == section(root).number).select(request_key)
         unreadable = path_shred.rejected_messages(gathered)
         set_aside = _read_batches(spark, join(output, REJECTED_MESSAGES), unreadable.schema, ledger)
         digest = F.sha1(F.concat_ws("/", "message_id", "payload")).alias("digest")
         unseen = _unknown(unreadable.select("*", digest), set_aside.select(digest), "digest")
         tables = {REJECTED_MESSAGES: unseen.drop("digest")}
-        with staged(_unknown(offered, _read_table(spark, output, root, ledger), root.primary_key), "new") as new_keys:
+        with (
+            staged(_unknown(offered, _read_table(spark, output, root, ledger), root.primary_key), "new") as new_keys,
+            staged(offered.join(new_keys, root.primary_key, "left_anti"), "known") as known_keys,
+        ):
             if new_keys.isEmpty() and tables[REJECTED_MESSAGES].isEmpty():
                 return
-            new = gathered.select("*", request_key).join(new_keys, root.primary_key, "left_semi")
+            new = sifted(gathered.select("*", request_key), new_keys, known_keys, root.primary_key)
             found = path_shred.cell_names(gathered)
             for each in map(section, POLICY.tables):
                 names = ledger["columns"][each.name]
@@ -99,8 +103,9 @@ def evolve_by_quarter(messages: DataFrame, output: str) -> DataFrame:
     Each has its ``section``, its keys, its ``ordinal``, the ``batch_start`` and its filled cells as ``cells_json``.
     """
     spark = messages.sparkSession
-    for start, arrived in quarterly_batches(messages):
-        append_dynamic(arrived, output, start.isoformat())
+    with small_tasks(spark):
+        for start, arrived in quarterly_batches(messages):
+            append_dynamic(arrived, output, start.isoformat())
     starts, tables = F.lit(_read_ledger(spark, output)["batches"]).try_cast("array<date>"), read_evolved(spark, output)
 
     def listing(table: Table) -> DataFrame:

@@ -11,8 +11,8 @@ documents count once. Otherwise each message keeps rows of its own, and the keys
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from docshred.functions.encodings import is_undecodable
 from docshred.functions.text import has_text
 from docshred.functions.xml_rows import ChosenCells, Cut, TaggedCells, list_rows
 from docshred.operators.balance import spread
+from docshred.operators.relate import sifted
 from docshred.plans.layout import VALUE_TYPES
 from docshred.plans.limits import MAX_PATHS, require_plannable
 from docshred.plans.naming import quoted, unique_names
@@ -94,16 +95,35 @@ def rejection(messages: DataFrame, parsed: Column) -> Column:
     return F.when(F.get(parsed, 0).isNull(), F.struct(*messages.columns, fault.alias("fault"))).alias("rejected")
 
 
+def _arrival(messages: DataFrame) -> list[str]:
+    return [name for name in ("received_at", "message_id") if name in messages.columns]
+
+
 def first_copies(parsed: DataFrame, content_key: Column, *columns: Column | str) -> DataFrame:
     """``columns`` of the message that brought each content first. One without a key is kept once per id."""
-    arrival = F.struct(*(name for name in ("received_at", "message_id") if name in parsed.columns))
+    arrival = F.struct(*_arrival(parsed))
     copies = parsed.groupBy(content_key.alias("content"), F.when(content_key.isNull(), F.col("message_id")).alias("id"))
     return copies.agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("first.*")
 
 
-def stage_rows(messages: DataFrame, rows: Column | str) -> AbstractContextManager[DataFrame]:
+def stage_rows(
+    messages: DataFrame, rows: Column | str, keep: Sequence[str] = ("message_id",)
+) -> AbstractContextManager[DataFrame]:
     """Stage each message's list of ``rows`` by table, and what was ``rejected``, for the length of a block."""
-    return staged(messages.select("message_id", "rejected", F.inline_outer(rows)), "rows", partition_by="table")
+    return staged(messages.select(*keep, "rejected", F.inline_outer(rows)), "rows", partition_by="table", dense=True)
+
+
+@contextmanager
+def _stage_first_copies(parsed: DataFrame, roots: Sequence[int]) -> Iterator[DataFrame]:
+    """``stage_rows`` for the ``first_copies``. They are chosen on the root keys alone, which shuffles no cell."""
+    numbered = parsed.withColumn("delivery", F.monotonically_increasing_id())
+    with stage_rows(numbered, "rows", ["delivery", *_arrival(parsed)]) as gathered:
+        heads = gathered.where(F.isnull("table") | F.col("table").isin(*roots))
+        with (
+            staged(first_copies(heads, F.get("keys", 0), "delivery"), "first") as first,
+            staged(heads.select("delivery").join(first, "delivery", "left_anti"), "later") as later,
+        ):
+            yield sifted(gathered, first, later, "delivery").drop("delivery", "received_at")
 
 
 def gather_rows(messages: DataFrame, cuts: Sequence[Cut], by_content: bool) -> AbstractContextManager[DataFrame]:
@@ -111,8 +131,9 @@ def gather_rows(messages: DataFrame, cuts: Sequence[Cut], by_content: bool) -> A
     rows = F.col("rows")
     listed = once(list_rows("payload", key_salt(by_content), cuts))
     parsed = to_parse(messages, by_content).select("*", listed.alias("rows"))
-    kept = "message_id", rejection(messages, rows), rows
-    return stage_rows(first_copies(parsed, F.get(rows, 0)["keys"], *kept) if by_content else parsed.select(*kept), rows)
+    parsed = parsed.select(*_arrival(messages), rejection(messages, rows), rows)
+    roots = [cut.number for cut in cuts if cut.parent is None]
+    return _stage_first_copies(parsed, roots) if by_content else stage_rows(parsed, rows)
 
 
 def rejected_messages(gathered: DataFrame) -> DataFrame:

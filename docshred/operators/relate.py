@@ -61,6 +61,15 @@ def without_known(batch: DataFrame, known: DataFrame, key: str, batch_rows: int)
     return batch.join(known, key, "left_anti").select(*map(quoted, batch.columns))
 
 
+def sifted(rows: DataFrame, kept: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``kept``, given that every other row's is in ``dropped``. Stage both lists.
+
+    The shorter list decides. With up to ``MAX_BROADCAST_KEYS`` it is broadcast, which leaves the rows unshuffled.
+    """
+    size, how, keys = min((kept.count(), "left_semi", kept), (dropped.count(), "left_anti", dropped))
+    return rows.join(F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys, key, how)
+
+
 def least_per_key(frame: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """One row per key: the least, comparing the other columns in order, nulls first.
 

@@ -21,6 +21,8 @@ MAX_CONCURRENT_JOBS = 12
 
 # Without this, Spark neither merges nor splits the shuffle partitions of a cached plan.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Snappy cannot shorten hex keys. Zstandard can, even at its fastest level.
+_DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +45,8 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return _scratch(spark, label).path
 
 
-def _through(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    frame.write.parquet(folder, mode="append", partitionBy=partition_by)
+def _through(frame: DataFrame, folder: str, partition_by: str | None = None, dense: bool = False) -> DataFrame:
+    frame.write.options(**_DENSE if dense else {}).parquet(folder, mode="append", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -58,10 +60,13 @@ def stage(frame: DataFrame, label: str, partition_by: str | None = None) -> Data
 
 
 @contextmanager
-def staged(frame: DataFrame, label: str, partition_by: str | None = None) -> Iterator[DataFrame]:
-    """As ``stage``, for the length of a block. A filter on ``partition_by`` reads only its own files."""
+def staged(frame: DataFrame, label: str, partition_by: str | None = None, dense: bool = False) -> Iterator[DataFrame]:
+    """As ``stage``, for the length of a block. A filter on ``partition_by`` reads only its own files.
+
+    With ``dense`` the files are compressed harder, which pays for XML and for rows that are mostly keys.
+    """
     with _scratch(frame.sparkSession, label) as folder:
-        yield _through(frame, folder, partition_by)
+        yield _through(frame, folder, partition_by, dense)
 
 
 @contextmanager

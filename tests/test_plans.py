@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from docshred import queries, workspace
+from docshred.jobs import evolve_dynamic
 from docshred.operators.relate import lookup
 from docshred.operators.shred import distinct_documents, row_lists, table_rows
 from docshred.plans import policy
 from docshred.plans.policy import POLICY
 from docshred.session import settings
-from docshred.sources.tables import read_requests
+from docshred.sources.tables import read_messages, read_requests
 from tests.compare import assert_same_rows, final_plan
 
 
@@ -49,6 +50,19 @@ def test_reports_on_shapes_parse_at_the_scan_and_shuffle_no_payload(spark, plans
     assert parsing and not any(map(shuffles, parsing))
 
 
+def test_a_dynamic_batch_shuffles_none_of_its_cells(plans_of, monkeypatch, tmp_path):
+    def append(spark, data_dir):
+        evolve_dynamic.append_dynamic(read_messages(spark, data_dir), str(tmp_path), "first")
+        return spark.range(1)
+
+    written = {}
+    monkeypatch.setattr("docshred.operators.balance.scan_tasks", lambda scan: 1000)
+    monkeypatch.setattr(evolve_dynamic, "write_table", lambda rows, _, name: written.update({name: final_plan(rows)}))
+    parsing = [plan for plan in plans_of(append) if "ArrowEvalPython" in plan]
+    tables = [written[f"{table.name}/{evolve_dynamic.BATCH}=0"] for table in POLICY.tables]
+    assert parsing and not any(map(shuffles, parsing + tables))
+
+
 def test_an_unknown_layout_is_parsed_once(plans_of):
     assert "".join(plans_of(queries.shred_unknown_layout)).count("ArrowEvalPython") == 1
 
