@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docshred.session import call_with_settings
+from docshred.session import call_with_settings, small_tasks
 from docshred.storage import ScratchFolder, Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -75,14 +75,17 @@ def cached(frame: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
 
     It is filled at once, or jobs that run side by side would each compute it. Leave that out with
     ``eager=False`` where the block's first action reads the whole frame anyway.
+
+    A cached partition is many times its shuffled size and is never split again, so the block runs in ``small_tasks``.
     """
-    call_with_settings(frame.sparkSession, _ADAPTIVE_CACHING, frame.persist)
-    try:
-        if eager:
-            frame.count()
-        yield frame
-    finally:
-        frame.unpersist()
+    with small_tasks(frame.sparkSession):
+        call_with_settings(frame.sparkSession, _ADAPTIVE_CACHING, frame.persist)
+        try:
+            if eager:
+                frame.count()
+            yield frame
+        finally:
+            frame.unpersist()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import uuid
 from collections.abc import Callable
+from unittest.mock import patch
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from docshred.session import settings
 
 # With tasks this small, the sample data is many tasks' worth for each core, as a large input is.
 TINY_TASKS = {
@@ -24,3 +28,17 @@ def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker = context.statusTracker()
     stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
     return max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
+def largest_cached_share(spark: SparkSession, action: Callable[[], object]) -> float:
+    """Under ``TINY_TASKS``, the largest partition that an action caches, as a share of its largest cache."""
+    frame_type, sizes = type(spark.range(0)), []
+    unpersist = frame_type.unpersist
+
+    def noting(frame):
+        sizes.append([count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()] or [0])
+        return unpersist(frame)
+
+    with settings(spark, TINY_TASKS), patch.object(frame_type, "unpersist", noting):
+        action()
+    return max(map(max, sizes)) / max(map(sum, sizes))
