@@ -4,7 +4,7 @@ import pytest
 
 from docshred import queries
 from docshred.session import TASK_BYTES, settings, small_tasks
-from tests.tasks import TINY_TASKS, most_tasks
+from tests.tasks import TINY_TASKS, largest_cached_share, most_tasks
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -24,3 +24,7 @@ def test_small_tasks_keep_a_smaller_size_and_end_with_the_last_block(spark, chos
 def test_roles_are_predicted_in_as_many_tasks_as_the_names_need(spark, sample_dir):
     with settings(spark, TINY_TASKS):
         assert most_tasks(spark, lambda: queries.predict_name_roles(spark, sample_dir).collect()) > 8
+
+
+def test_a_verified_load_caches_small_partitions(spark, sample_dir):
+    assert largest_cached_share(spark, lambda: queries.verify_loaded_tables(spark, sample_dir)) < 1 / 8
