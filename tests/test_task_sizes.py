@@ -28,3 +28,7 @@ def test_roles_are_predicted_in_as_many_tasks_as_the_names_need(spark, sample_di
 
 def test_a_verified_load_caches_small_partitions(spark, sample_dir):
     assert largest_cached_share(spark, lambda: queries.verify_loaded_tables(spark, sample_dir)) < 1 / 8
+
+
+def test_an_upsert_caches_small_partitions(spark, sample_dir):
+    assert largest_cached_share(spark, lambda: queries.upsert_revised_requests(spark, sample_dir)) < 1 / 8
