@@ -6,7 +6,8 @@ and all texts that share a signature are within two edits of each other: a bucke
 
 P can end only where the text forks, that is where another text with the same start goes on
 differently, and likewise for S. A text has few forks however long it is, which keeps the number of
-its signatures small.
+its signatures small. Few of those can begin a long M, as the other text must also go on in the same way
+behind the edit. So only such cuts are combined from both ends, and not every fork with every other.
 """
 
 from __future__ import annotations
@@ -17,19 +18,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.arrays import bind, once
-from docshred.operators.balance import spread
 from docshred.operators.relate import lookup
+from docshred.session import small_tasks
 from docshred.workspace import stage
 
 MAX_EDITS = 2
 
 _BLOCK = 512
+_LONG_MIDDLE = 4
+_CHARACTERS_PER_TASK = 500_000
 # The characters that one edit takes from either text: a replacement, a deletion, an insertion.
 _EDITS = ((1, 1), (1, 0), (0, 1))
 
 
+def _next(reading: Column, kept: Column) -> Column:
+    """The code point behind the ``kept`` characters as ``next``, or -1 at the end of the text."""
+    character = F.substr(reading, kept + 1, F.lit(1))
+    return F.when(character == "", -1).otherwise(F.ascii(character)).alias("next")
+
+
+def _at_forks(steps: DataFrame) -> DataFrame:
+    """The steps whose ``stem`` occurs with more than one ``next``."""
+    forking = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks")).where("forks").select("stem")
+    return lookup(steps.drop("next"), stage(forking, "stems"), "stem", "left_semi")
+
+
 def _steps(texts: DataFrame) -> DataFrame:
-    """For each text read from either end, a hash of each ``stem`` of ``kept`` characters and of the ``next`` one.
+    """For each text read from either end, a hash of each ``stem`` of ``kept`` characters, and the ``next`` one.
 
     A stem is hashed as its whole blocks and then the rest, so a very long text is not read once per character.
     """
@@ -49,17 +64,16 @@ def _steps(texts: DataFrame) -> DataFrame:
             "backwards",
             (offset + step).alias("kept"),
             F.xxhash64("head", F.left(block, step)).alias("stem"),
-            F.xxhash64(F.substr(block, step + 1, F.lit(1))).alias("next"),
+            _next(block, step),
         )
     )
 
 
 def _forks(texts: DataFrame) -> DataFrame:
     """Per ``id``, the lengths of the ``starts`` and ``ends`` after which its text forks from another."""
-    steps, kept = _steps(texts), F.col("kept")
-    forking = steps.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks")).where("forks").select("stem")
+    kept = F.col("kept")
     return (
-        lookup(steps, stage(forking, "stems"), "stem", "left_semi")
+        _at_forks(_steps(texts))
         .groupBy("id")
         .agg(
             F.collect_list(F.when(F.col("backwards") == 0, kept)).alias("starts"),
@@ -68,14 +82,42 @@ def _forks(texts: DataFrame) -> DataFrame:
     )
 
 
+def _rejoining_cuts(forked: DataFrame) -> DataFrame:
+    """Per ``id``, the cuts from the start (``heads``) and from the end (``tails``) that a long M can follow.
+
+    A cut has ``kept`` characters up to a fork and then ``skipped`` one or none. It counts if a text that takes another
+    way at this fork has a cut there with the same ``_LONG_MIDDLE`` characters behind it.
+    """
+    reading, kept, backwards = F.col("reading"), F.col("kept"), F.col("backwards") == 1
+    behind = F.substr(reading, kept + F.col("skipped") + 1, F.lit(_LONG_MIDDLE))
+    cuts = (
+        forked.select("*", F.posexplode(F.array("text", F.reverse("text"))).alias("backwards", "reading"))
+        .withColumn("kept", F.explode(F.when(backwards, F.col("ends")).otherwise(F.col("starts"))))
+        .withColumn("skipped", F.explode(F.lit([0, 1])))
+        .where(F.length(behind) == _LONG_MIDDLE)
+        .withColumn("stem", F.xxhash64("backwards", F.left(reading, kept), behind))
+        .select("id", "backwards", "kept", "skipped", "stem", _next(reading, kept))
+    )
+    cut = F.struct("kept", "skipped")
+    return (
+        _at_forks(cuts)
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(~backwards, cut)).alias("heads"),
+            F.collect_list(F.when(backwards, cut)).alias("tails"),
+        )
+    )
+
+
 def _signatures(forked: DataFrame) -> DataFrame:
-    """``id`` and ``signature`` for each way to cut a text at its forks."""
-    text, size, start, end = F.col("text"), F.col("size"), F.col("start"), F.col("end")
+    """``id`` and ``signature`` for each way to cut a text at its forks that another text may share."""
+    text, size, start, end, first, last = map(F.col, ("text", "size", "start", "end", "first", "last"))
 
     def cut(first: int, last: int) -> Column:
         return F.struct(F.lit(first).alias("first"), F.lit(last).alias("last"))
 
-    from_start = forked.select("id", "text", "ends", F.length(text).alias("size"), F.explode("starts").alias("start"))
+    sized = forked.withColumn("size", F.length(text))
+    from_start = sized.select("id", "text", "ends", "size", F.explode("starts").alias("start"))
     # Edits next to each other leave M empty, and then S need not begin at a fork.
     around_gap = F.xxhash64(F.left(text, start), F.substr(text, start + F.col("edits") + 1))
     one_gap = (
@@ -83,15 +125,34 @@ def _signatures(forked: DataFrame) -> DataFrame:
         .where(start + F.col("edits") <= size)
         .select("id", around_gap.alias("signature"))
     )
-    middle_size = size - start - end - F.col("first") - F.col("last")
-    middle = F.substr(text, start + F.col("first") + 1, middle_size)
-    two_gaps = (
+    middle_size = size - start - end - first - last
+    middle = F.substr(text, start + first + 1, middle_size)
+    around_gaps = F.xxhash64(F.left(text, start), middle, F.right(text, end)).alias("signature")
+    close_gaps = (
         from_start.withColumn("end", F.explode("ends"))
         .select("*", F.inline(F.array(cut(0, 0), cut(0, 1), cut(1, 0), cut(1, 1))))
-        .where(middle_size > 0)
-        .select("id", F.xxhash64(F.left(text, start), middle, F.right(text, end)).alias("signature"))
+        .where(middle_size.between(1, _LONG_MIDDLE - 1))
+        .select("id", around_gaps)
+    )
+    distant_gaps = (
+        sized.select("*", F.inline("heads").alias("start", "first"))
+        .select("*", F.inline("tails").alias("end", "last"))
+        .where(middle_size >= _LONG_MIDDLE)
+        .select("id", around_gaps)
     )
-    return one_gap.unionByName(two_gaps)
+    return one_gap.unionByName(close_gaps).unionByName(distant_gaps)
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """``id_1`` and the greater ``id_2`` of the texts that share a signature."""
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, characters // _CHARACTERS_PER_TASK)
+    forked = stage(texts.join(_forks(texts.repartition(tasks)).hint("merge"), "id"), "forks")
+    forked = stage(forked.join(_rejoining_cuts(forked.repartition(tasks)).hint("merge"), "id", "left"), "cuts")
+    # Spark would take the signatures to be as small as the texts, and might broadcast them.
+    signatures = _signatures(forked.repartition(tasks)).hint("merge")
+    sharing = signatures.toDF("id_1", "signature").join(signatures.toDF("id_2", "signature"), "signature")
+    return stage(sharing.where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct(), "pairs")
 
 
 def _without_common_start(a: Column, b: Column) -> Column:
@@ -129,13 +190,9 @@ def near_pairs(frame: DataFrame, column: str) -> DataFrame:
     Each column of the frame comes twice, as ``<name>_a`` and ``<name>_b`` with the lesser text as
     ``a``, followed by their ``distance``. Hashes only propose pairs; each is confirmed on its texts.
     """
-    rows = stage(frame.withColumn("id", F.unhex(F.sha1(column))), "texts")
-    texts = spread(rows.select("id", F.col(column).alias("text")))
-    forked = stage(texts.join(_forks(texts).hint("merge"), "id"), "forks")
-    # Spark would take the signatures to be as small as the texts, and might broadcast them.
-    signatures = _signatures(spread(forked)).hint("merge")
-    sharing = signatures.toDF("id_1", "signature").join(signatures.toDF("id_2", "signature"), "signature")
-    pairs = sharing.where(F.col("id_1") < F.col("id_2")).select("id_1", "id_2").distinct()
+    with small_tasks(frame.sparkSession):
+        rows = stage(frame.withColumn("id", F.monotonically_increasing_id()), "texts")
+        pairs = _candidates(rows.select("id", F.col(column).alias("text")))
     whole = F.struct(column, *(name for name in frame.columns if name != column))
     for side in ("1", "2"):
         pairs = lookup(pairs, rows.select(F.col("id").alias(f"id_{side}"), whole.alias(f"row_{side}")), f"id_{side}")

@@ -1,9 +1,13 @@
 """A larger input makes more tasks, and not larger ones."""
 
+from string import ascii_letters
+
 import pytest
 
 from docshred import queries
+from docshred.operators import near_match
 from docshred.session import TASK_BYTES, settings, small_tasks
+from docshred.workspace import small_frame
 from tests.tasks import TINY_TASKS, largest_cached_share, most_tasks
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -32,3 +36,18 @@ def test_a_verified_load_caches_small_partitions(spark, sample_dir):
 
 def test_an_upsert_caches_small_partitions(spark, sample_dir):
     assert largest_cached_share(spark, lambda: queries.upsert_revised_requests(spark, sample_dir)) < 1 / 8
+
+
+def test_signatures_grow_with_the_forks_of_a_text_and_not_with_their_square(spark, monkeypatch):
+    most, signatures = [], near_match._signatures
+
+    def noting(forked):
+        most.append(max(count for _, count in signatures(forked).groupBy("id").count().collect()))
+        return signatures(forked)
+
+    monkeypatch.setattr(near_match, "_signatures", noting)
+    text, misspelt = ascii_letters, ascii_letters.replace("c", "").replace("X", "?")
+    forks = [fork for at in range(len(text)) for fork in (text[:at] + f"{at:03}" * 4, f"{at:03}" * 4 + text[at:])]
+    pairs = near_match.near_pairs(small_frame(spark, list(zip([text, misspelt, *forks])), "text string"), "text")
+    assert [tuple(pair) for pair in pairs.collect()] == [(text, misspelt, 2)]
+    assert max(most) < 20 * len(text)
