@@ -22,6 +22,8 @@ def fitting_types(text: Column, lossless: bool) -> Column:
 
     return (
         F.when(text.isin("true", "false"), _BITS["boolean"])
+        # Numbers and dates begin with '-' or a digit, so most texts need no pattern.
+        .when(~text.between("-", ":"), 0)
         .when(text.rlike(rf"\A{_INTEGER}\z"), bit("bigint") + bit("double"))
         .when(text.rlike(rf"\A{_INTEGER}\.[0-9]+\z"), bit("double"))
         .when(strict_date(text).isNotNull(), _BITS["date"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from docshred.functions.text import WHITE_SPACE
-from docshred.functions.xml_tree import own_text, roots
+from docshred.functions.xml_tree import ELEMENT, elements_below, own_text, roots
 from docshred.plans.path_tables import OWN_TEXT
 
 # This module travels with the tasks, so executors do not need the package installed.
@@ -28,6 +28,7 @@ _ROW = pa.struct(
         "cells": pa.map_(pa.string(), pa.string()),
     }
 )
+_KEYED_ELEMENTS = pa.struct({"elements": pa.list_(ELEMENT), "root_key": pa.string()})
 
 
 class TaggedCells(NamedTuple):
@@ -144,3 +145,19 @@ def list_rows(xml: Column | str, salt: Column, cuts: Sequence[Cut]) -> Column:
         return pa.array(lists, pa.list_(_ROW))
 
     return row_lists(xml, salt)
+
+
+def _keyed_elements(texts: pa.Array, salts: pa.Array) -> pa.Array:
+    keys = []
+
+    def noting_key(root, salt):
+        keys.append(None if root is None else sha1(f"{salt}{_plain_forms(root)(root)}".encode()).hexdigest())
+        return root
+
+    elements = elements_below(map(noting_key, roots(texts), salts.to_pylist()))
+    return pa.StructArray.from_arrays([elements, pa.array(keys, pa.string())], fields=list(_KEYED_ELEMENTS))
+
+
+def keyed_elements(xml: Column | str, salt: Column) -> Column:
+    """From one parse, the ``elements`` of ``xml_tree.list_elements`` and the ``root_key`` of ``list_rows``."""
+    return F.arrow_udf(_keyed_elements, from_arrow_type(_KEYED_ELEMENTS))(xml, salt)

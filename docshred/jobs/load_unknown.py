@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import bind, flat_map, once
-from docshred.functions.elements import cells_by_path, lineage, plain_form, subtree
+from docshred.functions.arrays import bind, flat_map
+from docshred.functions.elements import cells_by_path, lineage, subtree
 from docshred.functions.value_types import NO_VALUES
-from docshred.functions.xml_tree import list_elements
+from docshred.functions.xml_rows import keyed_elements
 from docshred.operators import path_shred
 from docshred.operators.inference import all_paths, profile_paths
 from docshred.operators.path_shred import REJECTED_MESSAGES, CellColumn, PathTable
@@ -52,16 +54,21 @@ def _plan_tables(paths: Sequence[str]) -> list[PathTable]:
 def _parsed(messages: DataFrame, by_content: bool) -> DataFrame:
     """Each message that counts, with its ``elements`` and ``root_key``, or else as ``rejected``."""
     elements, root_key = F.col("elements"), F.col("root_key")
-    hashed = F.sha1(F.concat(path_shred.key_salt(by_content), plain_form(elements)))
-    parsed = (
-        path_shred.to_parse(messages, by_content)
-        .select("*", once(list_elements("payload")).alias("elements"))
-        .select("*", once(F.when(elements.isNotNull(), hashed)).alias("root_key"))
-    )
+    keyed = keyed_elements("payload", path_shred.key_salt(by_content))
+    parsed = path_shred.to_parse(messages, by_content).select("*", F.inline(F.array(keyed)))
     kept = "message_id", path_shred.rejection(messages, elements), elements, root_key
     return path_shred.first_copies(parsed, root_key, *kept) if by_content else parsed.select(*kept)
 
 
+def _number_of(path: Column, numbers: Mapping[str, int]) -> Column:
+    """Spark searches a map entry by entry, so the paths are dealt into many small maps by their checksum."""
+    buckets = [{} for _ in range(len(numbers) + 1)]
+    for known, number in numbers.items():
+        buckets[crc32(known.encode()) % len(buckets)][known] = number
+    maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, int>>")
+    return maps[(F.crc32(path.cast("binary")) % len(buckets)).cast("int")][path]
+
+
 def _table_rows(tables: Sequence[PathTable], paths: Collection[str]) -> Column:
     """The rows of all tables in one pass over the elements.
 
@@ -69,8 +76,7 @@ def _table_rows(tables: Sequence[PathTable], paths: Collection[str]) -> Column:
     a key hashes the parent's key, the path and the ordinal.
     """
     elements, numbers = F.col("elements"), {table.path: table.number for table in tables}
-    listed = ",".join(f"{path} {numbers[_nearest(path, numbers)]}" for path in paths if "/@" not in path)
-    owner_by_path = F.str_to_map(F.lit(listed), F.lit(","), F.lit(" ")).cast("map<string, int>")
+    owner_by_path = {path: numbers[_nearest(path, numbers)] for path in paths if "/@" not in path}
 
     def chained(keys: Column, step: Column) -> Column:
         key = F.sha1(F.concat_ws("/", F.element_at(keys, -1), elements[step]["path"], elements[step]["path_index"]))
@@ -97,7 +103,7 @@ def _table_rows(tables: Sequence[PathTable], paths: Collection[str]) -> Column:
         heads = F.filter(elements, lambda element: opens_row(element["ordinal"]))
         return F.transform(heads, lambda head: bind(below_root(head), lambda steps: row(head, steps)))
 
-    return bind(F.transform(elements, lambda element: owner_by_path[element["path"]]), rows)
+    return bind(F.transform(elements, lambda element: _number_of(element["path"], owner_by_path)), rows)
 
 
 def _columns(table: PathTable, values: Sequence[Row]) -> list[CellColumn]:

@@ -11,8 +11,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docshred.functions.arrays import flat_map
-from docshred.functions.elements import attribute_path, path_set
+from docshred.functions.arrays import flat_map, or_empty
+from docshred.functions.elements import attribute_path
 from docshred.functions.text import clean
 from docshred.functions.value_types import NO_VALUES, common_type
 from docshred.operators.relate import lookup
@@ -21,17 +21,26 @@ from docshred.plans.limits import MAX_DEPTH, MAX_PATHS, require_plannable
 from docshred.workspace import stage
 
 
-def _sighting(path: Column, value: Column, repeat: Column | bool = False, per_message: bool = False) -> Column:
-    flags = [F.lit(repeat).alias("repeat"), F.lit(per_message).alias("per_message")]
-    return F.struct(path.alias("path"), value.alias("value"), *flags)
+def _sightings(documents: DataFrame) -> DataFrame:
+    """A row with the ``value`` of each element and each ``attribute``, and one per attribute path of a document.
 
+    The last kind has no ``path_index``. Lists are zipped and exploded, which Spark compiles, as it does not a lambda.
+    """
 
-def _instances(element: Column) -> Column:
-    attributes = F.transform(
-        F.map_entries(element["attributes"]),
-        lambda attribute: _sighting(attribute_path(element, attribute["key"]), attribute["value"]),
+    def attribute_paths(element: Column) -> Column:
+        return F.transform(F.map_keys(element["attributes"]), lambda name: attribute_path(element, name))
+
+    elements, place = F.col("elements"), F.col("place")
+    paths = F.concat(elements["path"], F.array_distinct(flat_map(elements, attribute_paths)))
+    fields = "path_index", "repeat", "attributes", "text"
+    values = F.concat(F.array("text"), or_empty(F.map_values("attributes")))
+    return (
+        documents.select(paths.alias("path"), *(elements[name].alias(name) for name in fields))
+        .select(F.inline(F.arrays_zip("path", *fields)))
+        .select("*", F.map_keys("attributes").alias("names"))
+        .select("*", F.posexplode(values).alias("place", "value"))
+        .withColumns({"attribute": F.get("names", place - 1), "value": clean("value")})
     )
-    return F.concat(F.array(_sighting(element["path"], element["text"], element["repeat"])), attributes)
 
 
 def profile_paths(documents: DataFrame, lossless: bool = True) -> DataFrame:
@@ -41,15 +50,14 @@ def profile_paths(documents: DataFrame, lossless: bool = True) -> DataFrame:
     ``repeated`` if some parent holds two and ``optional`` if some parent holds none. ``value_type`` is
     the narrowest type that all its values fit; see ``common_type``.
     """
-    holdings = F.transform(path_set("elements"), lambda path: _sighting(path, F.lit(""), per_message=True))
+    index, is_element = F.col("path_index"), F.isnull("attribute")
     counts = stage(
-        documents.select(F.inline(F.concat(flat_map("elements", _instances), holdings)))
-        .withColumn("value", clean("value"))
-        .groupBy("path")
+        _sightings(documents)
+        .groupBy(F.concat_ws("/@", "path", "attribute").alias("path"))
         .agg(
-            F.count_if("per_message").alias("messages"),
-            F.count_if(~F.col("per_message")).alias("occurrences"),
-            F.count_if("repeat").alias("repeats"),
+            F.count_if(index.isNull() | (is_element & (index == 0))).alias("messages"),
+            F.count(index).alias("occurrences"),
+            F.count_if(is_element & F.col("repeat")).alias("repeats"),
             common_type(F.col("value"), lossless).alias("value_type"),
         ),
         "paths",

@@ -67,6 +67,11 @@ def test_an_unknown_layout_is_parsed_once(plans_of):
     assert "".join(plans_of(queries.shred_unknown_layout)).count("ArrowEvalPython") == 1
 
 
+def test_an_unknown_layout_is_keyed_without_an_interpreted_pass_over_its_elements(plans_of):
+    (parsing,) = [plan for plan in plans_of(queries.shred_unknown_layout) if "ArrowEvalPython" in plan]
+    assert "lambdafunction" not in parsing
+
+
 def test_a_table_decodes_only_its_own_column_of_the_cache(spark, sample_dir):
     with workspace.cached(row_lists(distinct_documents(read_requests(spark, sample_dir), POLICY), POLICY)) as lists:
         plan = final_plan(table_rows(lists, policy.NAMES))
