@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,7 @@ from docshred.operators.relate import sifted
 from docshred.plans.layout import VALUE_TYPES
 from docshred.plans.limits import MAX_PATHS, require_plannable
 from docshred.plans.naming import quoted, unique_names
+from docshred.session import small_tasks
 from docshred.workspace import staged
 
 PLACE_COLUMNS = ("message_id", "ordinal", "parent_ordinal")
@@ -77,7 +78,9 @@ class CellColumn:
 
 def to_parse(messages: DataFrame, by_content: bool) -> DataFrame:
     """The messages without redeliveries, unless ``first_copies`` is going to drop those anyway."""
-    return spread(messages) if by_content else messages.dropDuplicates(["message_id"])
+    # A scan is judged by the tasks that ``stage_rows`` gives it.
+    with small_tasks(messages.sparkSession):
+        return spread(messages) if by_content else messages.dropDuplicates(["message_id"])
 
 
 def key_salt(by_content: bool) -> Column:
@@ -106,11 +109,17 @@ def first_copies(parsed: DataFrame, content_key: Column, *columns: Column | str)
     return copies.agg(F.min_by(F.struct(*columns), arrival).alias("first")).select("first.*")
 
 
-def stage_rows(
-    messages: DataFrame, rows: Column | str, keep: Sequence[str] = ("message_id",)
-) -> AbstractContextManager[DataFrame]:
-    """Stage each message's list of ``rows`` by table, and what was ``rejected``, for the length of a block."""
-    return staged(messages.select(*keep, "rejected", F.inline_outer(rows)), "rows", partition_by="table", dense=True)
+@contextmanager
+def stage_rows(messages: DataFrame, rows: Column | str, keep: Sequence[str] = ("message_id",)) -> Iterator[DataFrame]:
+    """Stage each message's list of ``rows`` by table, and what was ``rejected``, for the length of a block.
+
+    A task sorts all its rows by table, and they are many times the size of its messages, so the tasks are small.
+    """
+    each_row = messages.select(*keep, "rejected", F.inline_outer(rows))
+    with ExitStack() as staging:
+        with small_tasks(messages.sparkSession):
+            gathered = staging.enter_context(staged(each_row, "rows", partition_by="table", dense=True))
+        yield gathered
 
 
 @contextmanager

@@ -5,8 +5,10 @@ from string import ascii_letters
 import pytest
 
 from docshred import queries
+from docshred.jobs.load_dynamic import gather_sections
 from docshred.operators import near_match
 from docshred.session import TASK_BYTES, settings, small_tasks
+from docshred.sources.tables import read_messages
 from docshred.workspace import small_frame
 from tests.tasks import TINY_TASKS, largest_cached_share, most_tasks
 
@@ -51,3 +53,12 @@ def test_signatures_grow_with_the_forks_of_a_text_and_not_with_their_square(spar
     pairs = near_match.near_pairs(small_frame(spark, list(zip([text, misspelt, *forks])), "text string"), "text")
     assert [tuple(pair) for pair in pairs.collect()] == [(text, misspelt, 2)]
     assert max(most) < 20 * len(text)
+
+
+def test_dynamic_rows_are_gathered_in_as_many_tasks_as_the_messages_need(spark, sample_dir):
+    def gather():
+        with gather_sections(read_messages(spark, sample_dir), by_content=False):
+            pass
+
+    with settings(spark, TINY_TASKS):
+        assert most_tasks(spark, gather) > 8
