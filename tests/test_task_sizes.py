@@ -5,8 +5,10 @@ from string import ascii_letters
 import pytest
 
 from docshred import queries
+from docshred.jobs.infer_schema import load_with_inferred_schema
 from docshred.jobs.load_dynamic import gather_sections
 from docshred.operators import near_match
+from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.session import TASK_BYTES, settings, small_tasks
 from docshred.sources.tables import read_messages
 from docshred.workspace import small_frame
@@ -62,3 +64,12 @@ def test_dynamic_rows_are_gathered_in_as_many_tasks_as_the_messages_need(spark,
 
     with settings(spark, TINY_TASKS):
         assert most_tasks(spark, gather) > 8
+
+
+def test_small_files_share_their_tasks_in_both_passes_of_an_inferred_load(spark, tmp_path):
+    source, output = tmp_path / "source", tmp_path / "output"
+    source.mkdir()
+    for number in range(640):
+        (source / f"{number}.xml").write_text(f"<{ROW_TAG}><RequId>{number}</RequId></{ROW_TAG}>")
+    assert most_tasks(spark, lambda: load_with_inferred_schema(spark, str(source), str(output))) <= 8
+    assert spark.read.parquet(str(output / POLICY.root.name)).count() == 640
