@@ -9,9 +9,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docshred.operators.balance import NESTED_GROWTH, shuffle_tasks
 from docshred.operators.shred import all_tables, distinct_documents, row_lists
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan
+from docshred.session import small_tasks
 from docshred.sinks.parquet import write_table
 from docshred.storage import Storage, join
 from docshred.workspace import cached, concurrently
@@ -54,7 +56,8 @@ def resume_load(
     """
     spark = requests.sparkSession
     storage = Storage(spark, output)
-    with cached(row_lists(distinct_documents(requests, plan), plan, "doc_key"), eager=False) as lists:
+    lists = row_lists(distinct_documents(requests, plan), plan, "doc_key")
+    with small_tasks(spark, shuffle_tasks(requests, NESTED_GROWTH)), cached(lists, eager=False):
         fingerprint, tables = _fingerprint(lists), all_tables(lists, plan)
         written_by = {name: _finishing_attempt(storage, join(output, name), fingerprint) for name in tables}
         unfinished = [name for name, attempt in written_by.items() if attempt is None]

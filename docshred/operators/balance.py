@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from docshred.session import small_tasks
+
+# How many times their size in Parquet rows may take in a shuffle, which compresses them far less.
+NESTED_GROWTH = 8
+FLAT_GROWTH = 2
+
 
 def scan_tasks(scan: DataFrame) -> int:
     """How many tasks will read a file scan. This only plans it; nothing is read."""
@@ -15,6 +21,13 @@ def enough_tasks(scan: DataFrame) -> int:
     return max(scan.sparkSession.sparkContext.defaultParallelism, 0 if scan.isStreaming else scan_tasks(scan))
 
 
+def shuffle_tasks(scan: DataFrame, growth: int) -> int:
+    """How many ``small_tasks`` it takes to hold the rows of a file scan at ``growth`` times their stored size."""
+    with small_tasks(scan.sparkSession):
+        # A frame is planned only once, so it takes a new one to see these settings.
+        return growth * scan_tasks(scan.select("*"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan with few partitions one per core. A large scan is left as it is, and not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

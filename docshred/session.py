@@ -78,16 +78,21 @@ def _small_task_settings(spark: SparkSession) -> dict[str, str]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
+def small_tasks(spark: SparkSession, partitions: int = 0) -> Iterator[None]:
     """Aim at ``TASK_BYTES`` a task in the jobs that run in a block, or at less if the session does.
 
     Spark sizes tasks by compressed bytes, and keeps to one per core until each has 64 MB or more. That is too much
     for rows that unfold to many times their stored size. Blocks may nest, and overlap in several threads.
+
+    Spark merges small shuffle partitions, but never splits those of an aggregate. So that a large input does not
+    outgrow them, name the least number of ``partitions`` that a shuffle starts with; see ``balance.shuffle_tasks``.
     """
     with _SETTINGS_LOCK:
         blocks, restore = _OPEN_BLOCKS.get(spark, (0, ExitStack()))
         if not blocks:
             restore.enter_context(settings(spark, _small_task_settings(spark)))
+        if partitions > int(spark.conf.get(_INITIAL_PARTITIONS)):
+            restore.enter_context(settings(spark, {_INITIAL_PARTITIONS: str(partitions)}))
         _OPEN_BLOCKS[spark] = blocks + 1, restore
     try:
         yield

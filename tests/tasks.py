@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docshred.session import settings
@@ -15,6 +15,7 @@ TINY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+TINY_SCANS = {"spark.sql.files.maxPartitionBytes": "32k"}
 
 
 def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
@@ -30,6 +31,12 @@ def most_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
     return max(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its largest partition holds."""
+    sizes = [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def largest_cached_share(spark: SparkSession, action: Callable[[], object]) -> float:
     """Under ``TINY_TASKS``, the largest partition that an action caches, as a share of its largest cache."""
     frame_type, sizes = type(spark.range(0)), []

@@ -5,14 +5,15 @@ from string import ascii_letters
 import pytest
 
 from docshred import queries
+from docshred.jobs import resume
 from docshred.jobs.infer_schema import load_with_inferred_schema
 from docshred.jobs.load_dynamic import gather_sections
 from docshred.operators import near_match
 from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.session import TASK_BYTES, settings, small_tasks
-from docshred.sources.tables import read_messages
+from docshred.sources.tables import read_messages, read_requests
 from docshred.workspace import small_frame
-from tests.tasks import TINY_TASKS, largest_cached_share, most_tasks
+from tests.tasks import TINY_SCANS, TINY_TASKS, largest_cached_share, most_tasks
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -42,6 +43,26 @@ def test_an_upsert_caches_small_partitions(spark, sample_dir):
     assert largest_cached_share(spark, lambda: queries.upsert_revised_requests(spark, sample_dir)) < 1 / 8
 
 
+@pytest.fixture
+def outgrown_partitions(spark, monkeypatch):
+    """The sample data is more than the usual number of shuffle partitions holds, as a very large input is."""
+    monkeypatch.setattr("docshred.session.SHUFFLE_PARTITIONS_PER_CORE", 1)
+    with settings(spark, TINY_TASKS | TINY_SCANS):
+        yield
+
+
+def test_small_tasks_start_with_the_most_partitions_that_any_block_names(spark):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with small_tasks(spark), small_tasks(spark, 900), small_tasks(spark, 300):
+        assert spark.conf.get(initial) == "900"
+    assert spark.conf.get(initial, None) is None
+
+
+def test_a_load_shuffles_into_as_many_partitions_as_its_input_needs(spark, sample_dir, tmp_path, outgrown_partitions):
+    requests = read_requests(spark, sample_dir)
+    assert largest_cached_share(spark, lambda: resume.resume_load(requests, str(tmp_path))) < 1 / 8
+
+
 def test_signatures_grow_with_the_forks_of_a_text_and_not_with_their_square(spark, monkeypatch):
     most, signatures = [], near_match._signatures
 
