@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.text import trimmed
+from docshred.operators.balance import FLAT_GROWTH, shuffle_tasks
 from docshred.operators.relate import lookup, union_all
 from docshred.operators.shred import cell_names, distinct_documents, list_column, row_lists
 from docshred.plans.naming import quoted
 from docshred.plans.policy import POLICY
 from docshred.plans.tables import ShredPlan, Table
+from docshred.session import small_tasks
 from docshred.sources.tables import read_tables
 from docshred.workspace import small_frame, stage
 
@@ -73,9 +75,11 @@ def verify_load(documents: DataFrame, folder: str, plan: ShredPlan = POLICY) ->
     """
     spark = documents.sparkSession
     expected, written = F.col("expected"), F.col("written")
-    keys = _tallies(expected_listing(documents, plan), written_listing(read_tables(spark, folder, plan), plan))
+    listing = written_listing(read_tables(spark, folder, plan), plan)
     faults = map(F.count_if, (written == 0, expected == 0, written > 1, F.col("altered")))
-    totals = keys.groupBy("table_name").agg(F.sum(expected), F.sum(written), *faults).collect()
+    with small_tasks(spark, shuffle_tasks(listing, FLAT_GROWTH)):
+        keys = _tallies(expected_listing(documents, plan), listing)
+        totals = keys.groupBy("table_name").agg(F.sum(expected), F.sum(written), *faults).collect()
     columns = ["expected_rows", "written_rows", *FAULTS]
     counts = {name: figures for name, *figures in totals}
     report = [(table.name, *counts.get(table.name, [0] * len(columns))) for table in plan.tables]

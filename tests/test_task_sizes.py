@@ -5,7 +5,7 @@ from string import ascii_letters
 import pytest
 
 from docshred import queries
-from docshred.jobs import resume
+from docshred.jobs import resume, verify
 from docshred.jobs.infer_schema import load_with_inferred_schema
 from docshred.jobs.load_dynamic import gather_sections
 from docshred.operators import near_match
@@ -13,7 +13,7 @@ from docshred.plans.policy import POLICY, ROW_TAG
 from docshred.session import TASK_BYTES, settings, small_tasks
 from docshred.sources.tables import read_messages, read_requests
 from docshred.workspace import small_frame
-from tests.tasks import TINY_SCANS, TINY_TASKS, largest_cached_share, most_tasks
+from tests.tasks import TINY_SCANS, TINY_TASKS, largest_cached_share, largest_share, most_tasks
 
 ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -63,6 +63,19 @@ def test_a_load_shuffles_into_as_many_partitions_as_its_input_needs(spark, sampl
     assert largest_cached_share(spark, lambda: resume.resume_load(requests, str(tmp_path))) < 1 / 8
 
 
+def test_keys_are_verified_in_as_many_tasks_as_they_need(spark, sample_dir, monkeypatch, outgrown_partitions):
+    shares, tallies = [], verify._tallies
+
+    def noting(*sides):
+        shares.append(largest_share(tallies(*sides)))
+        return tallies(*sides)
+
+    monkeypatch.setattr(verify, "_tallies", noting)
+    report = queries.verify_loaded_tables(spark, sample_dir).collect()
+    assert all(row.expected_rows == row.written_rows > 0 for row in report)
+    assert max(shares) < 1 / 8
+
+
 def test_signatures_grow_with_the_forks_of_a_text_and_not_with_their_square(spark, monkeypatch):
     most, signatures = [], near_match._signatures
 
