@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docshred.functions.text import clean
+from docshred.operators.balance import FLAT_GROWTH, NESTED_GROWTH, shuffle_tasks
 from docshred.operators.relate import lookup, union_all
 from docshred.operators.shred import keyed_documents, row_lists, table_rows
 from docshred.plans.policy import POLICY
 from docshred.plans.stored import REQUESTS, STORED_TABLES, StoredTable
+from docshred.session import small_tasks
 from docshred.sinks.parquet import write_tables
 from docshred.sources.tables import as_stored, read_stored
 from docshred.storage import require_apart
-from docshred.workspace import cached
+from docshred.workspace import cached, stage
 
 INSERTED_ROWS = "inserted_rows"
 
@@ -46,10 +48,12 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     require_apart(spark, source, output)
     stored = read_stored(spark, source)
     stored_ids = stored[REQUESTS.name].select("request_key", clean("requ_id").alias("requ_id")).distinct()
-    lists = row_lists(keyed_documents(_latest_versions(requests), POLICY), POLICY, "requ_id", "doc_key")
-    outdated = lookup(stored_ids, lists.select("requ_id"), "requ_id", "left_semi")
+    latest = _latest_versions(requests)
+    outdated = lookup(stored_ids, latest.select("requ_id"), "requ_id", "left_semi")
     revised = outdated.select("requ_id", F.lit("replaced").alias("origin")).distinct()
-    incoming = lists.join(revised, "requ_id", "left").fillna("new", ["origin"])
+    # Documents get their origin before they unfold into rows, so those are cached once and never shuffled.
+    documents = latest.join(revised, "requ_id", "left").fillna("new", ["origin"])
+    incoming = row_lists(keyed_documents(documents, POLICY), POLICY, "origin")
 
     def inserted(table: StoredTable, *keep: str) -> DataFrame:
         return as_stored(table_rows(incoming, table.source, keep), table, keep)
@@ -57,12 +61,15 @@ def upsert_requests(requests: DataFrame, source: str, output: str) -> DataFrame:
     def merged(table: StoredTable) -> DataFrame:
         return lookup(stored[table.name], outdated, "request_key", "left_anti").unionByName(inserted(table))
 
-    with cached(lists, eager=False), cached(outdated, eager=False), cached(incoming):
+    tasks = max(shuffle_tasks(requests, NESTED_GROWTH), *(shuffle_tasks(rows, FLAT_GROWTH) for rows in stored.values()))
+    with small_tasks(spark, tasks), cached(outdated, eager=False), cached(incoming):
         log = union_all(_keys(inserted(table, "origin"), table, "origin") for table in STORED_TABLES)
         written = write_tables({INSERTED_ROWS: log} | {table.path: merged(table) for table in STORED_TABLES}, output)
 
     # A row is inserted once. Any further row with the same keys is an old one.
-    rows = union_all(_keys(written[table.path], table) for table in STORED_TABLES).groupBy(_ROW).count()
+    keys = union_all(_keys(written[table.path], table) for table in STORED_TABLES)
+    rows = keys.groupBy(_ROW).count().join(written[INSERTED_ROWS], _ROW, "left")
     is_old = F.isnull("origin") | (F.col("count") > 1)
     origins = F.explode(F.array_compact(F.array("origin", F.when(is_old, "kept"))))
-    return rows.join(written[INSERTED_ROWS], _ROW, "left").select(*_ROW, origins.alias("origin"))
+    with small_tasks(spark, shuffle_tasks(keys, FLAT_GROWTH) + shuffle_tasks(written[INSERTED_ROWS], FLAT_GROWTH)):
+        return stage(rows.select(*_ROW, origins.alias("origin")), "origins", dense=True)

@@ -50,13 +50,13 @@ def _through(frame: DataFrame, folder: str, partition_by: str | None = None, den
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def stage(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def stage(frame: DataFrame, label: str, partition_by: str | None = None, dense: bool = False) -> DataFrame:
     """Write a frame to the shared folder and read it back. The files last until the application ends.
 
     This cuts its lineage, fixes its rows against the loss of an executor, and tells Spark its real
-    size, from which Spark decides whether it may be broadcast.
+    size, from which Spark decides whether it may be broadcast. For ``dense`` see ``staged``.
     """
-    return _through(frame, work_folder(frame.sparkSession, label), partition_by)
+    return _through(frame, work_folder(frame.sparkSession, label), partition_by, dense)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from string import ascii_letters
 import pytest
 
 from docshred import queries
-from docshred.jobs import resume, verify
+from docshred.jobs import resume, upsert, verify
 from docshred.jobs.infer_schema import load_with_inferred_schema
 from docshred.jobs.load_dynamic import gather_sections
 from docshred.operators import near_match
@@ -76,6 +76,22 @@ def test_keys_are_verified_in_as_many_tasks_as_they_need(spark, sample_dir, monk
     assert max(shares) < 1 / 8
 
 
+def test_an_upsert_tells_origins_in_as_many_tasks_as_the_rows_need(spark, sample_dir, outgrown_partitions):
+    assert largest_share(queries.upsert_revised_requests(spark, sample_dir)) < 1 / 8
+
+
+def test_an_upsert_caches_its_rows_once_in_enough_partitions(spark, sample_dir, monkeypatch, outgrown_partitions):
+    frames, cached = [], upsert.cached
+
+    def noting(frame, **options):
+        frames.append(frame)
+        return cached(frame, **options)
+
+    monkeypatch.setattr(upsert, "cached", noting)
+    assert largest_cached_share(spark, lambda: queries.upsert_revised_requests(spark, sample_dir)) < 1 / 8
+    assert sum(f"rows_of_{POLICY.root.stem}" in frame.columns for frame in frames) == 1
+
+
 def test_signatures_grow_with_the_forks_of_a_text_and_not_with_their_square(spark, monkeypatch):
     most, signatures = [], near_match._signatures
 
