@@ -8,7 +8,7 @@ Names are taken as written, prefix included. External entities are never fetched
 """
 
 import sys
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
 from xml.sax.saxutils import escape, quoteattr
@@ -41,9 +41,12 @@ ELEMENT = pa.struct([*_PLACE, ("attributes", _ATTRIBUTES), ("text", pa.string())
 _SYNTAX_ERROR = pa.struct({"problem": pa.string(), "line": pa.int32(), "column": pa.int32()})
 
 
-def _as_bytes(texts: pa.Array) -> list:
-    """Spark does not check that a string is UTF-8. As bytes, one that is not is ill-formed and no error."""
-    return texts.cast(pa.large_binary()).to_pylist()
+def _as_bytes(texts: pa.Array) -> Iterator[bytes | None]:
+    """One text at a time, so that a worker does not hold its batch twice.
+
+    Spark does not check that a string is UTF-8. As bytes, one that is not is ill-formed and no error.
+    """
+    return (text.as_py() for text in texts.cast(pa.large_binary()))
 
 
 def _parse(xml):

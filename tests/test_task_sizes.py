@@ -1,10 +1,13 @@
 """A larger input makes more tasks, and not larger ones."""
 
+import tracemalloc
 from string import ascii_letters
 
+import pyarrow as pa
 import pytest
 
 from docshred import queries
+from docshred.functions.xml_tree import roots
 from docshred.jobs import resume, upsert, verify
 from docshred.jobs.infer_schema import load_with_inferred_schema
 from docshred.jobs.load_dynamic import gather_sections
@@ -123,3 +126,15 @@ def test_small_files_share_their_tasks_in_both_passes_of_an_inferred_load(spark,
         (source / f"{number}.xml").write_text(f"<{ROW_TAG}><RequId>{number}</RequId></{ROW_TAG}>")
     assert most_tasks(spark, lambda: load_with_inferred_schema(spark, str(source), str(output))) <= 8
     assert spark.read.parquet(str(output / POLICY.root.name)).count() == 640
+
+
+def test_a_batch_of_documents_is_parsed_without_a_second_copy_of_it():
+    texts = pa.array([f"<a>{'x' * 50_000}</a>", None, "<a>"] * 200)
+    tracemalloc.start()
+    try:
+        parsed = [root is not None for root in roots(texts)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert parsed == [True, False, False] * 200
+    assert peak < texts.nbytes / 2
