@@ -5,13 +5,17 @@ not valid UTF-8 goes through a small Arrow function, which writes each invalid b
 """
 
 import codecs
+import io
 import sys
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from docshred.functions.arrow_text import text_array
+
 # This module travels with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,6 +34,8 @@ _SIGNATURES = {
 }
 _DECLARED = r"""\A<\?xml\s[^>]*?\bencoding\s*=\s*["']([A-Za-z][\w.-]*)["']"""
 _DECLARATION_BYTES = 256
+# Decoding a file in one go takes up to nine times its size.
+_PIECE_LENGTH = 64 * 1024
 
 
 def file_head(raw: Column) -> Column:
@@ -56,17 +62,28 @@ def _mark_invalid(error: UnicodeDecodeError) -> tuple[str, int]:
     return "".join(f"{INVALID_BYTE}{byte:02X}" for byte in error.object[error.start : error.end]), error.end
 
 
-def _to_utf8(data: bytes, encoding: str) -> bytes:
+def _piece_by_piece(data: pa.Buffer, encoding: str) -> bytearray:
+    text, converted = io.TextIOWrapper(pa.BufferReader(data), encoding, "mark-invalid", newline=""), bytearray()
+    while piece := text.read(_PIECE_LENGTH):
+        converted += piece.encode()
+    return converted
+
+
+def _to_utf8(data: pa.Buffer, encoding: str) -> bytes | bytearray:
+    if data.size > _PIECE_LENGTH:
+        # UTF-16 and UTF-32 without a mark can only be decoded in one go.
+        with suppress(LookupError, UnicodeError):
+            return _piece_by_piece(data, encoding)
     try:
-        return data.decode(encoding, "mark-invalid").encode()
+        return str(data, encoding, "mark-invalid").encode()
     except (LookupError, UnicodeError):
-        return data.decode("ascii", "mark-invalid").encode()
+        return _piece_by_piece(data, "ascii")
 
 
 def _transcoded(raw: pa.Array, encodings: pa.Array) -> pa.Array:
     codecs.register_error("mark-invalid", _mark_invalid)
-    pairs = zip(raw.to_pylist(), encodings.to_pylist())
-    return pa.array([data and _to_utf8(data, encoding) for data, encoding in pairs], pa.string())
+    pairs = zip(raw, encodings)
+    return text_array(_to_utf8(data.as_buffer(), name.as_py()) if data.is_valid else None for data, name in pairs)
 
 
 def decoded(raw: Column, encoding: Column) -> Column:

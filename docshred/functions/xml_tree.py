@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from docshred.functions.arrow_text import text_array
 from docshred.functions.text import WHITE_SPACE
 
 # This module travels with the tasks, so executors do not need the package installed.
@@ -146,11 +147,11 @@ def rewrite_plainly(xml: Column, names: Mapping[str, str]) -> Column:
     def rewrite(root):
         if root is None:
             return None
-        return _reduced(root, root.tag, names) if root.tag in names else ""
+        return _reduced(root, root.tag, names).encode() if root.tag in names else b""
 
     @F.arrow_udf(from_arrow_type(pa.string()))
     def plain_xml(texts: pa.Array) -> pa.Array:
-        return pa.array([rewrite(root) for root in roots(texts)], pa.string())
+        return text_array(map(rewrite, roots(texts)))
 
     return plain_xml(xml)
 
